@@ -45,7 +45,7 @@ def debtor_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS
     debtors = checkpoint(debtor_traits(Landing(spark, data_dir).table("saved_rows")))
     spread = [f"array(round(avg({trait}), 9), round(stddev_pop({trait}), 9)) AS {trait}" for trait in TRAITS]
     summary = debtors.selectExpr("count(*) AS debtors", *spread).first()
-    if not summary.debtors:
+    if not any(summary[trait][1] for trait in TRAITS):
         return debtors.selectExpr("*", "0 AS segment")
 
     scaled = [f"coalesce(try_divide({trait} - {summary[trait][0]}D, {summary[trait][1]}D), 0)" for trait in TRAITS]

@@ -62,3 +62,18 @@ def data_dir(request, test_data, tmp_path_factory):
 def landed(tmp_path_factory):
     """Build a folder of landed tables from lists of tuples; the tables not named are empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("landed"), **tables)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings until the end of the test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -1,10 +1,10 @@
 """Comparing results as bags of rows."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from docketry.cross_checks import statement
 from docketry.sources.landing import SCHEMAS
@@ -23,12 +23,10 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert not (unexpected or missing), f"\nunexpected: {unexpected}\nmissing:    {missing}"
 
 
-def assert_matches_statement(spark: SparkSession, data_dir: str, query: Callable) -> None:
-    """Check a query's columns and rows against the DuckDB statement of the same name."""
+def stated_rows(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of the DuckDB statement of that name."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = database.sql(statement(query.__name__))
-        actual = query(spark, data_dir)
-        assert actual.columns == list(expected.columns)
-        assert_same_rows(actual, expected.fetchall())
+        result = database.sql(statement(name))
+        return list(result.columns), result.fetchall()

@@ -8,7 +8,7 @@ from docketry.plans.debts import changes, payments, queues, totals
 from docketry.plans.extraction import dispatch, exports, single_entity
 from docketry.plans.snapshots import archive, register
 from docketry.streaming import dashboard, snapshots
-from tests.support.compare import assert_matches_statement
+from tests.support.compare import assert_same_rows, stated_rows
 
 QUERIES = [
     exports.tjac_listing_export,
@@ -62,4 +62,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_statement(spark, data_dir, query)
+    columns, rows = stated_rows(data_dir, query.__name__)
+    result = query(spark, data_dir)
+    assert result.columns == columns
+    assert_same_rows(result, rows)
