@@ -1,0 +1,141 @@
+"""Finding the tables on document pages from where the words and ruling lines stand.
+
+The input has one row per mark: ``doc_id, page_no, x0, x1, top, bottom, text``, in points from the top left, with null
+text for a ruling line. A page with a ruled grid is cut along its lines; any other page is cut along its white gaps.
+Every step is keyed by the page, so the marks are shuffled once and documents may be of any length.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docketry.functions.sql import bind, exprs
+from docketry.operators.grids import ROW_KEY, TABLE_KEY
+
+_PAGE = ("doc_id", "page_no")
+_BY_PAGE = "PARTITION BY doc_id, page_no"
+_WORD = "struct(x0, x1, top, bottom, text)"
+
+
+@dataclass(frozen=True)
+class Spacing:
+    """Distances in points.
+
+    Attributes:
+        snap: lines closer than this are one line.
+        row_gap: a taller white gap parts two rows; the lines of a wrapped cell stand closer.
+        column_gap: a wider white gap parts two columns; the words of a cell stand closer.
+        table_gap: a taller white gap parts two unruled tables.
+    """
+
+    snap: float = 3.0
+    row_gap: float = 3.0
+    column_gap: float = 7.0
+    table_gap: float = 40.0
+
+
+def detect_cells(marks: DataFrame, spacing: Spacing = Spacing()) -> DataFrame:
+    """The cells of all tables, in the form of the landed table ``pdf_cells``.
+
+    Tables are rectangular. An empty cell has empty text, and a ruled cell merged into its left neighbour has null.
+    """
+    bands = _bands(marks, spacing)
+    in_order = f"OVER ({_BY_PAGE} ORDER BY band_no)"
+    continues_table = f"NOT is_grid AND top - lag(bottom) {in_order} <= {spacing.table_gap}"
+    tables = (
+        bands.selectExpr("*", f"bool_or(is_grid) OVER ({_BY_PAGE}) AS page_has_grid")
+        .where("if(page_has_grid, is_grid, size(words) > 0)")
+        .selectExpr("*", f"({continues_table}) IS NOT TRUE AS starts_table")
+        .selectExpr("*", f"CAST(count_if(starts_table) {in_order} - 1 AS INT) AS table_no")
+        .groupBy(*TABLE_KEY, "is_grid")
+        .agg(F.expr("sort_array(collect_list(struct(band_no, words, phrases, verticals, xs, ys))) AS bands"))
+    )
+    borders = f"if(is_grid, bands[0].xs, {_white_borders(spacing)})"
+    rows = bind(tables, borders=borders).selectExpr(
+        *TABLE_KEY, f"posexplode(if(is_grid, {_ruled_rows(spacing)}, {_unruled_rows()})) AS (row_no, cells)"
+    )
+    return rows.selectExpr(*ROW_KEY, "posexplode(cells) AS (col_no, words)").selectExpr(
+        *ROW_KEY, "col_no", f"{_cell_text('words')} AS cell_text"
+    )
+
+
+def _bands(marks: DataFrame, spacing: Spacing) -> DataFrame:
+    """Cut each page at its horizontal white gaps. A band is then a whole ruled grid, or one row of an unruled table."""
+    downwards = f"{_BY_PAGE} ORDER BY top"
+    lowest_so_far = f"max(bottom) OVER ({downwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    is_vertical = f"text IS NULL AND bottom - top > {spacing.snap}"
+    is_horizontal = f"text IS NULL AND x1 - x0 > {spacing.snap}"
+    bands = (
+        marks.selectExpr("*", f"top - {lowest_so_far} > {spacing.row_gap} AS starts_band")
+        .selectExpr("*", f"count_if(starts_band) OVER ({downwards}) AS band_no")
+        .groupBy(*_PAGE, "band_no")
+        .agg(
+            *exprs(
+                "min(top) AS top",
+                "max(bottom) AS bottom",
+                f"sort_array(collect_list({_WORD}) FILTER (WHERE text IS NOT NULL)) AS words",
+                f"sort_array(collect_list(struct(x0, top, bottom)) FILTER (WHERE {is_vertical})) AS verticals",
+                f"sort_array(collect_set(top) FILTER (WHERE {is_horizontal})) AS horizontals",
+            )
+        )
+    )
+    snapped = bind(bands, xs=_snapped("verticals.x0", spacing), ys=_snapped("horizontals", spacing))
+    judged = snapped.selectExpr("*", "size(xs) > 2 AND size(ys) > 1 AS is_grid")
+    return bind(judged, phrases=f"if(is_grid, array(), {_merged_spans('words', spacing)})")
+
+
+def _ruled_rows(spacing: Spacing) -> str:
+    """Per row and column of a grid, the words between the vertical lines that cross that row."""
+    middle = "(bands[0].ys[i - 1] + bands[0].ys[i]) / 2"
+    in_row = "w.top + w.bottom >= 2 * bands[0].ys[i - 1] AND w.top + w.bottom < 2 * bands[0].ys[i]"
+    rows = f"""transform(sequence(1, size(bands[0].ys) - 1), i -> named_struct(
+        'words', filter(bands[0].words, w -> {in_row}),
+        'walls', filter(bands[0].verticals, v -> v.top <= {middle} AND {middle} <= v.bottom).x0))"""
+    has_left_wall = f"exists(r.walls, wall -> abs(wall - x) <= {spacing.snap})"
+    right_wall = f"array_min(filter(r.walls, wall -> wall > x + {spacing.snap}))"
+    words = f"""transform(array({right_wall}), limit ->
+        filter(r.words, w -> w.x0 + w.x1 >= 2 * x AND (w.x0 + w.x1 >= 2 * limit) IS NOT TRUE))[0]"""
+    return f"""transform({rows}, r ->
+        transform(slice(borders, 1, size(borders) - 1), x -> if(x = borders[0] OR {has_left_wall}, {words}, NULL)))"""
+
+
+def _white_borders(spacing: Spacing) -> str:
+    """Where an unruled table's columns end, judged by its fuller rows so that titles and footers bridge no gap."""
+    most = "array_max(transform(bands, b -> size(b.phrases)))"
+    phrases = f"transform(array({most}), most -> flatten(filter(bands, b -> 2 * size(b.phrases) > most).phrases))[0]"
+    return f"{_merged_spans(f'sort_array({phrases})', spacing)}.x1"
+
+
+def _unruled_rows() -> str:
+    """Per row and column, the words of the phrases that start in that column."""
+    column = "least(size(filter(borders, x -> x < p.x0)), size(borders) - 1)"
+    placed = f"""transform(b.phrases, p ->
+        named_struct('col_no', {column}, 'words', filter(b.words, w -> p.x0 <= w.x0 AND w.x0 <= p.x1)))"""
+    return f"""transform(transform(bands, b -> {placed}), phrases ->
+        transform(borders, (x, i) -> flatten(filter(phrases, p -> p.col_no = i).words)))"""
+
+
+def _cell_text(words: str) -> str:
+    """Words that are in left-to-right order as text, line by line."""
+    line_of = f"array_min(filter({words}, other -> 2 * other.bottom > w.top + w.bottom).top)"
+    ordered = f"sort_array(transform({words}, w -> named_struct('line', {line_of}, 'x0', w.x0, 'text', w.text)))"
+    separator = "CASE WHEN i = 0 THEN '' WHEN w.line = cell[i - 1].line THEN ' ' ELSE '\\n' END"
+    joined = f"transform(array({ordered}), cell -> array_join(transform(cell, (w, i) -> {separator} || w.text), ''))[0]"
+    return f"if(array_size({words}) = 1, {words}[0].text, {joined})"
+
+
+def _snapped(positions: str, spacing: Spacing) -> str:
+    """Sorted positions without those that nearly repeat the one before."""
+    return f"""transform(array({positions}), at ->
+        filter(at, (x, i) -> (x - get(at, i - 1) <= {spacing.snap}) IS NOT TRUE))[0]"""
+
+
+def _merged_spans(spans: str, spacing: Spacing) -> str:
+    """Merge spans, sorted by ``x0``, that overlap or stand closer than a column gap."""
+    last = "try_element_at(merged, -1)"
+    widened = f"named_struct('x0', {last}.x0, 'x1', greatest({last}.x1, span.x1))"
+    return f"""aggregate({spans}, CAST(array() AS ARRAY<STRUCT<x0: DOUBLE, x1: DOUBLE>>), (merged, span) ->
+        if(span.x0 - {last}.x1 <= {spacing.column_gap},
+           concat(slice(merged, 1, size(merged) - 1), array({widened})),
+           concat(merged, array(named_struct('x0', span.x0, 'x1', span.x1)))))"""

@@ -1,0 +1 @@
+"""Getting raw data in the first place: paging through sites, downloading documents, and finding their tables."""

@@ -1,0 +1,74 @@
+"""Downloading the documents of the manifest."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+from docketry.functions.file_names import safe_path
+from docketry.operators.tasks import run_in_tasks
+from docketry.paths import open_folder
+from docketry.plans.creditors.processes import CREDITORS_FOLDER, DOCUMENT_KEY, document_manifest
+from docketry.sinks.files import Staging, staging_in
+from docketry.sinks.tables import UpsertTable
+from docketry.sources.web import Connect, FetchError, WebClient
+from docketry.workspace import materialize, new_folder
+
+CONNECTIONS = 8
+
+
+def download_files(
+    wanted: DataFrame, save_folder: str, connect: Connect = WebClient, connections: int = CONNECTIONS
+) -> DataFrame:
+    """Fetch each row's ``href`` to its ``path`` below the save folder, and add ``outcome``, ``size`` and ``failure``.
+
+    The outcome is DOWNLOADED, FAILED, or PRESENT if the file is there already and its link has not changed. Only a
+    complete answer with status 200 ever gets its name, so after a stop the files present are exactly those not to
+    fetch again. No more than ``connections`` requests are open at a time, however large the cluster is.
+    """
+    spark = wanted.sparkSession
+    origins = UpsertTable(spark, f"{save_folder}/_download_origins", ["path"])
+    if origins.exists():
+        work = wanted.join(origins.read().withColumnRenamed("href", "earlier_href"), "path", "left")
+    else:
+        work = wanted.selectExpr("*", "CAST(NULL AS STRING) AS earlier_href")
+
+    with staging_in(spark, save_folder) as staging:
+        fetching = run_in_tasks(
+            work.repartition(connections, "path"),
+            lambda rows: _download(rows, staging, connect),
+            wanted.columns,
+            "outcome STRING, size BIGINT, failure STRING",
+        )
+        outcomes = materialize(fetching, "downloads")
+    origins.write(outcomes.where("outcome <> 'FAILED'").select("path", "href"))
+    origins.compact()
+    return outcomes
+
+
+def document_download(
+    spark: SparkSession,
+    data_dir: str,
+    save_folder: str | None = None,
+    connections: int = CONNECTIONS,
+    connect: Connect = WebClient,
+) -> DataFrame:
+    """Fetch every document that the manifest marks as saved into its process's folder, and report how each went."""
+    save_folder = save_folder or new_folder(spark, "processes")
+    path = safe_path("process_name", f"'{CREDITORS_FOLDER}'", "concat(doc_name, '.pdf')")
+    saved = document_manifest(spark, data_dir, save_folder).where("is_saved")
+    return download_files(saved.selectExpr(*DOCUMENT_KEY, "href", f"{path} AS path"), save_folder, connect, connections)
+
+
+def _download(wanted: Iterator[dict], staging: Staging, connect: Connect) -> Iterator[dict]:
+    folder, client = open_folder(staging.uri), connect()
+    for file in wanted:
+        found = folder.get_file_info(file["path"])
+        if found.is_file and file["earlier_href"] in (None, file["href"]):
+            yield file | {"outcome": "PRESENT", "size": found.size}
+            continue
+        try:
+            size = staging.publish(folder, file["path"], client.fetch(file["href"]))
+        except FetchError as error:
+            yield file | {"outcome": "FAILED", "failure": str(error)}
+        else:
+            yield file | {"outcome": "DOWNLOADED", "size": size}

@@ -1,0 +1,151 @@
+"""Paging through the online lists of Minas Gerais and Mato Grosso do Sul.
+
+Fetching goes in waves. Each wave works out by joins which responses are still owed, cuts them into short visits that
+run side by side, and commits what they bring. So a long list is fetched by many tasks, and a job that is started again
+finds only the rest owed.
+"""
+
+from collections.abc import Iterator, Mapping
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docketry.courts import PAGED_TABLE_IDS, tjmg
+from docketry.functions.sql import exprs
+from docketry.operators.responses import OK, RESPONSE_KEY, describe_responses
+from docketry.operators.tasks import run_in_tasks
+from docketry.reasons import Reason
+from docketry.sinks.tables import AppendTable, UpsertTable, replace_table
+from docketry.sources.landing import Landing
+from docketry.sources.paged_sites import SITES, Visit
+from docketry.sources.web import Connect, FetchError, WebClient
+from docketry.workspace import checkpoint, new_folder
+
+CONNECTIONS = 8
+ATTEMPTS = 3
+PAGES_PER_VISIT = 32
+
+# The last page to ask for. One site states a total; for the other each wave looks twice as far as the list has got.
+_LAST_SEQ = f"""CASE court
+    WHEN 'tjmg' THEN max(total_records) FILTER (WHERE seq = 0 AND total_records >= 0) DIV {tjmg.PAGE_SIZE} + 1
+    ELSE coalesce(
+        min(seq) FILTER (WHERE verdict = '{Reason.ENVELOPE_MISSING}'),
+        2 * max(seq) FILTER (WHERE verdict = '{OK}') + 2,
+        2)
+END"""
+_PROGRESS = ("doc_id", "court", "seq", "verdict", "total_records")
+
+
+class PagedFetch:
+    """One fetch of many entities' lists, kept in ``folder``. Its tables have the schemas of the landed ones."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._runs = AppendTable(spark, f"{folder}/listing_runs")
+        self._payloads = UpsertTable(spark, f"{folder}/payloads", RESPONSE_KEY)
+        self._progress = AppendTable(spark, f"{folder}/progress")
+
+    def open_runs(self, entities: DataFrame) -> None:
+        """Start a run for each of the entities, unless this fetch has begun already."""
+        if not self._runs.exists():
+            self._runs.write(
+                entities.selectExpr("*", "localtimestamp() AS started_at").selectExpr(
+                    "shiftrightunsigned(xxhash64(court, entity_code, started_at), 1) AS doc_id", "*"
+                )
+            )
+        if not self._progress.exists():
+            unknown = ("CAST(NULL AS INT)", "CAST(NULL AS STRING)", "CAST(NULL AS BIGINT)")
+            self._progress.write(self._runs.read().selectExpr("doc_id", "court", *unknown).toDF(*_PROGRESS))
+
+    def fetch(self, urls: Mapping[str, str], connect: Connect = WebClient, connections: int = CONNECTIONS) -> None:
+        """Ask for all that is owed, each response at most ``ATTEMPTS`` times. ``urls`` maps a court to its form."""
+        runs = self._runs.read()
+        owed = self.owed()
+        failures = owed.limit(0)
+        while True:
+            visits = owed.groupBy("doc_id", F.expr(f"seq DIV {PAGES_PER_VISIT} AS visit")).agg(
+                F.expr("sort_array(collect_list(seq)) AS seqs")
+            )
+            responses = run_in_tasks(
+                visits.join(runs, "doc_id").repartition(connections, "doc_id", "visit"),
+                lambda rows: (response for visit in rows for response in _visit(visit, urls, connect)),
+                ["doc_id"],
+                "seq INT, start_row INT, body STRING, landed_at TIMESTAMP",
+            )
+            landed = self._payloads.write(responses.withColumn("landed_at", F.expr("CAST(landed_at AS TIMESTAMP_NTZ)")))
+            progress = self._progress.write(describe_responses(landed, runs, PAGED_TABLE_IDS).select(*_PROGRESS))
+            failures = failures.union(progress.where(f"verdict = '{Reason.ENVELOPE_MALFORMED}'").select(*RESPONSE_KEY))
+            given_up = failures.groupBy(*RESPONSE_KEY).count().where(f"count >= {ATTEMPTS}")
+            owed = checkpoint(self.owed().join(given_up, list(RESPONSE_KEY), "left_anti"))
+            if owed.isEmpty():
+                return
+
+    def owed(self) -> DataFrame:
+        """``doc_id`` and ``seq`` of the responses that are known to be needed and have not landed well-formed."""
+        progress = self._progress.read()
+        answered = progress.where(f"verdict <> '{Reason.ENVELOPE_MALFORMED}'")
+        return (
+            progress.groupBy("doc_id", "court")
+            .agg(*exprs(f"CAST(coalesce({_LAST_SEQ}, 0) AS INT) AS last_seq"))
+            .selectExpr("doc_id", "last_seq", f"explode(sequence(0, last_seq, {PAGES_PER_VISIT})) AS first_seq")
+            .selectExpr("doc_id", f"explode(sequence(first_seq, least(first_seq + {PAGES_PER_VISIT - 1}, last_seq))) AS seq")
+            .join(answered, list(RESPONSE_KEY), "left_anti")
+        )
+
+    def listing_runs(self) -> DataFrame:
+        """The runs of this fetch."""
+        return self._runs.read().drop("entity_name")
+
+    def payloads(self) -> DataFrame:
+        """The latest answer to every request; its body is null if none came."""
+        return self._payloads.read()
+
+
+def paged_listing_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    urls: Mapping[str, str],
+    save_folder: str | None = None,
+    connections: int = CONNECTIONS,
+    connect: Connect = WebClient,
+) -> DataFrame:
+    """Fetch the list of every registered entity of the courts in ``urls``, and report per run what is still owed.
+
+    The sub-folder ``landed`` ends up with the tables that the export jobs read. The same save folder resumes the
+    same runs; use a new one for a new fetch.
+    """
+    if unknown := sorted(urls.keys() - SITES.keys()):
+        raise ValueError(f"These courts have no paged site: {', '.join(unknown)}")
+    save_folder = save_folder or new_folder(spark, "fetch")
+    landing = Landing(spark, data_dir)
+    courts = landing.table("courts").where(F.col("implemented") & F.col("court").isin(*urls))
+    fetch = PagedFetch(spark, f"{save_folder}/_fetch")
+    fetch.open_runs(landing.table("entities").join(courts, "court", "left_semi"))
+    fetch.fetch(urls, connect, connections)
+
+    runs = replace_table(fetch.listing_runs(), f"{save_folder}/landed/listing_runs.parquet")
+    payloads = replace_table(fetch.payloads(), f"{save_folder}/landed/payloads.parquet")
+    for registry in ("courts", "entities"):
+        replace_table(landing.table(registry), f"{save_folder}/landed/{registry}.parquet")
+    counts = (
+        payloads.selectExpr("doc_id", "false AS is_owed")
+        .union(fetch.owed().selectExpr("doc_id", "true"))
+        .groupBy("doc_id")
+        .agg(*exprs("count_if(NOT is_owed) AS responses", "count_if(is_owed) AS still_owed"))
+    )
+    return runs.join(counts, "doc_id").select("court", "entity_code", "responses", "still_owed")
+
+
+def _visit(request: dict, urls: Mapping[str, str], connect: Connect) -> Iterator[dict]:
+    site = SITES[request["court"]]
+    try:
+        visit = Visit(connect(), urls[request["court"]], site, request)
+    except FetchError:
+        visit = None
+    for seq in request["seqs"]:
+        start_row = max(seq - 1, 0) * site.page_size
+        try:
+            body = visit and (visit.page(start_row) if seq else visit.search_response)
+        except FetchError:
+            body = None
+        yield request | {"seq": seq, "start_row": start_row, "body": body, "landed_at": datetime.now(UTC)}

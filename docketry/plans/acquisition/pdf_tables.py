@@ -1,0 +1,33 @@
+"""From PDF files to the landed table ``pdf_cells``."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from docketry.functions.sql import literal
+from docketry.operators.table_detection import detect_cells
+from docketry.reasons import Reason
+from docketry.sinks.tables import quarantine_table, replace_table
+from docketry.sources.pdf_pages import count_pages, open_pdf, read_marks
+from docketry.sources.save_folder import list_files
+from docketry.workspace import checkpoint, new_folder
+
+_DOC_ID_IN_NAME = r"(?:^|/)([0-9]+)\.pdf\z"
+
+
+def pdf_table_detection(
+    spark: SparkSession, data_dir: str, save_folder: str | None = None, opener: Callable = open_pdf
+) -> DataFrame:
+    """Find the tables in every ``<doc_id>.pdf`` below ``data_dir``, and write and return their cells.
+
+    A file that is no readable PDF goes to the quarantine table and stops nothing.
+    """
+    save_folder = save_folder or new_folder(spark, "pdf-cells")
+    doc_id = f"try_cast(regexp_extract(path, {literal(_DOC_ID_IN_NAME)}, 1) AS BIGINT)"
+    files = list_files(spark, data_dir).selectExpr(f"{doc_id} AS doc_id", "path").where("doc_id IS NOT NULL")
+    counted = checkpoint(count_pages(files, data_dir, opener))
+    unreadable = counted.where("page_count IS NULL").selectExpr(
+        "path", "CAST(NULL AS BIGINT) AS record_no", f"'{Reason.FILE_UNREADABLE}' AS reason"
+    )
+    quarantine_table(spark, save_folder, ["path"]).write(unreadable, keys=counted)
+    return replace_table(detect_cells(read_marks(counted, data_dir, opener)), f"{save_folder}/_tables/pdf_cells")

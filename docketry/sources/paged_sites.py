@@ -1,0 +1,99 @@
+"""Asking the courts' paged sites, which are JavaServer Faces forms, for a search and for pages of its result."""
+
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from docketry.courts import tjmg, tjms
+from docketry.sources.web import Client
+
+_AJAX_HEADERS = {"Faces-Request": "partial/ajax", "X-Requested-With": "XMLHttpRequest"}
+_VIEW_STATE = re.compile(r'javax\.faces\.ViewState[^>]*?(?:\svalue="|><!\[CDATA\[)([^"\]]+)')
+
+
+@dataclass(frozen=True)
+class PagedSite:
+    """The names in one site's form.
+
+    Attributes:
+        form_id: the form.
+        choices: the fields that choose the debtor; their values may use ``{entity_code}`` and ``{entity_name}``.
+        search_button: the button that starts the search.
+        search_renders: the parts of the page that the search redraws.
+        table_id: the result table.
+        page_size: the rows to ask for at a time.
+        page_options: further fields of a page request, each named by what follows the table's id.
+    """
+
+    form_id: str
+    choices: Mapping[str, str]
+    search_button: str
+    search_renders: str
+    table_id: str
+    page_size: int
+    page_options: Mapping[str, str] = field(default_factory=dict)
+
+
+# The form fields that the two sites expect.
+SITES = {
+    "tjmg": PagedSite(
+        form_id="frm_pesquisa",
+        choices={
+            "entidade_devedora_input": "{entity_name}",
+            "entidade_devedora_hinput": "{entity_code}",
+            "ocultaFechados_input": "1",
+        },
+        search_button="consulta2",
+        search_renders="frm_pesquisa",
+        table_id=tjmg.TABLE_ID,
+        page_size=tjmg.PAGE_SIZE,
+    ),
+    "tjms": PagedSite(
+        form_id="formPesquisa",
+        choices={"formPesquisa:j_idt17_input": "{entity_code}", "formPesquisa:j_idt23_input": "on"},
+        search_button="formPesquisa:j_idt21",
+        search_renders="formPesquisa:itens messages",
+        table_id=tjms.TABLE_ID,
+        page_size=tjms.PAGE_SIZE,
+        page_options={"_skipChildren": "true"},
+    ),
+}
+
+
+class Visit:
+    """One session on a site, opened by searching for an entity. Any page of the result can then be asked for."""
+
+    def __init__(self, client: Client, url: str, site: PagedSite, entity: Mapping[str, str]):
+        self._client = client
+        self._url = url
+        self._site = site
+        self._form = {site.form_id: site.form_id} | {name: value.format_map(entity) for name, value in site.choices.items()}
+        self._receive()
+        self.search_response = self._press(site.search_button, "@all", site.search_renders, {})
+
+    def page(self, start_row: int) -> str:
+        """The response with the rows from ``start_row`` on."""
+        site = self._site
+        paging = {"_pagination": "true", "_first": start_row, "_rows": site.page_size, "_encodeFeature": "true"}
+        fields = {site.table_id + name: str(value) for name, value in {**paging, **site.page_options}.items()}
+        return self._press(site.table_id, site.table_id, site.table_id, fields)
+
+    def _press(self, source: str, execute: str, render: str, fields: Mapping[str, str]) -> str:
+        event = {
+            "javax.faces.partial.ajax": "true",
+            "javax.faces.source": source,
+            "javax.faces.partial.execute": execute,
+            "javax.faces.partial.render": render,
+            source: source,
+        }
+        return self._receive({**self._form, **event, **fields})
+
+    def _receive(self, form: Mapping[str, str] | None = None) -> str:
+        content = b"".join(self._client.fetch(self._url, form, _AJAX_HEADERS if form else None))
+        try:
+            text = content.decode("utf-8")
+        except UnicodeDecodeError:
+            text = content.decode("latin-1")
+        if view_state := _VIEW_STATE.search(text):
+            self._form["javax.faces.ViewState"] = view_state[1]
+        return text

@@ -1,0 +1,62 @@
+"""The words and ruling lines on the pages of PDF files, read in ranges of pages so a long file uses many tasks.
+
+Decoding the PDF format is left to the optional ``pdfplumber`` package, which executors then need.
+"""
+
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
+
+from pyspark.sql import DataFrame
+
+from docketry.operators.tasks import deal_out, run_in_tasks
+from docketry.paths import ClusterPath, open_folder
+
+PAGES_PER_TASK = 50
+MARK_COLUMNS = "page_no INT, x0 DOUBLE, x1 DOUBLE, top DOUBLE, bottom DOUBLE, text STRING"
+
+
+def open_pdf(file: BinaryIO):
+    """The document, as a context manager with ``pages`` that have ``extract_words()``, ``edges`` and ``close()``."""
+    try:
+        import pdfplumber
+    except ImportError as error:
+        raise ImportError("Reading PDF files needs the extra docketry[pdf] on every executor") from error
+    return pdfplumber.open(file)
+
+
+def count_pages(files: DataFrame, folder: str, opener: Callable = open_pdf) -> DataFrame:
+    """Add ``page_count`` to rows of ``doc_id`` and ``path``; it is null for a file that is no readable PDF."""
+    uri = ClusterPath(files.sparkSession, folder).uri()
+
+    def count(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            with open_folder(uri).open_input_file(row["path"]) as file:
+                try:
+                    with opener(file) as document:
+                        row["page_count"] = len(document.pages)
+                except (ImportError, OSError):
+                    raise
+                except Exception:
+                    row["page_count"] = None
+            yield row
+
+    return run_in_tasks(deal_out(files, "path"), count, ["doc_id", "path"], "page_count INT")
+
+
+def read_marks(counted: DataFrame, folder: str, opener: Callable = open_pdf) -> DataFrame:
+    """One row per word or ruling line: ``doc_id``, ``page_no``, its box in points, and ``text``, null for a line."""
+    uri = ClusterPath(counted.sparkSession, folder).uri()
+
+    def read(ranges: Iterator[dict]) -> Iterator[dict]:
+        for row in ranges:
+            with open_folder(uri).open_input_file(row["path"]) as file, opener(file) as document:
+                pages = document.pages[row["skipped"] : row["skipped"] + PAGES_PER_TASK]
+                for page_no, page in enumerate(pages, row["skipped"] + 1):
+                    for mark in (*page.extract_words(), *page.edges):
+                        yield mark | {"doc_id": row["doc_id"], "page_no": page_no}
+                    page.close()
+
+    ranges = counted.where("page_count > 0").selectExpr(
+        "doc_id", "path", f"explode(sequence(0, page_count - 1, {PAGES_PER_TASK})) AS skipped"
+    )
+    return run_in_tasks(deal_out(ranges, "path", "skipped"), read, ["doc_id"], MARK_COLUMNS)

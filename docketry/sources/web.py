@@ -1,0 +1,71 @@
+"""The little HTTP that fetching needs. Jobs take a factory of clients, so any other transport can stand in."""
+
+import time
+from collections.abc import Callable, Iterator, Mapping
+from http import HTTPStatus
+from http.client import HTTPException
+from typing import Protocol
+from urllib.error import HTTPError
+from urllib.parse import quote, urlencode, urlsplit
+from urllib.request import HTTPCookieProcessor, OpenerDirector, Request, build_opener
+
+_PIECE_BYTES = 2**20
+_URL_SYNTAX = "%/:?#[]@!$&'()*+,;=~"
+
+
+class FetchError(Exception):
+    """A request gave no complete answer with status 200."""
+
+
+class Client(Protocol):
+    """One visitor's session with a site."""
+
+    def fetch(
+        self, url: str, form: Mapping[str, str] | None = None, headers: Mapping[str, str] | None = None
+    ) -> Iterator[bytes]:
+        """Yield the body of a GET, or of a POST if there is a ``form``; raise :class:`FetchError` on failure."""
+
+
+Connect = Callable[[], Client]
+
+
+class WebClient:
+    """A client that keeps cookies, and waits and tries again when a server is busy or unreachable."""
+
+    def __init__(self, attempts: int = 3, timeout: float = 60, pause: float = 1, opener: OpenerDirector | None = None):
+        self._attempts = attempts
+        self._timeout = timeout
+        self._pause = pause
+        self._opener = opener or build_opener(HTTPCookieProcessor())
+
+    def fetch(
+        self, url: str, form: Mapping[str, str] | None = None, headers: Mapping[str, str] | None = None
+    ) -> Iterator[bytes]:
+        """See :meth:`Client.fetch`. Links come from the data, so any scheme but HTTP and HTTPS is refused."""
+        try:
+            if urlsplit(url).scheme not in ("http", "https"):
+                raise FetchError("not a web address")
+            body = None if form is None else urlencode(form).encode()
+            with self._open(Request(quote(url, _URL_SYNTAX), body, dict(headers or {}))) as reply:
+                if reply.status != HTTPStatus.OK:
+                    raise FetchError(f"status {reply.status}")
+                received = 0
+                while piece := reply.read(_PIECE_BYTES):
+                    received += len(piece)
+                    yield piece
+                if received < int(reply.headers.get("Content-Length", 0)):
+                    raise FetchError("cut off")
+        except HTTPError as error:
+            raise FetchError(f"status {error.code}") from error
+        except (OSError, HTTPException, ValueError) as error:
+            raise FetchError(type(error).__name__) from error
+
+    def _open(self, request: Request):
+        for attempt in range(self._attempts - 1):
+            try:
+                return self._opener.open(request, timeout=self._timeout)
+            except OSError as error:
+                if isinstance(error, HTTPError) and error.code < 500 and error.code != HTTPStatus.TOO_MANY_REQUESTS:
+                    raise
+            time.sleep(self._pause * 2**attempt)
+        return self._opener.open(request, timeout=self._timeout)

@@ -1,5 +1,6 @@
 """Fixtures: one Spark session, and the folders of landed tables that whole queries are checked on."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -28,7 +29,7 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session without the library's tuning, in a time zone that has skipped hours, so nothing relies on either."""
-    session = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -36,8 +37,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
     )
+    # Started elsewhere, Python workers cannot import this package, just like those of a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

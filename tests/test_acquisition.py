@@ -1,0 +1,185 @@
+"""Fetching and table detection, against sites and documents made up for the tests. Nothing touches a network."""
+
+import io
+from contextlib import nullcontext
+from email.message import Message
+from types import SimpleNamespace
+from urllib.error import HTTPError, URLError
+from urllib.response import addinfourl
+
+import pytest
+
+from docketry.operators.table_detection import detect_cells
+from docketry.plans.acquisition.downloads import document_download
+from docketry.plans.acquisition.paging import paged_listing_fetch
+from docketry.plans.acquisition.pdf_tables import pdf_table_detection
+from docketry.plans.audits.paging import feed_end_check, markup_cells, page_plan_coverage
+from docketry.sinks.tables import quarantine_table
+from docketry.sources.pdf_pages import MARK_COLUMNS
+from docketry.sources.web import FetchError, WebClient
+from tests.support.compare import assert_same_rows
+from tests.support.files import saved_files
+from tests.support.tables import grid
+
+URL = "https://court.example/relação"
+
+
+def scripted_client(*outcomes):
+    waiting, requests = list(outcomes), []
+
+    def answer(request, timeout):
+        requests.append(request)
+        if isinstance(outcome := waiting.pop(0), Exception):
+            raise outcome
+        return outcome
+
+    return WebClient(pause=0, opener=SimpleNamespace(open=answer)), requests
+
+
+def reply(body, status=200, length=None):
+    return addinfourl(io.BytesIO(body), {"Content-Length": length or len(body)}, URL, status)
+
+
+def refusal(status):
+    return HTTPError(URL, status, "refused", Message(), None)
+
+
+def test_the_client_tries_again_while_a_server_is_busy():
+    client, requests = scripted_client(refusal(503), URLError("unreachable"), reply(b"body"))
+    assert b"".join(client.fetch(URL, {"ente": "São"})) == b"body"
+    assert (requests[-1].full_url, requests[-1].data) == ("https://court.example/rela%C3%A7%C3%A3o", b"ente=S%C3%A3o")
+
+
+@pytest.mark.parametrize(
+    ("url", "outcomes", "failure"),
+    [
+        (URL, [refusal(404)], "status 404"),
+        (URL, [refusal(500)] * 3, "status 500"),
+        (URL, [reply(b"", status=204)], "status 204"),
+        (URL, [reply(b"half", length=8)], "cut off"),
+        ("file:///etc/hostname", [], "not a web address"),
+    ],
+)
+def test_the_client_accepts_only_whole_successful_answers(url, outcomes, failure):
+    with pytest.raises(FetchError, match=failure):
+        list(scripted_client(*outcomes)[0].fetch(url))
+
+
+def test_downloads_keep_only_whole_files_and_resume(spark, landed, tmp_path):
+    def run(links, version, broken):
+        def fetch(url):
+            yield f"{url} {version}".encode()
+            if url == broken:
+                raise FetchError("cut off")
+
+        documents = [(1, doc_no, name, href) for doc_no, (name, href) in enumerate(zip("ABC", links))]
+        data_dir = landed(processes=[(1, 1, "case", "Firma")], process_docs=documents)
+        outcomes = document_download(spark, data_dir, str(tmp_path), connect=lambda: SimpleNamespace(fetch=fetch))
+        return [row.outcome for row in sorted(outcomes.collect())], sorted(saved_files(tmp_path).values())
+
+    assert run("abc", 1, broken="b") == (["DOWNLOADED", "FAILED", "DOWNLOADED"], [b"a 1", b"c 1"])
+    assert run("abd", 2, broken=None) == (["PRESENT", "DOWNLOADED", "DOWNLOADED"], [b"a 1", b"b 2", b"d 2"])
+    assert (tmp_path / "FIRMA/Credores/C.pdf").read_bytes() == b"d 2"
+
+
+def paged_site(lengths, label, broken_offset=None):
+    """A site that insists on its latest view state, and on a search before any page."""
+
+    class Site:
+        views = 0
+        length = None
+
+        def fetch(self, _url, form=None, headers=None):
+            if form is None:
+                yield b'<input type="hidden" name="javax.faces.ViewState" id="state" value="view-0" />'
+                return
+            if form["javax.faces.ViewState"] != f"view-{self.views}" or "Faces-Request" not in headers:
+                raise RuntimeError("broken session")
+            source = form["javax.faces.source"]
+            if f"{source}_first" not in form:
+                (self.length,) = {lengths[value] for value in form.values() if value in lengths}
+                changes = f'<extension ln="primefaces" type="args">{{"totalRecords":{self.length}}}</extension>'
+            elif (first := int(form[f"{source}_first"])) == broken_offset:
+                raise FetchError("status 500")
+            else:
+                rows = f"<tr><td>{label}</td></tr>" * min(int(form[f"{source}_rows"]), self.length - first)
+                changes = f'<update id="{source}"><![CDATA[{rows}]]></update>'
+            self.views += 1
+            state = f'<update id="j_id1:javax.faces.ViewState:0"><![CDATA[view-{self.views}]]></update>'
+            yield f"<partial-response><changes>{changes}{state}</changes></partial-response>".encode("latin-1")
+
+    return Site
+
+
+def test_paging_gets_every_page_and_a_second_start_fetches_only_the_rest(spark, landed, tmp_path):
+    lengths = {"long": 2000, "none": 0}
+    data_dir = landed(entities=[(court, code, "NAME") for court in ("tjmg", "tjms", "tjsp") for code in lengths])
+    urls = dict.fromkeys(["tjmg", "tjms"], URL)
+
+    first = paged_listing_fetch(spark, data_dir, urls, str(tmp_path), connect=paged_site(lengths, "já", broken_offset=300))
+    owed = first.where("still_owed > 0").select("court", "entity_code", "still_owed")
+    assert_same_rows(owed, [("tjmg", "long", 1), ("tjms", "long", 1)])
+
+    second = paged_listing_fetch(spark, data_dir, urls, str(tmp_path), connect=paged_site(lengths, "later"))
+    assert [row.still_owed for row in second.collect()] == [0] * 4
+    fetched = str(tmp_path / "landed")
+    assert_same_rows(markup_cells(spark, fetched).groupBy("cell_text").count(), [("já", 3650), ("later", 350)])
+    assert {row.verdict for row in feed_end_check(spark, fetched).collect()} == {"COMPLETE"}
+    assert page_plan_coverage(spark, fetched).where("page_status = 'MISSING'").isEmpty()
+
+
+def words(top, *phrases):
+    """Marks for phrases given as ``(left edge, text)``, at four points to a character."""
+    return [
+        (x + 4.0 * text.index(word), x + 4.0 * (text.index(word) + len(word)), top + 0.1 * n, top + 8.0, word)
+        for x, text in phrases
+        for n, word in enumerate(reversed(text.split()))
+    ]
+
+
+def detected(spark, marks):
+    return detect_cells(spark.createDataFrame([(7, 1, *mark) for mark in marks], f"doc_id BIGINT, {MARK_COLUMNS}"))
+
+
+def test_an_unruled_table_is_cut_along_its_white_gaps(spark):
+    marks = [
+        *words(0, (0, "A title that runs across two columns")),
+        *words(20, (0, "Processo DEPRE"), (100, "Data de"), (220, "Saldo")),
+        *words(29, (100, "Ensejo")),
+        (0.0, 240.0, 41.0, 41.0, None),
+        *words(45, (0, "1"), (100, "ontem"), (212, "100,000")),
+        *words(60, (0, "2"), (224, "1,00")),
+        *words(200, (0, "Legenda")),
+    ]
+    rows = [["A title that runs across two columns", "", ""], ["Processo DEPRE", "Data de\nEnsejo", "Saldo"]]
+    rows += [["1", "ontem", "100,000"], ["2", "", "1,00"]]
+    assert_same_rows(detected(spark, marks), grid(7, rows) + grid(7, [["Legenda"]], table_no=1))
+
+
+def test_a_ruled_table_is_cut_along_its_lines(spark):
+    horizontals = [(0.0, 150.0, y, y, None) for y in (20.0, 20.5, 40.0, 70.0)]
+    verticals = [(x, x, top, 70.0, None) for x, top in ((0.0, 20.0), (50.0, 40.0), (100.0, 40.0), (150.0, 20.0))]
+    marks = [
+        *words(0, (0, "Page heading")),
+        *words(25, (5, "One merged cell over all")),
+        *words(45, (34, "abc"), (52, "d")),
+        *words(55, (52, "e")),
+    ]
+    rows = [["One merged cell over all", None, None], ["abc", "d\ne", ""]]
+    assert_same_rows(detected(spark, marks + horizontals + verticals), grid(7, rows))
+
+
+def test_every_page_of_a_long_file_is_read_once_and_a_bad_file_is_set_aside(spark, tmp_path):
+    def opener(file):
+        box = {"x0": 0, "x1": 9, "top": 0, "bottom": 8}
+        pages = [
+            SimpleNamespace(extract_words=lambda n=n: [box | {"text": f"page{n}"}], edges=[], close=lambda: None)
+            for n in range(1, int(file.read()) + 1)
+        ]
+        return nullcontext(SimpleNamespace(pages=pages))
+
+    for name, content in {"1.pdf": "120", "2.pdf": "0", "3.pdf": "broken", "notes.txt": "1"}.items():
+        (tmp_path / name).write_text(content)
+    cells = pdf_table_detection(spark, str(tmp_path), str(tmp_path), opener)
+    assert_same_rows(cells, [(1, n, 0, 0, 0, f"page{n}") for n in range(1, 121)])
+    assert_same_rows(quarantine_table(spark, str(tmp_path), ["path"]).read(), [("3.pdf", None, "FILE_UNREADABLE")])
