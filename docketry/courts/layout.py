@@ -5,12 +5,38 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from docketry.functions import identifiers
 from docketry.functions.sql import aliased
 from docketry.operators.ordering import page_block, row_block
 from docketry.reasons import Reason
 from docketry.sources.landing import Landing
 
 
+@dataclass(frozen=True)
+class CommonColumns:
+    """Expressions over a court's clean rows for the facts that all lists share; null where a court prints none.
+
+    Attributes:
+        claim_no: the claim's case number.
+        amount: the amount owed.
+        filed_on: the day that fixes the claim's place in the queue.
+        printed_no: the order number that the court prints, counting from 1.
+        series: what that count restarts for, if anything.
+        nature: the kind of claim.
+        claim_status: how far payment has got.
+        preferred: whether the claim has legal priority.
+    """
+
+    claim_no: str
+    amount: str
+    filed_on: str
+    printed_no: str = identifiers.leading_number("ordem")
+    series: str = "0"
+    nature: str = "natureza"
+    claim_status: str = "CAST(NULL AS STRING)"
+    preferred: str = "CAST(NULL AS BOOLEAN)"
+
+
 @dataclass(frozen=True)
 class Layout:
     """One court's list.
@@ -22,8 +48,7 @@ class Layout:
             ``reason``. A clean row has no reason. A rejected page, table or file is one row with a null ``row_no``.
         key: the columns that identify a row and put the list in source order.
         headings: column name to its heading in the daily file, in file order.
-        claim_no: the column that holds the claim's case number.
-        amount: an expression for the amount owed.
+        common: how its columns map to those that all courts share.
         fails_fast: whether a fault fails the whole run in strict mode.
         original: the column of ``source`` that holds a downloaded file worth keeping as it is, if any.
     """
@@ -33,8 +58,7 @@ class Layout:
     parse: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
     headings: Mapping[str, str]
-    claim_no: str
-    amount: str
+    common: CommonColumns
     fails_fast: bool = False
     original: str | None = None
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import Layout
-from docketry.functions import money, text
+from docketry.courts.layout import CommonColumns, Layout
+from docketry.functions import dates, money, text
 from docketry.functions.sql import aliased, by_position, first_that_applies
 from docketry.operators.grids import ROW_KEY, TABLE_KEY, mark_first_tables, page_tables
 from docketry.reasons import Reason
@@ -38,7 +38,11 @@ LAYOUT = Layout(
     parse=parse,
     key=ROW_KEY,
     headings=HEADINGS,
-    claim_no="precatorio",
-    amount=money.without_currency("valor"),
+    common=CommonColumns(
+        claim_no="precatorio",
+        amount=money.without_currency("valor"),
+        filed_on=dates.leading_day_first("apresentacao"),
+        preferred="tipo ILIKE 'prefer%'",
+    ),
     fails_fast=True,
 )

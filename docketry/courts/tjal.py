@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import Layout
-from docketry.functions import money, text
+from docketry.courts.layout import CommonColumns, Layout
+from docketry.functions import dates, money, text
 from docketry.functions.sql import aliased, by_position
 from docketry.operators.grids import ROW_KEY, TABLE_KEY, page_tables
 
@@ -46,6 +46,10 @@ LAYOUT = Layout(
     parse=parse,
     key=ROW_KEY,
     headings=HEADINGS,
-    claim_no="numero_precatorio",
-    amount=money.plain_decimal("valor_atualizado"),
+    common=CommonColumns(
+        claim_no="numero_precatorio",
+        amount=money.plain_decimal("valor_atualizado"),
+        filed_on=dates.leading_day_first("recebimento"),
+        preferred="tipo ILIKE 'priorit%'",
+    ),
 )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import Layout
+from docketry.courts.layout import CommonColumns, Layout
 from docketry.functions import dates, identifiers, money, text
 from docketry.functions.sql import aliased, exprs, first_that_applies
 from docketry.reasons import Reason
@@ -74,6 +74,11 @@ LAYOUT = Layout(
     parse=parse,
     key=GRID_ROW_KEY,
     headings=HEADINGS,
-    claim_no="numero_precatorio",
-    amount="valor_requisitorio",
+    common=CommonColumns(
+        claim_no="numero_precatorio",
+        amount="valor_requisitorio",
+        filed_on="data_apresentacao",
+        claim_status="situacao",
+        preferred="(superpreferencia <> '') IS TRUE",
+    ),
 )

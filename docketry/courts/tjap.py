@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import Layout
-from docketry.functions import csv_text, money
+from docketry.courts.layout import CommonColumns, Layout
+from docketry.functions import csv_text, dates, money
 from docketry.functions.sql import aliased, bind, by_position, first_that_applies
 from docketry.reasons import Reason
 
@@ -48,7 +48,12 @@ LAYOUT = Layout(
     parse=parse,
     key=("doc_id", "row_no"),
     headings=HEADINGS,
-    claim_no="processo_precatorio",
-    amount=money.without_currency("valor_requisitado"),
+    common=CommonColumns(
+        claim_no="processo_precatorio",
+        amount=money.without_currency("valor_requisitado"),
+        filed_on=dates.leading_day_first("ref_ordem"),
+        claim_status="situacao",
+        preferred="prioridade IS NOT NULL",
+    ),
     original="file_bytes",
 )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import Layout
-from docketry.functions import html, money
+from docketry.courts.layout import CommonColumns, Layout
+from docketry.functions import dates, html, identifiers, money
 from docketry.functions.sql import aliased, bind, first_that_applies, literal
 from docketry.operators.responses import RESPONSE_KEY, distinct_pages, open_responses, page_rows
 from docketry.reasons import Reason
@@ -96,7 +96,12 @@ LAYOUT = Layout(
     parse=parse,
     key=(*RESPONSE_KEY, "row_no"),
     headings=HEADINGS,
-    claim_no="numero_precatorio",
-    amount="valor_face",
+    common=CommonColumns(
+        claim_no="numero_precatorio",
+        amount="valor_face",
+        filed_on=dates.leading_day_first("protocolo"),
+        printed_no=identifiers.leading_number("ordem_aberto"),
+        claim_status="situacao",
+    ),
     fails_fast=True,
 )

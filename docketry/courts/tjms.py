@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.courts.layout import Layout
-from docketry.functions import html, money
+from docketry.courts.layout import CommonColumns, Layout
+from docketry.functions import dates, html, money
 from docketry.functions.sql import aliased, bind, by_position, first_that_applies, literal
 from docketry.operators.joins import lookup
 from docketry.operators.responses import RESPONSE_KEY, distinct_pages, open_responses, page_rows
@@ -65,7 +65,12 @@ LAYOUT = Layout(
     parse=parse,
     key=(*RESPONSE_KEY, "row_no"),
     headings=HEADINGS,
-    claim_no="numero_processo",
-    amount="valor_atual",
+    common=CommonColumns(
+        claim_no="numero_processo",
+        amount="valor_atual",
+        filed_on=dates.leading_day_first("data_cadastro"),
+        claim_status="situacao",
+        preferred="nullif(tipo_classificacao, '') NOT ILIKE 'ordem cronol%'",
+    ),
     fails_fast=True,
 )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import Layout
-from docketry.functions import money, text
-from docketry.functions.sql import aliased, first_that_applies
+from docketry.courts.layout import CommonColumns, Layout
+from docketry.functions import dates, identifiers, money, text
+from docketry.functions.sql import aliased, first_that_applies, literal
 from docketry.operators.grids import ROW_KEY, TABLE_KEY, page_tables, prune_columns, table_bodies
 from docketry.reasons import Reason
 
@@ -30,6 +30,10 @@ GRAND_TOTAL = "TOTAL GERAL"
 MAX_NULLS_PER_ROW = 2
 MAX_NULL_SHARE_PER_COLUMN = 0.5
 
+# An order number such as 17/2019 ends in its budget year; 0 stands for any other form.
+_ORDER_NUMBER = literal(r"^[0-9]+/[0-9]{4}\z")
+BUDGET_YEAR = f"coalesce(CAST(right(regexp_substr(trim(numero_ordem), {_ORDER_NUMBER}), 4) AS INT), 0)"
+
 
 def cleaned_tables(cells: DataFrame) -> DataFrame:
     """One row per page table with its body and kept columns, and a ``reason`` if the table cannot be used."""
@@ -54,7 +58,7 @@ def parse(cells: DataFrame) -> DataFrame:
 
 
 def clean_balances() -> str:
-    """For a row of :func:`cleaned_tables`: the array of the balances of the clean rows that :func:`parse` finds in it."""
+    """For a row of :func:`cleaned_tables`: the balances of the clean rows that :func:`parse` finds in it."""
     fields = _fields("r")
     balances = f"transform(filter(body, r -> {fields['valor_pago']} IS NOT NULL), r -> {fields['saldo']})"
     return f"if(reason IS NULL, array_compact({balances}), array())"
@@ -71,7 +75,13 @@ LAYOUT = Layout(
     parse=parse,
     key=ROW_KEY,
     headings=HEADINGS,
-    claim_no="processo_depre",
-    amount="saldo",
+    common=CommonColumns(
+        claim_no="processo_depre",
+        amount="saldo",
+        filed_on=dates.leading_day_first("data_ensejo"),
+        printed_no=identifiers.leading_number("numero_ordem"),
+        series=BUDGET_YEAR,
+        preferred="nullif(trim(superpreferencia), '') ILIKE 'sim%'",
+    ),
     fails_fast=True,
 )

@@ -1,4 +1,4 @@
-"""Printed dates. Both functions give null unless the text is a real date with a four-digit year."""
+"""Printed dates. The functions give null unless the text is a real date with a four-digit year."""
 
 from docketry.functions.sql import literal
 
@@ -15,6 +15,11 @@ def day_first(text: str) -> str:
     return _rearranged(text, "$3-$2-$1")
 
 
+def leading_day_first(text: str) -> str:
+    """The date at the start of ``22/04/2017 09:57``."""
+    return day_first(f"regexp_extract({text}, '^ *([0-9/]*)', 1)")
+
+
 def _rearranged(text: str, iso_order: str) -> str:
     # A cast, unlike to_date, does not depend on the session's legacy parser policy.
     return f"try_cast(regexp_replace(regexp_substr({text}, {_SLASHED_DATE}), {_SLASHED_DATE}, '{iso_order}') AS DATE)"

@@ -48,6 +48,11 @@ def digits(text: str) -> str:
     return f"regexp_replace({text}, '[^0-9]+', '')"
 
 
+def leading_number(text: str) -> str:
+    """The number that an ordinal such as ``17º`` or ``17/2019`` starts with; null if there is none."""
+    return f"try_cast(regexp_substr({text}, '^ *[0-9]+') AS INT)"
+
+
 def tax_id(cleaned: str) -> str:
     """The digits of a cleaned CPF or CNPJ; null for blank, masked and incomplete ones."""
     return f"regexp_substr({delete(cleaned, '-')}, {literal(_TAX_ID)})"

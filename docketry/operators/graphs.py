@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """For directed ``edges`` (``source``, ``target``): every pair of different connected nodes, with its fewest ``hops``.
+    """Every pair of different nodes that directed ``edges`` (``source``, ``target``) connect, with its fewest ``hops``.
 
     Each pass extends the longest paths found so far. It extends them by all known paths, doubling the length covered,
     if a count shows that join to be small, as it is for long chains. In a dense graph it extends them by one edge.
@@ -69,7 +69,7 @@ def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
 
 
 def _doubling_sizes(paths: DataFrame, covered: int) -> Row:
-    """How many paths are ``known``, and how many ``candidates`` extending the longest ones by all of them would give."""
+    """How many paths are ``known``, and how many ``candidates`` extending the longest by all of them would give."""
     ends = f"stack(2, target, CAST(hops = {covered} AS INT), 0, source, 0, 1) AS (node, arriving, leaving)"
     return (
         paths.selectExpr(ends)

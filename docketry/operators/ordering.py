@@ -61,12 +61,37 @@ def running_totals(
         *(f"coalesce(sum({name}) OVER ({earlier_blocks}), 0) AS {name}_offset" for name in sums),
         *(f"sum({name}) OVER ({whole_group}) AS {name}_total" for name in sums),
     )
-    return blocked.join(offsets, block_key).selectExpr(
+    # The window needs the rows shuffled by block anyway, so the join shares that shuffle and broadcasts nothing.
+    return blocked.join(offsets.hint("shuffle_hash"), block_key).selectExpr(
         f"* EXCEPT ({BLOCK}, {', '.join(f'{name}_offset' for name in sums)})",
         *(f"{name}_offset + sum({value}) OVER ({block_so_far}) AS {name}" for name, value in sums.items()),
     )
 
 
+def missing_stretches(rows: DataFrame, group: Sequence[str], number: str) -> DataFrame:
+    """The stretches from ``gap_from`` to ``gap_to`` that a group's numbers skip between 1 and its ``last_seen``.
+
+    Gaps are found block by block; all that a block needs from the others is the last number seen before it.
+    ``rows`` is read twice.
+    """
+    whole_group = f"PARTITION BY {', '.join(group)}"
+    blocks = rows.where(f"{number} >= 1").groupBy(*group, F.expr(f"{row_block(number)} AS {BLOCK}"))
+    edges = blocks.agg(F.expr(f"max({number}) AS highest")).selectExpr(
+        *group,
+        BLOCK,
+        f"lag(highest, 1, 0) OVER ({whole_group} ORDER BY {BLOCK}) AS seen_before",
+        f"max(highest) OVER ({whole_group}) AS last_seen",
+    )
+    before_each_number = """transform(seen, (n, i) ->
+        named_struct('gap_from', coalesce(get(seen, i - 1), seen_before) + 1, 'gap_to', n - 1))"""
+    return (
+        blocks.agg(F.expr(f"sort_array(collect_set({number})) AS seen"))
+        .join(edges, [*group, BLOCK], "left")
+        .selectExpr(*group, f"inline({before_each_number})", "last_seen")
+        .where("gap_from <= gap_to")
+    )
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the checkpoint is what makes both readers see the same blocks.
     return checkpoint(rows.repartitionByRange(*exprs(*order)).withColumn(BLOCK, F.spark_partition_id()))

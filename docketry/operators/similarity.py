@@ -22,7 +22,8 @@ def similar_words(words: DataFrame, max_edits: int, max_bucket_words: int = MAX_
     """All pairs of the distinct values of ``word`` within ``max_edits``: ``word_a < word_b`` and ``edit_distance``."""
     # An entry is a word, filed or looking, in one bucket. ``rest`` is the word less the segments that define the
     # bucket, and ``filed_length`` the length of the rests filed there.
-    to_split = words.selectExpr("word", f"explode(sequence(-1, least({max_edits}, length(word)))) AS surplus").selectExpr(
+    roles = f"explode(sequence(-1, least({max_edits}, length(word)))) AS surplus"
+    to_split = words.selectExpr("word", roles).selectExpr(
         "word",
         "surplus < 0 AS is_filed",
         "xxhash64(length(word) - greatest(surplus, 0)) AS bucket",

@@ -28,7 +28,12 @@ def only_latest(summary: DataFrame) -> DataFrame:
 
 def latest_rows(saved: DataFrame) -> DataFrame:
     """The rows of each entity's latest snapshot."""
-    return join_per_block(saved, only_latest)
+    return _join_per_block(saved, only_latest, "left_semi")
+
+
+def rows_with_neighbour_dates(saved: DataFrame) -> DataFrame:
+    """Give every row its entity's ``previous_date`` and ``next_date``."""
+    return _join_per_block(saved, add_neighbour_dates, "left")
 
 
 def running_down_the_list(
@@ -48,13 +53,6 @@ def add_neighbour_dates(summary: DataFrame) -> DataFrame:
     )
 
 
-def join_per_block(saved: DataFrame, per_block: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a step to the table of blocks, and give every row the columns of its block, if the step kept it."""
-    blocked = saved.selectExpr("*", f"{LINE_BLOCK} AS {BLOCK}")
-    blocks = blocked.selectExpr(*SNAPSHOT, BLOCK).distinct()
-    return blocked.join(per_block(blocks), [*SNAPSHOT, BLOCK]).drop(BLOCK)
-
-
 def claim_moves(saved: DataFrame) -> DataFrame:
     """One row per claim number and pair of consecutive snapshots of which at least one lists it.
 
@@ -64,7 +62,7 @@ def claim_moves(saved: DataFrame) -> DataFrame:
     """
     line = "struct(line_no, amount, claim_status, preferred)"
     return (
-        join_per_block(saved, add_neighbour_dates)
+        rows_with_neighbour_dates(saved)
         .selectExpr(
             "*",
             "stack(2, true, snapshot_date, next_date, false, previous_date, snapshot_date)"
@@ -81,3 +79,9 @@ def claim_moves(saved: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _join_per_block(saved: DataFrame, per_block: Callable[[DataFrame], DataFrame], how: str) -> DataFrame:
+    blocked = saved.selectExpr("*", f"{LINE_BLOCK} AS {BLOCK}")
+    blocks = blocked.selectExpr(*SNAPSHOT, BLOCK).distinct()
+    return blocked.join(per_block(blocks), [*SNAPSHOT, BLOCK], how).drop(BLOCK)

@@ -1,6 +1,6 @@
 """The batch jobs and reports.
 
-Each module has functions from DataFrames to DataFrames, and entry points that take a session and the folder of landed
-tables. An entry point that writes takes an optional ``save_folder``; without one it writes to a new folder inside
-``spark.checkpoint.dir``.
+A *job* takes a session and the folder of landed tables and returns a DataFrame. Those in the ``reports`` modules only
+bind tables to functions of the same name that work on DataFrames, for use on any other source.
+A job that writes takes an optional ``save_folder``; without one it uses a new folder in ``spark.checkpoint.dir``.
 """

@@ -5,6 +5,7 @@ run side by side, and commits what they bring. So a long list is fetched by many
 finds only the rest owed.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 
@@ -16,12 +17,14 @@ from docketry.functions.sql import exprs
 from docketry.operators.responses import OK, RESPONSE_KEY, describe_responses
 from docketry.operators.tasks import run_in_tasks
 from docketry.reasons import Reason
-from docketry.sinks.tables import AppendTable, UpsertTable, replace_table
+from docketry.sinks.tables import AppendTable, Loads, UpsertTable
 from docketry.sources.landing import Landing
 from docketry.sources.paged_sites import SITES, Visit
 from docketry.sources.web import Connect, FetchError, WebClient
 from docketry.workspace import checkpoint, new_folder
 
+log = logging.getLogger(__name__)
+
 CONNECTIONS = 8
 ATTEMPTS = 3
 PAGES_PER_VISIT = 32
@@ -38,12 +41,13 @@ _PROGRESS = ("doc_id", "court", "seq", "verdict", "total_records")
 
 
 class PagedFetch:
-    """One fetch of many entities' lists, kept in ``folder``. Its tables have the schemas of the landed ones."""
+    """One fetch of many entities' lists, kept in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._runs = AppendTable(spark, f"{folder}/listing_runs")
         self._payloads = UpsertTable(spark, f"{folder}/payloads", RESPONSE_KEY)
         self._progress = AppendTable(spark, f"{folder}/progress")
+        self._published = Loads(spark, f"{folder}/landed")
 
     def open_runs(self, entities: DataFrame) -> None:
         """Start a run for each of the entities, unless this fetch has begun already."""
@@ -88,17 +92,24 @@ class PagedFetch:
             progress.groupBy("doc_id", "court")
             .agg(*exprs(f"CAST(coalesce({_LAST_SEQ}, 0) AS INT) AS last_seq"))
             .selectExpr("doc_id", "last_seq", f"explode(sequence(0, last_seq, {PAGES_PER_VISIT})) AS first_seq")
-            .selectExpr("doc_id", f"explode(sequence(first_seq, least(first_seq + {PAGES_PER_VISIT - 1}, last_seq))) AS seq")
+            .selectExpr("doc_id", "first_seq", f"least(first_seq + {PAGES_PER_VISIT - 1}, last_seq) AS last_seq")
+            .selectExpr("doc_id", "explode(sequence(first_seq, last_seq)) AS seq")
             .join(answered, list(RESPONSE_KEY), "left_anti")
         )
 
-    def listing_runs(self) -> DataFrame:
-        """The runs of this fetch."""
-        return self._runs.read().drop("entity_name")
+    def publish(self, landing: Landing) -> Landing:
+        """Write what has been fetched, with the registries, as a folder of landed tables for the other jobs.
+
+        Its payloads are the latest answer to every request, with a null body where none came.
+        """
+        tables = {name: landing.table(name) for name in ("courts", "entities")}
+        tables |= {"listing_runs": self._runs.read().drop("entity_name"), "payloads": self._payloads.read()}
+        self._published.restate({f"{name}.parquet": rows for name, rows in tables.items()})
+        return Landing(landing.spark, self.landed_folder())
 
-    def payloads(self) -> DataFrame:
-        """The latest answer to every request; its body is null if none came."""
-        return self._payloads.read()
+    def landed_folder(self) -> str:
+        """The folder that was published last."""
+        return self._published.latest_folder()
 
 
 def paged_listing_fetch(
@@ -111,29 +122,28 @@ def paged_listing_fetch(
 ) -> DataFrame:
     """Fetch the list of every registered entity of the courts in ``urls``, and report per run what is still owed.
 
-    The sub-folder ``landed`` ends up with the tables that the export jobs read. The same save folder resumes the
-    same runs; use a new one for a new fetch.
+    The responses end up in :meth:`PagedFetch.landed_folder`, which is logged. The same save folder resumes the same
+    runs; use a new one for a new fetch.
     """
     if unknown := sorted(urls.keys() - SITES.keys()):
         raise ValueError(f"These courts have no paged site: {', '.join(unknown)}")
     save_folder = save_folder or new_folder(spark, "fetch")
     landing = Landing(spark, data_dir)
     courts = landing.table("courts").where(F.col("implemented") & F.col("court").isin(*urls))
-    fetch = PagedFetch(spark, f"{save_folder}/_fetch")
+    fetch = PagedFetch(spark, save_folder)
     fetch.open_runs(landing.table("entities").join(courts, "court", "left_semi"))
     fetch.fetch(urls, connect, connections)
 
-    runs = replace_table(fetch.listing_runs(), f"{save_folder}/landed/listing_runs.parquet")
-    payloads = replace_table(fetch.payloads(), f"{save_folder}/landed/payloads.parquet")
-    for registry in ("courts", "entities"):
-        replace_table(landing.table(registry), f"{save_folder}/landed/{registry}.parquet")
+    fetched = fetch.publish(landing)
+    log.info("The fetched tables are in %s", fetched.folder)
     counts = (
-        payloads.selectExpr("doc_id", "false AS is_owed")
+        fetched.table("payloads")
+        .selectExpr("doc_id", "false AS is_owed")
         .union(fetch.owed().selectExpr("doc_id", "true"))
         .groupBy("doc_id")
         .agg(*exprs("count_if(NOT is_owed) AS responses", "count_if(is_owed) AS still_owed"))
     )
-    return runs.join(counts, "doc_id").select("court", "entity_code", "responses", "still_owed")
+    return fetched.runs().join(counts, "doc_id").select("court", "entity_code", "responses", "still_owed")
 
 
 def _visit(request: dict, urls: Mapping[str, str], connect: Connect) -> Iterator[dict]:

@@ -1,25 +1,25 @@
 """Profiles of the raw cell texts: amounts, case numbers and frequent values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import identifiers, money, text
 from docketry.functions.sql import aliased, exprs
 from docketry.operators.joins import lookup
-from docketry.sources.landing import Landing
 
 # The columns in which amounts usually stand.
 DOCUMENT_AMOUNT_COLUMN = 7
 DASHBOARD_AMOUNT_COLUMN = 9
 
+MIN_SHARE = 0.01
+
 _CASE_NUMBER_LENGTH = 25
 
 
-def money_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def money_rule_comparison(pdf_cells: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """Read every distinct amount text by each court's rule, to see where the rules disagree before reusing one."""
-    landing = Landing(spark, data_dir)
-    in_documents = landing.table("pdf_cells").where(f"col_no = {DOCUMENT_AMOUNT_COLUMN}").select("cell_text")
-    in_dashboards = landing.table("grid_cells").where(f"col_no = {DASHBOARD_AMOUNT_COLUMN}").select("cell_text")
+    in_documents = pdf_cells.where(f"col_no = {DOCUMENT_AMOUNT_COLUMN}").select("cell_text")
+    in_dashboards = grid_cells.where(f"col_no = {DASHBOARD_AMOUNT_COLUMN}").select("cell_text")
     readings = {
         "raw_text": "cell_text",
         "tjal_text": money.normalised_text("cell_text"),
@@ -31,11 +31,10 @@ def money_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_documents.union(in_dashboards).where("cell_text IS NOT NULL").distinct().selectExpr(*aliased(readings))
 
 
-def case_number_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_number_index(pdf_cells: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """Every case number found in any landed cell: its year, whether its check digits hold, and in how many runs."""
-    landing = Landing(spark, data_dir)
-    in_documents = landing.table("pdf_cells").select("doc_id", "cell_text")
-    in_dashboards = landing.table("grid_cells").select("doc_id", "cell_text")
+    in_documents = pdf_cells.select("doc_id", "cell_text")
+    in_dashboards = grid_cells.select("doc_id", "cell_text")
     unwrapped = text.delete("cell_text", "\n")
     return (
         in_documents.union(in_dashboards)
@@ -58,18 +57,17 @@ def case_number_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_cell_values(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def frequent_cell_values(pdf_cells: DataFrame, runs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """The values that fill at least ``min_share`` of a court's column: codes, headers and filler.
 
     One pass feeds a frequent-items sketch of fixed size per court and column, so the many one-off values are never
     shuffled. Its counts are off by less than a tenth of ``min_share``; the threshold is lowered by that much, so no
     frequent value is missed.
     """
-    landing = Landing(spark, data_dir)
     threshold = 0.9 * min_share
     sketch = f"approx_top_k(cell_text, {round(2 / min_share)}, {round(30 / min_share)})"
     return (
-        lookup(landing.table("pdf_cells").where("cell_text IS NOT NULL"), landing.runs(), ["doc_id"])
+        lookup(pdf_cells.where("cell_text IS NOT NULL"), runs, ["doc_id"])
         .groupBy("court", "col_no")
         .agg(*exprs("count(*) AS group_cells", f"{sketch} AS frequent"))
         .selectExpr("court", "col_no", "inline(frequent) AS (cell_text, estimated_count)", "group_cells")

@@ -1,22 +1,25 @@
-"""What has not been fetched: entities without a recent run, and dashboard rows that scrolling skipped."""
+"""What has not been fetched: entities without a recent run, and rows that a run has lost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.sql import exprs
-from docketry.operators.ordering import BLOCK, row_block
-from docketry.sources.landing import Landing
+from docketry.operators.ordering import missing_stretches
+from docketry.operators.snapshots import BY_ENTITY, SNAPSHOT
 
 STALE_AFTER_DAYS = 30
+MIN_KEPT_SHARE = 0.5
 
+_MISSING_ROWS = "gap_to - gap_from + 1 AS missing_rows"
 
-def registry_coverage(spark: SparkSession, data_dir: str, stale_after_days: int = STALE_AFTER_DAYS) -> DataFrame:
+
+def registry_coverage(
+    courts: DataFrame, entities: DataFrame, runs: DataFrame, stale_after_days: int = STALE_AFTER_DAYS
+) -> DataFrame:
     """Per court: its entities and runs, and how many entities were never fetched or not for ``stale_after_days``.
 
     Staleness is measured from the latest run of all, not from today, so the report can be repeated.
     """
-    landing = Landing(spark, data_dir)
-    runs = landing.runs()
     fetched = runs.groupBy("court", "entity_code").agg(*exprs("count(*) AS runs", "max(started_at) AS last_run_at"))
     counts = {
         "entity_count": "count(registered)",
@@ -26,39 +29,54 @@ def registry_coverage(spark: SparkSession, data_dir: str, stale_after_days: int
         "stale": f"count_if(registered AND datediff(latest_day, CAST(last_run_at AS DATE)) > {stale_after_days:d})",
     }
     per_court = (
-        landing.table("entities")
-        .selectExpr("court", "entity_code", "true AS registered")
+        entities.selectExpr("court", "entity_code", "true AS registered")
         .join(fetched, ["court", "entity_code"], "full")
         .withColumn("latest_day", runs.selectExpr("CAST(max(started_at) AS DATE)").scalar())
         .groupBy("court")
         .agg(*exprs("max(last_run_at) AS last_run_at", *(f"{count} AS {name}" for name, count in counts.items())))
     )
-    return (
-        landing.table("courts")
-        .join(per_court, "court", "left")
-        .selectExpr(
-            "court", "court_name", "implemented", *(f"coalesce({name}, 0) AS {name}" for name in counts), "last_run_at"
-        )
+    return courts.join(per_court, "court", "left").selectExpr(
+        "court", "court_name", "implemented", *(f"coalesce({name}, 0) AS {name}" for name in counts), "last_run_at"
     )
 
 
-def grid_row_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_row_gaps(grid_cells: DataFrame) -> DataFrame:
     """The stretches of row numbers, below each dashboard capture's last row, that no scroll batch showed."""
-    cells = Landing(spark, data_dir).table("grid_cells").where("row_no >= 1")
-    blocks = cells.groupBy("doc_id", F.expr(f"{row_block('row_no')} AS {BLOCK}"))
-    # Gaps are found block by block; all that a block needs from the others is the last row seen before it.
-    edges = blocks.agg(F.expr("max(row_no) AS top_row")).selectExpr(
-        "doc_id",
-        BLOCK,
-        f"lag(top_row, 1, 0) OVER (PARTITION BY doc_id ORDER BY {BLOCK}) AS seen_before",
-        "max(top_row) OVER (PARTITION BY doc_id) AS last_row",
+    return missing_stretches(grid_cells, ["doc_id"], "row_no").selectExpr(
+        "doc_id", "gap_from", "gap_to", _MISSING_ROWS, "last_seen AS last_row"
+    )
+
+
+def printed_order_gaps(claims: DataFrame) -> DataFrame:
+    """The stretches of order numbers that a court printed but a run's clean rows lack.
+
+    ``claims`` has ``doc_id``, the ``printed_no`` and the ``series`` in which the court counts. This finds lost pages
+    and skipped tables at the courts that state no total to compare with.
+    """
+    return missing_stretches(claims, ["doc_id", "series"], "printed_no").selectExpr(
+        "doc_id", "series", "gap_from", "gap_to", _MISSING_ROWS, "last_seen AS last_printed_no"
+    )
+
+
+def shrunken_runs(
+    claims: DataFrame, ready: DataFrame, saved: DataFrame, min_share: float = MIN_KEPT_SHARE
+) -> DataFrame:
+    """The ``ready`` runs that have fewer than ``min_share`` of the rows of their entity's previous list.
+
+    Queues shrink slowly, so such a run was most likely cut short; loading it would pass for mass payment. The previous
+    list is that of the latest earlier day with rows, from a run or else from the ``saved`` snapshots.
+    """
+    row_count = F.expr("count(*) AS row_count")
+    fetched = ready.join(claims.groupBy("doc_id").agg(row_count), "doc_id", "left").selectExpr(
+        "doc_id", *SNAPSHOT, "coalesce(row_count, 0) AS row_count"
     )
-    before_each_row = """transform(seen, (n, i) ->
-        named_struct('gap_from', coalesce(get(seen, i - 1), seen_before) + 1, 'gap_to', n - 1))"""
+    earlier_days = f"OVER ({BY_ENTITY} ORDER BY snapshot_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    previous = f"max(if(row_count > 0, struct(snapshot_date, doc_id, row_count), NULL)) {earlier_days}"
     return (
-        blocks.agg(F.expr("sort_array(collect_set(row_no)) AS seen"))
-        .join(edges, ["doc_id", BLOCK])
-        .selectExpr("doc_id", f"inline({before_each_row})", "last_row")
-        .where("gap_from <= gap_to")
-        .selectExpr("doc_id", "gap_from", "gap_to", "gap_to - gap_from + 1 AS missing_rows", "last_row")
+        fetched.unionByName(saved.groupBy(*SNAPSHOT).agg(row_count), allowMissingColumns=True)
+        .selectExpr("*", f"{previous} AS previous")
+        .where(f"doc_id IS NOT NULL AND row_count < previous.row_count * {min_share}D")
+        .selectExpr(
+            "* EXCEPT (previous)", "previous.snapshot_date AS previous_date", "previous.row_count AS previous_row_count"
+        )
     )

@@ -1,42 +1,52 @@
 """Has a court changed its layout, and has a list changed at all?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.courts import tjac, tjal, tjsp
 from docketry.functions import text
-from docketry.functions.sql import exprs
-from docketry.operators.grids import TABLE_KEY, cell_at, gather_cells, mark_first_tables, page_tables
+from docketry.functions.sql import exprs, first_that_applies
+from docketry.operators.grids import ROW_KEY, TABLE_KEY, gather_cells
 from docketry.operators.joins import lookup
-from docketry.sources.landing import Landing
 
-# Per court, the header rows of a page table.
-_HEADER_ROWS = {
-    "tjac": f"slice(rows, {tjac.LEADING_ROWS}, if(is_first, 1, 0))",
-    "tjal": f"filter(rows, r -> {cell_at('r', 0)} = '{tjal.HEADER_ANCHOR}')",
-    "tjsp": f"filter(rows, r -> {cell_at('r', 0)} = '{tjsp.HEADER_ANCHOR}')",
-}
+# The courts whose header rows are known by their first cell.
+HEADER_ANCHORS = {"tjal": tjal.HEADER_ANCHOR, "tjsp": tjsp.HEADER_ANCHOR}
 
 
-def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_rows(cells: DataFrame, runs: DataFrame) -> DataFrame:
+    """The position of every header row. In tjac it is the second row of a document's first table."""
+    court = first_that_applies({court: f"cell_text = '{anchor}'" for court, anchor in HEADER_ANCHORS.items()})
+    anchored = cells.where(f"col_no = 0 AND cell_text IN {tuple(HEADER_ANCHORS.values())}")
+    # Spark applies the rank limit inside every task before the shuffle, so a long document is never gathered.
+    in_order = "OVER (PARTITION BY doc_id ORDER BY page_no, table_no, row_no)"
+    second = (
+        cells.select(*ROW_KEY)
+        .distinct()
+        .selectExpr("*", f"row_number() {in_order} AS place")
+        .where(f"place <= {tjac.LEADING_ROWS}")
+        .selectExpr("*", f"first(struct(page_no, table_no)) {in_order} AS first_table")
+        .where(f"place = {tjac.LEADING_ROWS} AND first_table = struct(page_no, table_no)")
+    )
+    candidates = anchored.selectExpr(*ROW_KEY, f"{court} AS court").union(second.selectExpr(*ROW_KEY, "'tjac'"))
+    return lookup(candidates, runs, ["doc_id", "court"], "left_semi")
+
+
+def header_variants(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """The header wordings in each court's documents and when they were seen.
 
     Columns are named by position, so a new wording is the warning that they may have moved.
     """
-    landing = Landing(spark, data_dir)
-    tables = mark_first_tables(page_tables(landing.for_parsing("pdf_cells")), landing.table("pdf_cells"))
-    words = f"transform(header.texts, cell -> {text.upper_trimmed(text.collapse_spaces('cell'))})"
-    # Every court's rule is tried on every table, so that only the headers found, not the tables, are joined to runs.
-    by_court = ", ".join(f"'{court}', {rows}" for court, rows in _HEADER_ROWS.items())
+    words = f"transform(texts, cell -> {text.upper_trimmed(text.collapse_spaces('cell'))})"
     per_document = (
-        tables.selectExpr("doc_id", f"explode(map({by_court})) AS (court, headers)")
-        .selectExpr("doc_id", "court", "explode(headers) AS header")
-        .selectExpr("doc_id", "court", f"array_join(filter({words}, word -> word <> ''), '|') AS header_text")
-        .groupBy("doc_id", "court", "header_text")
+        lookup(cells, header_rows(cells, runs), ROW_KEY, "left_semi")
+        .groupBy(*ROW_KEY)
+        .agg(F.expr("sort_array(collect_set(struct(col_no, cell_text))).cell_text AS texts"))
+        .selectExpr("doc_id", f"array_join(filter({words}, word -> word <> ''), '|') AS header_text")
+        .groupBy("doc_id", "header_text")
         .agg(F.expr("count(*) AS header_rows"))
     )
     return (
-        lookup(per_document, landing.runs(), ["doc_id", "court"])
+        lookup(per_document, runs, ["doc_id"])
         .groupBy("court", "header_text")
         .agg(
             *exprs(
@@ -49,18 +59,15 @@ def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unchanged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def unchanged_documents(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """Count the cells in which each document differs from its entity's previous one; unchanged ones need no work."""
-    landing = Landing(spark, data_dir)
     in_time = "OVER (PARTITION BY court, entity_code ORDER BY started_at, doc_id)"
-    documents = (
-        landing.runs()
-        .join(landing.table("pdf_cells").select("doc_id").distinct(), "doc_id")
-        .selectExpr("doc_id", f"lag(doc_id) {in_time} AS previous_doc_id", f"lead(doc_id) {in_time} AS next_doc_id")
+    documents = runs.join(cells.select("doc_id").distinct(), "doc_id").selectExpr(
+        "doc_id", f"lag(doc_id) {in_time} AS previous_doc_id", f"lead(doc_id) {in_time} AS next_doc_id"
     )
     # A table takes part in two comparisons: as the new side of its own document's, and as the old side of the next.
     sides = (
-        lookup(gather_cells(landing.for_parsing("pdf_cells")), documents, ["doc_id"])
+        lookup(gather_cells(cells), documents, ["doc_id"])
         .selectExpr(
             "stack(2, doc_id, previous_doc_id, true, next_doc_id, doc_id, false) AS (doc_id, previous_doc_id, is_new)",
             "page_no",

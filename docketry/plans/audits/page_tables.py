@@ -1,42 +1,34 @@
-"""What cleaning does to São Paulo's page tables, and whether the result agrees with the printed totals."""
+"""What cleaning does to São Paulo's page tables, and whether the result agrees with the printed totals.
 
-from pyspark.sql import DataFrame, SparkSession
+``tables`` are those of :func:`docketry.courts.tjsp.cleaned_tables`.
+"""
+
+from pyspark.sql import DataFrame
 
 from docketry.courts import tjsp
 from docketry.functions import money
 from docketry.functions.sql import bind, exprs, first_that_applies
 from docketry.operators.grids import TABLE_KEY, cell_at
-from docketry.sources.landing import Landing
 
 PAGES_PER_RANGE = 50
 
 
-def landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned page tables of all tjsp runs."""
-    return tjsp.cleaned_tables(Landing(spark, data_dir).landed_by("pdf_cells", "tjsp"))
-
-
-def rejected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_tables(tables: DataFrame) -> DataFrame:
     """The page tables that are skipped whole, with the reason and their size before cleaning."""
-    return (
-        landed_tables(spark, data_dir)
-        .where("reason IS NOT NULL")
-        .selectExpr(
-            *TABLE_KEY,
-            "reason",
-            "if(has_header, size(kept), NULL) AS kept_columns",
-            "CAST(size(rows) AS BIGINT) AS raw_rows",
-            "CAST(size(col_nos) AS BIGINT) AS raw_columns",
-        )
+    return tables.where("reason IS NOT NULL").selectExpr(
+        *TABLE_KEY,
+        "reason",
+        "if(has_header, size(kept), NULL) AS kept_columns",
+        "CAST(size(rows) AS BIGINT) AS raw_rows",
+        "CAST(size(col_nos) AS BIGINT) AS raw_columns",
     )
 
 
-def sparse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def sparse_column_profile(tables: DataFrame) -> DataFrame:
     """For every column of every page table with a header: how empty it is, whether it is kept, and in which place."""
     verdict = first_that_applies({"EMPTY": "null_counts[i] = row_count", "KEPT": "array_contains(kept, i)"}, "SPARSE")
     return (
-        landed_tables(spark, data_dir)
-        .where("has_header")
+        tables.where("has_header")
         .selectExpr(*TABLE_KEY, "col_nos", "null_counts", "kept", "CAST(size(body) AS BIGINT) AS row_count")
         .selectExpr("*", "posexplode(col_nos) AS (i, col_no)")
         .selectExpr(
@@ -50,9 +42,9 @@ def sparse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_range_yield(spark: SparkSession, data_dir: str, pages_per_range: int = PAGES_PER_RANGE) -> DataFrame:
+def page_range_yield(tables: DataFrame, pages_per_range: int = PAGES_PER_RANGE) -> DataFrame:
     """Pages, tables, clean rows and balance per range of pages, which shows the stretches that yield nothing."""
-    tables = bind(landed_tables(spark, data_dir).where("page_no >= 1"), balances=tjsp.clean_balances())
+    tables = bind(tables.where("page_no >= 1"), balances=tjsp.clean_balances())
     ranges = (
         tables.selectExpr("*", f"page_no - (page_no - 1) % {pages_per_range:d} AS first_page")
         .groupBy("doc_id", "first_page")
@@ -79,7 +71,7 @@ def page_range_yield(spark: SparkSession, data_dir: str, pages_per_range: int =
     )
 
 
-def footer_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def footer_total_check(tables: DataFrame) -> DataFrame:
     """Compare the balances exported from each document with the grand totals printed in it."""
     footers = f"filter(rows, r -> startswith({cell_at('r', 0)}, '{tjsp.GRAND_TOTAL}'))"
     last_cell = "try_element_at(filter(r.texts, text -> text <> ''), -1)"
@@ -87,7 +79,7 @@ def footer_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     stated_total = f"sum(if(size(stated) > 0, {money.array_total('stated')}, NULL))"
     verdict = first_that_applies({"NO_TOTAL": "difference IS NULL", "MATCH": "difference = 0"}, "MISMATCH")
     return (
-        bind(landed_tables(spark, data_dir), balances=tjsp.clean_balances(), stated=stated)
+        bind(tables, balances=tjsp.clean_balances(), stated=stated)
         .groupBy("doc_id")
         .agg(
             *exprs(

@@ -1,6 +1,9 @@
-"""Did the paged sites answer properly, and did each run get all of its pages?"""
+"""Did the paged sites answer properly, and did each run get all of its pages?
 
-from pyspark.sql import DataFrame, SparkSession
+``responses`` are the facts that :func:`docketry.operators.responses.describe_responses` gives, repeats included.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.courts import PAGED_TABLE_IDS, tjmg, tjms
@@ -8,17 +11,10 @@ from docketry.functions import html
 from docketry.functions.sql import bind, exprs, first_that_applies
 from docketry.operators.joins import lookup
 from docketry.operators.ordering import ROWS_PER_BLOCK
-from docketry.operators.responses import OK, RESPONSE_KEY, describe_responses, distinct_pages, open_responses
-from docketry.sources.landing import Landing
+from docketry.operators.responses import OK, RESPONSE_KEY, distinct_pages, open_responses
 from docketry.workspace import checkpoint
 
 
-def landed_responses(landing: Landing, *courts: str) -> DataFrame:
-    """The facts about every response that runs of the given paged courts landed, repeats included."""
-    update_ids = {court: PAGED_TABLE_IDS[court] for court in courts}
-    return describe_responses(landing.for_parsing("payloads"), landing.runs(*courts), update_ids)
-
-
 def stated_totals(responses: DataFrame) -> DataFrame:
     """Per run, the ``stated_total`` of records in its search response."""
     return responses.where("seq = 0").groupBy("doc_id").agg(F.expr("max(total_records) AS stated_total"))
@@ -38,11 +34,10 @@ def planned_pages(totals: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_audit(responses: DataFrame) -> DataFrame:
     """Classify every landed response, count its copies and read the record total that it states."""
     return (
-        landed_responses(Landing(spark, data_dir), *PAGED_TABLE_IDS)
-        .groupBy(*RESPONSE_KEY, "court", "verdict", "fragment_chars", "total_records")
+        responses.groupBy(*RESPONSE_KEY, "court", "verdict", "fragment_chars", "total_records")
         .agg(F.expr("count(*) AS copies"))
         .selectExpr(
             *RESPONSE_KEY,
@@ -55,10 +50,8 @@ def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def markup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every table cell in the paged responses, with no layout applied: the view for studying a change."""
-    landing = Landing(spark, data_dir)
-    payloads = lookup(landing.for_parsing("payloads"), landing.runs(*PAGED_TABLE_IDS), ["doc_id"])
+def markup_cells(payloads: DataFrame) -> DataFrame:
+    """The text of every table cell in ``payloads``, which carry their ``court``, with no layout applied."""
     update_id = first_that_applies({table_id: f"court = '{court}'" for court, table_id in PAGED_TABLE_IDS.items()})
     rows = open_responses(distinct_pages(payloads), update_id).selectExpr(
         *RESPONSE_KEY, f"posexplode({html.elements('fragment', 'tr')}) AS (row_no, tr)"
@@ -70,9 +63,8 @@ def markup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_plan_coverage(responses: DataFrame) -> DataFrame:
     """The pages that each tjmg run needs by its stated total; the MISSING and UNUSABLE ones must be fetched again."""
-    responses = landed_responses(Landing(spark, data_dir), "tjmg")
     landed = (
         responses.where("seq > 0")
         .groupBy("doc_id", F.expr("CAST(start_row AS BIGINT) AS start_row"))
@@ -93,20 +85,16 @@ def page_plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_totals(parsed: DataFrame, responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Compare the rows found in each tjmg run, exported or rejected, with the total that the site stated."""
-    landing = Landing(spark, data_dir)
-    found = (
-        tjmg.LAYOUT.read(landing)
-        .groupBy("doc_id")
-        .agg(*exprs("count(row_no) AS found_rows", "count_if(reason IS NULL) AS exported_rows"))
+    found = parsed.groupBy("doc_id").agg(
+        *exprs("count(row_no) AS found_rows", "count_if(reason IS NULL) AS exported_rows")
     )
     verdict = first_that_applies(
         {"COMPLETE": "missing_rows = 0", "SHORT": "missing_rows > 0", "EXCESS": "missing_rows < 0"}, "NO_TOTAL"
     )
     return (
-        landing.runs("tjmg")
-        .join(stated_totals(landed_responses(landing, "tjmg")), "doc_id", "left")
+        runs.join(stated_totals(responses), "doc_id", "left")
         .join(found, "doc_id", "left")
         .selectExpr(
             "doc_id",
@@ -119,11 +107,9 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_end_check(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Tell whether each tjms run reached its end marker without holes, and otherwise the offset to resume from."""
-    landing = Landing(spark, data_dir)
-    runs = landing.runs("tjms")
-    pages = checkpoint(landed_responses(landing, "tjms").where("seq > 0").select(*RESPONSE_KEY, "verdict").distinct())
+    pages = checkpoint(responses.where("seq > 0").select(*RESPONSE_KEY, "verdict").distinct())
     counts = (
         lookup(pages, tjms.end_markers(pages), ["doc_id"], "left")
         .groupBy("doc_id", "end_seq")

@@ -2,31 +2,21 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from docketry.courts import LAYOUTS
 from docketry.functions.sql import exprs
-from docketry.sinks.tables import GroupTable
 from docketry.sources.landing import Landing
-from docketry.workspace import new_folder
 
 
-def row_quarantine(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:
-    """Keep a table of the position and reason of every rejected row of every court, and return it.
-
-    A run that is parsed again replaces its entries, also with none; entries of other runs stay.
-    """
-    landing = Landing(spark, data_dir)
+def rejected_rows(landing: Landing) -> DataFrame:
+    """Position, court and reason of every rejected row of every court; whole pages, tables and files are left out."""
     rejects = reduce(DataFrame.union, (layout.rejects(layout.read(landing)) for layout in LAYOUTS.values()))
-    table = GroupTable(spark, f"{save_folder or new_folder(spark, 'audit')}/_rejected_rows", ["doc_id"])
-    table.write(rejects.where("row_no IS NOT NULL"), keys=landing.runs())
-    table.compact()
-    return table.read()
+    return rejects.where("row_no IS NOT NULL")
 
 
-def strict_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_run_verdicts(landing: Landing) -> DataFrame:
     """Tell for each run of a court that can fail fast whether it passes in strict mode, or where it first fails."""
-    landing = Landing(spark, data_dir)
     layouts = [layout for layout in LAYOUTS.values() if layout.fails_fast]
     faults = (
         reduce(DataFrame.union, (layout.faults(layout.read(landing)) for layout in layouts))

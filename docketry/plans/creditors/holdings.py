@@ -1,21 +1,18 @@
 """How much each class and each creditor is owed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.courts import tjmg
 from docketry.functions import identifiers, money
 from docketry.functions.sql import bind, exprs
-from docketry.plans.creditors.lists import creditor_rows
 from docketry.plans.extraction.dispatch import of_latest_runs
-from docketry.sources.landing import Landing
 
 _PARTS = ("fgts_corrente", "fgts_rescisorio", "iliquido", "liquido")
 _AMOUNT = money.without_currency("valor_total")
 _TAX_ID = identifiers.tax_id("cpf_cnpj")
 
 
-def creditor_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def creditor_class_totals(creditors: DataFrame) -> DataFrame:
     """Each reorganisation's debt by creditor class, counting the rows that cannot be read or do not add up.
 
     A row with any unreadable amount, such as one in another currency, enters no sum.
@@ -29,7 +26,7 @@ def creditor_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "liquido_amount": "liquido_value",
     }
     return (
-        bind(creditor_rows(Landing(spark, data_dir)), **amounts)
+        bind(creditors, **amounts)
         .selectExpr("process_id", "upper(classe) AS creditor_class", *amounts, f"{imbalance} AS imbalance")
         .groupBy("process_id", "creditor_class")
         .agg(
@@ -43,10 +40,10 @@ def creditor_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def creditor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def creditor_exposure(creditors: DataFrame) -> DataFrame:
     """What each creditor with a tax id is owed across all reorganisations, under the name it most often goes by."""
     rows = (
-        bind(creditor_rows(Landing(spark, data_dir)), tax_id=_TAX_ID)
+        bind(creditors, tax_id=_TAX_ID)
         .where("tax_id IS NOT NULL")
         .selectExpr("tax_id", "process_id", "upper(nome) AS name", f"{_AMOUNT} AS amount")
     )
@@ -67,14 +64,14 @@ def creditor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def creditor_majorities(spark: SparkSession, data_dir: str) -> DataFrame:
+def creditor_majorities(creditors: DataFrame) -> DataFrame:
     """Per reorganisation and class, the fewest creditors who together hold more than half of the debt.
 
     They are the ones who can carry the class's vote on the plan.
     """
     creditor_key = f"coalesce({_TAX_ID}, upper(nome)) AS creditor_key"
     holdings = (
-        bind(creditor_rows(Landing(spark, data_dir)), amount=_AMOUNT)
+        bind(creditors, amount=_AMOUNT)
         .where("amount > 0")
         .groupBy(*exprs("process_id", "upper(classe) AS creditor_class", creditor_key))
         .agg(F.expr("sum(amount) AS held_amount"))
@@ -101,25 +98,22 @@ def creditor_majorities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def creditor_claim_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def creditor_claim_matches(creditors: DataFrame, listing: DataFrame, runs: DataFrame) -> DataFrame:
     """Creditors of reorganisations who, by name, also hold claims in Minas Gerais's latest debt queues.
 
     Each side is totalled per name before the join, so a bank that is everywhere multiplies nothing.
     """
-    landing = Landing(spark, data_dir)
-    creditors = (
-        bind(creditor_rows(landing), name_key=identifiers.name_key("nome"))
+    by_name = (
+        bind(creditors, name_key=identifiers.name_key("nome"))
         .where("name_key <> ''")
         .groupBy("name_key")
         .agg(*exprs("count(*) AS creditor_rows", "count(DISTINCT process_id) AS process_count"))
     )
-    claims_per_run = (
-        tjmg.LAYOUT.listing(landing)
-        .groupBy("doc_id", F.expr(f"{identifiers.name_key('credor')} AS name_key"))
-        .agg(*exprs("count(*) AS claim_rows", "sum(valor_face) AS claim_amount"))
+    claims_per_run = listing.groupBy("doc_id", F.expr(f"{identifiers.name_key('credor')} AS name_key")).agg(
+        *exprs("count(*) AS claim_rows", "sum(valor_face) AS claim_amount")
     )
     claims = (
-        of_latest_runs(claims_per_run, landing.runs("tjmg"))
+        of_latest_runs(claims_per_run, runs)
         .groupBy("name_key")
         .agg(
             *exprs(
@@ -129,4 +123,4 @@ def creditor_claim_matches(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    return creditors.join(claims, "name_key")
+    return by_name.join(claims, "name_key")

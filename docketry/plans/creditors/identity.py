@@ -1,6 +1,6 @@
 """Which rows are the same creditor, and which creditors are firms in reorganisation themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import identifiers
@@ -8,8 +8,7 @@ from docketry.functions.sql import bind, exprs
 from docketry.operators.graphs import connected_components, shortest_paths
 from docketry.operators.joins import lookup
 from docketry.operators.similarity import similar_words
-from docketry.plans.creditors.lists import CREDITOR_KEY, creditor_rows
-from docketry.sources.landing import Landing
+from docketry.plans.creditors.lists import CREDITOR_KEY
 from docketry.workspace import checkpoint
 
 # Shorter names are within two edits of too many others for that to mean anything.
@@ -17,13 +16,13 @@ MIN_NAME_LENGTH = 10
 MAX_EDITS = 2
 
 
-def creditor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def creditor_identity_clusters(creditors: DataFrame) -> DataFrame:
     """Group the creditor rows that a chain of shared tax ids and names connects. A cluster is named by its first row.
 
     The graph has a node per tax id and per name, not per row, so a bank that recurs everywhere is two nodes.
     """
     rows = checkpoint(
-        creditor_rows(Landing(spark, data_dir)).selectExpr(
+        creditors.selectExpr(
             *CREDITOR_KEY,
             f"concat('#', {identifiers.tax_id('cpf_cnpj')}) AS tax_node",
             f"nullif({identifiers.name_key('nome')}, '') AS name_node",
@@ -48,20 +47,15 @@ def creditor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def debt_chain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_chain_reach(creditors: DataFrame, processes: DataFrame) -> DataFrame:
     """Every pair of processes where the first owes the second, directly or through other firms in reorganisation.
 
     Chains are followed between names, and only then spelt out for the processes that bear them, so namesakes do not
     multiply the search.
     """
-    landing = Landing(spark, data_dir)
-    firms = (
-        landing.table("processes")
-        .selectExpr("process_id", f"{identifiers.name_key('title')} AS name")
-        .where("name <> ''")
-        .distinct()
-    )
-    named = creditor_rows(landing).selectExpr("process_id", f"{identifiers.name_key('nome')} AS name").distinct()
+    titled = processes.selectExpr("process_id", f"{identifiers.name_key('title')} AS name")
+    firms = titled.where("name <> ''").distinct()
+    named = creditors.selectExpr("process_id", f"{identifiers.name_key('nome')} AS name").distinct()
     debts = checkpoint(lookup(named, firms.select("name").distinct(), ["name"]))
     chains = shortest_paths(
         debts.withColumnRenamed("name", "target").join(firms.withColumnRenamed("name", "source"), "process_id")
@@ -80,10 +74,10 @@ def debt_chain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def similar_creditor_names(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+def similar_creditor_names(creditors: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """All pairs of creditor names that are probably misspellings of each other, for linking rows without a tax id."""
     names = (
-        bind(creditor_rows(Landing(spark, data_dir)), word=identifiers.name_key("nome"))
+        bind(creditors, word=identifiers.name_key("nome"))
         .where(f"length(word) >= {MIN_NAME_LENGTH}")
         .select("word")
         .distinct()

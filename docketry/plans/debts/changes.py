@@ -3,7 +3,7 @@
 A claim is an exact claim number under one entity. Where a snapshot lists it twice, its first line stands for it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import money, text
@@ -12,21 +12,17 @@ from docketry.operators.snapshots import (
     CLAIM,
     ENTITY,
     SNAPSHOT,
-    add_neighbour_dates,
     claim_moves,
-    join_per_block,
+    rows_with_neighbour_dates,
     running_down_the_list,
 )
-from docketry.sinks.tables import replace_table
-from docketry.sources.landing import Landing
-from docketry.workspace import new_folder
 
 SUSPENDED = "SUSPENSO"
 NO_STATUS = "(none)"
 GONE = "(gone)"
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(saved: DataFrame) -> DataFrame:
     """The claims ADDED, REMOVED or CHANGED in amount or status since each snapshot's predecessor."""
     change_type = first_that_applies(
         {
@@ -36,7 +32,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     return (
-        _numbered_moves(spark, data_dir)
+        _numbered_moves(saved)
         .selectExpr(
             *ENTITY,
             "later_date AS snapshot_date",
@@ -52,13 +48,13 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def debt_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_flow(saved: DataFrame) -> DataFrame:
     """Explain each change in an entity's debt: opening + added - removed + revalued = closing, to the cent.
 
     For the sums to close, every line counts here, and the lines without a claim number count as one claim.
     """
     return (
-        claim_moves(Landing(spark, data_dir).table("saved_rows"))
+        claim_moves(saved)
         .groupBy(*ENTITY, *exprs("later_date AS snapshot_date", "earlier_date AS previous_date"))
         .agg(
             *exprs(
@@ -74,10 +70,10 @@ def debt_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(saved: DataFrame) -> DataFrame:
     """Per court, how often claims move from one status to another, stay, or leave, and over how many days."""
     moves = (
-        _numbered_moves(spark, data_dir)
+        _numbered_moves(saved)
         .where("old IS NOT NULL")
         .selectExpr(
             "court",
@@ -97,10 +93,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def out_of_turn_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_turn_exits(saved: DataFrame) -> DataFrame:
     """Claims without priority that left a queue while claims ahead of them, not suspended, kept waiting."""
     claims = (
-        _numbered_moves(spark, data_dir)
+        _numbered_moves(saved)
         .where("old IS NOT NULL")
         .selectExpr(*CLAIM, "earlier_date AS snapshot_date", "later_date AS next_date", "old.*", "new IS NULL AS gone")
     )
@@ -112,14 +108,17 @@ def out_of_turn_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def claim_periods(saved: DataFrame) -> DataFrame:
-    """One row per stretch of consecutive snapshots in which a claim keeps its amount and status."""
+def claim_history(saved: DataFrame) -> DataFrame:
+    """One row per stretch of consecutive snapshots in which a claim keeps its amount and status.
+
+    ``valid_to`` is excluded, and null while the period is open.
+    """
     # After the aggregate a claim has one row per snapshot, so the window is bounded by the calendar.
     in_time = f"OVER (PARTITION BY {', '.join(CLAIM)} ORDER BY snapshot_date)"
     state = "amount, claim_status"
     continues = f"lag(struct(next_date, {state})) {in_time} <=> struct(snapshot_date, {state})"
     return (
-        join_per_block(saved, add_neighbour_dates)
+        rows_with_neighbour_dates(saved)
         .where("claim_no IS NOT NULL")
         .groupBy(*CLAIM, "snapshot_date", "next_date")
         .agg(F.expr(f"min_by(struct({state}), line_no) AS line"))
@@ -132,11 +131,5 @@ def claim_periods(saved: DataFrame) -> DataFrame:
     )
 
 
-def claim_history(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:
-    """Write and return each claim's validity periods. ``valid_to`` is excluded, and null while the period is open."""
-    periods = claim_periods(Landing(spark, data_dir).table("saved_rows"))
-    return replace_table(periods, f"{save_folder or new_folder(spark, 'debts')}/_tables/claim_history")
-
-
-def _numbered_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return claim_moves(Landing(spark, data_dir).table("saved_rows")).where("claim_no IS NOT NULL")
+def _numbered_moves(saved: DataFrame) -> DataFrame:
+    return claim_moves(saved).where("claim_no IS NOT NULL")

@@ -1,12 +1,11 @@
 """Counts and quantiles from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.money import AMOUNT_TYPE
 from docketry.functions.sql import exprs
 from docketry.operators.snapshots import latest_rows
-from docketry.sources.landing import Landing
 
 PERCENT_POINTS = (10, 25, 50, 75, 90, 99)
 
@@ -18,7 +17,7 @@ _RANK_ACCURACY = 10_000
 _EXACT_AS_DOUBLE = 10**13
 
 
-def approx_distinct_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_claims(saved: DataFrame) -> DataFrame:
     """Estimate how many different claim numbers were listed per court and month, per court, and overall.
 
     The rows are read once; the upper levels merge the monthly sketches.
@@ -26,9 +25,7 @@ def approx_distinct_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     # Hashed first, because the sketch ignores the empty text.
     sketch = f"hll_sketch_agg(xxhash64(claim_no), {_LOG2_REGISTERS}) AS sketch"
     return (
-        Landing(spark, data_dir)
-        .table("saved_rows")
-        .where("claim_no IS NOT NULL")
+        saved.where("claim_no IS NOT NULL")
         .groupBy("court", F.expr("trunc(snapshot_date, 'MONTH') AS month_start"))
         .agg(*exprs("count(*) AS row_count", sketch))
         .rollup("court", "month_start")
@@ -43,11 +40,11 @@ def approx_distinct_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(saved: DataFrame) -> DataFrame:
     """Estimate quantiles of the amounts now queued, per court and priority. Each one is an amount that occurs."""
     group = ("court", "is_preferred")
     amounts = (
-        latest_rows(Landing(spark, data_dir).table("saved_rows"))
+        latest_rows(saved)
         .where("amount IS NOT NULL")
         .selectExpr("court", "preferred IS TRUE AS is_preferred", "amount", "CAST(amount AS DOUBLE) AS as_double")
     )

@@ -1,25 +1,18 @@
 """Reports that need columns only one court prints, and so start from that court's raw data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.courts import tjms, tjsp
-from docketry.functions import money, text
-from docketry.functions.sql import exprs, literal
+from docketry.courts import tjsp
+from docketry.functions import money
+from docketry.functions.sql import exprs
 from docketry.plans.extraction.dispatch import of_latest_runs
-from docketry.sources.landing import Landing
 
-# An order number such as 17/2019 ends in its budget year.
-_BUDGET_YEAR = r"^[0-9]+/([0-9]{4})\z"
 
-
-def payment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_progress(listing: DataFrame, runs: DataFrame) -> DataFrame:
     """What each São Paulo debtor has paid and still owes per budget year, by its latest list. Year 0 is unknown."""
-    landing = Landing(spark, data_dir)
-    year = f"CAST(nullif(regexp_extract({text.trim('numero_ordem')}, {literal(_BUDGET_YEAR)}, 1), '') AS INT)"
     per_run = (
-        tjsp.LAYOUT.listing(landing)
-        .groupBy("doc_id", F.expr(f"coalesce({year}, 0) AS budget_year"))
+        listing.groupBy("doc_id", F.expr(f"{tjsp.BUDGET_YEAR} AS budget_year"))
         .agg(
             *exprs(
                 "count(*) AS row_count",
@@ -29,7 +22,7 @@ def payment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    return of_latest_runs(per_run, landing.runs("tjsp")).selectExpr(
+    return of_latest_runs(per_run, runs).selectExpr(
         "entity_code",
         "budget_year",
         "* EXCEPT (entity_code, budget_year)",
@@ -37,17 +30,15 @@ def payment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def value_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_uplift(listing: DataFrame, runs: DataFrame) -> DataFrame:
     """How far current values exceed original ones in Mato Grosso do Sul's latest lists, by year of entry and nature.
 
     Blank amounts were read as zero, so only rows with both amounts above zero enter the sums.
     """
-    landing = Landing(spark, data_dir)
     group = ("ano_lancamento", "natureza")
     priced = "FILTER (WHERE valor_original > 0 AND valor_atual > 0)"
     per_run = (
-        tjms.LAYOUT.listing(landing)
-        .groupBy("doc_id", *group)
+        listing.groupBy("doc_id", *group)
         .agg(
             *exprs(
                 "count(*) AS row_count",
@@ -58,7 +49,7 @@ def value_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        of_latest_runs(per_run, landing.runs("tjms"))
+        of_latest_runs(per_run, runs)
         .groupBy(*group)
         .agg(
             *exprs(

@@ -2,13 +2,12 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.money import TOTAL_TYPE
 from docketry.operators.ordering import running_totals
 from docketry.operators.snapshots import BY_ENTITY, ENTITY, SNAPSHOT, claim_moves, only_latest, running_down_the_list
-from docketry.sources.landing import Landing
 
 LARGEST_PER_COURT = 20
 SAMPLING_INTERVAL = Decimal("2000000.00")
@@ -16,8 +15,8 @@ SAMPLING_INTERVAL = Decimal("2000000.00")
 _OWED = "coalesce(amount, 0)"
 
 
-def queue_places(saved: DataFrame, entities: DataFrame) -> DataFrame:
-    """The rows of each entity's latest snapshot with their place in the queue and the amount ahead of them."""
+def current_queue(saved: DataFrame, entities: DataFrame) -> DataFrame:
+    """Every claim now queued, with its place and the amount that must be paid before it."""
     queues = running_down_the_list(
         saved,
         sums={"queue_position": "1", "owed": _OWED},
@@ -36,18 +35,12 @@ def queue_places(saved: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def current_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim now queued, with its place and the amount that must be paid before it."""
-    landing = Landing(spark, data_dir)
-    return queue_places(landing.table("saved_rows"), landing.table("entities"))
-
-
-def largest_claims(spark: SparkSession, data_dir: str, per_court: int = LARGEST_PER_COURT) -> DataFrame:
+def largest_claims(saved: DataFrame, entities: DataFrame, per_court: int = LARGEST_PER_COURT) -> DataFrame:
     """The largest claims now queued at each court, with their debtor and place in the queue."""
     # Spark applies the rank limit inside every task before the shuffle, so a court's rows never meet in one task.
     rank = "row_number() OVER (PARTITION BY court ORDER BY amount DESC, entity_code, line_no)"
     return (
-        current_queue(spark, data_dir)
+        current_queue(saved, entities)
         .where("amount IS NOT NULL")
         .selectExpr(
             "court",
@@ -64,12 +57,11 @@ def largest_claims(spark: SparkSession, data_dir: str, per_court: int = LARGEST_
     )
 
 
-def queue_wait_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_wait_estimate(saved: DataFrame) -> DataFrame:
     """The years until each queued claim is paid, if claims keep leaving its debtor's list at the past pace.
 
     There is no estimate for a debtor with a single snapshot, or from whose list nothing of value has left.
     """
-    saved = Landing(spark, data_dir).table("saved_rows")
     outflows = (
         claim_moves(saved)
         .where("claim_no IS NOT NULL AND new_total IS NULL")
@@ -93,7 +85,7 @@ def queue_wait_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_sample(spark: SparkSession, data_dir: str, interval: Decimal = SAMPLING_INTERVAL) -> DataFrame:
+def audit_sample(saved: DataFrame, interval: Decimal = SAMPLING_INTERVAL) -> DataFrame:
     """A repeatable monetary-unit sample of the current claims, for checking by hand.
 
     A court's positive amounts are laid end to end by entity and line, and a claim is drawn once for each multiple of
@@ -101,11 +93,11 @@ def audit_sample(spark: SparkSession, data_dir: str, interval: Decimal = SAMPLIN
     """
     if interval <= 0:
         raise ValueError("The sampling interval must be positive")
-    saved = Landing(spark, data_dir).table("saved_rows")
     entity_totals = only_latest(saved.groupBy(*SNAPSHOT).agg(F.expr("sum(greatest(amount, 0)) AS owed")))
     entity_offsets = running_totals(entity_totals, ["court"], ["entity_code"], {"through": "owed"}).selectExpr(
         *SNAPSHOT, "through - owed AS earlier_entities"
     )
+    before = "running_amount - amount"
     return (
         running_down_the_list(
             saved.where("amount > 0"), {"owed": "amount"}, lambda blocks: blocks.join(entity_offsets, list(SNAPSHOT))
@@ -113,6 +105,12 @@ def audit_sample(spark: SparkSession, data_dir: str, interval: Decimal = SAMPLIN
         .selectExpr(
             *ENTITY, "line_no", "claim_no", "amount", f"CAST(earlier_entities + owed AS {TOTAL_TYPE}) AS running_amount"
         )
-        .selectExpr("*", f"running_amount DIV {interval:f} - (running_amount - amount) DIV {interval:f} AS hits")
+        .selectExpr("*", f"{_multiples('running_amount', interval)} - {_multiples(before, interval)} AS hits")
         .where("hits > 0")
     )
+
+
+def _multiples(amount: str, interval: Decimal) -> str:
+    """How many whole intervals fit in the amount. A rounded quotient and a correction are far quicker than DIV."""
+    nearest = f"round(({amount}) / {interval:f})"
+    return f"CAST({nearest} - if({nearest} * {interval:f} > {amount}, 1, 0) AS BIGINT)"

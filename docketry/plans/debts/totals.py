@@ -1,13 +1,12 @@
 """How much is owed: by court, debtor, nature, age and month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import identifiers, money, text
 from docketry.functions.sql import exprs, first_that_applies
 from docketry.operators.joins import lookup
 from docketry.operators.snapshots import BY_ENTITY, ENTITY, SNAPSHOT, latest_rows, only_latest
-from docketry.sources.landing import Landing
 
 UNKNOWN = "UNKNOWN"
 MAX_CARRY_DAYS = 365
@@ -17,9 +16,8 @@ AGE_BANDS = {"UNDER_1Y": 365, "1Y_TO_3Y": 1095, "3Y_TO_10Y": 3650}
 OLDEST_BAND = "OVER_10Y"
 
 
-def debt_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_rollup(saved: DataFrame) -> DataFrame:
     """The debt now listed by court, entity and nature, with subtotals and a grand total."""
-    saved = Landing(spark, data_dir).table("saved_rows")
     latest = saved.groupBy(*ENTITY).agg(F.expr("max(snapshot_date) AS snapshot_date"))
     # Summing all snapshots first leaves only the sums, not the rows, to be matched with the latest dates.
     sums = saved.groupBy(*SNAPSHOT, "nature").agg(
@@ -47,16 +45,14 @@ def debt_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_aging(saved: DataFrame) -> DataFrame:
     """Each entity's current debt by how long its claims have waited since filing, with each band's exact median."""
     band = first_that_applies(
         {UNKNOWN: "age IS NULL", **{name: f"age < {days}" for name, days in AGE_BANDS.items()}}, OLDEST_BAND
     )
     # The median is taken from a count per distinct age, which is merged before the shuffle and bounded by the calendar.
     bands = (
-        Landing(spark, data_dir)
-        .table("saved_rows")
-        .selectExpr("*", "if(filed_on <= snapshot_date, datediff(snapshot_date, filed_on), NULL) AS age")
+        saved.selectExpr("*", "if(filed_on <= snapshot_date, datediff(snapshot_date, filed_on), NULL) AS age")
         .groupBy(*SNAPSHOT, F.expr(f"{band} AS age_band"))
         .agg(
             *exprs(
@@ -69,9 +65,8 @@ def claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_latest(bands).drop("snapshot_date")
 
 
-def month_end_debt(spark: SparkSession, data_dir: str, max_carry_days: int = MAX_CARRY_DAYS) -> DataFrame:
+def month_end_debt(saved: DataFrame, max_carry_days: int = MAX_CARRY_DAYS) -> DataFrame:
     """Each court's debt at every month end, carrying an entity's last snapshot forward for up to ``max_carry_days``."""
-    saved = Landing(spark, data_dir).table("saved_rows")
     month_ends = f"transform(sequence(0, {max_carry_days // 28}), i -> last_day(add_months(snapshot_date, i)))"
     return (
         saved.groupBy(*SNAPSHOT)
@@ -93,10 +88,10 @@ def month_end_debt(spark: SparkSession, data_dir: str, max_carry_days: int = MAX
     )
 
 
-def duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_claims(saved: DataFrame) -> DataFrame:
     """Claim numbers, compared by their digits, that are now listed twice in one queue or under several debtors."""
     return (
-        latest_rows(Landing(spark, data_dir).table("saved_rows"))
+        latest_rows(saved)
         .where("claim_no RLIKE '[0-9]'")
         .groupBy(F.expr(f"{identifiers.digits('claim_no')} AS claim_digits"), *ENTITY)
         .agg(*exprs("count(*) AS row_count", "sum(amount) AS total_amount", "max(amount) AS largest_amount"))

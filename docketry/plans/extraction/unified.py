@@ -1,41 +1,43 @@
 """All courts' debt lists in one typed table."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.courts import LAYOUTS
-from docketry.courts.layout import Layout
+from docketry.functions.sql import aliased
 from docketry.operators.joins import lookup
 from docketry.operators.ordering import BLOCK, running_totals
 from docketry.plans.extraction.dispatch import SNAPSHOT_DATE
 from docketry.sources.landing import Landing
 from docketry.workspace import materialize
 
+LISTING_COLUMNS = ("claim_no", "nature", "claim_status", "amount")
 
-def unified_rows(landing: Landing) -> DataFrame:
-    """The clean rows of every run under common names, with the run's columns and a ``line_no`` in source order."""
-    rows = reduce(DataFrame.union, (_common_columns(landing, layout) for layout in LAYOUTS.values()))
+
+def common_rows(landing: Landing, columns: Sequence[str]) -> DataFrame:
+    """The clean rows of every court: their position, ``block`` and the chosen :class:`CommonColumns`."""
+    listings = (
+        layout.listing(landing).selectExpr(
+            *layout.position, *aliased({BLOCK: layout.block} | {name: getattr(layout.common, name) for name in columns})
+        )
+        for layout in LAYOUTS.values()
+    )
+    return reduce(DataFrame.union, listings)
+
+
+def unified_rows(landing: Landing, columns: Sequence[str]) -> DataFrame:
+    """The chosen common columns of every clean row, with its run and a ``line_no`` in source order."""
     numbered = running_totals(
-        materialize(rows, "unified-rows"),
+        materialize(common_rows(landing, columns), "unified-rows"),
         group=["doc_id"],
         order=["page_no", "table_no", "row_no"],
         sums={"line_no": "1"},
         block=BLOCK,
         per_block=lambda blocks: lookup(blocks, landing.runs(), ["doc_id"]),
     )
-    return numbered.selectExpr(
-        "doc_id",
-        "line_no",
-        "court",
-        "entity_code",
-        SNAPSHOT_DATE,
-        "claim_no",
-        "nature",
-        "claim_status",
-        "amount",
-        "started_at",
-    )
+    return numbered.selectExpr("doc_id", "line_no", "court", "entity_code", SNAPSHOT_DATE, *columns, "started_at")
 
 
 def unified_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +45,4 @@ def unified_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The amount is null where a court that keeps amounts as text printed something that is not a number.
     """
-    return unified_rows(Landing(spark, data_dir)).drop("started_at")
-
-
-def _common_columns(landing: Landing, layout: Layout) -> DataFrame:
-    status = "situacao" if "situacao" in layout.headings else "CAST(NULL AS STRING)"
-    return layout.listing(landing).selectExpr(
-        *layout.position,
-        f"{layout.block} AS {BLOCK}",
-        f"{layout.claim_no} AS claim_no",
-        "natureza AS nature",
-        f"{status} AS claim_status",
-        f"{layout.amount} AS amount",
-    )
+    return unified_rows(Landing(spark, data_dir), LISTING_COLUMNS).drop("started_at")

@@ -16,9 +16,12 @@ from docketry.operators.joins import lookup
 from docketry.operators.snapshots import BY_ENTITY, CLAIM, SNAPSHOT, add_neighbour_dates, running_down_the_list
 from docketry.plans.models.quality import report_quality
 from docketry.session import run_together
+from docketry.sinks.tables import Loads
 from docketry.sources.landing import Landing
 from docketry.workspace import materialize, new_folder
 
+MODEL_NAME = "claim_exits"
+
 _STATUS_BUCKETS = 32
 _GRID = {
     "log_share": "round(3 * log2(place / queue_length)) / 3",
@@ -105,21 +108,36 @@ def held_out_quality(scored: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def save_model(spark: SparkSession, model: LogisticRegressionModel, save_folder: str) -> None:
+    """Save the model as the current one; earlier ones stay beside it."""
+    with _versions(spark, save_folder).new_load(is_whole=True) as load:
+        model.save(f"{load.path}/model")
+
+
+def load_model(spark: SparkSession, save_folder: str) -> LogisticRegressionModel:
+    """The model saved last, for scoring later snapshots."""
+    return LogisticRegressionModel.load(f"{_versions(spark, save_folder).latest_folder()}/model")
+
+
 def claim_exit_prediction(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:
     """Train on all but each entity's last pair of snapshots, save the model, and predict the pair held out."""
-    model_folder = f"{save_folder or new_folder(spark, 'models')}/_models/claim_exits"
+    save_folder = save_folder or new_folder(spark, "models")
     examples = materialize(labelled_examples(Landing(spark, data_dir).table("saved_rows")), "exit-examples")
     training = examples.where("NOT held_out")
     model = train(training)
     scored = score(model, examples.where("held_out"))
     run_together(
         spark,
-        lambda: model.write().overwrite().save(f"{model_folder}/model"),
-        lambda: report_quality(held_out_quality(scored, training), model_folder),
+        lambda: save_model(spark, model, save_folder),
+        lambda: report_quality(held_out_quality(scored, training), save_folder, MODEL_NAME),
     )
     return scored.selectExpr(*SNAPSHOT, "line_no", "claim_no", "exited", "exit_probability")
 
 
+def _versions(spark: SparkSession, save_folder: str) -> Loads:
+    return Loads(spark, f"{save_folder}/_models/{MODEL_NAME}/versions")
+
+
 def _with_features(cells: DataFrame) -> DataFrame:
     pace = "(log_share - log_days)"
     features = [

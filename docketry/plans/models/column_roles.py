@@ -11,8 +11,8 @@ from docketry.courts import tjsp
 from docketry.functions import text
 from docketry.functions.sql import exprs, first_that_applies, literal
 from docketry.operators.grids import TABLE_KEY
-from docketry.plans.audits.page_tables import landed_tables
 from docketry.plans.models.quality import report_quality
+from docketry.sources.landing import Landing
 from docketry.workspace import materialize, new_folder
 
 ROLES = tuple(tjsp.HEADINGS)
@@ -63,12 +63,13 @@ def predict_roles(columns: DataFrame, shape_counts: DataFrame) -> DataFrame:
 
 def column_role_recovery(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:
     """Predict the role of every kept column, and report the accuracy per role on the pages held out for testing."""
-    columns = materialize(described_columns(landed_tables(spark, data_dir)), "table-columns")
+    tables = tjsp.cleaned_tables(Landing(spark, data_dir).landed_by("pdf_cells", "tjsp"))
+    columns = materialize(described_columns(tables), "table-columns")
     predicted = materialize(predict_roles(columns, count_shapes(columns.where("column_use = 'TRAIN'"))), "column-roles")
     accuracy = (
         predicted.where("column_use = 'TEST'")
         .groupBy("true_role")
         .agg(*exprs("count(*) AS test_columns", "avg(CAST(predicted_role = true_role AS INT)) AS accuracy"))
     )
-    report_quality(accuracy, f"{save_folder or new_folder(spark, 'models')}/_models/column_roles")
+    report_quality(accuracy, save_folder or new_folder(spark, "models"), "column_roles")
     return predicted

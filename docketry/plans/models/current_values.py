@@ -94,5 +94,5 @@ def current_value_estimate(spark: SparkSession, data_dir: str, save_folder: str
             f"avg(abs(median_ratio / {ratio} - 1)) AS median_ratio_error",
         )
     )
-    report_quality(errors, f"{save_folder or new_folder(spark, 'models')}/_models/current_values")
+    report_quality(errors, save_folder or new_folder(spark, "models"), "current_values")
     return estimated.selectExpr(*tjms.LAYOUT.key, "row_use", *tjms.AMOUNTS, "estimated_value")

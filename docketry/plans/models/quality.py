@@ -9,7 +9,7 @@ from docketry.sinks.tables import replace_table
 log = logging.getLogger(__name__)
 
 
-def report_quality(figures: DataFrame, model_folder: str) -> None:
-    """Save a few rows of held-out figures as the table ``quality`` beside the model, and log them."""
-    for row in replace_table(figures, f"{model_folder}/quality").collect():
-        log.info("%s: %s", model_folder, row.asDict())
+def report_quality(figures: DataFrame, save_folder: str, model_name: str) -> None:
+    """Save a few rows of held-out figures as the table ``_models/<model_name>/quality``, and log them."""
+    for row in replace_table(figures, f"{save_folder}/_models/{model_name}/quality").collect():
+        log.info("%s: %s", model_name, row.asDict())

@@ -13,6 +13,8 @@ from docketry.sinks.tables import LOAD_NO, Loads
 from docketry.sources.landing import Landing
 from docketry.workspace import materialize, new_folder
 
+_CLAIM_COLUMNS = ("claim_no", "nature", "filed_on", "preferred", "claim_status", "amount")
+
 # Of several versions of a snapshot the latest run's counts. Inherited rows have no run, and null sorts first.
 _VERSION = f"struct(started_at, doc_id, {LOAD_NO}) AS version"
 
@@ -35,9 +37,8 @@ class SnapshotStore:
         if len(self._loads):
             known = self._loads.read("rows").where("doc_id IS NOT NULL").select("doc_id").distinct()
             runs = runs.join(known, "doc_id", "left_anti")
-        rows = unified_rows(landing.only(materialize(runs.drop("file_name", "path"), "new-runs")))
-        not_extracted = ("CAST(NULL AS DATE) AS filed_on", "CAST(NULL AS BOOLEAN) AS preferred")
-        self._loads.add({"rows": rows.selectExpr("*", *not_extracted)})
+        new_runs = landing.only(materialize(runs.drop("file_name", "path"), "new-runs"))
+        self._loads.add({"rows": unified_rows(new_runs, _CLAIM_COLUMNS)})
 
     def rows(self) -> DataFrame:
         """The current rows of every snapshot, with the ``doc_id`` of the run that gave them."""

@@ -7,7 +7,7 @@ name by a rename once it is complete, so readers never see half of one and any t
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -23,6 +23,8 @@ from docketry.operators.tasks import deal_out, run_in_tasks
 from docketry.paths import ClusterPath, open_folder
 from docketry.workspace import checkpoint
 
+Wrap = Callable[[Iterable[bytes]], Iterable[bytes]]
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -74,14 +76,21 @@ def write_csv_files(
     ``records`` has the ``key`` and ``order`` columns, the text ``record``, which ``encoding`` must be able to hold,
     and a ``block`` number that never decreases along ``order``. See :func:`write_files` for the rest.
     """
+    header = f"{','.join(headings)}\n".encode(encoding)
+    blocks = encode_blocks(records, key, order, encoding)
+    return write_files(blocks, files, key, save_folder, wrap=lambda pieces: chain([header], pieces))
+
+
+def encode_blocks(records: DataFrame, key: Sequence[str], order: Sequence[str], encoding: str) -> DataFrame:
+    """The ``content`` of each block: its records in order, one to a line."""
     lines = f"sort_array(collect_list(struct({', '.join(order)}, record))).record"
-    content = f"encode(concat(array_join({lines}, '\\n'), '\\n'), '{encoding}') AS content"
-    blocks = records.groupBy(*key, BLOCK).agg(F.expr(content))
-    return write_files(blocks, files, key, save_folder, preamble=f"{','.join(headings)}\n".encode(encoding))
+    return records.groupBy(*key, BLOCK).agg(
+        F.expr(f"encode(concat(array_join({lines}, '\\n'), '\\n'), '{encoding}') AS content")
+    )
 
 
 def write_files(
-    blocks: DataFrame, files: DataFrame, key: Sequence[str], save_folder: str, preamble: bytes = b""
+    blocks: DataFrame, files: DataFrame, key: Sequence[str], save_folder: str, wrap: Wrap = iter
 ) -> DataFrame:
     """Write one file per row of ``files`` and return those rows with the ``size`` of each. Other files stay.
 
@@ -90,7 +99,7 @@ def write_files(
         files: the ``key`` columns and a ``path`` below ``save_folder``; further columns are passed through.
         key: the columns that identify a file.
         save_folder: a folder that every executor can write to.
-        preamble: the bytes that every file starts with, even one without blocks.
+        wrap: turns the contents of a file's blocks, of which there may be none, into the file's bytes.
     """
     file_columns = files.columns
     with staging_in(files.sparkSession, save_folder) as staging:
@@ -99,7 +108,7 @@ def write_files(
         )
         by_file = deal_out(files.join(spooled, list(key), "left"), "path").sortWithinPartitions("path", BLOCK)
         return checkpoint(
-            run_in_tasks(by_file, lambda rows: _assemble(rows, staging, preamble), file_columns, "size BIGINT")
+            run_in_tasks(by_file, lambda rows: _assemble(rows, staging, wrap), file_columns, "size BIGINT")
         )
 
 
@@ -127,7 +136,7 @@ def _spool(blocks: Iterator[dict], staging: Staging) -> Iterator[dict]:
             yield block | {"spool": spool, "start": start, "length": length}
 
 
-def _assemble(blocks: Iterator[dict], staging: Staging, preamble: bytes) -> Iterator[dict]:
+def _assemble(blocks: Iterator[dict], staging: Staging, wrap: Wrap) -> Iterator[dict]:
     folder = open_folder(staging.uri)
 
     def content(block: dict) -> bytes:
@@ -137,4 +146,4 @@ def _assemble(blocks: Iterator[dict], staging: Staging, preamble: bytes) -> Iter
     for path, of_file in groupby(blocks, itemgetter("path")):
         first = next(of_file)
         pieces = (content(block) for block in chain([first], of_file) if block["length"])
-        yield first | {"size": staging.publish(folder, path, chain([preamble], pieces))}
+        yield first | {"size": staging.publish(folder, path, wrap(pieces))}

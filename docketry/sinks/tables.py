@@ -7,7 +7,8 @@ visible, and nothing is ever deleted. Two writers may work on a table at once on
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,9 @@ _MARKER = "_COMMITTED"
 _LOAD_NAME = re.compile(rf"(?P<path>.*/(?P<number>\d+)-(?P<kind>change|whole)-\w+)/{_MARKER}")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table that each run computes whole, and return it as written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+class Load(NamedTuple):
+    """One update. A whole load stands for all loads before it."""
 
-
-class _Load(NamedTuple):
     number: int
     is_whole: bool
     path: str
@@ -49,35 +46,48 @@ class Loads:
 
     def add(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Commit the next load, and return its tables as written."""
-        return self._commit(tables, "change")
+        return self._commit(tables, is_whole=False)
 
-    def restate(self, tables: Mapping[str, DataFrame]) -> None:
+    def restate(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Commit tables that stand for all loads so far. Readers ignore those from now on, so they may be expired."""
-        self._commit(tables, "whole")
+        return self._commit(tables, is_whole=True)
 
     def read(self, table: str) -> DataFrame:
         """The rows that all current loads hold for a table, with their ``load_no``."""
-        paths = [f"{load.path}/{table}" for load in self._current()]
-        if not paths:
-            raise FileNotFoundError(f"Nothing has been written to {self._folder} yet")
+        paths = [f"{folder}/{table}" for folder in self._current_folders()]
         reader = self._spark.read
         return (reader.schema(self._schemas[table]) if table in self._schemas else reader).parquet(*paths)
 
-    def _commit(self, tables: Mapping[str, DataFrame], kind: str) -> dict[str, DataFrame]:
+    @contextmanager
+    def new_load(self, is_whole: bool) -> Iterator[Load]:
+        """A new load to write into, which is committed if the block ends without an error."""
         number = max((load.number + 1 for load in self._current()), default=0)
-        path = f"{self._folder}/{number:010d}-{kind}-{uuid.uuid4().hex}"
-        written = {}
-        for name, rows in tables.items():
-            numbered = rows.withColumn(LOAD_NO, F.expr(f"{number}L"))
-            numbered.write.parquet(f"{path}/{name}")
-            self._schemas[name] = numbered.schema
-            written[name] = self._spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+        path = f"{self._folder}/{number:010d}-{'whole' if is_whole else 'change'}-{uuid.uuid4().hex}"
+        yield Load(number, is_whole, path)
         ClusterPath(self._spark, f"{path}/{_MARKER}").touch()
+
+    def latest_folder(self) -> str:
+        """The folder of the latest load."""
+        return self._current_folders()[-1]
+
+    def _commit(self, tables: Mapping[str, DataFrame], is_whole: bool) -> dict[str, DataFrame]:
+        written = {}
+        with self.new_load(is_whole) as load:
+            for name, rows in tables.items():
+                numbered = rows.withColumn(LOAD_NO, F.expr(f"{load.number}L"))
+                numbered.write.parquet(f"{load.path}/{name}")
+                self._schemas[name] = numbered.schema
+                written[name] = self._spark.read.schema(rows.schema).parquet(f"{load.path}/{name}")
         return written
 
-    def _current(self) -> list[_Load]:
+    def _current_folders(self) -> list[str]:
+        if not (loads := self._current()):
+            raise FileNotFoundError(f"Nothing has been written to {self._folder} yet")
+        return [load.path for load in loads]
+
+    def _current(self) -> list[Load]:
         names = map(_LOAD_NAME.fullmatch, ClusterPath(self._spark, self._folder).glob(f"*/{_MARKER}"))
-        loads = sorted(_Load(int(name["number"]), name["kind"] == "whole", name["path"]) for name in names if name)
+        loads = sorted(Load(int(name["number"]), name["kind"] == "whole", name["path"]) for name in names if name)
         last_whole = max((place for place, load in enumerate(loads) if load.is_whole), default=0)
         return loads[last_whole:]
 
@@ -153,6 +163,16 @@ class GroupTable(AppendTable):
         return self.read().selectExpr("*", "true AS is_row")
 
 
+def replace_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace, in one step, a table that each run computes whole, and return it as written."""
+    return Loads(rows.sparkSession, folder).restate({"rows": rows})["rows"]
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that :func:`replace_table` last wrote to the folder."""
+    return AppendTable(spark, folder).read()
+
+
 def quarantine_table(spark: SparkSession, save_folder: str, key: Sequence[str]) -> GroupTable:
     """The table in which a job records what it set aside. Doing a key's work again replaces its entries."""
     return GroupTable(spark, f"{save_folder}/_quarantine/by_{key[-1]}", key)

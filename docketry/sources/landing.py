@@ -36,7 +36,9 @@ _PARSING_UNITS = {
     "index_pages": ("doc_id",),
     "creditor_html": ("process_id",),
 }
-_SMALL_BYTES_PER_CORE = 16 * 2**20
+
+# Spark does not cut a scan into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -55,17 +57,17 @@ class Landing:
             return rows.where(F.col("doc_id").isin(list(self.chosen_doc_ids)))
         return rows
 
-    def for_parsing(self, name: str) -> DataFrame:
-        """A raw table, laid out so that parsing it keeps every core busy.
+    def for_parsing(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """A raw table, or some ``rows`` chosen from it, laid out so that parsing keeps every core busy.
 
         Markup compresses so well that a table worth seconds of parsing is a single split. A small table is therefore
         dealt out by its parsing unit, which also stands in for the shuffle that gathers those units. A large table
         has enough splits and is left alone.
         """
+        rows = self.table(name) if rows is None else rows
         cores = self.spark.sparkContext.defaultParallelism
-        if ClusterPath(self.spark, self._path(name)).size() < cores * _SMALL_BYTES_PER_CORE:
-            return self.table(name).repartition(cores, *_PARSING_UNITS[name])
-        return self.table(name)
+        is_small = ClusterPath(self.spark, self._path(name)).size() < cores * _SMALLEST_SPLIT_BYTES
+        return rows.repartition(cores, *_PARSING_UNITS[name]) if is_small else rows
 
     def runs(self, *courts: str) -> DataFrame:
         """The runs of the given courts, or of all courts."""
@@ -74,7 +76,7 @@ class Landing:
 
     def landed_by(self, name: str, *courts: str) -> DataFrame:
         """The rows of a raw table that runs of the given courts landed, ready for parsing."""
-        return lookup(self.for_parsing(name), self.runs(*courts), ["doc_id"], "left_semi")
+        return self.for_parsing(name, lookup(self.table(name), self.runs(*courts), ["doc_id"], "left_semi"))
 
     def only(self, runs: DataFrame) -> "Landing":
         """The same folder, seen as if ``runs`` were its only runs."""

@@ -67,7 +67,8 @@ class Visit:
         self._client = client
         self._url = url
         self._site = site
-        self._form = {site.form_id: site.form_id} | {name: value.format_map(entity) for name, value in site.choices.items()}
+        choices = {name: value.format_map(entity) for name, value in site.choices.items()}
+        self._form = {site.form_id: site.form_id, **choices}
         self._receive()
         self.search_response = self._press(site.search_button, "@all", site.search_renders, {})
 

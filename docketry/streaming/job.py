@@ -1,11 +1,12 @@
 """What all streaming jobs share: the inbox they read, their checkpoint, and the backfill that gives them a history."""
 
+import time
 import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.operators.joins import lookup
 from docketry.paths import ClusterPath
@@ -42,8 +43,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as written so far."""
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Go on from the checkpoint: every ``interval``, such as ``"1 minute"``, or until the inbox is used up."""
+    def catch_up(self) -> None:
+        """Go on from the checkpoint until the inbox is used up."""
         ClusterPath(self.spark, self.inbox).make_folder()
         arriving = (
             self.spark.readStream.schema(SCHEMAS[self.source])
@@ -53,11 +54,18 @@ class StreamJob(ABC):
             .parquet(self.inbox)
         )
         writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        writer.trigger(availableNow=True).start().awaitTermination()
 
-    def catch_up(self) -> None:
-        """Process what has arrived since the last time, then stop."""
-        self.start().awaitTermination()
+    def watch(self, pause_seconds: float | None) -> None:
+        """Catch up again and again, or once if there is no pause.
+
+        Each time the query starts afresh from its checkpoint, because a query that is left running never sees the
+        runs added to ``listing_runs`` after its start. A run must be there before its raw data arrives.
+        """
+        self.catch_up()
+        while pause_seconds is not None:
+            time.sleep(pause_seconds)
+            self.catch_up()
 
     def backfill(self, deliveries: int = DELIVERIES) -> DataFrame:
         """Feed the whole landed table through the stream, stopping after each delivery, and return the result.

@@ -33,12 +33,16 @@ ENTITY_NAMES = ["ESTADO", "MUNICÍPIO D'OESTE (ADM.)", "../A/B: 100%", "LONGO "
 ENTITY_CODES = ["1", "007", "Município de A", "Município de A/B+C"]
 PEOPLE = ["Ana Conceição Lima", "ANA CONCEICAO LIMA", "Ana Conceicão Lina", "Banco Exemplo S/A", "Weiß & Filhos Ltda."]
 PEOPLE += ["", "...", "12345678901", "Zé", *(f"Firma Inventada {letter * 3} Ltda." for letter in "ABCDEF")]
+CLASSES = ["Classe I", "classe i", "", "Classe III"]
 TAX_IDS = ["123.456.789-01", "12345678901", "012.345.678-90", "12.345.678/0001-90", "***.456.789-**", "", "123"]
 
 # Numbers that lie on both sides of the borders of page ranges and of blocks.
 PAGES = [0, 1, 2, 3, 50, 51, 127, 128, 129, 300]
 LINES = [-3, 0, 1, 2, 3, 5, 8, 16383, 16384, 16385, 40000, 10**12]
+
+# Ten minutes before an hour that the test session's time zone skipped.
 START = datetime(2018, 11, 3, 23, 50)
+HOURS = [0, 1, 2, 800]
 
 
 def tables(seed: int) -> dict[str, list[tuple]]:
@@ -71,10 +75,10 @@ class _Builder:
     def build(self) -> dict[str, list[tuple]]:
         courts = [*LAYOUTS] * 10 + ["tjxx", "TJSP", "tjzz", "tjnew"]
         runs = [
-            (doc_id, court, self.pick([*ENTITY_CODES, "1", "1", "1 "]), START + timedelta(hours=self.pick([0, 1, 2, 800])))
+            (doc_id, court, self.pick([*ENTITY_CODES, "1", "1", "1 "]), START + timedelta(hours=self.pick(HOURS)))
             for doc_id, court in enumerate(courts, 1)
         ]
-        # Each raw table also holds rows of a run of another court and of no run at all; one run per court lands nothing.
+        # Each raw table also holds rows of another court's run and of no run at all; one run per court lands nothing.
         docs = {court: [run[0] for run in runs if run[1] == court][1:] for court in LAYOUTS}
         strays = [len(courts), 999]
         pdf_cells = [
@@ -94,7 +98,7 @@ class _Builder:
             ],
             "listing_runs": runs,
             "pdf_cells": self.with_repeats(pdf_cells),
-            "grid_cells": self.with_repeats([cell for doc_id in docs["tjam"] + strays for cell in self.capture(doc_id)]),
+            "grid_cells": self.with_repeats([cell for n in docs["tjam"] + strays for cell in self.capture(n)]),
             "payloads": self.with_repeats(payloads),
             "csv_exports": [self.download(doc_id) for doc_id in docs["tjap"] + strays],
             "index_pages": [(doc_id, "https://court.example/", self.index_page()) for doc_id in docs["tjac"] + strays],
@@ -124,12 +128,14 @@ class _Builder:
 
     def tjal_table(self) -> list[list]:
         firsts = ["1", "2", "3", "", None, " ", "N°", "Nº", "N°\n"]
-        rows = [[self.pick(firsts), *(self.text(0.3) for _ in range(6)), self.amount("R$ "), "a", "b"] for _ in range(4)]
+        rows = [[self.pick(firsts), *(self.text(0.3) for _ in range(6)), self.amount("R$ "), *"ab"] for _ in range(4)]
         return [row[: self.pick([10, 10, 10, 9])] for row in rows]
 
     def tjsp_table(self) -> list[list]:
-        header = [self.pick(["Processo DEPRE"] * 8 + ["Processo DEPRE ", "Processo\nDEPRE"]), "Nat.\n ureza", *"ABCDE", ""]
-        body = [[*(self.text() for _ in range(6)), self.amount(), self.amount()] for _ in range(self.pick([0, 2, 4, 4]))]
+        anchor = self.pick(["Processo DEPRE"] * 8 + ["Processo DEPRE ", "Processo\nDEPRE"])
+        header = [anchor, "Nat.\n ureza", *"ABCDE", ""]
+        height = self.pick([0, 2, 4, 4])
+        body = [[*(self.text() for _ in range(6)), self.amount(), self.amount()] for _ in range(height)]
         extras = [
             header,
             ["spill", None, None, None, "", "", "", ""],
@@ -187,7 +193,8 @@ class _Builder:
         for seq in sorted({*range(1, self.pick([1, 3, 4, 4])), *self.some([1, 2, 3, 4, 5, 128, 129], 3)}):
             start_row = (seq - 1) * 50 if self.chance(0.9) else self.pick([0, 25])
             rows = [getattr(self, f"{court}_row")(start_row + i) for i in range(self.pick([0, 1, 3, 3]))]
-            rows.insert(len(rows) // 2, self.pick(["", "<tr><th>head</th></tr>", "<tr data-rid='1'><td>note</td></tr>"]))
+            other_row = self.pick(["", "<tr><th>head</th></tr>", "<tr data-rid='1'><td>note</td></tr>"])
+            rows.insert(len(rows) // 2, other_row)
             html = "".join(rows) or self.pick(["", " \n"])
             content = self.pick([f"<![CDATA[{html}]]>", escape(html)])
             update = f'<update id="{PAGED_TABLE_IDS[court]}">{{}}</update>'
@@ -217,7 +224,8 @@ class _Builder:
         text = "\N{BYTE ORDER MARK}" * (encoding == "UTF-8" and self.chance(0.5)) + self.pick(["", line_end])
         content = (text + line_end.join(lines) + self.pick(["", line_end])).encode(encoding, "replace")
         usable = doc_id, encoding, separator, content
-        return self.pick([usable] * 12 + [(*usable[:3], None), (doc_id, "UTF-16", *usable[2:]), (*usable[:2], "|", content)])
+        unreadable = [(*usable[:3], None), (doc_id, "UTF-16", *usable[2:]), (*usable[:2], "|", content)]
+        return self.pick([usable] * 12 + unreadable)
 
     def index_page(self) -> str | None:
         links = ["<a href='/x?a=1&amp;b=2'>x</a>", '<a class="c" href="/y">y</a>', '<a href="">e</a>', ""]
@@ -231,7 +239,8 @@ class _Builder:
 
     def process(self, process_id: int) -> tuple:
         href = self.pick([f"case/{process_id}"] * 6 + ["case/shared", "case/shared", "", None])
-        return process_id, self.pick([0, 1, 1, 2, 3]), href, self.pick([*PEOPLE, None, f" A.\n{NBSP}B/C ", "Longa " * 60])
+        titles = [*PEOPLE, None, f" A.\n{NBSP}B/C ", "Longa " * 60]
+        return process_id, self.pick([0, 1, 1, 2, 3]), href, self.pick(titles)
 
     def document_links(self, process_id: int) -> list[tuple]:
         names = ["Edital n.º 1/2024", "EDITAL Nº 1-2024", "Ata", "", None, "Anexo " * 60]
@@ -241,7 +250,7 @@ class _Builder:
     def creditor_page(self) -> str | None:
         def row() -> str:
             tax_id = self.pick(TAX_IDS) if self.chance(0.15) else self.pick(["", f"{self.random.randrange(400):011d}"])
-            cells = [self.pick(PEOPLE), tax_id, self.pick(["Classe I", "classe i", "", "Classe III"]), self.amount("R$ ")]
+            cells = [self.pick(PEOPLE), tax_id, self.pick(CLASSES), self.amount("R$ ")]
             cells += [self.pick(["-", "", self.amount(odd=0.1)]) for _ in range(10)]
             kept = cells[: self.pick([13] * 12 + [0, 1, 3, 4, 14])]
             return f"<tr>{''.join(f'<td>{self.markup(cell)}</td>' for cell in kept)}</tr>"

@@ -13,7 +13,7 @@ from html.parser import HTMLParser
 from types import SimpleNamespace
 from xml.etree import ElementTree
 
-from tests.support.tables import read_table
+from tests.support.tables import landed_rows
 
 UPDATE_IDS = {"tjmg": "resultado", "tjms": "formPesquisa:listaResultadoPesquisa"}
 
@@ -94,13 +94,13 @@ def tree(html: str | None) -> Element:
 
 def runs(data_dir: str, *courts: str) -> dict[int, SimpleNamespace]:
     """The runs of the given courts, or of all, by id."""
-    return {run.doc_id: run for run in read_table(data_dir, "listing_runs") if run.court in courts or not courts}
+    return {run.doc_id: run for run in landed_rows(data_dir, "listing_runs") if run.court in courts or not courts}
 
 
 def responses(data_dir: str, *courts: str) -> list[SimpleNamespace]:
     """Each landed response once and in order, with its run, ``copies``, ``verdict``, ``fragment`` and ``total``."""
     known, opened = runs(data_dir, *courts), []
-    for (doc_id, _), copies in sorted(grouped(read_table(data_dir, "payloads"), lambda p: (p.doc_id, p.seq)).items()):
+    for (doc_id, _), copies in sorted(grouped(landed_rows(data_dir, "payloads"), lambda p: (p.doc_id, p.seq)).items()):
         if doc_id not in known:
             continue
         response = SimpleNamespace(**vars(copies[0]), run=known[doc_id], copies=len(copies), fragment="", total=None)
@@ -163,7 +163,7 @@ def tjms_rows(data_dir: str) -> list[SimpleNamespace]:
 def tjap_rows(data_dir: str) -> list[SimpleNamespace]:
     """``key``, ``fields`` and ``reason`` of every record and unreadable file."""
     found, known = [], runs(data_dir, "tjap")
-    for file in read_table(data_dir, "csv_exports"):
+    for file in landed_rows(data_dir, "csv_exports"):
         codec = {"ISO-8859-1": "latin-1", "UTF-8": "utf-8-sig"}.get(file.file_encoding)
         if file.doc_id not in known:
             continue

@@ -38,7 +38,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def read_table(data_dir: str, name: str) -> list[SimpleNamespace]:
+def landed_rows(data_dir: str, name: str) -> list[SimpleNamespace]:
     """The rows of a landed table."""
     return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 

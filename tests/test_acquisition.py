@@ -11,9 +11,9 @@ import pytest
 
 from docketry.operators.table_detection import detect_cells
 from docketry.plans.acquisition.downloads import document_download
-from docketry.plans.acquisition.paging import paged_listing_fetch
+from docketry.plans.acquisition.paging import PagedFetch, paged_listing_fetch
 from docketry.plans.acquisition.pdf_tables import pdf_table_detection
-from docketry.plans.audits.paging import feed_end_check, markup_cells, page_plan_coverage
+from docketry.plans.audits.reports import feed_end_check, markup_cells, page_plan_coverage
 from docketry.sinks.tables import quarantine_table
 from docketry.sources.pdf_pages import MARK_COLUMNS
 from docketry.sources.web import FetchError, WebClient
@@ -116,13 +116,14 @@ def test_paging_gets_every_page_and_a_second_start_fetches_only_the_rest(spark,
     data_dir = landed(entities=[(court, code, "NAME") for court in ("tjmg", "tjms", "tjsp") for code in lengths])
     urls = dict.fromkeys(["tjmg", "tjms"], URL)
 
-    first = paged_listing_fetch(spark, data_dir, urls, str(tmp_path), connect=paged_site(lengths, "já", broken_offset=300))
+    flaky = paged_site(lengths, "já", broken_offset=300)
+    first = paged_listing_fetch(spark, data_dir, urls, str(tmp_path), connect=flaky)
     owed = first.where("still_owed > 0").select("court", "entity_code", "still_owed")
     assert_same_rows(owed, [("tjmg", "long", 1), ("tjms", "long", 1)])
 
     second = paged_listing_fetch(spark, data_dir, urls, str(tmp_path), connect=paged_site(lengths, "later"))
     assert [row.still_owed for row in second.collect()] == [0] * 4
-    fetched = str(tmp_path / "landed")
+    fetched = PagedFetch(spark, str(tmp_path)).landed_folder()
     assert_same_rows(markup_cells(spark, fetched).groupBy("cell_text").count(), [("já", 3650), ("later", 350)])
     assert {row.verdict for row in feed_end_check(spark, fetched).collect()} == {"COMPLETE"}
     assert page_plan_coverage(spark, fetched).where("page_status = 'MISSING'").isEmpty()

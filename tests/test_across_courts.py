@@ -1,12 +1,15 @@
 """The jobs that span all courts agree with the same work done in Python on each court's parsed rows."""
 
+import re
+from collections import defaultdict
 from functools import cache
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 
 from docketry.courts import LAYOUTS
-from docketry.plans.audits.rejects import row_quarantine, strict_run_verdicts
+from docketry.plans.audits.reports import printed_order_gaps, row_quarantine, shrunken_runs, strict_run_verdicts
 from docketry.plans.extraction.all_courts import all_courts_extraction
 from docketry.plans.extraction.dispatch import run_dispatch
 from docketry.plans.extraction.unified import unified_listing
@@ -14,7 +17,7 @@ from docketry.plans.snapshots.store import snapshot_store_refresh
 from docketry.sources.landing import Landing
 from tests.support import plain
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_table
+from tests.support.tables import landed_rows
 
 CLAIM_AND_AMOUNT = {
     "tjac": lambda row: (row.precatorio, plain.printed((row.valor or "").replace("R$", ""))),
@@ -55,7 +58,8 @@ def test_unified_listing(spark, data_dir, runs):
         for line_no, row in enumerate(run.rows, 1):
             claim_no, amount = CLAIM_AND_AMOUNT[run.court](row)
             snapshot = run.court, run.entity_code, run.snapshot_date
-            expected.append((run.doc_id, line_no, *snapshot, claim_no, row.natureza, row.asDict().get("situacao"), amount))
+            status = row.asDict().get("situacao")
+            expected.append((run.doc_id, line_no, *snapshot, claim_no, row.natureza, status, amount))
     assert_same_rows(unified_listing(spark, data_dir), expected)
 
 
@@ -69,7 +73,7 @@ def test_all_courts_extraction(spark, data_dir, runs):
 
 
 def test_snapshot_store_refresh(spark, data_dir, runs):
-    saved = plain.grouped(read_table(data_dir, "saved_rows"), lambda row: (row.court, row.entity_code, row.snapshot_date))
+    saved = plain.grouped(landed_rows(data_dir, "saved_rows"), lambda r: (r.court, r.entity_code, r.snapshot_date))
     store = {key: ("KEPT", None, len(rows), sum(row.amount or 0 for row in rows)) for key, rows in saved.items()}
     for run in (run for run in runs if run.run_status == "READY" and run.rows):
         key = run.court, run.entity_code, run.snapshot_date
@@ -97,9 +101,40 @@ def test_strict_run_verdicts(spark, data_dir, runs):
     assert_same_rows(strict_run_verdicts(spark, data_dir), expected)
 
 
+def test_printed_order_gaps(spark, data_dir, runs):
+    printed = defaultdict(lambda: {0})
+    for run in runs:
+        for row in run.rows:
+            ordinal = (row[{"tjmg": "ordem_aberto", "tjsp": "numero_ordem"}.get(run.court, "ordem")] or "").strip(" ")
+            year = int(ordinal[-4:]) if run.court == "tjsp" and re.fullmatch("[0-9]+/[0-9]{4}", ordinal) else 0
+            if number := re.match("[0-9]+", ordinal):
+                printed[run.doc_id, year].add(int(number[0]))
+    expected = [
+        (*series, below + 1, above - 1, above - below - 1, max(numbers))
+        for series, numbers in printed.items()
+        for below, above in pairwise(sorted(numbers))
+        if above - below > 1
+    ]
+    assert_same_rows(printed_order_gaps(spark, data_dir), expected)
+
+
+def test_shrunken_runs(spark, data_dir, runs):
+    ready, sizes = [run for run in runs if run.run_status == "READY"], defaultdict(lambda: defaultdict(int))
+    for row in landed_rows(data_dir, "saved_rows"):
+        sizes[row.court, row.entity_code][row.snapshot_date] += 1
+    for run in (run for run in ready if run.rows):
+        sizes[run.court, run.entity_code][run.snapshot_date] = len(run.rows)
+    expected = []
+    for run in ready:
+        earlier = [entry for entry in sizes[run.court, run.entity_code].items() if entry[0] < run.snapshot_date]
+        if earlier and len(run.rows) < max(earlier)[1] / 2:
+            expected.append((run.doc_id, run.court, run.entity_code, run.snapshot_date, len(run.rows), *max(earlier)))
+    assert_same_rows(shrunken_runs(spark, data_dir), expected)
+
+
 def test_dropped_rejected_and_clean_rows_add_up_to_the_input(data_dir, runs):
-    document_rows = {(c.doc_id, c.page_no, c.table_no, c.row_no) for c in read_table(data_dir, "pdf_cells")}
-    grid_rows = {(c.doc_id, c.row_no) for c in read_table(data_dir, "grid_cells")}
+    document_rows = {(c.doc_id, c.page_no, c.table_no, c.row_no) for c in landed_rows(data_dir, "pdf_cells")}
+    grid_rows = {(c.doc_id, c.row_no) for c in landed_rows(data_dir, "grid_cells")}
     documents, grids = (plain.grouped(sorted(rows), lambda row: row[0]) for rows in (document_rows, grid_rows))
     for run in runs:
         if run.court == "tjac":

@@ -2,9 +2,10 @@
 
 import pytest
 
-from docketry.plans.audits import cell_values, coverage, documents, page_tables
-from docketry.plans.creditors import folders, holdings, identity, lists, processes
-from docketry.plans.debts import changes, payments, queues, totals
+from docketry.plans.audits import reports as audits
+from docketry.plans.creditors import folders, lists, processes
+from docketry.plans.creditors import reports as creditors
+from docketry.plans.debts import reports as debts
 from docketry.plans.extraction import dispatch, exports, single_entity
 from docketry.plans.snapshots import archive, register
 from docketry.streaming import dashboard, snapshots
@@ -21,38 +22,38 @@ QUERIES = [
     archive.snapshot_csv_export,
     archive.snapshot_folder_reload,
     register.claim_register_upsert,
-    cell_values.case_number_index,
-    cell_values.money_rule_comparison,
-    coverage.grid_row_gaps,
-    coverage.registry_coverage,
-    documents.header_variants,
-    documents.unchanged_documents,
-    page_tables.footer_total_check,
-    page_tables.page_range_yield,
-    page_tables.rejected_tables,
-    page_tables.sparse_column_profile,
-    changes.claim_history,
-    changes.debt_flow,
-    changes.out_of_turn_exits,
-    changes.snapshot_changes,
-    changes.status_transitions,
-    payments.payment_progress,
-    queues.audit_sample,
-    queues.current_queue,
-    queues.largest_claims,
-    queues.queue_wait_estimate,
-    totals.claim_aging,
-    totals.debt_rollup,
-    totals.duplicate_claims,
-    totals.month_end_debt,
+    audits.case_number_index,
+    audits.money_rule_comparison,
+    audits.grid_row_gaps,
+    audits.registry_coverage,
+    audits.header_variants,
+    audits.unchanged_documents,
+    audits.footer_total_check,
+    audits.page_range_yield,
+    audits.rejected_tables,
+    audits.sparse_column_profile,
+    debts.claim_history,
+    debts.debt_flow,
+    debts.out_of_turn_exits,
+    debts.snapshot_changes,
+    debts.status_transitions,
+    debts.payment_progress,
+    debts.audit_sample,
+    debts.current_queue,
+    debts.largest_claims,
+    debts.queue_wait_estimate,
+    debts.claim_aging,
+    debts.debt_rollup,
+    debts.duplicate_claims,
+    debts.month_end_debt,
     folders.process_folders,
-    holdings.creditor_class_totals,
-    holdings.creditor_exposure,
-    holdings.creditor_majorities,
-    identity.similar_creditor_names,
+    creditors.creditor_class_totals,
+    creditors.creditor_exposure,
+    creditors.creditor_majorities,
+    creditors.similar_creditor_names,
     lists.creditor_list_export,
     processes.document_manifest,
-    processes.process_links,
+    creditors.process_links,
     dashboard.stream_grid_cells_once,
     dashboard.stream_grid_rows,
     dashboard.stream_scroll_sessions,

@@ -3,17 +3,19 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
-from docketry.plans.audits.cell_values import frequent_cell_values
-from docketry.plans.debts.estimates import PERCENT_POINTS, approx_amount_quantiles, approx_distinct_claims
+from docketry.plans.audits.reports import frequent_cell_values
+from docketry.plans.debts.estimates import PERCENT_POINTS
+from docketry.plans.debts.reports import approx_amount_quantiles, approx_distinct_claims
 from tests.support import plain
 from tests.support.compare import stated_rows
-from tests.support.tables import read_table
+from tests.support.tables import landed_rows
 
 
 def test_distinct_claims(spark, data_dir):
     groups = defaultdict(list)
-    for row in read_table(data_dir, "saved_rows"):
-        levels = ("MONTH", row.court, row.snapshot_date.replace(day=1)), ("COURT", row.court, None), ("TOTAL", None, None)
+    for row in landed_rows(data_dir, "saved_rows"):
+        month = row.snapshot_date.replace(day=1)
+        levels = ("MONTH", row.court, month), ("COURT", row.court, None), ("TOTAL", None, None)
         for level in levels if row.claim_no is not None else ():
             groups[level].append(row.claim_no)
     estimates = approx_distinct_claims(spark, data_dir).collect()
@@ -29,7 +31,8 @@ def test_amount_quantiles(spark, data_dir):
         if amount is not None:
             groups[court, bool(preferred)].append(amount)
     quantiles = approx_amount_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in quantiles) == sorted((*group, point) for group in groups for point in PERCENT_POINTS)
+    expected_keys = [(*group, point) for group in groups for point in PERCENT_POINTS]
+    assert sorted(row[:3] for row in quantiles) == sorted(expected_keys)
     for row in quantiles:
         amounts = sorted(groups[row[:2]])
         first, last = bisect_left(amounts, row.amount) + 1, bisect_right(amounts, row.amount)
@@ -40,12 +43,12 @@ def test_amount_quantiles(spark, data_dir):
 
 def test_frequent_cell_values(spark, data_dir):
     runs, groups = plain.runs(data_dir), defaultdict(Counter)
-    for cell in read_table(data_dir, "pdf_cells"):
+    for cell in landed_rows(data_dir, "pdf_cells"):
         if cell.doc_id in runs and cell.cell_text is not None:
             groups[runs[cell.doc_id].court, cell.col_no][cell.cell_text] += 1
     sizes = {group: values.total() for group, values in groups.items()}
     reported = frequent_cell_values(spark, data_dir).collect()
-    frequent = {(*group, text) for group, values in groups.items() for text, n in values.items() if n >= sizes[group] / 100}
+    frequent = {(*group, text) for group in groups for text, n in groups[group].items() if n >= sizes[group] / 100}
     assert frequent <= {row[:3] for row in reported}
     for row in reported:
         exact, size = groups[row[:2]][row.cell_text], sizes[row[:2]]

@@ -5,14 +5,15 @@ from itertools import count
 import pytest
 
 from docketry.courts import LAYOUTS
-from docketry.plans.audits import paging
-from docketry.plans.creditors import holdings, lists
-from docketry.plans.debts import payments
+from docketry.plans.audits import reports as audits
+from docketry.plans.creditors import lists
+from docketry.plans.creditors.reports import creditor_claim_matches
+from docketry.plans.debts.reports import value_uplift
 from docketry.plans.extraction import exports, links
 from docketry.sources.landing import Landing
 from tests.support import plain
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_table
+from tests.support.tables import landed_rows
 
 
 @pytest.mark.parametrize(
@@ -35,7 +36,7 @@ def test_envelope_audit(spark, data_dir):
         (r.doc_id, r.seq, r.run.court, r.copies, r.verdict, len(r.fragment) if r.verdict == "OK" else None, r.total)
         for r in plain.responses(data_dir, "tjmg", "tjms")
     ]
-    assert_same_rows(paging.envelope_audit(spark, data_dir), expected)
+    assert_same_rows(audits.envelope_audit(spark, data_dir), expected)
 
 
 def test_markup_cells(spark, data_dir):
@@ -46,7 +47,7 @@ def test_markup_cells(spark, data_dir):
         for row_no, tr in enumerate(plain.tree(page.fragment).select("tr"))
         for col_no, td in enumerate(tr.select("td"))
     ]
-    assert_same_rows(paging.markup_cells(spark, data_dir), expected)
+    assert_same_rows(audits.markup_cells(spark, data_dir), expected)
 
 
 def test_page_plan_coverage(spark, data_dir):
@@ -57,8 +58,9 @@ def test_page_plan_coverage(spark, data_dir):
         for page_no, start in enumerate(range(0, search.total + 1, 50), 1):
             verdicts = [page.verdict for page in pages[search.doc_id, start]]
             status = "LANDED" if "OK" in verdicts else "UNUSABLE" if verdicts else "MISSING"
-            expected.append((search.doc_id, start, page_no, -(-search.total // 50), min(50, search.total - start), status))
-    assert_same_rows(paging.page_plan_coverage(spark, data_dir), expected)
+            page_count, rows = -(-search.total // 50), min(50, search.total - start)
+            expected.append((search.doc_id, start, page_no, page_count, rows, status))
+    assert_same_rows(audits.page_plan_coverage(spark, data_dir), expected)
 
 
 def test_reconcile_totals(spark, data_dir):
@@ -70,7 +72,7 @@ def test_reconcile_totals(spark, data_dir):
         missing = None if total is None else total - len(found[doc_id])
         verdict = "NO_TOTAL" if missing is None else "SHORT" if missing > 0 else "EXCESS" if missing else "COMPLETE"
         expected.append((doc_id, total, len(found[doc_id]) - rejected, rejected, missing, verdict))
-    assert_same_rows(paging.reconcile_totals(spark, data_dir), expected)
+    assert_same_rows(audits.reconcile_totals(spark, data_dir), expected)
 
 
 def test_feed_end_check(spark, data_dir):
@@ -82,8 +84,9 @@ def test_feed_end_check(spark, data_dir):
         beyond = {page.seq for page in pages[doc_id] if end and page.seq > end}
         hole = next(seq for seq in count(1) if seq not in good)
         verdict = "COMPLETE" if hole == end else "HOLES" if end else "STOPPED"
-        expected.append((doc_id, end, len(good - beyond), len(beyond), verdict, None if hole == end else 300 * (hole - 1)))
-    assert_same_rows(paging.feed_end_check(spark, data_dir), expected)
+        resume_at = None if hole == end else 300 * (hole - 1)
+        expected.append((doc_id, end, len(good - beyond), len(beyond), verdict, resume_at))
+    assert_same_rows(audits.feed_end_check(spark, data_dir), expected)
 
 
 def test_value_uplift(spark, data_dir):
@@ -92,8 +95,9 @@ def test_value_uplift(spark, data_dir):
     for group, members in plain.grouped(rows, lambda row: row[7:9]).items():
         priced = [row[11:13] for row in members if min(row[11:13]) > 0]
         original, current = sum(pair[0] for pair in priced), sum(pair[1] for pair in priced)
-        expected.append((*group, len(members), len(priced), original, current, float(current / original) if priced else None))
-    assert_same_rows(payments.value_uplift(spark, data_dir), expected)
+        ratio = float(current / original) if priced else None
+        expected.append((*group, len(members), len(priced), original, current, ratio))
+    assert_same_rows(value_uplift(spark, data_dir), expected)
 
 
 def test_creditor_claim_matches(spark, data_dir):
@@ -111,7 +115,7 @@ def test_creditor_claim_matches(spark, data_dir):
         )
         for key in (creditors.keys() & claims.keys()) - {""}
     ]
-    assert_same_rows(holdings.creditor_claim_matches(spark, data_dir), expected)
+    assert_same_rows(creditor_claim_matches(spark, data_dir), expected)
 
 
 def _index_rows(data_dir):
@@ -124,7 +128,7 @@ def _index_rows(data_dir):
             )
             for row_no, tr in enumerate(plain.tree(page.html).select("tr"))
         ]
-        for page in read_table(data_dir, "index_pages")
+        for page in landed_rows(data_dir, "index_pages")
     }
 
 

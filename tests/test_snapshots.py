@@ -47,7 +47,8 @@ def test_the_register_ignores_the_split_order_and_repetition_of_loads(spark, lan
 
 
 def test_an_export_withholds_what_latin1_cannot_hold_and_leaves_other_days(spark, landed, tmp_path):
-    snapshot_csv_export(spark, landed(saved_rows=[saved_row(DAY_BEFORE, 1, "a"), saved_row(DAY, 1, "b")]), str(tmp_path))
+    first = landed(saved_rows=[saved_row(DAY_BEFORE, 1, "a"), saved_row(DAY, 1, "b")])
+    snapshot_csv_export(spark, first, str(tmp_path))
     rerun = landed(saved_rows=[saved_row(DAY, 7, 'é,"'), saved_row(DAY, 8, "\N{EN DASH}")])
     snapshot_csv_export(spark, rerun, str(tmp_path))
     header = b"line_no,claim_no,nature,filed_on,claim_status,amount\n"
