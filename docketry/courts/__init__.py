@@ -1,8 +1,31 @@
 """One module per court: how its raw data becomes a debt list. To add a court, write its layout and list it here."""
 
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+
 from docketry.courts import tjac, tjal, tjam, tjap, tjmg, tjms, tjsp
+from docketry.courts.layout import Layout
+from docketry.session import run_together
+from docketry.sources.landing import Landing
+from docketry.workspace import materialize
 
 LAYOUTS = {module.LAYOUT.court: module.LAYOUT for module in (tjac, tjal, tjam, tjap, tjmg, tjms, tjsp)}
 
 # The courts whose lists are paged, each with the id of the update that holds a page's rows.
 PAGED_TABLE_IDS = {module.LAYOUT.court: module.TABLE_ID for module in (tjmg, tjms)}
+
+
+def across_courts(
+    landing: Landing, step: Callable[[Layout, DataFrame], DataFrame], layouts: Iterable[Layout] = LAYOUTS.values()
+) -> DataFrame:
+    """Parse the courts side by side, reduce each one's parsed rows by ``step``, and return the union, materialized.
+
+    Separate jobs start far quicker than one plan over all courts, whose every task would carry all the parsers.
+    """
+
+    def of_court(layout: Layout) -> DataFrame:
+        return materialize(step(layout, layout.read(landing)), layout.court)
+
+    return reduce(DataFrame.union, run_together(landing.spark, *(partial(of_court, layout) for layout in layouts)))

@@ -36,6 +36,10 @@ class CommonColumns:
     claim_status: str = "CAST(NULL AS STRING)"
     preferred: str = "CAST(NULL AS BOOLEAN)"
 
+    def select(self, *names: str) -> list[str]:
+        """The chosen expressions under their common names."""
+        return aliased({name: getattr(self, name) for name in names})
+
 
 @dataclass(frozen=True)
 class Layout:

@@ -35,11 +35,13 @@ def records(text: str) -> str:
 def fields(record_text: str, separator: str = "','") -> str:
     """The array of a record's unquoted fields; an empty field is null. ``separator`` yields ``,`` or ``;``."""
     pattern = f"replace({literal(_COMMA_AND_FIELD)}, ',', {separator})"
-    return f"""transform(regexp_extract_all(concat({separator}, {record_text}), {pattern}, 1), field -> CASE
+    with_quotes = f"""transform(regexp_extract_all(concat({separator}, {record_text}), {pattern}, 1), field -> CASE
         WHEN field IN ('', '""') THEN NULL
         WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
         ELSE field
     END)"""
+    without_quotes = f"transform(split({record_text}, {separator}), field -> if(field = '', NULL, field))"
+    return f"""if(contains({record_text}, '"'), {with_quotes}, {without_quotes})"""
 
 
 def _field(text: str) -> str:

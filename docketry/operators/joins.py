@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-_KEY_HASH = "_key_hash"
+_OWN_KEY = "_own_key"
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -14,8 +15,12 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     Spark broadcasts ``facts`` if it finds them small enough. Otherwise it shuffles both sides, but it splits a skewed
     partition only if no neighbouring step shares the join's partitioning. After a plain join on ``doc_id``, a grouping
     by ``(doc_id, page_no)`` does share it, and the longest document goes through both steps in one task.
-    Joining on the key's hash as well gives the join a partitioning of its own, at the cost of four bytes per row.
+    So this join gets a key of its own: the complement of a numeric id, or any other key together with its hash.
     """
-    key_hash = F.expr(f"hash({', '.join(on)})")
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(facts.withColumn(_KEY_HASH, key_hash), [*on, _KEY_HASH], how)
-    return joined.drop(_KEY_HASH)
+    if [facts.schema[name].dataType for name in on] == [LongType()]:
+        own_key, shared = F.expr(f"~{on[0]}"), []
+        facts = facts.withColumn(_OWN_KEY, own_key).drop(*on)
+    else:
+        own_key, shared = F.expr(f"hash({', '.join(on)})"), on
+        facts = facts.withColumn(_OWN_KEY, own_key)
+    return rows.withColumn(_OWN_KEY, own_key).join(facts, [*shared, _OWN_KEY], how).drop(_OWN_KEY)

@@ -1,25 +1,23 @@
 """The rows that the court jobs reject, and what they would mean for a strict run."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
-from docketry.courts import LAYOUTS
+from docketry.courts import LAYOUTS, across_courts
+from docketry.courts.layout import Layout
 from docketry.functions.sql import exprs
 from docketry.sources.landing import Landing
 
 
 def rejected_rows(landing: Landing) -> DataFrame:
     """Position, court and reason of every rejected row of every court; whole pages, tables and files are left out."""
-    rejects = reduce(DataFrame.union, (layout.rejects(layout.read(landing)) for layout in LAYOUTS.values()))
-    return rejects.where("row_no IS NOT NULL")
+    return across_courts(landing, Layout.rejects).where("row_no IS NOT NULL")
 
 
 def strict_run_verdicts(landing: Landing) -> DataFrame:
     """Tell for each run of a court that can fail fast whether it passes in strict mode, or where it first fails."""
     layouts = [layout for layout in LAYOUTS.values() if layout.fails_fast]
     faults = (
-        reduce(DataFrame.union, (layout.faults(layout.read(landing)) for layout in layouts))
+        across_courts(landing, Layout.faults, layouts)
         .groupBy("doc_id")
         .agg(*exprs("count(*) AS fault_count", "min(struct(page_no, table_no, row_no, reason)) AS fault"))
     )

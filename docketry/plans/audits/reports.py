@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.courts import PAGED_TABLE_IDS, tjmg, tjsp
+from docketry.courts import PAGED_TABLE_IDS, across_courts, tjmg, tjsp
 from docketry.operators.joins import lookup
 from docketry.operators.responses import describe_responses
 from docketry.plans.audits import cell_values, coverage, documents, page_tables, paging, rejects
 from docketry.plans.extraction.dispatch import ready_runs
-from docketry.plans.extraction.unified import common_rows
 from docketry.sinks.tables import GroupTable
 from docketry.sources.landing import Landing
-from docketry.workspace import materialize, new_folder
+from docketry.workspace import new_folder
 
 
 def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,16 +107,18 @@ def grid_row_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def printed_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of printed order numbers that each run's list lacks, for all courts."""
-    columns = ("series", "printed_no")
-    claims = common_rows(Landing(spark, data_dir), columns).select("doc_id", *columns)
-    return coverage.printed_order_gaps(materialize(claims, "printed-numbers"))
+    claims = across_courts(
+        Landing(spark, data_dir),
+        lambda layout, parsed: layout.clean(parsed).selectExpr("doc_id", *layout.common.select("series", "printed_no")),
+    )
+    return coverage.printed_order_gaps(claims)
 
 
 def shrunken_runs(spark: SparkSession, data_dir: str, min_share: float = coverage.MIN_KEPT_SHARE) -> DataFrame:
     """The READY runs whose list is suspiciously shorter than their entity's previous one."""
     landing = Landing(spark, data_dir)
-    ready = ready_runs(landing.runs(), landing)
-    return coverage.shrunken_runs(common_rows(landing, []), ready, landing.table("saved_rows"), min_share)
+    claims = across_courts(landing, lambda layout, parsed: layout.clean(parsed).select("doc_id"))
+    return coverage.shrunken_runs(claims, ready_runs(landing.runs(), landing), landing.table("saved_rows"), min_share)
 
 
 def row_quarantine(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:

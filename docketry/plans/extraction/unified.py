@@ -1,36 +1,29 @@
 """All courts' debt lists in one typed table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.courts import LAYOUTS
-from docketry.functions.sql import aliased
+from docketry.courts import across_courts
+from docketry.courts.layout import Layout
 from docketry.operators.joins import lookup
 from docketry.operators.ordering import BLOCK, running_totals
 from docketry.plans.extraction.dispatch import SNAPSHOT_DATE
 from docketry.sources.landing import Landing
-from docketry.workspace import materialize
 
 LISTING_COLUMNS = ("claim_no", "nature", "claim_status", "amount")
 
 
-def common_rows(landing: Landing, columns: Sequence[str]) -> DataFrame:
-    """The clean rows of every court: their position, ``block`` and the chosen :class:`CommonColumns`."""
-    listings = (
-        layout.listing(landing).selectExpr(
-            *layout.position, *aliased({BLOCK: layout.block} | {name: getattr(layout.common, name) for name in columns})
-        )
-        for layout in LAYOUTS.values()
-    )
-    return reduce(DataFrame.union, listings)
-
-
 def unified_rows(landing: Landing, columns: Sequence[str]) -> DataFrame:
     """The chosen common columns of every clean row, with its run and a ``line_no`` in source order."""
+
+    def positioned(layout: Layout, parsed: DataFrame) -> DataFrame:
+        return layout.clean(parsed).selectExpr(
+            *layout.position, f"{layout.block} AS {BLOCK}", *layout.common.select(*columns)
+        )
+
     numbered = running_totals(
-        materialize(common_rows(landing, columns), "unified-rows"),
+        across_courts(landing, positioned),
         group=["doc_id"],
         order=["page_no", "table_no", "row_no"],
         sums={"line_no": "1"},

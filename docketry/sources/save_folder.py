@@ -45,10 +45,13 @@ def read_records(
     """
     uri = ClusterPath(files.sparkSession, save_folder).uri()
     columns = files.columns
-    small = files.where(f"size <= {range_bytes}").selectExpr("*", "0L AS start", "size AS stop", "0L AS records_before")
-    large = _ranges_of_whole_records(files.where(f"size > {range_bytes}"), uri, range_bytes)
-    ranges = deal_out(small.unionByName(large), "path", "start")
-    contents = run_in_tasks(ranges, lambda rows: _read(rows, uri), [*columns, "records_before"], "content BINARY")
+    small, large = files.where(f"size <= {range_bytes}"), files.where(f"size > {range_bytes}")
+    ranges = small.selectExpr("*", "0L AS start", "size AS stop", "0L AS records_before")
+    if not large.isEmpty():
+        ranges = ranges.unionByName(_ranges_of_whole_records(large, uri, range_bytes))
+    contents = run_in_tasks(
+        deal_out(ranges, "path", "start"), lambda rows: _read(rows, uri), [*columns, "records_before"], "content BINARY"
+    )
     records = csv_text.records(csv_text.decode("content", literal(encoding)))
     return (
         contents.selectExpr(*columns, "records_before", f"posexplode({records}) AS (i, record)")

@@ -3,6 +3,7 @@
 import time
 import uuid
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.operators.joins import lookup
 from docketry.paths import ClusterPath
+from docketry.session import run_together
 from docketry.sinks.tables import AppendTable, GroupTable, UpsertTable
 from docketry.sources.landing import SCHEMAS, Landing
 from docketry.workspace import new_folder
@@ -72,18 +74,22 @@ class StreamJob(ABC):
 
         A backfill that was interrupted can be called again with the same number; no delivery is made twice.
         """
-        landed = self.landing.table(self.source)
         inbox = ClusterPath(self.spark, self.inbox)
         inbox.make_folder()
-        for delivery in range(deliveries):
-            name = f"backfill-{delivery}"
-            if not inbox.glob(name):
-                packed = f"{self.folder}/outbox/{uuid.uuid4().hex}/{name}"
-                landed.where(f"pmod(hash({self.delivered_by}), {deliveries:d}) = {delivery}").write.parquet(packed)
-                ClusterPath(self.spark, packed).move_into(self.inbox)
+        outstanding = [number for number in range(deliveries) if not inbox.glob(f"backfill-{number}")]
+        if len(outstanding) < deliveries:
+            self.catch_up()
+        for packed in run_together(self.spark, *(partial(self._pack, number, deliveries) for number in outstanding)):
+            ClusterPath(self.spark, packed).move_into(self.inbox)
             self.catch_up()
         return self.result()
 
+    def _pack(self, number: int, deliveries: int) -> str:
+        packed = f"{self.folder}/outbox/{uuid.uuid4().hex}/backfill-{number}"
+        share = f"pmod(hash({self.delivered_by}), {deliveries:d}) = {number}"
+        self.landing.table(self.source).where(share).write.parquet(packed)
+        return packed
+
 
 class AppendingJob(StreamJob):
     """A job whose rows never change once found. Spark's file sink appends each of them exactly once."""
