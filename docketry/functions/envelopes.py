@@ -4,7 +4,7 @@ Under its root and ``changes``, an envelope has ``update`` elements holding HTML
 JSON. No function here raises on a bad body.
 """
 
-from docketry.functions.sql import literal
+from docketry.functions.sql import let, literal
 
 _SCHEMA = """
     changes ARRAY<STRUCT<
@@ -50,7 +50,7 @@ def fragment(envelope: str, update_id: str) -> str:
     """The decoded text of the first update with the given id; empty if there is none."""
     update = _first(envelope, "update", f"node._id = {update_id}")
     guarded = f"replace(array_join({update}._VALUE, ''), '{_GUARDED_END}', '{_UPDATE_END}')"
-    return f"coalesce(transform(array({guarded}), text -> left(text, length(text) - 1))[0], '')"
+    return let("text", guarded, "coalesce(left(text, length(text) - 1), '')")
 
 
 def total_records(envelope: str) -> str:
@@ -61,10 +61,11 @@ def total_records(envelope: str) -> str:
     # The enclosing object makes the JSON parser notice text after the value.
     document = f"""try_parse_json(concat('{{"args":', {extension}._VALUE, '}}'))"""
     total = f"try_variant_get(json, '$.args.{TOTAL_FIELD}')"
-    return f"""transform(array({document}), json -> CASE
+    stated = f"""CASE
         WHEN schema_of_variant({total}) = 'BIGINT' THEN CAST({total} AS BIGINT)
         WHEN {total} IS NULL AND startswith(schema_of_variant(try_variant_get(json, '$.args')), 'OBJECT') THEN 0
-    END)[0]"""
+    END"""
+    return let("json", document, stated)
 
 
 def _first(envelope: str, tag: str, condition: str) -> str:

@@ -33,6 +33,11 @@ def first_that_applies(conditions: Mapping[str, str], otherwise: str | None = No
     return f"CASE {branches} ELSE {literal(otherwise) if otherwise else 'NULL'} END"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``, evaluated once. Works inside lambdas, unlike :func:`bind`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def bind(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add costly columns so that each is evaluated exactly once per row.
 

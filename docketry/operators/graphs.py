@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.sql import exprs
 from docketry.operators.joins import lookup
-from docketry.workspace import checkpoint
+from docketry.workspace import materialize
 
 # Paths are doubled only while that yields at most this many candidates per path already known.
 _MAX_CANDIDATES_PER_PATH = 4
@@ -20,18 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     or itself, that hashes lowest. The graph shrinks by a constant factor per pass on average, whatever its shape.
     """
     renamings = []
-    edges = checkpoint(edges.select("a", "b").distinct())
+    edges = materialize(edges.select("a", "b").distinct(), "edges")
     for seed in count():
         neighbours = edges.selectExpr("stack(4, a, b, a, a, b, a, b, b) AS (node, neighbour)")
         lowest = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS component"
-        renaming = checkpoint(neighbours.groupBy("node").agg(F.expr(lowest)))
+        renaming = materialize(neighbours.groupBy("node").agg(F.expr(lowest)), "renaming")
         renamings.append(renaming)
-        edges = checkpoint(
-            _rename(_rename(edges, "a", renaming), "b", renaming)
-            .where("a <> b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .distinct()
-        )
+        between = _rename(_rename(edges, "a", renaming), "b", renaming).where("a <> b")
+        edges = materialize(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
         if edges.isEmpty():
             break
 
@@ -47,7 +43,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Each pass extends the longest paths found so far. It extends them by all known paths, doubling the length covered,
     if a count shows that join to be small, as it is for long chains. In a dense graph it extends them by one edge.
     """
-    paths = checkpoint(edges.where("source <> target").selectExpr("source", "target", "1 AS hops").distinct())
+    direct = edges.where("source <> target").selectExpr("source", "target", "1 AS hops")
+    paths = materialize(direct.distinct(), "paths")
     covered = 1
     while True:
         sizes = _doubling_sizes(paths, covered)
@@ -57,7 +54,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         longest = paths.where(f"hops = {covered}").selectExpr("source", "target AS via")
         onward = paths.where(f"hops <= {stride}").selectExpr("source AS via", "target", f"hops + {covered} AS hops")
         longer = lookup(longest, onward, ["via"]).where("source <> target").drop("via")
-        paths = checkpoint(paths.unionByName(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops")))
+        shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops"))
+        paths = materialize(shortest, "paths")
         covered += stride
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.sql import bind, literal
+from docketry.functions.sql import bind, let, literal
 
 TABLE_KEY = ("doc_id", "page_no", "table_no")
 ROW_KEY = (*TABLE_KEY, "row_no")
@@ -65,7 +65,7 @@ def table_bodies(
     all_columns = f"if(size(r.texts) = size(col_nos), r.texts, transform(col_nos, c -> {cell_at('r', 'c')}))"
     is_footer = " OR ".join(f"startswith(first_cell, {literal(footer)})" for footer in footers) or "false"
     is_data = f"""size(col_nos) - size(array_compact(r.texts)) <= {max_nulls}
-        AND exists(array({clean(cell_at('r', 0))}), first_cell -> {is_footer}) IS NOT TRUE"""
+        AND {let("first_cell", clean(cell_at("r", 0)), is_footer)} IS NOT TRUE"""
     texts = f"transform(transform({all_columns}, text -> {clean('text')}), text -> if(text = '', NULL, text))"
     body = f"transform(filter({below_header}, r -> {is_data}), r -> named_struct('row_no', r.row_no, 'texts', {texts}))"
     anchored = bind(tables, header_place=f"CAST({header_place} AS INT)")

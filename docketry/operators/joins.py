@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+MAX_LISTED_IDS = 10_000
+
 _OWN_KEY = "_own_key"
 
 
@@ -24,3 +26,15 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
         own_key, shared = F.expr(f"hash({', '.join(on)})"), on
         facts = facts.withColumn(_OWN_KEY, own_key)
     return rows.withColumn(_OWN_KEY, own_key).join(facts, [*shared, _OWN_KEY], how).drop(_OWN_KEY)
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, id_column: str, max_listed: int = MAX_LISTED_IDS) -> DataFrame:
+    """The ``rows`` whose numeric id occurs in ``wanted``, for picking a few runs out of a large Parquet table.
+
+    Up to ``max_listed`` ids become a filter, by which the scan skips all other row groups; more are joined.
+    """
+    ids = wanted.select(id_column).distinct()
+    listed = [f"{row[0]:d}" for row in ids.take(max_listed + 1)]
+    if len(listed) > max_listed:
+        return lookup(rows, ids, [id_column], "left_semi")
+    return rows.where(f"{id_column} IN ({', '.join(listed)})" if listed else "false")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import lookup
-from docketry.workspace import checkpoint
+from docketry.workspace import materialize
 
 MAX_BUCKET_WORDS = 64
 
@@ -36,7 +36,7 @@ def similar_words(words: DataFrame, max_edits: int, max_bucket_words: int = MAX_
     while True:
         entries = _split(to_split, max_edits)
         buckets = entries.where("is_filed").groupBy("bucket").agg(F.expr(is_crowded))
-        entries = checkpoint(lookup(entries, buckets, ["bucket"]))
+        entries = materialize(lookup(entries, buckets, ["bucket"]), "word-buckets")
         settled.append(entries.where("NOT is_crowded"))
         to_split = entries.where("is_crowded")
         if to_split.isEmpty():

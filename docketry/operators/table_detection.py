@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.sql import bind, exprs
+from docketry.functions.sql import bind, exprs, let
 from docketry.operators.grids import ROW_KEY, TABLE_KEY
 
 _PAGE = ("doc_id", "page_no")
@@ -40,28 +40,18 @@ def detect_cells(marks: DataFrame, spacing: Spacing = Spacing()) -> DataFrame:
 
     Tables are rectangular. An empty cell has empty text, and a ruled cell merged into its left neighbour has null.
     """
-    bands = _bands(marks, spacing)
-    in_order = f"OVER ({_BY_PAGE} ORDER BY band_no)"
-    continues_table = f"NOT is_grid AND top - lag(bottom) {in_order} <= {spacing.table_gap}"
-    tables = (
-        bands.selectExpr("*", f"bool_or(is_grid) OVER ({_BY_PAGE}) AS page_has_grid")
-        .where("if(page_has_grid, is_grid, size(words) > 0)")
-        .selectExpr("*", f"({continues_table}) IS NOT TRUE AS starts_table")
-        .selectExpr("*", f"CAST(count_if(starts_table) {in_order} - 1 AS INT) AS table_no")
-        .groupBy(*TABLE_KEY, "is_grid")
-        .agg(F.expr("sort_array(collect_list(struct(band_no, words, phrases, verticals, xs, ys))) AS bands"))
-    )
-    borders = f"if(is_grid, bands[0].xs, {_white_borders(spacing)})"
-    rows = bind(tables, borders=borders).selectExpr(
-        *TABLE_KEY, f"posexplode(if(is_grid, {_ruled_rows(spacing)}, {_unruled_rows()})) AS (row_no, cells)"
-    )
-    return rows.selectExpr(*ROW_KEY, "posexplode(cells) AS (col_no, words)").selectExpr(
-        *ROW_KEY, "col_no", f"{_cell_text('words')} AS cell_text"
+    rows = _rows(_tables(_bands(marks, spacing), spacing), spacing)
+    cells = f"if(is_grid, {_ruled_cells(spacing)}, {_unruled_cells()})"
+    return rows.selectExpr(*ROW_KEY, f"posexplode({cells}) AS (col_no, cell)").selectExpr(
+        *ROW_KEY, "col_no", f"{_reading_order('cell')} AS cell_text"
     )
 
 
 def _bands(marks: DataFrame, spacing: Spacing) -> DataFrame:
-    """Cut each page at its horizontal white gaps. A band is then a whole ruled grid, or one row of an unruled table."""
+    """Cut each page at its horizontal white gaps. A band is then a whole ruled grid, or one row of an unruled table.
+
+    ``xs`` and ``ys`` are where a band's lines stand, and ``phrases`` are the spans of its runs of close words.
+    """
     downwards = f"{_BY_PAGE} ORDER BY top"
     lowest_so_far = f"max(bottom) OVER ({downwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     is_vertical = f"text IS NULL AND bottom - top > {spacing.snap}"
@@ -85,50 +75,73 @@ def _bands(marks: DataFrame, spacing: Spacing) -> DataFrame:
     return bind(judged, phrases=f"if(is_grid, array(), {_merged_spans('words', spacing)})")
 
 
-def _ruled_rows(spacing: Spacing) -> str:
-    """Per row and column of a grid, the words between the vertical lines that cross that row."""
-    middle = "(bands[0].ys[i - 1] + bands[0].ys[i]) / 2"
-    in_row = "w.top + w.bottom >= 2 * bands[0].ys[i - 1] AND w.top + w.bottom < 2 * bands[0].ys[i]"
-    rows = f"""transform(sequence(1, size(bands[0].ys) - 1), i -> named_struct(
-        'words', filter(bands[0].words, w -> {in_row}),
-        'walls', filter(bands[0].verticals, v -> v.top <= {middle} AND {middle} <= v.bottom).x0))"""
-    has_left_wall = f"exists(r.walls, wall -> abs(wall - x) <= {spacing.snap})"
-    right_wall = f"array_min(filter(r.walls, wall -> wall > x + {spacing.snap}))"
-    words = f"""transform(array({right_wall}), limit ->
-        filter(r.words, w -> w.x0 + w.x1 >= 2 * x AND (w.x0 + w.x1 >= 2 * limit) IS NOT TRUE))[0]"""
-    return f"""transform({rows}, r ->
-        transform(slice(borders, 1, size(borders) - 1), x -> if(x = borders[0] OR {has_left_wall}, {words}, NULL)))"""
-
-
-def _white_borders(spacing: Spacing) -> str:
-    """Where an unruled table's columns end, judged by its fuller rows so that titles and footers bridge no gap."""
-    most = "array_max(transform(bands, b -> size(b.phrases)))"
-    phrases = f"transform(array({most}), most -> flatten(filter(bands, b -> 2 * size(b.phrases) > most).phrases))[0]"
-    return f"{_merged_spans(f'sort_array({phrases})', spacing)}.x1"
-
-
-def _unruled_rows() -> str:
-    """Per row and column, the words of the phrases that start in that column."""
-    column = "least(size(filter(borders, x -> x < p.x0)), size(borders) - 1)"
-    placed = f"""transform(b.phrases, p ->
-        named_struct('col_no', {column}, 'words', filter(b.words, w -> p.x0 <= w.x0 AND w.x0 <= p.x1)))"""
-    return f"""transform(transform(bands, b -> {placed}), phrases ->
-        transform(borders, (x, i) -> flatten(filter(phrases, p -> p.col_no = i).words)))"""
-
-
-def _cell_text(words: str) -> str:
-    """Words that are in left-to-right order as text, line by line."""
-    line_of = f"array_min(filter({words}, other -> 2 * other.bottom > w.top + w.bottom).top)"
-    ordered = f"sort_array(transform({words}, w -> named_struct('line', {line_of}, 'x0', w.x0, 'text', w.text)))"
-    separator = "CASE WHEN i = 0 THEN '' WHEN w.line = cell[i - 1].line THEN ' ' ELSE '\\n' END"
-    joined = f"transform(array({ordered}), cell -> array_join(transform(cell, (w, i) -> {separator} || w.text), ''))[0]"
+def _tables(bands: DataFrame, spacing: Spacing) -> DataFrame:
+    """One row per table with its ``bands``: a single grid, or unruled rows that follow each other closely."""
+    in_order = f"OVER ({_BY_PAGE} ORDER BY band_no)"
+    continues_table = f"NOT is_grid AND top - lag(bottom) {in_order} <= {spacing.table_gap}"
+    return (
+        bands.selectExpr("*", f"bool_or(is_grid) OVER ({_BY_PAGE}) AS page_has_grid")
+        .where("if(page_has_grid, is_grid, size(words) > 0)")
+        .selectExpr("*", f"({continues_table}) IS NOT TRUE AS starts_table")
+        .selectExpr("*", f"CAST(count_if(starts_table) {in_order} - 1 AS INT) AS table_no")
+        .groupBy(*TABLE_KEY, "is_grid")
+        .agg(F.expr("sort_array(collect_list(struct(band_no, words, phrases, verticals, xs, ys))) AS bands"))
+    )
+
+
+def _rows(tables: DataFrame, spacing: Spacing) -> DataFrame:
+    """One row per table row with its ``words``, its ``phrases`` or ``walls``, and the table's column ``borders``.
+
+    The borders are where a grid's columns begin, or where an unruled table's columns end. Only the fuller rows decide
+    the latter, so that titles and footers bridge no gap.
+    """
+    fuller_rows = let(
+        "most", "array_max(transform(bands, b -> size(b.phrases)))", "filter(bands, b -> 2 * size(b.phrases) > most)"
+    )
+    column_ends = f"{_merged_spans(f'sort_array(flatten({fuller_rows}.phrases))', spacing)}.x1"
+    column_starts = "slice(bands[0].xs, 1, size(bands[0].xs) - 1)"
+    between_lines = """zip_with(slice(grid.ys, 1, size(grid.ys) - 1), slice(grid.ys, 2, size(grid.ys)),
+        (above, below) -> named_struct(
+            'words', filter(grid.words, w -> 2 * above <= w.top + w.bottom AND w.top + w.bottom < 2 * below),
+            'phrases', grid.phrases,
+            'walls', filter(grid.verticals, v -> above + below BETWEEN 2 * v.top AND 2 * v.bottom).x0))"""
+    of_bands = "transform(bands, b -> named_struct('words', b.words, 'phrases', b.phrases, 'walls', b.xs))"
+    rows = f"if(is_grid, {let('grid', 'bands[0]', between_lines)}, {of_bands})"
+    return (
+        bind(tables, borders=f"if(is_grid, {column_starts}, {column_ends})")
+        .selectExpr("*", f"posexplode({rows}) AS (row_no, r)")
+        .selectExpr(*ROW_KEY, "is_grid", "borders", "r.*")
+    )
+
+
+def _ruled_cells(spacing: Spacing) -> str:
+    """Per column, the words up to the next wall; null where no wall parts the column from the one before."""
+    has_left_wall = f"x = borders[0] OR exists(walls, wall -> abs(wall - x) <= {spacing.snap})"
+    next_wall = f"array_min(filter(walls, wall -> wall > x + {spacing.snap}))"
+    inside = "filter(words, w -> w.x0 + w.x1 >= 2 * x AND (w.x0 + w.x1 >= 2 * next_wall) IS NOT TRUE)"
+    return f"transform(borders, x -> if({has_left_wall}, {let('next_wall', next_wall, inside)}, NULL))"
+
+
+def _unruled_cells() -> str:
+    """Per column, the words of the phrases that start in it."""
+    placed = """transform(phrases, p -> named_struct(
+        'col_no', least(size(filter(borders, x -> x < p.x0)), size(borders) - 1),
+        'words', filter(words, w -> p.x0 <= w.x0 AND w.x0 <= p.x1)))"""
+    return let("placed", placed, "transform(borders, (x, i) -> flatten(filter(placed, p -> p.col_no = i).words))")
+
+
+def _reading_order(words: str) -> str:
+    """The words as text, line by line. A word is on the line of the highest word that reaches its middle."""
+    line = f"array_min(filter({words}, other -> 2 * other.bottom > w.top + w.bottom).top)"
+    ordered = f"sort_array(transform({words}, w -> named_struct('line', {line}, 'x0', w.x0, 'text', w.text)))"
+    separator = "CASE WHEN i = 0 THEN '' WHEN w.line = ordered[i - 1].line THEN ' ' ELSE '\\n' END"
+    joined = let("ordered", ordered, f"array_join(transform(ordered, (w, i) -> {separator} || w.text), '')")
     return f"if(array_size({words}) = 1, {words}[0].text, {joined})"
 
 
 def _snapped(positions: str, spacing: Spacing) -> str:
     """Sorted positions without those that nearly repeat the one before."""
-    return f"""transform(array({positions}), at ->
-        filter(at, (x, i) -> (x - get(at, i - 1) <= {spacing.snap}) IS NOT TRUE))[0]"""
+    return let("at", positions, f"filter(at, (x, i) -> (x - get(at, i - 1) <= {spacing.snap}) IS NOT TRUE)")
 
 
 def _merged_spans(spans: str, spacing: Spacing) -> str:

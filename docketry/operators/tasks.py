@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from docketry.session import task_count
 
-_BATCH_BYTES = 16 * 2**20
+_BATCH_BYTES = 2**20
 _BATCH_ROWS = 10_000
+_ROWS_CONVERTED_AT_ONCE = 64
 
 
 def deal_out(work: DataFrame, *key: str) -> DataFrame:
@@ -32,7 +33,7 @@ def run_in_tasks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-        for row in step(row for batch in batches for row in batch.to_pylist()):
+        for row in step(_rows(batches)):
             waiting.append(row)
             size += sum(len(value) for value in row.values() if isinstance(value, (bytes, str)))
             if size >= _BATCH_BYTES or len(waiting) >= _BATCH_ROWS:
@@ -42,3 +43,9 @@ def run_in_tasks(
             yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
     return work.mapInArrow(run, schema)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_CONVERTED_AT_ONCE):
+            yield from batch.slice(start, _ROWS_CONVERTED_AT_ONCE).to_pylist()

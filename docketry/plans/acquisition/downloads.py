@@ -1,15 +1,18 @@
-"""Downloading the documents of the manifest."""
+"""Downloading files: the documents of reorganisations, and the debt lists that courts publish as PDF."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.functions.file_names import safe_path
 from docketry.operators.tasks import run_in_tasks
 from docketry.paths import open_folder
 from docketry.plans.creditors.processes import CREDITORS_FOLDER, DOCUMENT_KEY, document_manifest
+from docketry.plans.extraction.links import pdf_link_lookup
 from docketry.sinks.files import Staging, staging_in
 from docketry.sinks.tables import UpsertTable
+from docketry.sources.landing import Landing
 from docketry.sources.web import Connect, FetchError, WebClient
 from docketry.workspace import materialize, new_folder
 
@@ -59,6 +62,27 @@ def document_download(
     return download_files(saved.selectExpr(*DOCUMENT_KEY, "href", f"{path} AS path"), save_folder, connect, connections)
 
 
+def listing_pdf_download(
+    spark: SparkSession,
+    data_dir: str,
+    tjal_url: str | None = None,
+    save_folder: str | None = None,
+    connections: int = CONNECTIONS,
+    connect: Connect = WebClient,
+) -> DataFrame:
+    """Fetch the debt list of every tjac and tjal run as ``<court>/<doc_id>.pdf``, ready for table detection.
+
+    A tjac link comes from the run's index page, and a run without one FAILED. A tjal link is ``tjal_url`` followed by
+    the entity code; without that address tjal is left out.
+    """
+    links = pdf_link_lookup(spark, data_dir).selectExpr("doc_id", "'tjac' AS court", "coalesce(href, '') AS href")
+    if tjal_url:
+        runs = Landing(spark, data_dir).runs("tjal")
+        links = links.union(runs.select("doc_id", "court", F.concat(F.lit(tjal_url), F.url_encode("entity_code"))))
+    wanted = links.selectExpr("*", "concat(court, '/', doc_id, '.pdf') AS path")
+    return download_files(wanted, save_folder or new_folder(spark, "listing-pdfs"), connect, connections)
+
+
 def _download(wanted: Iterator[dict], staging: Staging, connect: Connect) -> Iterator[dict]:
     folder, client = open_folder(staging.uri), connect()
     for file in wanted:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.functions import html
-from docketry.functions.sql import bind
+from docketry.functions.sql import bind, let
 from docketry.sources.landing import Landing
 
 
 def index_rows(pages: DataFrame) -> DataFrame:
     """Reduce each page to ``rows``: per table row its ``row_no``, bold ``label`` and the ``hrefs`` of its links."""
-    label = f"transform(array(get({html.contents('tr', 'strong')}, 0)), bold -> {html.whole_text('bold')})[0]"
+    label = let("bold", f"get({html.contents('tr', 'strong')}, 0)", html.whole_text("bold"))
     hrefs = f"transform({html.elements('tr', 'a')}, a -> {html.attribute('a', 'href')})"
     rows = f"""transform({html.contents('html', 'tr')}, (tr, i) ->
         named_struct('row_no', i, 'label', {label}, 'hrefs', {hrefs}))"""

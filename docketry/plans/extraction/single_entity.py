@@ -27,15 +27,13 @@ def single_entity_extraction(
     save_folder = save_folder or new_folder(spark, "entity-export")
     landing = Landing(spark, data_dir)
     ready = checkpoint(ready_runs(landing.runs(court).where(F.col("entity_code") == entity_code), landing))
-    # One id per day on which the entity was fetched, so the list stays short however large the data is.
-    doc_ids = [run.doc_id for run in ready.select("doc_id").collect()]
-    if not doc_ids or court not in LAYOUTS:
+    if court not in LAYOUTS or ready.isEmpty():
         _explain_empty_result(landing, court, entity_code)
     if court not in LAYOUTS:
         return spark.createDataFrame([], "file_name STRING, record_no BIGINT")
 
     layout = LAYOUTS[court]
-    parsed = ParsedCourt(landing.only_documents(doc_ids), layout)
+    parsed = ParsedCourt(landing.only(ready, few=True), layout)
     files, _, _ = run_together(
         spark,
         lambda: parsed.write_files(ready.select("doc_id", "file_name", "path"), save_folder),

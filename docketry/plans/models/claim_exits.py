@@ -46,7 +46,8 @@ def labelled_examples(saved: DataFrame) -> DataFrame:
         dated = add_neighbour_dates(blocks)
         return dated.selectExpr("*", f"next_date = max(snapshot_date) OVER ({BY_ENTITY}) AS held_out")
 
-    listed = saved.selectExpr(*CLAIM, "snapshot_date AS next_date", "true AS stays").distinct()
+    # As long as the input however well that compresses, so never to be broadcast.
+    listed = saved.selectExpr(*CLAIM, "snapshot_date AS next_date", "true AS stays").distinct().hint("merge")
     return (
         running_down_the_list(saved, {"place": "1"}, with_dates)
         .where("claim_no IS NOT NULL AND next_date IS NOT NULL")

@@ -1,12 +1,11 @@
 """The landed tables: their declared schemas, and a reader for the folder that holds them."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import lookup
+from docketry.operators.joins import lookup, narrow_to
 from docketry.paths import ClusterPath
 
 SCHEMAS = {
@@ -48,14 +47,11 @@ class Landing:
     spark: SparkSession
     folder: str
     chosen_runs: DataFrame | None = None
-    chosen_doc_ids: tuple[int, ...] | None = None
+    runs_are_few: bool = False
 
     def table(self, name: str) -> DataFrame:
         """The table as landed, read with its declared schema."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        if self.chosen_doc_ids is not None and "doc_id" in rows.columns:
-            return rows.where(F.col("doc_id").isin(list(self.chosen_doc_ids)))
-        return rows
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def for_parsing(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """A raw table, or some ``rows`` chosen from it, laid out so that parsing keeps every core busy.
@@ -76,15 +72,13 @@ class Landing:
 
     def landed_by(self, name: str, *courts: str) -> DataFrame:
         """The rows of a raw table that runs of the given courts landed, ready for parsing."""
-        return self.for_parsing(name, lookup(self.table(name), self.runs(*courts), ["doc_id"], "left_semi"))
+        rows, runs = self.table(name), self.runs(*courts)
+        chosen = narrow_to(rows, runs, "doc_id") if self.runs_are_few else lookup(rows, runs, ["doc_id"], "left_semi")
+        return self.for_parsing(name, chosen)
 
-    def only(self, runs: DataFrame) -> "Landing":
-        """The same folder, seen as if ``runs`` were its only runs."""
-        return replace(self, chosen_runs=runs.select("doc_id", "court", "entity_code", "started_at"))
-
-    def only_documents(self, doc_ids: Iterable[int]) -> "Landing":
-        """The same folder narrowed to a handful of runs, by a filter that lets Parquet skip all other row groups."""
-        return replace(self, chosen_doc_ids=tuple(doc_ids))
+    def only(self, runs: DataFrame, few: bool = False) -> "Landing":
+        """The same folder, seen as if ``runs`` were its only runs. If they are ``few``, scans skip the other data."""
+        return replace(self, chosen_runs=runs.select("doc_id", "court", "entity_code", "started_at"), runs_are_few=few)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

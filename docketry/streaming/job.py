@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from docketry.operators.joins import lookup
+from docketry.operators.joins import narrow_to
 from docketry.paths import ClusterPath
 from docketry.session import run_together
 from docketry.sinks.tables import AppendTable, GroupTable, UpsertTable
@@ -170,7 +170,7 @@ class RevisingJob(StreamJob):
         return self._table.read()
 
     def _revise(self, batch: DataFrame, _batch_id: int) -> None:
-        touched = self._facts.write(self.facts(batch)).select("doc_id").distinct()
-        self._table.write(self.conclude(lookup(self._facts.read(), touched, ["doc_id"], "left_semi")))
+        touched = self._facts.write(self.facts(batch))
+        self._table.write(self.conclude(narrow_to(self._facts.read(), touched, "doc_id")))
         self._facts.compact()
         self._table.compact()

@@ -38,7 +38,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. Lighter than :func:`materialize`; meant for loops."""
+    """Compute ``rows`` once and cut their lineage, with less overhead than :func:`materialize`.
+
+    Not for loops: a checkpoint inherits its plan's size estimate, which every join multiplies, until after some twenty
+    passes the optimiser hangs on a number with billions of digits.
+    """
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:

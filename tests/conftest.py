@@ -12,6 +12,9 @@ from tests.support.tables import write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# The tests are thousands of tiny jobs, which gain nothing from the optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn512m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -28,12 +31,17 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session without the library's tuning, in a time zone that has skipped hours, so nothing relies on either."""
+    """A session without the library's tuning, in a time zone that has skipped hours, so nothing relies on either.
+
+    A failed task is tried once more, as on a cluster.
+    """
     builder = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

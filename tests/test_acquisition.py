@@ -2,6 +2,7 @@
 
 import io
 from contextlib import nullcontext
+from datetime import datetime
 from email.message import Message
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
@@ -10,7 +11,7 @@ from urllib.response import addinfourl
 import pytest
 
 from docketry.operators.table_detection import detect_cells
-from docketry.plans.acquisition.downloads import document_download
+from docketry.plans.acquisition.downloads import document_download, listing_pdf_download
 from docketry.plans.acquisition.paging import PagedFetch, paged_listing_fetch
 from docketry.plans.acquisition.pdf_tables import pdf_table_detection
 from docketry.plans.audits.reports import feed_end_check, markup_cells, page_plan_coverage
@@ -82,6 +83,18 @@ def test_downloads_keep_only_whole_files_and_resume(spark, landed, tmp_path):
     assert (tmp_path / "FIRMA/Credores/C.pdf").read_bytes() == b"d 2"
 
 
+def test_each_run_gets_the_pdf_that_its_court_links_to(spark, landed, tmp_path):
+    day = datetime(2025, 1, 2)
+    data_dir = landed(
+        listing_runs=[(1, "tjac", "Estado", day), (2, "tjac", "Unlisted", day), (3, "tjal", "12", day)],
+        index_pages=[(1, URL, "<tr><td><strong>Estado</strong><a href='link'>PDF</a></td></tr>")],
+    )
+    echo = SimpleNamespace(fetch=lambda url: [url.encode()] if url else WebClient().fetch(url))
+    outcomes = listing_pdf_download(spark, data_dir, "lists/", str(tmp_path), connect=lambda: echo)
+    assert_same_rows(outcomes.where("outcome = 'FAILED'").select("doc_id"), [(2,)])
+    assert saved_files(tmp_path) == {"tjac/1.pdf": b"link", "tjal/3.pdf": b"lists/12"}
+
+
 def paged_site(lengths, label, broken_offset=None):
     """A site that insists on its latest view state, and on a search before any page."""
 

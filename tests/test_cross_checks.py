@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from docketry.plans.audits import reports as audits
@@ -61,9 +63,22 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The columns and rows of each selected query. Tiny jobs mostly wait, so they are run side by side."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.columns, result.collect()
+
+    selected = {item.callspec.params["query"] for item in request.session.items if item.path == request.path}
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in QUERIES if query in selected}
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_statement(spark, data_dir, query):
-    columns, rows = stated_rows(data_dir, query.__name__)
-    result = query(spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+def test_query_matches_its_statement(data_dir, results, query):
+    expected_columns, expected_rows = stated_rows(data_dir, query.__name__)
+    columns, rows = results[query].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

@@ -1,6 +1,7 @@
 """The building blocks against brute force, on inputs shaped to reach their hard cases."""
 
 import random
+import re
 from itertools import accumulate, combinations, count
 
 import pytest
@@ -26,12 +27,19 @@ def test_running_totals_cross_block_borders(spark, settings, block):
     assert_same_rows(totals.select("g", "n", "v", "place", "s", "s_total"), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(spark):
+def assert_size_estimates_stay_small(rows, capsys):
+    """An estimate that grows from pass to pass stalls the optimiser on graphs that need many passes."""
+    rows.explain("cost")
+    assert not re.search(r"E\+\d{3}", capsys.readouterr().out)
+
+
+def test_components_of_a_long_chain_a_star_and_random_edges(spark, capsys):
     draw = random.Random(1)
     edges = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1000, 1300)]
     edges += [(draw.randrange(2000, 2300), draw.randrange(2000, 2300)) for _ in range(150)]
-    found = connected_components(spark.createDataFrame(edges, "a INT, b INT")).collect()
-    groups = plain.grouped(found, lambda row: row.component).values()
+    found = connected_components(spark.createDataFrame(edges, "a INT, b INT"))
+    assert_size_estimates_stay_small(found, capsys)
+    groups = plain.grouped(found.collect(), lambda row: row.component).values()
     assert {frozenset(row.node for row in group) for group in groups} == brute_force.components(edges)
 
 
@@ -44,8 +52,9 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
         pytest.param([], id="empty"),
     ],
 )
-def test_shortest_paths(spark, edges):
+def test_shortest_paths(spark, capsys, edges):
     paths = shortest_paths(spark.createDataFrame(edges, "source INT, target INT"))
+    assert_size_estimates_stay_small(paths, capsys)
     assert_same_rows(paths, brute_force.shortest_paths(edges))
 
 

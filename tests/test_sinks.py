@@ -5,10 +5,11 @@ import io
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from docketry.functions import csv_text
-from docketry.sinks.files import write_csv_files
+from docketry.sinks.files import write_csv_files, write_files
 from docketry.sinks.tables import AppendTable, GroupTable, UpsertTable
 from docketry.sources.save_folder import list_files, read_records
 from tests.support.compare import assert_same_rows
@@ -48,6 +49,17 @@ def test_records_come_back_whole_wherever_a_file_is_split(spark, tmp_path, range
     assert_same_rows(found, [(n + 1, text or None) for _, n, text in rows])
 
 
+def test_tasks_that_die_half_way_leave_no_trace_in_the_files(spark, tmp_path):
+    def dying_once(pieces):
+        yield from pieces
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    blocks = spark.range(6).selectExpr("id % 2 AS k", "id AS block", "CAST(string(id) AS BINARY) AS content")
+    write_files(blocks, spark.range(2).selectExpr("id AS k", "string(id) AS path"), ["k"], str(tmp_path), dying_once)
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"0": b"024", "1": b"135"}
+
+
 def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     write_rows(spark, tmp_path, [("a", 1, "first")])
     before = saved_files(tmp_path)
