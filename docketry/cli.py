@@ -31,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job, with an option per parameter, and the command ``watch``."""
     parser = argparse.ArgumentParser(prog="docketry", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
@@ -39,7 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the result")
         for option in _options(job):
-            required = option.default is option.empty
+            # Without a save folder a job writes to scratch space, which is of no use once the command has ended.
+            required = option.default is option.empty or option.name == "save_folder"
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 required=required,
@@ -80,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("docketry").setLevel(logging.INFO)
-    with build_session(arguments.master) as spark:
+    with build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf)) as spark:
         run(spark, arguments)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 MAX_LISTED_IDS = 10_000
+SALTS = 32
 
 _OWN_KEY = "_own_key"
+_SALT = "_salt"
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +30,18 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     return rows.withColumn(_OWN_KEY, own_key).join(facts, [*shared, _OWN_KEY], how).drop(_OWN_KEY)
 
 
+def salted_lookup(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that deals every key's rows into ``SALTS`` parts by ``spread_by``, repeating the facts for each.
+
+    For facts too large to broadcast, but far smaller than the rows. Adaptive execution splits a hot key further.
+    """
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {SALTS}) AS {_SALT}")
+    repeated = facts.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {_SALT}")
+    return salted.join(repeated.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, id_column: str, max_listed: int = MAX_LISTED_IDS) -> DataFrame:
     """The ``rows`` whose numeric id occurs in ``wanted``, for picking a few runs out of a large Parquet table.
 

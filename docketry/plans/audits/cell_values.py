@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from docketry.functions import identifiers, money, text
 from docketry.functions.sql import aliased, exprs
-from docketry.operators.joins import lookup
 
 # The columns in which amounts usually stand.
 DOCUMENT_AMOUNT_COLUMN = 7
@@ -57,8 +56,8 @@ def case_number_index(pdf_cells: DataFrame, grid_cells: DataFrame) -> DataFrame:
     )
 
 
-def frequent_cell_values(pdf_cells: DataFrame, runs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """The values that fill at least ``min_share`` of a court's column: codes, headers and filler.
+def frequent_cell_values(pdf_cells: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """The values that fill at least ``min_share`` of a ``court``'s column: codes, headers and filler.
 
     One pass feeds a frequent-items sketch of fixed size per court and column, so the many one-off values are never
     shuffled. Its counts are off by less than a tenth of ``min_share``; the threshold is lowered by that much, so no
@@ -67,7 +66,7 @@ def frequent_cell_values(pdf_cells: DataFrame, runs: DataFrame, min_share: float
     threshold = 0.9 * min_share
     sketch = f"approx_top_k(cell_text, {round(2 / min_share)}, {round(30 / min_share)})"
     return (
-        lookup(pdf_cells.where("cell_text IS NOT NULL"), runs, ["doc_id"])
+        pdf_cells.where("cell_text IS NOT NULL")
         .groupBy("court", "col_no")
         .agg(*exprs("count(*) AS group_cells", f"{sketch} AS frequent"))
         .selectExpr("court", "col_no", "inline(frequent) AS (cell_text, estimated_count)", "group_cells")

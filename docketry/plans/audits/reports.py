@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.courts import PAGED_TABLE_IDS, across_courts, tjmg, tjsp
-from docketry.operators.joins import lookup
 from docketry.operators.responses import describe_responses
 from docketry.plans.audits import cell_values, coverage, documents, page_tables, paging, rejects
 from docketry.plans.extraction.dispatch import ready_runs
@@ -19,9 +18,7 @@ def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table cell in the paged responses with no layout applied, for studying a site that has changed."""
-    landing = Landing(spark, data_dir)
-    payloads = lookup(landing.table("payloads"), landing.runs(*PAGED_TABLE_IDS), ["doc_id"])
-    return paging.markup_cells(landing.for_parsing("payloads", payloads))
+    return paging.markup_cells(Landing(spark, data_dir).landed_by("payloads", *PAGED_TABLE_IDS, with_court=True))
 
 
 def page_plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +84,7 @@ def case_number_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_cell_values(spark: SparkSession, data_dir: str, min_share: float = cell_values.MIN_SHARE) -> DataFrame:
     """The frequent raw values in each column of each court's documents."""
-    landing = Landing(spark, data_dir)
-    return cell_values.frequent_cell_values(landing.table("pdf_cells"), landing.runs(), min_share)
+    return cell_values.frequent_cell_values(Landing(spark, data_dir).landed_by("pdf_cells", with_court=True), min_share)
 
 
 def registry_coverage(

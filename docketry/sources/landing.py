@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import lookup, narrow_to
+from docketry.operators.joins import narrow_to, salted_lookup
 from docketry.paths import ClusterPath
 
 SCHEMAS = {
@@ -42,12 +42,16 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which each landed table is a Parquet file or directory named ``<table>.parquet``."""
+    """A folder in which each landed table is a Parquet file or directory named ``<table>.parquet``.
+
+    The ids of the runs are broadcast if ``listing_runs`` takes no more than ``max_broadcast_bytes`` on disk.
+    """
 
     spark: SparkSession
     folder: str
     chosen_runs: DataFrame | None = None
     runs_are_few: bool = False
+    max_broadcast_bytes: int = 16 * 2**20
 
     def table(self, name: str) -> DataFrame:
         """The table as landed, read with its declared schema."""
@@ -62,7 +66,7 @@ class Landing:
         """
         rows = self.table(name) if rows is None else rows
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = ClusterPath(self.spark, self._path(name)).size() < cores * _SMALLEST_SPLIT_BYTES
+        is_small = self._size(name) < cores * _SMALLEST_SPLIT_BYTES
         return rows.repartition(cores, *_PARSING_UNITS[name]) if is_small else rows
 
     def runs(self, *courts: str) -> DataFrame:
@@ -70,15 +74,30 @@ class Landing:
         runs = self.table("listing_runs") if self.chosen_runs is None else self.chosen_runs
         return runs.where(F.col("court").isin(*courts)) if courts else runs
 
-    def landed_by(self, name: str, *courts: str) -> DataFrame:
-        """The rows of a raw table that runs of the given courts landed, ready for parsing."""
-        rows, runs = self.table(name), self.runs(*courts)
-        chosen = narrow_to(rows, runs, "doc_id") if self.runs_are_few else lookup(rows, runs, ["doc_id"], "left_semi")
+    def landed_by(self, name: str, *courts: str, with_court: bool = False) -> DataFrame:
+        """The rows of a raw table that runs of the given courts, or of any, landed, ready for parsing.
+
+        A small table of runs is broadcast. With a large one the join is salted, because one run may be very long.
+        """
+        rows, runs = self.table(name), self.runs(*courts).select("doc_id", "court")
+        how = "inner" if with_court else "left_semi"
+        within_run = _PARSING_UNITS[name][1:]
+        if self.runs_are_few:
+            rows = narrow_to(rows, runs, "doc_id")
+        if self._size("listing_runs") <= self.max_broadcast_bytes:
+            chosen = rows.join(F.broadcast(runs), "doc_id", how)
+        elif within_run:
+            chosen = salted_lookup(rows, runs, ["doc_id"], within_run, how)
+        else:
+            chosen = rows.join(runs, "doc_id", how)
         return self.for_parsing(name, chosen)
 
     def only(self, runs: DataFrame, few: bool = False) -> "Landing":
-        """The same folder, seen as if ``runs`` were its only runs. If they are ``few``, scans skip the other data."""
+        """The same folder, narrowed to some of its ``runs``. If they are ``few``, scans skip the data of the others."""
         return replace(self, chosen_runs=runs.select("doc_id", "court", "entity_code", "started_at"), runs_are_few=few)
 
+    def _size(self, name: str) -> int:
+        return ClusterPath(self.spark, self._path(name)).size()
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
