@@ -26,12 +26,8 @@ def parse(files: DataFrame) -> DataFrame:
     content = f"if(sep IN (',', ';'), {csv_text.decode('file_bytes', 'file_encoding')}, NULL)"
     records = (
         bind(files, content=content)
-        .selectExpr(
-            "doc_id",
-            "sep",
-            "content IS NULL AS unreadable",
-            f"posexplode_outer({csv_text.records('content')}) AS (row_no, record)",
-        )
+        .selectExpr("doc_id", "sep", "content", "content IS NULL AS unreadable")
+        .selectExpr("* EXCEPT (content)", f"posexplode_outer({csv_text.records('content')}) AS (row_no, record)")
         .where("unreadable OR row_no > 0")
     )
     reason = first_that_applies(

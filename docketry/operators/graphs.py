@@ -53,7 +53,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         stride = covered if sizes.candidates <= _MAX_CANDIDATES_PER_PATH * sizes.known else 1
         longest = paths.where(f"hops = {covered}").selectExpr("source", "target AS via")
         onward = paths.where(f"hops <= {stride}").selectExpr("source AS via", "target", f"hops + {covered} AS hops")
-        longer = lookup(longest, onward, ["via"]).where("source <> target").drop("via")
+        longer = lookup(longest, onward.hint("merge"), ["via"]).where("source <> target").drop("via")
         shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops"))
         paths = materialize(shortest, "paths")
         covered += stride

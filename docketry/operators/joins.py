@@ -20,6 +20,8 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     partition only if no neighbouring step shares the join's partitioning. After a plain join on ``doc_id``, a grouping
     by ``(doc_id, page_no)`` does share it, and the longest document goes through both steps in one task.
     So this join gets a key of its own: the complement of a numeric id, or any other key together with its hash.
+
+    Where every row has a fact, ask for a ``left`` join: Spark can then never choose to broadcast the rows instead.
     """
     if [facts.schema[name].dataType for name in on] == [LongType()]:
         own_key, shared = F.expr(f"~{on[0]}"), []

@@ -10,8 +10,8 @@ until every bucket is small.
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from docketry.functions.sql import exprs
 from docketry.operators.joins import lookup
 from docketry.workspace import materialize
 
@@ -30,17 +30,17 @@ def similar_words(words: DataFrame, max_edits: int, max_bucket_words: int = MAX_
         "length(word) - greatest(surplus, 0) AS filed_length",
         "word AS rest",
     )
-    # Once the rests are no longer than the edits allowed, all words filed together are similar to each other anyway.
-    is_crowded = f"count_if(filed_length > {max_edits}) > {max_bucket_words} AS is_crowded"
     settled = []
     while True:
         entries = _split(to_split, max_edits)
-        buckets = entries.where("is_filed").groupBy("bucket").agg(F.expr(is_crowded))
-        entries = materialize(lookup(entries, buckets, ["bucket"]), "word-buckets")
+        # The entries are many times what Spark estimates from the words, so neither side may be broadcast.
+        buckets = _needed_buckets(entries, max_edits, max_bucket_words).hint("merge")
+        entries = materialize(lookup(entries.drop("head", "tail"), buckets, ["bucket"]), "word-buckets")
         settled.append(entries.where("NOT is_crowded"))
-        to_split = entries.where("is_crowded")
-        if to_split.isEmpty():
+        crowded = entries.where("is_crowded")
+        if crowded.isEmpty():
             return _verified_pairs(reduce(DataFrame.union, settled), max_edits)
+        to_split = crowded.distinct()
 
 
 def _split(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -60,14 +60,36 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
             "word",
             "is_filed",
             "xxhash64(bucket, i, substr(rest, start + 1, span)) AS bucket",
+            f"if(i > 0, left(rest, CAST(filed_length DIV {segments} AS INT)), NULL) AS head",
+            f"if(i > 0 AND i < {max_edits}, right(rest, CAST(ceil(filed_length / {segments}) AS INT)), NULL) AS tail",
             "filed_length - span AS filed_length",
             "concat(left(rest, start), substr(rest, start + span + 1)) AS rest",
         )
     )
 
 
+def _needed_buckets(entries: DataFrame, max_edits: int, max_bucket_words: int) -> DataFrame:
+    """The buckets that may hold a pair found in no other, and whether each ``is_crowded``.
+
+    Words with the same first segment (``head``) meet in that segment's bucket, and so do words with the same last one
+    (``tail``). Dropping the other buckets that hold only such words keeps long shared text from multiplying entries.
+    """
+    varied = " AND ".join(
+        f"(min({value}) = max({value})) IS NOT TRUE"
+        for value in (f"if({name} IS NULL, NULL, xxhash64({name}))" for name in ("word", "head", "tail"))
+    )
+    # Once the rests are no longer than the edits allowed, all words filed together are similar to each other anyway.
+    is_crowded = f"count_if(is_filed AND filed_length > {max_edits}) > {max_bucket_words}"
+    return (
+        entries.groupBy("bucket")
+        .agg(*exprs(f"bool_or(is_filed) AND {varied} AS is_needed", f"{is_crowded} AS is_crowded"))
+        .where("is_needed")
+        .drop("is_needed")
+    )
+
+
 def _verified_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
-    filed = entries.where("is_filed").selectExpr("bucket", "word AS found")
+    filed = entries.where("is_filed").selectExpr("bucket", "word AS found").hint("merge")
     return (
         lookup(entries.where("NOT is_filed").select("bucket", "word"), filed, ["bucket"])
         .where("length(found) < length(word) OR found < word")

@@ -46,7 +46,7 @@ def header_variants(cells: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS header_rows"))
     )
     return (
-        lookup(per_document, runs, ["doc_id"])
+        lookup(per_document, runs, ["doc_id"], "left")
         .groupBy("court", "header_text")
         .agg(
             *exprs(
@@ -60,14 +60,17 @@ def header_variants(cells: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def unchanged_documents(cells: DataFrame, runs: DataFrame) -> DataFrame:
-    """Count the cells in which each document differs from its entity's previous one; unchanged ones need no work."""
+    """Count the cells in which each document differs from its entity's previous one; unchanged ones need no work.
+
+    Every one of the ``cells`` must belong to one of the ``runs``.
+    """
     in_time = "OVER (PARTITION BY court, entity_code ORDER BY started_at, doc_id)"
     documents = runs.join(cells.select("doc_id").distinct(), "doc_id").selectExpr(
         "doc_id", f"lag(doc_id) {in_time} AS previous_doc_id", f"lead(doc_id) {in_time} AS next_doc_id"
     )
     # A table takes part in two comparisons: as the new side of its own document's, and as the old side of the next.
     sides = (
-        lookup(gather_cells(cells), documents, ["doc_id"])
+        lookup(gather_cells(cells), documents, ["doc_id"], "left")
         .selectExpr(
             "stack(2, doc_id, previous_doc_id, true, next_doc_id, doc_id, false) AS (doc_id, previous_doc_id, is_new)",
             "page_no",

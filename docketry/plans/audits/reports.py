@@ -67,7 +67,7 @@ def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def unchanged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each document differ from its entity's previous one."""
     landing = Landing(spark, data_dir)
-    return documents.unchanged_documents(landing.for_parsing("pdf_cells"), landing.runs())
+    return documents.unchanged_documents(landing.landed_by("pdf_cells"), landing.runs())
 
 
 def money_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

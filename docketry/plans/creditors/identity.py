@@ -42,7 +42,7 @@ def creditor_identity_clusters(creditors: DataFrame) -> DataFrame:
             "count(DISTINCT tax_node) AS cluster_tax_ids",
         )
     )
-    return lookup(members, clusters, ["component"]).selectExpr(
+    return lookup(members, clusters, ["component"], "left").selectExpr(
         *CREDITOR_KEY, "first_row.*", "cluster_rows", "cluster_tax_ids"
     )
 
@@ -60,7 +60,8 @@ def debt_chain_reach(creditors: DataFrame, processes: DataFrame) -> DataFrame:
     chains = shortest_paths(
         debts.withColumnRenamed("name", "target").join(firms.withColumnRenamed("name", "source"), "process_id")
     )
-    indirect = lookup(debts, chains.withColumnRenamed("source", "name"), ["name"])
+    # The chains repeat few names very often, so they are far larger than their files and must not be broadcast.
+    indirect = lookup(debts, chains.withColumnRenamed("source", "name").hint("merge"), ["name"])
     reached = (
         debts.selectExpr("process_id AS from_process_id", "name", "1 AS hops")
         .union(indirect.selectExpr("process_id", "target", "hops + 1"))

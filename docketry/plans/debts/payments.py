@@ -11,15 +11,12 @@ from docketry.plans.extraction.dispatch import of_latest_runs
 
 def payment_progress(listing: DataFrame, runs: DataFrame) -> DataFrame:
     """What each São Paulo debtor has paid and still owes per budget year, by its latest list. Year 0 is unknown."""
-    per_run = (
-        listing.groupBy("doc_id", F.expr(f"{tjsp.BUDGET_YEAR} AS budget_year"))
-        .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "count_if(valor_pago > 0) AS rows_with_payment",
-                f"{money.total('valor_pago')} AS total_paid",
-                f"{money.total('saldo')} AS total_saldo",
-            )
+    per_run = listing.groupBy("doc_id", F.expr(f"{tjsp.BUDGET_YEAR} AS budget_year")).agg(
+        *exprs(
+            "count(*) AS row_count",
+            "count_if(valor_pago > 0) AS rows_with_payment",
+            f"{money.total('valor_pago')} AS total_paid",
+            f"{money.total('saldo')} AS total_saldo",
         )
     )
     return of_latest_runs(per_run, runs).selectExpr(
@@ -37,15 +34,12 @@ def value_uplift(listing: DataFrame, runs: DataFrame) -> DataFrame:
     """
     group = ("ano_lancamento", "natureza")
     priced = "FILTER (WHERE valor_original > 0 AND valor_atual > 0)"
-    per_run = (
-        listing.groupBy("doc_id", *group)
-        .agg(
-            *exprs(
-                "count(*) AS row_count",
-                f"count(*) {priced} AS priced_rows",
-                f"sum(valor_original) {priced} AS total_original",
-                f"sum(valor_atual) {priced} AS total_current",
-            )
+    per_run = listing.groupBy("doc_id", *group).agg(
+        *exprs(
+            "count(*) AS row_count",
+            f"count(*) {priced} AS priced_rows",
+            f"sum(valor_original) {priced} AS total_original",
+            f"sum(valor_atual) {priced} AS total_current",
         )
     )
     return (

@@ -28,7 +28,7 @@ def unified_rows(landing: Landing, columns: Sequence[str]) -> DataFrame:
         order=["page_no", "table_no", "row_no"],
         sums={"line_no": "1"},
         block=BLOCK,
-        per_block=lambda blocks: lookup(blocks, landing.runs(), ["doc_id"]),
+        per_block=lambda blocks: lookup(blocks, landing.runs(), ["doc_id"], "left"),
     )
     return numbered.selectExpr("doc_id", "line_no", "court", "entity_code", SNAPSHOT_DATE, *columns, "started_at")
 

@@ -5,8 +5,8 @@ days until the next snapshot; priority and status adjust it. Features are rounde
 then counts the outcomes per grid cell, and a logistic regression is fitted to those counts, not to the rows.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from docketry.plans.models.quality import report_quality
 from docketry.session import run_together
 from docketry.sinks.tables import Loads
 from docketry.sources.landing import Landing
-from docketry.workspace import materialize, new_folder
+from docketry.workspace import checkpoint, materialize, new_folder
 
 MODEL_NAME = "claim_exits"
 
@@ -67,19 +67,22 @@ def labelled_examples(saved: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> LogisticRegressionModel:
+def train(examples: DataFrame) -> GeneralizedLinearRegressionModel:
     """Fit the model. Half an example of each outcome is added, so that there is a model even without data."""
     cells = examples.selectExpr(*aliased(_GRID), "CAST(exited AS DOUBLE) AS label").groupBy(*_GRID, "label").count()
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(*["0"] * len(_GRID), "id", "0.5D")
     # The grid bounds the number of cells. Summing them in one fixed order makes every fit the same to the last bit.
     ordered = cells.union(prior).repartition(1).sortWithinPartitions(*_GRID, "label", "count")
-    return LogisticRegression(weightCol="count", regParam=1e-4, maxIter=40, tol=1e-5).fit(_with_features(ordered))
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", predictionCol="exit_probability", regParam=1e-3, tol=1e-3
+    )
+    return regression.fit(checkpoint(_with_features(ordered)))
 
 
-def score(model: LogisticRegressionModel, claims: DataFrame) -> DataFrame:
+def score(model: GeneralizedLinearRegressionModel, claims: DataFrame) -> DataFrame:
     """Add ``exit_probability`` to rows with ``place, queue_length, days_ahead, preferred, claim_status``."""
-    scored = model.transform(_with_features(claims.selectExpr("*", *aliased(_GRID))))
-    return scored.select(*claims.columns, vector_to_array(F.col("probability"))[1].alias("exit_probability"))
+    gridded = claims.selectExpr("*", *aliased(_GRID))
+    return model.transform(_with_features(gridded)).drop("features", *_GRID)
 
 
 def held_out_quality(scored: DataFrame, training: DataFrame) -> DataFrame:
@@ -109,15 +112,15 @@ def held_out_quality(scored: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def save_model(spark: SparkSession, model: LogisticRegressionModel, save_folder: str) -> None:
+def save_model(spark: SparkSession, model: GeneralizedLinearRegressionModel, save_folder: str) -> None:
     """Save the model as the current one; earlier ones stay beside it."""
     with _versions(spark, save_folder).new_load(is_whole=True) as load:
         model.save(f"{load.path}/model")
 
 
-def load_model(spark: SparkSession, save_folder: str) -> LogisticRegressionModel:
+def load_model(spark: SparkSession, save_folder: str) -> GeneralizedLinearRegressionModel:
     """The model saved last, for scoring later snapshots."""
-    return LogisticRegressionModel.load(f"{_versions(spark, save_folder).latest_folder()}/model")
+    return GeneralizedLinearRegressionModel.load(f"{_versions(spark, save_folder).latest_folder()}/model")
 
 
 def claim_exit_prediction(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:

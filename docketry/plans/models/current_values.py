@@ -32,7 +32,7 @@ def valued_claims(landing: Landing) -> DataFrame:
         for registered in (dates.day_first("data_cadastro"), by_budget_year)
     ]
     rows = tjms.LAYOUT.listing(landing).where("valor_original > 0")
-    return lookup(rows, landing.runs("tjms"), ["doc_id"]).selectExpr(
+    return lookup(rows, landing.runs("tjms"), ["doc_id"], "left").selectExpr(
         *tjms.LAYOUT.key,
         f"{row_use} AS row_use",
         *tjms.AMOUNTS,

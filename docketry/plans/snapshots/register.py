@@ -55,7 +55,7 @@ class ClaimRegister:
     def claims(self) -> DataFrame:
         """One row per claim. ``still_listed`` tells whether its entity's latest snapshot has it."""
         latest_dates = self.snapshots().groupBy(*ENTITY).agg(F.expr("max(snapshot_date) AS latest_date"))
-        return lookup(self._folded(), latest_dates, ENTITY).selectExpr(
+        return lookup(self._folded(), latest_dates, ENTITY, "left").selectExpr(
             *CLAIM,
             "earliest.snapshot_date AS first_seen",
             "latest.snapshot_date AS last_seen",

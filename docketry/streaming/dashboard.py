@@ -49,15 +49,12 @@ class ScrollSessions(RevisingJob):
 
     def facts(self, batch: DataFrame) -> DataFrame:
         """The extent of each scroll batch within slots as long as the gap, inside which no session can end."""
-        return (
-            batch.groupBy("doc_id", F.window("landed_at", SESSION_GAP).start.alias("slot"), "batch_no")
-            .agg(
-                *exprs(
-                    "min(landed_at) AS first_at",
-                    "max(landed_at) AS last_at",
-                    "min(row_no) AS first_row",
-                    "max(row_no) AS last_row",
-                )
+        return batch.groupBy("doc_id", F.window("landed_at", SESSION_GAP).start.alias("slot"), "batch_no").agg(
+            *exprs(
+                "min(landed_at) AS first_at",
+                "max(landed_at) AS last_at",
+                "min(row_no) AS first_row",
+                "max(row_no) AS last_row",
             )
         )
 
@@ -71,7 +68,7 @@ class ScrollSessions(RevisingJob):
             .selectExpr("doc_id", "slot", f"count_if(after_gap) {in_time} AS session_no")
         )
         return (
-            lookup(facts, sessions, ["doc_id", "slot"])
+            lookup(facts, sessions, ["doc_id", "slot"], "left")
             .groupBy("doc_id", "session_no")
             .agg(
                 *exprs(

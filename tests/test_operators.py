@@ -66,3 +66,13 @@ def test_no_similar_pair_is_lost_when_buckets_are_split(spark, max_edits, max_bu
     expected = [(a, b, edits) for a, b in combinations(words, 2) if (edits := brute_force.edits(a, b)) <= max_edits]
     frame = spark.createDataFrame([(word,) for word in words], "word STRING")
     assert_same_rows(similar_words(frame, max_edits, max_bucket_words), expected)
+
+
+def test_long_shared_text_does_not_multiply_the_work(spark):
+    shared = "LOREMIPSUM" * 100
+    stems = [f"{n * 7919:07d}" for n in range(100)]
+    words = spark.createDataFrame([(shared + stem + shared,) for stem in stems], "word STRING")
+    expected = [(a, b, edits) for a, b in combinations(stems, 2) if (edits := brute_force.edits(a, b)) <= 2]
+    found = similar_words(words, 2).selectExpr("substr(word_a, 1001, 7)", "substr(word_b, 1001, 7)", "edit_distance")
+    assert expected
+    assert_same_rows(found, expected)
