@@ -1,8 +1,8 @@
 """Selecting elements and text from server-made HTML with regular expressions.
 
 This covers what the courts' and administrators' servers emit: flat tables, closed lower-case tags, attributes in
-either kind of quotes and the six entities below. All repetition is possessive, so matching takes linear time and
-constant stack however long a page is.
+either kind of quotes and the six entities below. Repetition is possessive, so such markup is matched in linear time
+and constant stack however long a page is.
 """
 
 import re

@@ -1,11 +1,14 @@
 """Starting a Spark session, and keeping its cores busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Tuning only: every job gives the same result in a session without these settings.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,12 +28,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where tiny rows stand for a lot of work, such as one row per file to read.
 
     Adaptive execution sizes tasks by their bytes and would merge such rows into a single task.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the number of shuffle partitions for the queries started in the block."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    spark.conf.set(SHUFFLE_PARTITIONS, min(configured, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.operators.joins import narrow_to
 from docketry.paths import ClusterPath
-from docketry.session import run_together
+from docketry.session import at_most_partitions, run_together, task_count
 from docketry.sinks.tables import AppendTable, GroupTable, UpsertTable
 from docketry.sources.landing import SCHEMAS, Landing
 from docketry.workspace import new_folder
@@ -56,7 +56,10 @@ class StreamJob(ABC):
             .parquet(self.inbox)
         )
         writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        # Every partition has a state store to commit in every batch, which on one machine is dear beyond one per core.
+        with at_most_partitions(self.spark, task_count(self.spark)):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
     def watch(self, pause_seconds: float | None) -> None:
         """Catch up again and again, or once if there is no pause.
