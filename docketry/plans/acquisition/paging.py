@@ -29,9 +29,10 @@ CONNECTIONS = 8
 ATTEMPTS = 3
 PAGES_PER_VISIT = 32
 
+_TOTAL = "max(total_records) FILTER (WHERE seq = 0 AND total_records >= 0)"
 # The last page to ask for. One site states a total; for the other each wave looks twice as far as the list has got.
 _LAST_SEQ = f"""CASE court
-    WHEN 'tjmg' THEN max(total_records) FILTER (WHERE seq = 0 AND total_records >= 0) DIV {tjmg.PAGE_SIZE} + 1
+    WHEN 'tjmg' THEN {_TOTAL} DIV {tjmg.PAGE_SIZE} + 1
     ELSE coalesce(
         min(seq) FILTER (WHERE verdict = '{Reason.ENVELOPE_MISSING}'),
         2 * max(seq) FILTER (WHERE verdict = '{OK}') + 2,
@@ -65,7 +66,7 @@ class PagedFetch:
         """Ask for all that is owed, each response at most ``ATTEMPTS`` times. ``urls`` maps a court to its form."""
         runs = self._runs.read()
         owed = self.owed()
-        failures = owed.limit(0)
+        asked = owed.limit(0)
         while True:
             visits = owed.groupBy("doc_id", F.expr(f"seq DIV {PAGES_PER_VISIT} AS visit")).agg(
                 F.expr("sort_array(collect_list(seq)) AS seqs")
@@ -77,24 +78,36 @@ class PagedFetch:
                 "seq INT, start_row INT, body STRING, landed_at TIMESTAMP",
             )
             landed = self._payloads.write(responses.withColumn("landed_at", F.expr("CAST(landed_at AS TIMESTAMP_NTZ)")))
-            progress = self._progress.write(describe_responses(landed, runs, PAGED_TABLE_IDS).select(*_PROGRESS))
-            failures = failures.union(progress.where(f"verdict = '{Reason.ENVELOPE_MALFORMED}'").select(*RESPONSE_KEY))
-            given_up = failures.groupBy(*RESPONSE_KEY).count().where(f"count >= {ATTEMPTS}")
+            self._progress.write(describe_responses(landed, runs, PAGED_TABLE_IDS).select(*_PROGRESS))
+            asked = asked.union(landed.select(*RESPONSE_KEY))
+            given_up = asked.groupBy(*RESPONSE_KEY).count().where(f"count >= {ATTEMPTS}")
             owed = checkpoint(self.owed().join(given_up, list(RESPONSE_KEY), "left_anti"))
             if owed.isEmpty():
                 return
 
     def owed(self) -> DataFrame:
-        """``doc_id`` and ``seq`` of the responses that are known to be needed and have not landed well-formed."""
+        """``doc_id`` and ``seq`` of the responses that are known to be needed and have not landed in usable form.
+
+        Where a site states a total, a search without one and an empty page before the total are still owed: that is
+        how an expired session answers.
+        """
         progress = self._progress.read()
-        answered = progress.where(f"verdict <> '{Reason.ENVELOPE_MALFORMED}'")
-        return (
+        needed = (
             progress.groupBy("doc_id", "court")
-            .agg(*exprs(f"CAST(coalesce({_LAST_SEQ}, 0) AS INT) AS last_seq"))
-            .selectExpr("doc_id", "last_seq", f"explode(sequence(0, last_seq, {PAGES_PER_VISIT})) AS first_seq")
-            .selectExpr("doc_id", "first_seq", f"least(first_seq + {PAGES_PER_VISIT - 1}, last_seq) AS last_seq")
-            .selectExpr("doc_id", "explode(sequence(first_seq, last_seq)) AS seq")
-            .join(answered, list(RESPONSE_KEY), "left_anti")
+            .agg(*exprs(f"{_TOTAL} AS total", f"CAST(coalesce({_LAST_SEQ}, 0) AS INT) AS last_seq"))
+            .selectExpr("*", f"explode(sequence(0, last_seq, {PAGES_PER_VISIT})) AS first_seq")
+            .selectExpr("*", f"explode(sequence(first_seq, least(first_seq + {PAGES_PER_VISIT - 1}, last_seq))) AS seq")
+        )
+        well_formed = (
+            progress.where(f"verdict <> '{Reason.ENVELOPE_MALFORMED}'")
+            .groupBy(*RESPONSE_KEY)
+            .agg(F.expr(f"bool_or(verdict = '{OK}') AS has_rows"))
+        )
+        may_lack_rows = f"court <> 'tjmg' OR (seq = 0 AND total >= 0) OR (seq - 1) * {tjmg.PAGE_SIZE}L >= total"
+        return (
+            needed.join(well_formed, list(RESPONSE_KEY), "left")
+            .where(f"has_rows IS NULL OR (has_rows OR {may_lack_rows}) IS NOT TRUE")
+            .select(*RESPONSE_KEY)
         )
 
     def publish(self, landing: Landing) -> Landing:

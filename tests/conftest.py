@@ -12,8 +12,22 @@ from tests.support.tables import write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
-# The tests are thousands of tiny jobs, which gain nothing from the optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn512m"
+# The tests are thousands of tiny jobs. These settings cut the fixed cost of a job and change no plan.
+LOW_OVERHEAD = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g -XX:+UseParallelGC -Xms2g -Xmn512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "10",
+    "spark.ui.retainedStages": "10",
+}
 
 
 def pytest_addoption(parser):
@@ -39,9 +53,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.buffer.pageSize", "1m")
+        .config(map=LOW_OVERHEAD)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

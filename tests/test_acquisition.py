@@ -95,7 +95,7 @@ def test_each_run_gets_the_pdf_that_its_court_links_to(spark, landed, tmp_path):
     assert saved_files(tmp_path) == {"tjac/1.pdf": b"link", "tjal/3.pdf": b"lists/12"}
 
 
-def paged_site(lengths, label, broken_offset=None):
+def paged_site(lengths, label, broken_offset=None, expired_offset=None):
     """A site that insists on its latest view state, and on a search before any page."""
 
     class Site:
@@ -114,6 +114,8 @@ def paged_site(lengths, label, broken_offset=None):
                 changes = f'<extension ln="primefaces" type="args">{{"totalRecords":{self.length}}}</extension>'
             elif (first := int(form[f"{source}_first"])) == broken_offset:
                 raise FetchError("status 500")
+            elif first == expired_offset:
+                changes = ""
             else:
                 rows = f"<tr><td>{label}</td></tr>" * min(int(form[f"{source}_rows"]), self.length - first)
                 changes = f'<update id="{source}"><![CDATA[{rows}]]></update>'
@@ -129,15 +131,15 @@ def test_paging_gets_every_page_and_a_second_start_fetches_only_the_rest(spark,
     data_dir = landed(entities=[(court, code, "NAME") for court in ("tjmg", "tjms", "tjsp") for code in lengths])
     urls = dict.fromkeys(["tjmg", "tjms"], URL)
 
-    flaky = paged_site(lengths, "já", broken_offset=300)
+    flaky = paged_site(lengths, "já", broken_offset=300, expired_offset=50)
     first = paged_listing_fetch(spark, data_dir, urls, str(tmp_path), connect=flaky)
     owed = first.where("still_owed > 0").select("court", "entity_code", "still_owed")
-    assert_same_rows(owed, [("tjmg", "long", 1), ("tjms", "long", 1)])
+    assert_same_rows(owed, [("tjmg", "long", 2), ("tjms", "long", 1)])
 
     second = paged_listing_fetch(spark, data_dir, urls, str(tmp_path), connect=paged_site(lengths, "later"))
     assert [row.still_owed for row in second.collect()] == [0] * 4
     fetched = PagedFetch(spark, str(tmp_path)).landed_folder()
-    assert_same_rows(markup_cells(spark, fetched).groupBy("cell_text").count(), [("já", 3650), ("later", 350)])
+    assert_same_rows(markup_cells(spark, fetched).groupBy("cell_text").count(), [("já", 3600), ("later", 400)])
     assert {row.verdict for row in feed_end_check(spark, fetched).collect()} == {"COMPLETE"}
     assert page_plan_coverage(spark, fetched).where("page_status = 'MISSING'").isEmpty()
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from docketry.plans.debts.totals import claim_aging
 from docketry.plans.snapshots.archive import load_snapshots, snapshot_csv_export
 from docketry.plans.snapshots.register import ClaimRegister, claim_register_upsert
 from docketry.plans.snapshots.store import SnapshotStore
@@ -13,6 +14,7 @@ from docketry.sources.landing import Landing
 from tests.support import awkward
 from tests.support.compare import assert_same_rows
 from tests.support.files import saved_files
+from tests.support.tables import grid
 
 DAY, DAY_BEFORE = date(2025, 1, 2), date(2025, 1, 1)
 
@@ -37,6 +39,23 @@ def test_the_latest_run_replaces_a_whole_snapshot_in_any_order_of_loading(spark,
     assert_same_rows(store.rows().select("snapshot_date", "claim_no"), [(DAY, "at 12"), (DAY_BEFORE, "kept")])
 
 
+def test_loaded_rows_have_the_filing_date_and_priority_that_reports_need(spark, landed, tmp_path):
+    started_at, courts = datetime(2025, 1, 2), ["tjac", "tjsp", "tjap"]
+    tjac_row = ["1º", "Preferência\nIdade", "", "", "18/02/2011\n11:10", "Alimentar", "a", "R$ 1,00", ""]
+    tjsp_row = ["b", "Comum", "x", "1/2017", "26/11/2015", "Não", "0,00", "2,00"]
+    data_dir = landed(
+        entities=[(court, "1", "ESTADO") for court in courts],
+        listing_runs=[(doc_id, court, "1", started_at) for doc_id, court in enumerate(courts)],
+        pdf_cells=grid(0, [["title"], ["header"], tjac_row]) + grid(1, [["Processo DEPRE"], tjsp_row]),
+        csv_exports=[(2, "UTF-8", ",", b"header\n1,soon,c,,Idade,,,,")],
+    )
+    store = SnapshotStore(spark, str(tmp_path))
+    store.load(Landing(spark, data_dir))
+    expected = [("a", date(2011, 2, 18), True), ("b", date(2015, 11, 26), False), ("c", None, True)]
+    assert_same_rows(store.rows().select("claim_no", "filed_on", "preferred"), expected)
+    assert {row.age_band for row in claim_aging(store.rows()).collect()} == {"OVER_10Y", "3Y_TO_10Y", "UNKNOWN"}
+
+
 def test_the_register_ignores_the_split_order_and_repetition_of_loads(spark, landed, tmp_path, caplog):
     data_dir = landed(saved_rows=awkward.tables(1)["saved_rows"])
     saved = Landing(spark, data_dir).table("saved_rows")
