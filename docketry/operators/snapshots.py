@@ -31,6 +31,11 @@ def latest_rows(saved: DataFrame) -> DataFrame:
     return _join_per_block(saved, only_latest, "left_semi")
 
 
+def rows_outside(saved: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The rows that belong to none of the ``snapshots``."""
+    return _join_per_block(saved, lambda blocks: blocks.join(snapshots, list(SNAPSHOT), "left_anti"), "left_semi")
+
+
 def rows_with_neighbour_dates(saved: DataFrame) -> DataFrame:
     """Give every row its entity's ``previous_date`` and ``next_date``."""
     return _join_per_block(saved, add_neighbour_dates, "left")

@@ -59,8 +59,8 @@ def case_number_index(pdf_cells: DataFrame, grid_cells: DataFrame) -> DataFrame:
 def frequent_cell_values(pdf_cells: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """The values that fill at least ``min_share`` of a ``court``'s column: codes, headers and filler.
 
-    One pass feeds a frequent-items sketch of fixed size per court and column, so the many one-off values are never
-    shuffled. Its counts are off by less than a tenth of ``min_share``; the threshold is lowered by that much, so no
+    One pass feeds a frequent-items sketch of fixed size per court and column, in which the many one-off values take no
+    room. Its counts are off by less than a tenth of ``min_share``; the threshold is lowered by that much, so no
     frequent value is missed.
     """
     threshold = 0.9 * min_share

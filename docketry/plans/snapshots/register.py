@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.sql import exprs
-from docketry.operators.joins import lookup
-from docketry.operators.snapshots import CLAIM, ENTITY, SNAPSHOT
+from docketry.operators.joins import salted_lookup
+from docketry.operators.snapshots import CLAIM, ENTITY, SNAPSHOT, rows_outside
 from docketry.sinks.tables import LOAD_NO, MAX_LOADS, Loads
 from docketry.sources.landing import Landing
 from docketry.workspace import new_folder
@@ -30,7 +30,7 @@ class ClaimRegister:
     def merge(self, saved: DataFrame) -> None:
         """Merge whole snapshots, inserting new claims and updating known ones. Snapshots merged before are skipped."""
         if len(self._loads):
-            saved = lookup(saved, self.snapshots(), SNAPSHOT, "left_anti")
+            saved = rows_outside(saved, self.snapshots())
         sightings = (
             saved.where("claim_no IS NOT NULL")
             .groupBy(*CLAIM)
@@ -55,7 +55,7 @@ class ClaimRegister:
     def claims(self) -> DataFrame:
         """One row per claim. ``still_listed`` tells whether its entity's latest snapshot has it."""
         latest_dates = self.snapshots().groupBy(*ENTITY).agg(F.expr("max(snapshot_date) AS latest_date"))
-        return lookup(self._folded(), latest_dates, ENTITY, "left").selectExpr(
+        return salted_lookup(self._folded(), latest_dates, ENTITY, ["claim_no"], "left").selectExpr(
             *CLAIM,
             "earliest.snapshot_date AS first_seen",
             "latest.snapshot_date AS last_seen",
