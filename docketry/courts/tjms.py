@@ -37,13 +37,18 @@ def end_markers(pages: DataFrame) -> DataFrame:
     return markers.groupBy("doc_id").agg(F.expr("min(seq) AS end_seq"))
 
 
+def pages_before_end(payloads: DataFrame) -> DataFrame:
+    """Each page before its run's end marker, once. Only the pages' keys are matched with the markers, not bodies."""
+    ends = end_markers(open_responses(payloads, literal(TABLE_ID)))
+    from_end_on = lookup(payloads.select(*RESPONSE_KEY).distinct(), ends, ["doc_id"]).where("seq >= end_seq")
+    return distinct_pages(payloads).join(from_end_on, list(RESPONSE_KEY), "left_anti")
+
+
 def parse(payloads: DataFrame) -> DataFrame:
     """Turn the pages before each run's end marker into typed rows. A blank amount is zero."""
-    ends = end_markers(open_responses(payloads, literal(TABLE_ID)))
-    before_end = lookup(payloads, ends, ["doc_id"], "left").where("end_seq IS NULL OR seq < end_seq")
     data_rows = f"""filter(
         transform({html.contents('fragment', 'tr')}, tr -> {html.contents('tr', 'td')}), tds -> size(tds) > 0)"""
-    rows = page_rows(open_responses(distinct_pages(before_end), literal(TABLE_ID)), data_rows)
+    rows = page_rows(open_responses(pages_before_end(payloads), literal(TABLE_ID)), data_rows)
     fields = by_position("texts", HEADINGS)
     fields |= {name: money.empty_as_zero(fields[name]) for name in AMOUNTS}
     row_reason = first_that_applies(
