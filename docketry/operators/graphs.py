@@ -11,6 +11,7 @@ from docketry.workspace import materialize
 
 # Paths are doubled only while that yields at most this many candidates per path already known.
 _MAX_CANDIDATES_PER_PATH = 4
+_PASSES_BY_NAME = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,13 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node takes the name of the neighbour,
     or itself, that hashes lowest. The graph shrinks by a constant factor per pass on average, whatever its shape.
+    That only halves a star, so the first passes take the lowest name instead, which settles compact clusters at once.
     """
     renamings = []
     edges = materialize(edges.select("a", "b").distinct(), "edges")
     for seed in count():
         neighbours = edges.selectExpr("stack(4, a, b, a, a, b, a, b, b) AS (node, neighbour)")
-        lowest = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS component"
-        renaming = materialize(neighbours.groupBy("node").agg(F.expr(lowest)), "renaming")
+        by_hash = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour"
+        lowest = F.expr("min(neighbour)" if seed < _PASSES_BY_NAME else by_hash)
+        renaming = materialize(neighbours.groupBy("node").agg(lowest.alias("component")), "renaming")
         renamings.append(renaming)
         between = _rename(_rename(edges, "a", renaming), "b", renaming).where("a <> b")
         edges = materialize(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
