@@ -5,7 +5,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from docketry.plans.acquisition import downloads, paging, pdf_tables
 from docketry.plans.audits import reports as audit_reports
 from docketry.plans.creditors import folders, lists, processes
 from docketry.plans.creditors import reports as creditor_reports
@@ -16,7 +15,6 @@ from docketry.plans.snapshots import archive, register, store
 from docketry.streaming import dashboard, paged_feeds, snapshots
 
 _MODULES = (
-    *(paging, downloads, pdf_tables),
     *(all_courts, single_entity, exports, dispatch, unified, links),
     *(folders, lists, processes, creditor_reports),
     *(store, register, archive, debt_reports, audit_reports),
