@@ -16,7 +16,8 @@ _OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord',
 
 # from_xml reads text that is all white space as null, which would pass for the end of a list.
 # So every update gets a closing dot before parsing, and loses it afterwards.
-_UPDATE_END = "</update>"
+# The end tag is known by its name alone, since white space may follow that.
+_UPDATE_END = "</update"
 _GUARDED_END = "." + _UPDATE_END
 
 # from_xml stops at the root's end tag and so overlooks anything after it.

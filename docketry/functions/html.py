@@ -7,7 +7,7 @@ and constant stack however long a page is.
 
 import re
 
-from docketry.functions.sql import literal
+from docketry.functions.sql import let, literal
 from docketry.functions.text import trim
 
 # The ampersand comes last, so that "&amp;lt;" is decoded once, to "&lt;".
@@ -18,9 +18,6 @@ _REST_OF_TAG = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 _ANY_TAG = rf"<(?:!--(?s:.*?)-->|[a-zA-Z/!?]{_REST_OF_TAG})"
 _EARLIER_ATTRIBUTES = r"""(?:\s*+[^\s=/>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++))?+)*?\s*+"""
 
-# How deep an element may hold elements of its own tag, as in <span><span>..</span></span>.
-_SAME_TAG_DEPTH = 8
-
 
 def has_attribute(name: str) -> str:
     """Selector: the element has this attribute, whatever its value."""
@@ -37,9 +34,9 @@ def has_class(name: str) -> str:
     return attribute_matches("class", rf"""(?:[^"']*\s)?{re.escape(name)}(?:\s[^"']*)?""")
 
 
-def elements(html: str, tag: str) -> str:
-    """The array of all ``tag`` elements, each with its start tag."""
-    return f"regexp_extract_all({html}, {literal(_element(tag))}, 0)"
+def elements(html: str, tag: str, selector: str = "") -> str:
+    """The array of the selected ``tag`` elements, each with its start tag."""
+    return f"regexp_extract_all({html}, {literal(_element(tag, selector))}, 0)"
 
 
 def contents(html: str, tag: str, selector: str = "") -> str:
@@ -48,13 +45,17 @@ def contents(html: str, tag: str, selector: str = "") -> str:
 
 
 def contents_of_any(html: str, selector: str) -> str:
-    """The array of the inner HTML of the selected elements, whatever their tag, even where one holds another."""
-    other_markup = rf"[^<]++|<(?!/?\1{_NAME_END})"
-    content = rf"(?:{other_markup})*+"
-    for _ in range(_SAME_TAG_DEPTH):
-        content = rf"(?:{other_markup}|<\1{_REST_OF_TAG}{content}</\1\s*+>)*+"
-    pattern = rf"<([a-z][a-z0-9]*+)(?=\s){selector}{_REST_OF_TAG}(?=((?<=/>)|{content}))"
-    return f"regexp_extract_all({html}, {literal(pattern)}, 2)"
+    """The array of the inner HTML of the selected elements, whatever their tag and however deeply they nest.
+
+    A regular expression cannot count. So where an element holds another of its own tag, the match takes all that
+    follows, and the element's end is then found by counting tags.
+    """
+    start_tag = rf"<([a-z][a-z0-9]*+)(?=\s){selector}{_REST_OF_TAG}"
+    pattern = rf"{start_tag}(?=((?<=/>)|(?:[^<]++|<(?!/?\1{_NAME_END}))*+(?:<\1(?s:.*+))?))"
+    tags = f"regexp_extract_all({html}, {literal(start_tag)}, 1)"
+    runs_on = f"exists(found, rest -> rest <> '' AND endswith({html}, rest))"
+    closed = f"zip_with({tags}, found, (tag, rest) -> {_before_end_tag('tag', 'rest')})"
+    return let("found", f"regexp_extract_all({html}, {literal(pattern)}, 2)", f"if({runs_on}, {closed}, found)")
 
 
 def attribute_values(html: str, name: str, pattern: str) -> str:
@@ -94,6 +95,20 @@ def stripped_text(html: str) -> str:
     return f"if({_has_markup(html)}, array_join({pieces}, ''), {trim(html)})"
 
 
+def _before_end_tag(tag: str, html: str) -> str:
+    """``html`` up to the first end tag of that name which has no start tag in it."""
+    pieces = f"split({html}, concat('(?=</?', {tag}, {literal(_NAME_END + ')')}))"
+    step = f"""CASE
+        WHEN piece RLIKE concat('^</', {tag}, {literal(_NAME_END)}) THEN -1
+        WHEN piece RLIKE concat('^<', {tag}, {literal(_NAME_END + _REST_OF_TAG + "(?<!/>)")}) THEN 1
+        ELSE 0
+    END"""
+    inside = f"""aggregate(pieces, struct(0 AS depth, 0 AS seen),
+        (walk, piece) -> if(walk.depth < 0, walk, struct(walk.depth + {step} AS depth, walk.seen + 1 AS seen)),
+        walk -> if(walk.depth < 0, walk.seen - 1, walk.seen))"""
+    return let("pieces", pieces, f"array_join(slice(pieces, 1, {inside}), '')")
+
+
 def _has_markup(html: str) -> str:
     return f"contains({html}, '<') OR contains({html}, '&')"
 
