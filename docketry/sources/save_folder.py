@@ -21,6 +21,9 @@ from docketry.workspace import checkpoint
 
 RANGE_BYTES = 8 * 2**20
 
+# How many bytes before a line feed tell whether its line is empty.
+_LOOK_BACK = 2
+
 
 def list_files(spark: SparkSession, save_folder: str) -> DataFrame:
     """``path`` and ``size`` of every file below the folder, except under names that start with ``_`` or ``.``.
@@ -41,7 +44,8 @@ def read_records(
 ) -> DataFrame:
     """One row per data record of the ``files`` (``path``, ``size`` and any further columns, which are passed on).
 
-    ``record`` is the record's exact text and ``record_no`` its place after the header, from 1.
+    ``record`` is the record's exact text and ``record_no`` its place after the header, from 1. Empty lines are no
+    records.
     """
     uri = ClusterPath(files.sparkSession, save_folder).uri()
     columns = files.columns
@@ -84,7 +88,7 @@ def _ranges_of_whole_records(files: DataFrame, uri: str, range_bytes: int) -> Da
     )
     measured = run_in_tasks(
         deal_out(ranges, "path", "start"),
-        lambda rows: map(_measure, _read(rows, uri)),
+        lambda rows: map(_measure, _read(rows, uri, _LOOK_BACK)),
         [*columns, "start", "stop"],
         "quotes BIGINT, record_ends ARRAY<STRUCT<count: BIGINT, last: BIGINT>>",
     )
@@ -103,9 +107,13 @@ def _ranges_of_whole_records(files: DataFrame, uri: str, range_bytes: int) -> Da
 
 def _measure(file_range: dict) -> dict:
     """Count a range's quotes, and find its record ends both if it starts outside quotes and if it starts inside."""
-    content = np.frombuffer(file_range.pop("content"), np.uint8)
+    before_file = b"\n" * max(_LOOK_BACK - file_range["start"], 0)
+    with_lead = np.frombuffer(before_file + file_range.pop("content"), np.uint8)
+    content = with_lead[_LOOK_BACK:]
     quotes = np.flatnonzero(content == ord('"'))
     line_feeds = np.flatnonzero(content == ord("\n"))
+    second_last, last = with_lead[line_feeds], with_lead[line_feeds + 1]
+    line_feeds = line_feeds[np.where(last == ord("\r"), second_last, last) != ord("\n")]
     quotes_before = np.searchsorted(quotes, line_feeds)
     record_ends = []
     for starts_inside in (0, 1):
@@ -114,11 +122,12 @@ def _measure(file_range: dict) -> dict:
     return file_range | {"quotes": len(quotes), "record_ends": record_ends}
 
 
-def _read(ranges: Iterator[dict], uri: str) -> Iterator[dict]:
+def _read(ranges: Iterator[dict], uri: str, look_back: int = 0) -> Iterator[dict]:
     folder = open_folder(uri)
     for file_range in ranges:
+        start = max(file_range["start"] - look_back, 0)
         with folder.open_input_file(file_range["path"]) as file:
-            yield file_range | {"content": file.read_at(file_range["stop"] - file_range["start"], file_range["start"])}
+            yield file_range | {"content": file.read_at(file_range["stop"] - start, start)}
 
 
 def _expand(entries: Iterator[dict], uri: str, recursive: bool = False) -> Iterator[dict]:

@@ -49,6 +49,13 @@ def test_records_come_back_whole_wherever_a_file_is_split(spark, tmp_path, range
     assert_same_rows(found, [(n + 1, text or None) for _, n, text in rows])
 
 
+@pytest.mark.parametrize("range_bytes", [1, 4, 2**20])
+def test_empty_lines_are_no_records_wherever_a_file_is_split(spark, tmp_path, range_bytes):
+    (tmp_path / "gaps.csv").write_bytes(b'\r\n\nheader\n\na\r\n\r\n\r\n"b\n\n"\n\n\nc\n\n')
+    records = read_records(list_files(spark, str(tmp_path)), str(tmp_path), range_bytes=range_bytes)
+    assert_same_rows(records.select("record_no", "record"), [(1, "a"), (2, '"b\n\n"'), (3, "c")])
+
+
 def test_tasks_that_die_half_way_leave_no_trace_in_the_files(spark, tmp_path):
     def dying_once(pieces):
         yield from pieces
