@@ -5,19 +5,18 @@ claim's age, with a rate that depends on the claim's nature. The lines come from
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.courts import tjms
 from docketry.functions import dates, money, text
-from docketry.functions.sql import exprs, first_that_applies
+from docketry.functions.sql import first_that_applies
 from docketry.operators.joins import lookup
 from docketry.plans.models.quality import report_quality
 from docketry.sources.landing import Landing
 from docketry.workspace import checkpoint, materialize, new_folder
 
-# A nature with fewer dated training rows than this takes the line fitted to all natures.
-MIN_ROWS_PER_NATURE = 20
-# A registration date further back than this is taken for a typing error.
-MAX_AGE_YEARS = 60
+# A nature's line is blended with the line of all natures, which weighs as much as this many of the nature's rows.
+PRIOR_ROWS = 5
 
 
 def valued_claims(landing: Landing) -> DataFrame:
@@ -37,41 +36,42 @@ def valued_claims(landing: Landing) -> DataFrame:
         f"{row_use} AS row_use",
         *tjms.AMOUNTS,
         f"{text.upper_trimmed('natureza')} AS nature",
-        f"get(filter(array({', '.join(ages)}), years -> years BETWEEN 0 AND {MAX_AGE_YEARS}), 0) AS age",
+        f"get(filter(array({', '.join(ages)}), years -> years >= 0), 0) AS age",
     )
 
 
 def fit_growth(training: DataFrame) -> DataFrame:
-    """One ``line`` per common ``nature``, and one with a null nature fitted to all rows."""
+    """One ``line`` per ``nature``, and one with a null nature fitted to all rows."""
     figures = {
         "slope": "regr_slope(growth, age)",
         "intercept": "regr_intercept(growth, age)",
         "mean": "avg(growth)",
         "lowest": "min(growth)",
         "highest": "max(growth)",
+        "weight": f"count(age) / (count(age) + {PRIOR_ROWS})",
     }
     # Rounding removes the last-bit noise that the order of summation leaves.
     line = ", ".join(f"round({figure}, 9) AS {name}" for name, figure in figures.items())
     return (
         training.selectExpr("nature", "age", f"ln({money.ratio('valor_atual', 'valor_original')}) AS growth")
         .rollup("nature")
-        .agg(*exprs(f"struct({line}) AS line", "count(age) AS dated_rows"))
-        .where(f"nature IS NULL OR dated_rows >= {MIN_ROWS_PER_NATURE}")
-        .drop("dated_rows")
+        .agg(F.expr(f"struct({line}) AS line"))
     )
 
 
 def estimate(claims: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``estimated_value``. Growth is kept within the range seen in training, and is nil without any."""
-    growth = "coalesce(line.intercept + line.slope * age, line.mean, 0)"
+
+    def growth(line: str) -> str:
+        fitted = f"coalesce({line}.intercept + {line}.slope * age, {line}.mean, 0)"
+        return f"least(greatest({fitted}, {line}.lowest), {line}.highest)"
+
+    weight = "coalesce(line.weight, 0)"
+    blended = f"{weight} * {growth('line')} + (1 - {weight}) * {growth('overall')}"
     return (
         lookup(claims, lines, ["nature"], "left")
         .withColumn("overall", lines.where("nature IS NULL").select("line").scalar())
-        .selectExpr("* EXCEPT (line, overall)", "coalesce(line, overall) AS line")
-        .selectExpr(
-            "* EXCEPT (line)",
-            f"valor_original * exp(least(greatest({growth}, line.lowest), line.highest)) AS estimated_value",
-        )
+        .selectExpr("* EXCEPT (line, overall)", f"valor_original * exp({blended}) AS estimated_value")
     )
 
 
