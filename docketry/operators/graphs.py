@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.sql import exprs
 from docketry.operators.joins import lookup
-from docketry.workspace import materialize
+from docketry.workspace import LoopTable, materialize
 
 # Paths are doubled only while that yields at most this many candidates per path already known.
 _MAX_CANDIDATES_PER_PATH = 4
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That only halves a star, so the first passes take the lowest name instead, which settles compact clusters at once.
     """
     renamings = []
-    edges = materialize(edges.select("a", "b").distinct(), "edges")
+    remaining = LoopTable("edges")
+    edges = remaining.replace(edges.select("a", "b").distinct())
     for seed in count():
         neighbours = edges.selectExpr("stack(4, a, b, a, a, b, a, b, b) AS (node, neighbour)")
         by_hash = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour"
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renaming = materialize(neighbours.groupBy("node").agg(lowest.alias("component")), "renaming")
         renamings.append(renaming)
         between = _rename(_rename(edges, "a", renaming), "b", renaming).where("a <> b")
-        edges = materialize(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        edges = remaining.replace(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
 
@@ -45,6 +46,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Each pass extends the longest paths found so far. It extends them by all known paths, doubling the length covered,
     if a count shows that join to be small, as it is for long chains. In a dense graph it extends them by one edge.
+    A pass writes only the pairs that are new, so every path is written once.
     """
     direct = edges.where("source <> target").selectExpr("source", "target", "1 AS hops")
     paths = materialize(direct.distinct(), "paths")
@@ -57,8 +59,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         longest = paths.where(f"hops = {covered}").selectExpr("source", "target AS via")
         onward = paths.where(f"hops <= {stride}").selectExpr("source AS via", "target", f"hops + {covered} AS hops")
         longer = lookup(longest, onward.hint("merge"), ["via"]).where("source <> target").drop("via")
-        shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops"))
-        paths = materialize(shortest, "paths")
+        shortest = longer.groupBy("source", "target").agg(F.expr("min(hops) AS hops"))
+        paths = paths.unionByName(materialize(shortest.join(paths, ["source", "target"], "left_anti"), "paths"))
         covered += stride
 
 

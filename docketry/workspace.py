@@ -31,12 +31,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, whose readers can prune columns and know its size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, purpose), partition_by)
+
+
+class LoopTable:
+    """An intermediate table that every pass of a loop computes anew. Only its latest version takes up space."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._own_folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may read the previous version, and then remove that version."""
+        spark = rows.sparkSession
+        previous, self._own_folder = self._own_folder, new_folder(spark, self._purpose)
+        current = _written(rows, self._own_folder)
+        if previous:
+            superseded = spark._jvm.org.apache.hadoop.fs.Path(previous)
+            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
+        return current
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,3 +65,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
