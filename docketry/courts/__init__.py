@@ -1,9 +1,10 @@
 """One module per court: how its raw data becomes a debt list. To add a court, write its layout and list it here."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docketry.courts import tjac, tjal, tjam, tjap, tjmg, tjms, tjsp
 from docketry.courts.layout import Layout
@@ -18,14 +19,25 @@ PAGED_TABLE_IDS = {module.LAYOUT.court: module.TABLE_ID for module in (tjmg, tjm
 
 
 def across_courts(
-    landing: Landing, step: Callable[[Layout, DataFrame], DataFrame], layouts: Iterable[Layout] = LAYOUTS.values()
+    landing: Landing, step: Callable[[Layout, DataFrame], DataFrame], layouts: Collection[Layout] = LAYOUTS.values()
 ) -> DataFrame:
     """Parse the courts side by side, reduce each one's parsed rows by ``step``, and return the union, materialized.
 
-    Separate jobs start far quicker than one plan over all courts, whose every task would carry all the parsers.
+    Each raw table is read once. Separate jobs then start far quicker than one plan over all courts, whose every task
+    would carry all the parsers.
     """
+    runs = landing.runs().selectExpr("*", "court AS part")
+    courts = landing.in_parts(runs, {layout.court: layout.source for layout in layouts})
 
     def of_court(layout: Layout) -> DataFrame:
-        return materialize(step(layout, layout.read(landing)), layout.court)
+        return materialize(step(layout, layout.read(courts[layout.court])), layout.court)
 
     return reduce(DataFrame.union, run_together(landing.spark, *(partial(of_court, layout) for layout in layouts)))
+
+
+def with_fingerprints(runs: DataFrame, landing: Landing) -> DataFrame:
+    """Add a ``fingerprint`` of what each run has landed so far; 0 for nothing."""
+    sources = dict.fromkeys(layout.source for layout in LAYOUTS.values())
+    of_tables = reduce(DataFrame.union, map(landing.fingerprints, sources))
+    fingerprints = of_tables.groupBy("doc_id").agg(F.bit_xor("fingerprint").alias("fingerprint"))
+    return runs.join(fingerprints, "doc_id", "left").fillna({"fingerprint": 0})

@@ -48,7 +48,7 @@ class Layout:
     Attributes:
         court: the court's code.
         source: the landed table that holds its raw data.
-        parse: turns rows of ``source`` into *parsed rows*: the ``key`` columns, the ``headings`` columns and
+        parse: turns the units of ``source`` into *parsed rows*: the ``key`` columns, the ``headings`` columns and
             ``reason``. A clean row has no reason. A rejected page, table or file is one row with a null ``row_no``.
         key: the columns that identify a row and put the list in source order.
         headings: column name to its heading in the daily file, in file order.
@@ -68,7 +68,7 @@ class Layout:
 
     def read(self, landing: Landing) -> DataFrame:
         """The parsed rows of all this court's runs."""
-        return self.parse(landing.landed_by(self.source, self.court))
+        return self.parse(landing.units(self.source, self.court))
 
     def clean(self, parsed: DataFrame) -> DataFrame:
         """The debt list itself: the parsed rows that were not rejected."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from docketry.courts.layout import CommonColumns, Layout
 from docketry.functions import dates, money, text
 from docketry.functions.sql import aliased, by_position, first_that_applies
-from docketry.operators.grids import ROW_KEY, TABLE_KEY, mark_first_tables, page_tables
+from docketry.operators.grids import ROW_KEY, TABLE_KEY, page_tables
 from docketry.reasons import Reason
 
 # The columns of the list, with their headings in the daily file.
@@ -23,9 +23,9 @@ HEADINGS = {
 LEADING_ROWS = 2
 
 
-def parse(cells: DataFrame) -> DataFrame:
+def parse(gathered: DataFrame) -> DataFrame:
     """Drop each document's title and header, reject rows of another width and unwrap the cells, which stay text."""
-    tables = mark_first_tables(page_tables(cells), cells)
+    tables = page_tables(gathered)
     rows = tables.selectExpr(*TABLE_KEY, f"inline(slice(rows, if(is_first, {LEADING_ROWS}, 0) + 1, size(rows)))")
     fields = {name: text.line_feeds_to_spaces(cell) for name, cell in by_position("texts", HEADINGS).items()}
     reason = first_that_applies({Reason.WIDTH_MISMATCH: f"size(texts) <> {len(HEADINGS)}"})

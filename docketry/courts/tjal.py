@@ -24,10 +24,10 @@ HEADINGS = {
 HEADER_ANCHOR = HEADINGS["ordem"]
 
 
-def parse(cells: DataFrame) -> DataFrame:
+def parse(gathered: DataFrame) -> DataFrame:
     """Pick the data rows by their raw text and unwrap their cells. Other rows are page furniture, not rejects."""
     rows = (
-        page_tables(cells)
+        page_tables(gathered)
         .selectExpr(*TABLE_KEY, "inline(rows)")
         .where(
             f"""size(texts) = {len(HEADINGS)}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from docketry.courts.layout import CommonColumns, Layout
 from docketry.functions import dates, html, identifiers, money
 from docketry.functions.sql import aliased, bind, first_that_applies, literal
-from docketry.operators.responses import RESPONSE_KEY, distinct_pages, open_responses, page_rows
+from docketry.operators.responses import RESPONSE_KEY, open_responses, page_rows
 from docketry.reasons import Reason
 
 # The columns of the list, with their headings in the daily file.
@@ -52,14 +52,14 @@ CELL_POSITIONS = {
 _ANY_ID = r"""[^"']*+"""
 
 
-def parse(payloads: DataFrame) -> DataFrame:
+def parse(pages: DataFrame) -> DataFrame:
     """Turn each page into typed rows, which also carry the page's ``landed_at``. Works on batches and on streams.
 
     A row is rejected if an element with its row number is missing, or if its amount cell cannot be read.
     """
-    pages = open_responses(distinct_pages(payloads), literal(TABLE_ID))
+    opened = open_responses(pages, literal(TABLE_ID))
     elements = bind(
-        page_rows(pages, html.contents("fragment", "tr", html.has_attribute(ROW_MARK))),
+        page_rows(opened, html.contents("fragment", "tr", html.has_attribute(ROW_MARK))),
         ids=html.attribute_values("tr", "id", _ANY_ID),
         identified=html.contents_of_any("tr", html.attribute_matches("id", _ANY_ID)),
         cells=html.contents_of_any("tr", html.attribute_matches("role", "gridcell")),

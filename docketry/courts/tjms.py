@@ -7,8 +7,9 @@ from docketry.courts.layout import CommonColumns, Layout
 from docketry.functions import dates, html, money
 from docketry.functions.sql import aliased, bind, by_position, first_that_applies, literal
 from docketry.operators.joins import lookup
-from docketry.operators.responses import RESPONSE_KEY, distinct_pages, open_responses, page_rows
+from docketry.operators.responses import RESPONSE_KEY, open_responses, page_rows
 from docketry.reasons import Reason
+from docketry.workspace import materialize
 
 # The columns of the list, with their headings in the daily file. On the site, a button cell follows them.
 HEADINGS = {
@@ -37,18 +38,18 @@ def end_markers(pages: DataFrame) -> DataFrame:
     return markers.groupBy("doc_id").agg(F.expr("min(seq) AS end_seq"))
 
 
-def pages_before_end(payloads: DataFrame) -> DataFrame:
-    """Each page before its run's end marker, once. Only the pages' keys are matched with the markers, not bodies."""
-    ends = end_markers(open_responses(payloads, literal(TABLE_ID)))
-    from_end_on = lookup(payloads.select(*RESPONSE_KEY).distinct(), ends, ["doc_id"]).where("seq >= end_seq")
-    return distinct_pages(payloads).join(from_end_on, list(RESPONSE_KEY), "left_anti")
+def open_before_end(pages: DataFrame) -> DataFrame:
+    """Open every page once, and keep those before their run's end marker. Only the pages' keys meet the markers."""
+    opened = materialize(open_responses(pages, literal(TABLE_ID)).drop("body"), "tjms-pages")
+    from_end_on = lookup(opened.select(*RESPONSE_KEY), end_markers(opened), ["doc_id"]).where("seq >= end_seq")
+    return opened.join(from_end_on, list(RESPONSE_KEY), "left_anti")
 
 
-def parse(payloads: DataFrame) -> DataFrame:
+def parse(pages: DataFrame) -> DataFrame:
     """Turn the pages before each run's end marker into typed rows. A blank amount is zero."""
     data_rows = f"""filter(
         transform({html.contents('fragment', 'tr')}, tr -> {html.contents('tr', 'td')}), tds -> size(tds) > 0)"""
-    rows = page_rows(open_responses(pages_before_end(payloads), literal(TABLE_ID)), data_rows)
+    rows = page_rows(open_before_end(pages), data_rows)
     fields = by_position("texts", HEADINGS)
     fields |= {name: money.empty_as_zero(fields[name]) for name in AMOUNTS}
     row_reason = first_that_applies(

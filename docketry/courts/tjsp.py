@@ -35,10 +35,10 @@ _ORDER_NUMBER = literal(r"^[0-9]+/[0-9]{4}\z")
 BUDGET_YEAR = f"coalesce(CAST(right(regexp_substr(trim(numero_ordem), {_ORDER_NUMBER}), 4) AS INT), 0)"
 
 
-def cleaned_tables(cells: DataFrame) -> DataFrame:
+def cleaned_tables(gathered: DataFrame) -> DataFrame:
     """One row per page table with its body and kept columns, and a ``reason`` if the table cannot be used."""
     bodies = table_bodies(
-        page_tables(cells), HEADER_ANCHOR, (YEAR_TOTAL, GRAND_TOTAL), MAX_NULLS_PER_ROW, clean=text.drop_marks
+        page_tables(gathered), HEADER_ANCHOR, (YEAR_TOTAL, GRAND_TOTAL), MAX_NULLS_PER_ROW, clean=text.drop_marks
     )
     reason = first_that_applies(
         {Reason.HEADER_NOT_FOUND: "NOT has_header", Reason.WIDTH_MISMATCH: f"size(kept) <> {len(HEADINGS)}"}
@@ -46,9 +46,9 @@ def cleaned_tables(cells: DataFrame) -> DataFrame:
     return prune_columns(bodies, MAX_NULL_SHARE_PER_COLUMN).selectExpr("*", f"{reason} AS reason")
 
 
-def parse(cells: DataFrame) -> DataFrame:
+def parse(gathered: DataFrame) -> DataFrame:
     """Name the eight kept columns of every usable table and read the amounts, of which a blank one is zero."""
-    rows = cleaned_tables(cells).selectExpr(
+    rows = cleaned_tables(gathered).selectExpr(
         *TABLE_KEY, "kept", "reason AS table_reason", "explode_outer(if(reason IS NULL, body, NULL)) AS r"
     )
     row_reason = first_that_applies({Reason.AMOUNT_UNPARSEABLE: "valor_pago IS NULL OR saldo IS NULL"})

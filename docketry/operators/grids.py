@@ -17,12 +17,27 @@ ROW_KEY = (*TABLE_KEY, "row_no")
 
 
 def gather_cells(cells: DataFrame) -> DataFrame:
-    """One row per page table with its distinct ``cells`` in reading order. Repeats are merged before the shuffle."""
-    return cells.groupBy(*TABLE_KEY).agg(F.expr("sort_array(collect_set(struct(row_no, col_no, cell_text))) AS cells"))
+    """One row per page table with its distinct ``cells`` in reading order. Columns that describe the table stay."""
+    of_table = cells.drop("row_no", "col_no", "cell_text").columns
+    return cells.groupBy(*of_table).agg(F.expr("sort_array(collect_set(struct(row_no, col_no, cell_text))) AS cells"))
 
 
-def page_tables(cells: DataFrame) -> DataFrame:
-    """One row per page table.
+def gather_tables(cells: DataFrame) -> DataFrame:
+    """:func:`gather_cells` with ``is_first``, true for the table that opens its document.
+
+    That takes a second scan of the keys alone, which Spark leaves out unless the column is used.
+    """
+    tables = gather_cells(cells)
+    firsts = (
+        tables.groupBy("doc_id")
+        .agg(F.expr("min(struct(page_no, table_no)) AS place"))
+        .selectExpr("doc_id", "place.*", "true AS is_first")
+    )
+    return tables.join(firsts, list(TABLE_KEY), "left").withColumn("is_first", F.expr("is_first IS NOT NULL"))
+
+
+def page_tables(gathered: DataFrame) -> DataFrame:
+    """Arrange the cells of each gathered table in rows.
 
     ``col_nos`` lists every column number in the table. ``rows`` holds, in order, a struct per row with its ``row_no``
     and the ``col_nos`` and ``texts`` of the cells it has.
@@ -32,7 +47,7 @@ def page_tables(cells: DataFrame) -> DataFrame:
         slice(cells, start, coalesce(get(row_starts, i + 1), size(cells) + 1) - start))"""
     rows = f"""transform({row_cells}, r ->
         named_struct('row_no', r[0].row_no, 'col_nos', r.col_no, 'texts', r.cell_text))"""
-    tables = bind(gather_cells(cells), row_starts=row_starts)
+    tables = bind(gathered, row_starts=row_starts)
     return bind(tables, col_nos="sort_array(array_distinct(cells.col_no))", rows=rows).drop("cells", "row_starts")
 
 
@@ -41,16 +56,6 @@ def cell_at(row: str, col_no: str | int) -> str:
     return f"get({row}.texts, CAST(array_position({row}.col_nos, {col_no}) AS INT) - 1)"
 
 
-def mark_first_tables(tables: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``is_first``, true for the table that opens its document."""
-    firsts = (
-        cells.groupBy("doc_id")
-        .agg(F.expr("min(struct(page_no, table_no)) AS place"))
-        .selectExpr("doc_id", "place.*", "true AS is_first")
-    )
-    return tables.join(firsts, list(TABLE_KEY), "left").withColumn("is_first", F.expr("is_first IS NOT NULL"))
-
-
 def table_bodies(
     tables: DataFrame, anchor: str, footers: Sequence[str], max_nulls: int, clean: Callable[[str], str]
 ) -> DataFrame:

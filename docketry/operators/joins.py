@@ -49,8 +49,13 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, id_column: str, max_listed: in
 
     Up to ``max_listed`` ids become a filter, by which the scan skips all other row groups; more are joined.
     """
-    ids = wanted.select(id_column).distinct()
-    listed = [f"{row[0]:d}" for row in ids.take(max_listed + 1)]
+    listed = id_filter(wanted, id_column, max_listed)
+    return rows.where(listed) if listed else lookup(rows, wanted.select(id_column).distinct(), [id_column], "left_semi")
+
+
+def id_filter(wanted: DataFrame, id_column: str, max_listed: int = MAX_LISTED_IDS) -> str | None:
+    """A condition that lists the numeric ids in ``wanted``, unless there are more than ``max_listed``."""
+    listed = [f"{row[0]:d}" for row in wanted.select(id_column).distinct().take(max_listed + 1)]
     if len(listed) > max_listed:
-        return lookup(rows, ids, [id_column], "left_semi")
-    return rows.where(f"{id_column} IN ({', '.join(listed)})" if listed else "false")
+        return None
+    return f"{id_column} IN ({', '.join(listed)})" if listed else "false"

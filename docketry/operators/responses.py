@@ -28,7 +28,7 @@ def open_responses(payloads: DataFrame, update_id: str) -> DataFrame:
 
 
 def describe_responses(payloads: DataFrame, runs: DataFrame, update_ids: Mapping[str, str]) -> DataFrame:
-    """Replace each body by a few facts about it, and add its run. Repeats stay. Works on batches and on streams.
+    """Replace each body by a few facts about it, and add its run. Repeats stay.
 
     ``update_ids`` maps a court to the id of the update that holds its rows. The fragments of all these courts are
     measured where the body is read, so no body has to be shuffled to learn which court it belongs to.

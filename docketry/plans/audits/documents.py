@@ -17,18 +17,16 @@ def header_rows(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """The position of every header row. In tjac it is the second row of a document's first table."""
     court = first_that_applies({court: f"cell_text = '{anchor}'" for court, anchor in HEADER_ANCHORS.items()})
     anchored = cells.where(f"col_no = 0 AND cell_text IN {tuple(HEADER_ANCHORS.values())}")
-    # Spark applies the rank limit inside every task before the shuffle, so a long document is never gathered.
-    in_order = "OVER (PARTITION BY doc_id ORDER BY page_no, table_no, row_no)"
-    second = (
-        cells.select(*ROW_KEY)
-        .distinct()
-        .selectExpr("*", f"row_number() {in_order} AS place")
-        .where(f"place <= {tjac.LEADING_ROWS}")
-        .selectExpr("*", f"first(struct(page_no, table_no)) {in_order} AS first_table")
-        .where(f"place = {tjac.LEADING_ROWS} AND first_table = struct(page_no, table_no)")
+    by_anchor = lookup(anchored.selectExpr(*ROW_KEY, f"{court} AS court"), runs, ["doc_id", "court"], "left_semi")
+    # Each task reduces its cells to one row per page table, and only tjac's tables go further.
+    second_row = f"get(sort_array(collect_set(row_no)), {tjac.LEADING_ROWS - 1}) AS row_no"
+    tables = cells.groupBy(*TABLE_KEY).agg(F.expr(second_row))
+    by_position = (
+        lookup(tables, runs.where("court = 'tjac'"), ["doc_id"], "left_semi")
+        .groupBy("doc_id")
+        .agg(F.expr("min(struct(page_no, table_no, row_no)) AS header"))
     )
-    candidates = anchored.selectExpr(*ROW_KEY, f"{court} AS court").union(second.selectExpr(*ROW_KEY, "'tjac'"))
-    return lookup(candidates, runs, ["doc_id", "court"], "left_semi")
+    return by_anchor.select(*ROW_KEY).union(by_position.select("doc_id", "header.*"))
 
 
 def header_variants(cells: DataFrame, runs: DataFrame) -> DataFrame:

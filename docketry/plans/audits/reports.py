@@ -13,7 +13,9 @@ from docketry.workspace import new_folder
 
 def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed response is usable, empty or malformed, and the total that it states."""
-    return paging.envelope_audit(_responses(Landing(spark, data_dir), *PAGED_TABLE_IDS))
+    landing = Landing(spark, data_dir)
+    runs = landing.runs(*PAGED_TABLE_IDS)
+    return paging.envelope_audit(describe_responses(landing.for_parsing("payloads"), runs, PAGED_TABLE_IDS))
 
 
 def markup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +136,10 @@ def strict_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.strict_run_verdicts(Landing(spark, data_dir))
 
 
-def _responses(landing: Landing, *courts: str) -> DataFrame:
-    update_ids = {court: PAGED_TABLE_IDS[court] for court in courts}
-    return describe_responses(landing.for_parsing("payloads"), landing.runs(*courts), update_ids)
+def _responses(landing: Landing, court: str) -> DataFrame:
+    payloads = landing.landed_by("payloads", court)
+    return describe_responses(payloads, landing.runs(court), {court: PAGED_TABLE_IDS[court]})
 
 
 def _tjsp_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tjsp.cleaned_tables(Landing(spark, data_dir).landed_by("pdf_cells", "tjsp"))
+    return tjsp.cleaned_tables(Landing(spark, data_dir).units("pdf_cells", "tjsp"))

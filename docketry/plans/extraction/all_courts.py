@@ -1,54 +1,66 @@
-"""The daily job: extract every court, and after a stop do only what is left."""
+"""The daily job: extract every court, and on a later start do only what is left or has changed."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.courts import LAYOUTS
-from docketry.courts.layout import Layout
-from docketry.functions.sql import exprs
-from docketry.plans.extraction.daily_files import ParsedCourt, run_quarantine, whole_run_entries
-from docketry.plans.extraction.dispatch import ready_runs, refused_runs
+from docketry.courts import LAYOUTS, with_fingerprints
+from docketry.plans.extraction.daily_files import ParsedCourt, refusal_entries, run_quarantine
+from docketry.plans.extraction.dispatch import ready_runs
 from docketry.session import run_together
 from docketry.sinks.tables import UpsertTable
 from docketry.sources.landing import Landing
-from docketry.sources.save_folder import read_records
 from docketry.workspace import materialize, new_folder
 
 
 def finished_runs(spark: SparkSession, save_folder: str) -> UpsertTable:
-    """The runs whose file and quarantine entries are complete: ``doc_id, rows_written, rows_withheld``."""
+    """The runs whose file and quarantine entries are complete: ``doc_id, fingerprint, rows_written, rows_withheld``."""
     return UpsertTable(spark, f"{save_folder}/_finished_runs", ["doc_id"])
 
 
 def all_courts_extraction(
-    spark: SparkSession, data_dir: str, save_folder: str | None = None, redo: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    save_folder: str | None = None,
+    strict: bool = False,
+    redo: bool = False,
+    runs_per_group: int = 100_000,
 ) -> DataFrame:
     """Write the daily file of every READY run, and report how many rows each file holds and how many were withheld.
 
-    The courts are extracted side by side, and each records its runs as finished when it is done. A failing court does
-    not hold up the others. Starting again with the same ``save_folder`` extracts only unfinished and new runs, unless
-    ``redo`` is set, as it should be after pages of finished runs have landed late.
+    The courts are extracted side by side, so a failing one does not hold up the others, and each records its runs as
+    finished in groups of about ``runs_per_group``. Starting again with the same ``save_folder`` extracts only the runs
+    that are unfinished, are new, or have landed more data since; ``redo`` extracts all, as after a change of layout.
+    With ``strict``, a run with a fault writes nothing and counts no rows.
     """
     save_folder = save_folder or new_folder(spark, "daily-files")
     landing = Landing(spark, data_dir)
     quarantine, finished = run_quarantine(spark, save_folder), finished_runs(spark, save_folder)
-    ready = pending = materialize(ready_runs(landing.runs(), landing), "ready-runs")
+    ready = with_fingerprints(ready_runs(landing.runs(), landing), landing)
+    ready = pending = materialize(ready.withColumn("fingerprint", F.xxhash64("fingerprint", F.lit(strict))), "ready")
     if finished.exists() and not redo:
-        pending = materialize(ready.join(finished.read(), "doc_id", "left_anti"), "pending-runs")
+        pending = materialize(ready.join(finished.read(), ["doc_id", "fingerprint"], "left_anti"), "pending")
+    pending, groups = _in_groups(pending, runs_per_group)
+    sources = {part: LAYOUTS[court].source for court, parts in groups.items() for part in parts}
+    narrowed = landing.only(pending).in_parts(pending, sources)
+
+    def extract(court: str) -> None:
+        for part in groups[court]:
+            runs, parsed = pending.where(F.col("part") == part), ParsedCourt(narrowed[part], LAYOUTS[court])
+            counts = parsed.count_saved(parsed.save(runs, save_folder, strict), save_folder)
+            finished.write(runs.select("doc_id", "fingerprint").join(counts, "doc_id", "left"))
 
-    courts = pending.where(F.col("court").isin(*LAYOUTS)).select("court").distinct().collect()
     run_together(
         spark,
-        lambda: quarantine.write(whole_run_entries(refused_runs(landing.runs(), landing))),
-        *(partial(_extract_court, landing, LAYOUTS[row.court], pending, save_folder) for row in courts),
+        lambda: quarantine.write(refusal_entries(landing.runs(), landing)),
+        *(partial(extract, court) for court in groups),
     )
     quarantine.compact()
     finished.compact()
 
-    counts = finished.read() if finished.exists() else _counted(ready, 0, 0)
-    return ready.join(counts, "doc_id", "left").selectExpr(
+    nothing = ready.selectExpr("doc_id", "0L AS rows_written", "0L AS rows_withheld")
+    return ready.join(finished.read() if finished.exists() else nothing, "doc_id", "left").selectExpr(
         "doc_id",
         "court",
         "entity_code",
@@ -59,25 +71,10 @@ def all_courts_extraction(
     )
 
 
-def _extract_court(landing: Landing, layout: Layout, pending: DataFrame, save_folder: str) -> None:
-    spark = landing.spark
-    runs = pending.where(F.col("court") == layout.court)
-    court = ParsedCourt(landing.only(runs), layout)
-    files, _, _ = run_together(
-        spark,
-        lambda: court.write_files(runs.select("doc_id", "path"), save_folder),
-        lambda: court.keep_originals(save_folder),
-        lambda: run_quarantine(spark, save_folder).write(court.set_aside(), keys=runs),
-    )
-    counts = (
-        _counted(files, 0, 0)
-        .union(_counted(read_records(files, save_folder), 1, 0))
-        .union(_counted(court.withheld(), 0, 1))
-        .groupBy("doc_id")
-        .agg(*exprs("sum(rows_written) AS rows_written", "sum(rows_withheld) AS rows_withheld"))
-    )
-    finished_runs(spark, save_folder).write(counts)
-
-
-def _counted(rows: DataFrame, written: int, withheld: int) -> DataFrame:
-    return rows.selectExpr("doc_id", f"{written}L AS rows_written", f"{withheld}L AS rows_withheld")
+def _in_groups(runs: DataFrame, runs_per_group: int) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The runs of the courts that have a layout, each with the ``part`` it belongs to, and every court's parts."""
+    runs = runs.where(F.col("court").isin(*LAYOUTS))
+    counts = {court: -(-count // runs_per_group) for court, count in runs.groupBy("court").count().collect()}
+    of_court = F.coalesce(*(F.when(F.col("court") == court, count) for court, count in counts.items()), F.lit(1))
+    parts = {court: [f"{court}-{number}" for number in range(count)] for court, count in counts.items()}
+    return runs.withColumn("part", F.concat_ws("-", "court", F.pmod(F.hash("doc_id"), of_court))), parts

@@ -1,14 +1,20 @@
 """Saving a court's debt lists as one Latin-1 CSV file per entity and day."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.courts.layout import Layout
 from docketry.functions import csv_text, text
 from docketry.operators.ordering import BLOCK
+from docketry.plans.extraction.dispatch import refused_runs
 from docketry.reasons import Reason
+from docketry.session import run_together
 from docketry.sinks.files import write_csv_files, write_files
 from docketry.sinks.tables import GroupTable, quarantine_table
 from docketry.sources.landing import Landing
+from docketry.sources.save_folder import read_records
 from docketry.workspace import materialize
 
 _IS_WITHHELD = text.beyond_latin1("record")
@@ -20,9 +26,9 @@ def run_quarantine(spark: SparkSession, save_folder: str) -> GroupTable:
     return quarantine_table(spark, save_folder, ["doc_id"])
 
 
-def whole_run_entries(runs: DataFrame) -> DataFrame:
-    """Rows of ``doc_id, court, reason`` as quarantine entries without a position."""
-    return runs.selectExpr(
+def refusal_entries(runs: DataFrame, landing: Landing) -> DataFrame:
+    """Quarantine entries, without a position, for the runs that the registries do not allow."""
+    return refused_runs(runs, landing).selectExpr(
         "doc_id",
         "CAST(NULL AS INT) AS page_no",
         "CAST(NULL AS INT) AS table_no",
@@ -44,27 +50,51 @@ class ParsedCourt:
             *layout.position, f"{layout.block} AS {BLOCK}", f"{csv_text.record(layout.headings)} AS record"
         )
 
-    def withheld(self) -> DataFrame:
-        """Quarantine entries for the clean rows that Latin-1 cannot hold, which are kept out of the files."""
-        return self._records.where(_IS_WITHHELD).selectExpr(
-            "doc_id", *_PLACE, f"'{self._layout.court}' AS court", f"'{Reason.NON_LATIN1}' AS reason"
+    def failed_runs(self) -> DataFrame:
+        """A quarantine entry, placed at its first fault, for each run that fails in strict mode."""
+        return (
+            self._layout.faults(self._parsed)
+            .groupBy("doc_id", "court")
+            .agg(F.expr(f"min(struct({', '.join(_PLACE)}, reason)) AS fault"))
+            .select("doc_id", "court", "fault.*")
         )
 
-    def set_aside(self) -> DataFrame:
-        """Quarantine entries for everything that does not reach a file: rejects and withheld rows."""
-        return self._layout.rejects(self._parsed).unionByName(self.withheld())
+    def save(self, ready: DataFrame, save_folder: str, strict: bool = False) -> DataFrame:
+        """Write the daily file of each ``ready`` run, a header alone if it has no rows, and return those with a size.
 
-    def failed_runs(self) -> DataFrame:
-        """``doc_id, court, reason`` of the runs that fail in strict mode."""
-        faults = self._layout.faults(self._parsed)
-        return faults.selectExpr("doc_id", "court", f"'{Reason.STRICT_FAILURE}' AS reason").distinct()
+        The quarantine entries of all the court's runs are replaced by what did not reach a file. With ``strict``, a
+        run with a fault writes nothing and gets an entry of its own.
+        """
+        landing, runs = self._landing, self._landing.runs(self._layout.court)
+        set_aside = [self._layout.rejects(self._parsed), self._withheld(), refusal_entries(runs, landing)]
+        if strict:
+            failed = self.failed_runs().withColumn("reason", F.lit(Reason.STRICT_FAILURE.value))
+            ready = ready.join(failed, "doc_id", "left_anti")
+            set_aside.append(failed)
 
-    def write_files(self, ready: DataFrame, save_folder: str) -> DataFrame:
-        """Write the daily file of each ``ready`` run, a header alone if it has no rows. Returns them with a size."""
-        records = self._records.where(f"NOT {_IS_WITHHELD}")
-        return write_csv_files(records, ready, ["doc_id"], _PLACE, self._layout.headings.values(), save_folder)
+        records, headings = self._records.where(f"NOT {_IS_WITHHELD}"), self._layout.headings.values()
+        wanted, entries = ready.select("doc_id", "file_name", "path"), reduce(DataFrame.unionByName, set_aside)
+        files, _, _ = run_together(
+            landing.spark,
+            lambda: write_csv_files(records, wanted, ["doc_id"], _PLACE, headings, save_folder),
+            lambda: self._keep_originals(save_folder),
+            lambda: run_quarantine(landing.spark, save_folder).write(entries, keys=runs),
+        )
+        return files
+
+    def count_saved(self, files: DataFrame, save_folder: str) -> DataFrame:
+        """Per run of the saved ``files``: ``rows_written``, counted in the file itself, and ``rows_withheld``."""
+        written = read_records(files, save_folder).groupBy("doc_id").agg(F.expr("count(*) AS rows_written"))
+        withheld = self._withheld().groupBy("doc_id").agg(F.expr("count(*) AS rows_withheld"))
+        return files.select("doc_id").join(written, "doc_id", "left").join(withheld, "doc_id", "left").fillna(0)
+
+    def _withheld(self) -> DataFrame:
+        """Quarantine entries for the clean rows that Latin-1 cannot hold, which are kept out of the files."""
+        return self._records.where(_IS_WITHHELD).selectExpr(
+            "doc_id", *_PLACE, f"'{self._layout.court}' AS court", f"'{Reason.NON_LATIN1}' AS reason"
+        )
 
-    def keep_originals(self, save_folder: str) -> None:
+    def _keep_originals(self, save_folder: str) -> None:
         """Save each downloaded file unchanged as ``<court>/_downloads/<doc_id>.csv``, if the court has any."""
         layout = self._layout
         if layout.original is None:

@@ -34,6 +34,12 @@ def refused_runs(runs: DataFrame, landing: Landing) -> DataFrame:
     return check_registry(runs, landing).where("refusal IS NOT NULL").selectExpr("doc_id", "court", "refusal AS reason")
 
 
+def allowed_runs(runs: DataFrame, landing: Landing) -> DataFrame:
+    """The runs that the registries allow, with their ``snapshot_date`` and the ``file_name`` of that day."""
+    checked = check_registry(runs.selectExpr("*", SNAPSHOT_DATE), landing)
+    return checked.where("refusal IS NULL").selectExpr("* EXCEPT (entity_name, refusal)", f"{_FILE_NAME} AS file_name")
+
+
 def ready_runs(runs: DataFrame, landing: Landing) -> DataFrame:
     """The latest run of each registered entity and day, with the ``file_name`` and ``path`` of its daily file.
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.courts import tjac, tjal, tjam, tjap, tjmg, tjms, tjsp
 from docketry.courts.layout import Layout
-from docketry.plans.extraction.daily_files import ParsedCourt, run_quarantine, whole_run_entries
-from docketry.plans.extraction.dispatch import ready_runs, refused_runs
-from docketry.session import run_together
+from docketry.plans.extraction.daily_files import ParsedCourt, run_quarantine
+from docketry.plans.extraction.dispatch import ready_runs
 from docketry.sources.landing import Landing
 from docketry.workspace import new_folder
 
@@ -18,26 +17,12 @@ def export_court(landing: Landing, layout: Layout, save_folder: str | None = Non
     of unregistered entities and rows that Latin-1 cannot hold reach no file, but are returned all the same. Both are
     reported in the quarantine table, beside the rejected pages, tables and rows.
 
-    With ``strict``, a run with a fault writes nothing, as if it had stopped there: the day's file is that of the
-    latest run without a fault.
+    With ``strict``, a run with a fault writes nothing, and no earlier run of its day writes in its place.
     """
-    spark = landing.spark
-    save_folder = save_folder or new_folder(spark, f"{layout.court}-export")
+    save_folder = save_folder or new_folder(landing.spark, f"{layout.court}-export")
     court = ParsedCourt(landing, layout)
-    runs = landing.runs(layout.court)
-    writers, without_file = runs, refused_runs(runs, landing)
-    if strict:
-        failed = court.failed_runs()
-        writers, without_file = runs.join(failed, "doc_id", "left_anti"), without_file.unionByName(failed)
-
-    quarantine = run_quarantine(spark, save_folder)
-    run_together(
-        spark,
-        lambda: court.write_files(ready_runs(writers, landing).select("doc_id", "path"), save_folder),
-        lambda: court.keep_originals(save_folder),
-        lambda: quarantine.write(court.set_aside().unionByName(whole_run_entries(without_file)), keys=runs),
-    )
-    quarantine.compact()
+    court.save(ready_runs(landing.runs(layout.court), landing), save_folder, strict)
+    run_quarantine(landing.spark, save_folder).compact()
     return court.rows
 
 

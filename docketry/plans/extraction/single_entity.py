@@ -6,40 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.courts import LAYOUTS
-from docketry.plans.extraction.daily_files import ParsedCourt, run_quarantine
+from docketry.plans.extraction.daily_files import ParsedCourt
 from docketry.plans.extraction.dispatch import check_registry, ready_runs
-from docketry.session import run_together
 from docketry.sources.landing import Landing
 from docketry.sources.save_folder import parse_records, read_records
 from docketry.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
+DEFAULT_COURT = "tjsp"
+
 
 def single_entity_extraction(
-    spark: SparkSession, data_dir: str, court: str = "tjsp", entity_code: str = "1", save_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    court: str = DEFAULT_COURT,
+    entity_code: str = "1",
+    save_folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write one entity's daily files and return what they hold: ``file_name``, ``record_no`` and the court's columns.
 
-    Only that entity's data is read, and no other entity's file is touched. A choice that is not registered or not
-    implemented is logged and gives no rows.
+    Only that entity's data is read, and no other entity's file is touched. With ``strict``, a run with a fault writes
+    nothing. A choice that is not registered or not implemented is logged and gives no rows, in the default court's
+    columns if it has no layout.
     """
     save_folder = save_folder or new_folder(spark, "entity-export")
     landing = Landing(spark, data_dir)
-    ready = checkpoint(ready_runs(landing.runs(court).where(F.col("entity_code") == entity_code), landing))
-    if court not in LAYOUTS or ready.isEmpty():
+    layout = LAYOUTS.get(court, LAYOUTS[DEFAULT_COURT])
+    runs = landing.runs(layout.court).where((F.col("court") == court) & (F.col("entity_code") == entity_code))
+    ready = checkpoint(ready_runs(runs, landing))
+    if ready.isEmpty():
         _explain_empty_result(landing, court, entity_code)
-    if court not in LAYOUTS:
-        return spark.createDataFrame([], "file_name STRING, record_no BIGINT")
-
-    layout = LAYOUTS[court]
-    parsed = ParsedCourt(landing.only(ready, few=True), layout)
-    files, _, _ = run_together(
-        spark,
-        lambda: parsed.write_files(ready.select("doc_id", "file_name", "path"), save_folder),
-        lambda: parsed.keep_originals(save_folder),
-        lambda: run_quarantine(spark, save_folder).write(parsed.set_aside(), keys=ready),
-    )
+
+    parsed = ParsedCourt(landing.only(ready), layout)
+    files = parsed.save(ready, save_folder, strict)
     fields = parsed.rows.drop(*layout.key).schema
     return parse_records(read_records(files, save_folder), fields).selectExpr("file_name", "record_no", *fields.names)
 

@@ -63,7 +63,7 @@ def predict_roles(columns: DataFrame, shape_counts: DataFrame) -> DataFrame:
 
 def column_role_recovery(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:
     """Predict the role of every kept column, and report the accuracy per role on the pages held out for testing."""
-    tables = tjsp.cleaned_tables(Landing(spark, data_dir).landed_by("pdf_cells", "tjsp"))
+    tables = tjsp.cleaned_tables(Landing(spark, data_dir).units("pdf_cells", "tjsp"))
     columns = materialize(described_columns(tables), "table-columns")
     predicted = materialize(predict_roles(columns, count_shapes(columns.where("column_use = 'TRAIN'"))), "column-roles")
     accuracy = (

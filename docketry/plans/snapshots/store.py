@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.courts import with_fingerprints
 from docketry.functions import money
 from docketry.functions.sql import exprs
 from docketry.operators.joins import lookup
@@ -29,16 +30,19 @@ class SnapshotStore:
         """Fill an empty store with inherited snapshots, whose runs are unknown. Does nothing to a store in use."""
         no_run = ("CAST(NULL AS BIGINT) AS doc_id", "CAST(NULL AS TIMESTAMP_NTZ) AS started_at")
         if not len(self._loads):
-            self._loads.add({"rows": saved.selectExpr("*", *no_run)})
+            no_runs = saved.sparkSession.range(0).selectExpr("id AS doc_id", "id AS fingerprint")
+            self._loads.add({"rows": saved.selectExpr("*", *no_run), "runs": no_runs})
 
     def load(self, landing: Landing) -> None:
-        """Add the rows of the READY runs that are not in the store yet. A run without rows changes nothing."""
-        runs = ready_runs(landing.runs(), landing)
+        """Load the READY runs that are new or have landed more data since. A run without rows replaces nothing."""
+        runs = with_fingerprints(ready_runs(landing.runs(), landing), landing)
         if len(self._loads):
-            known = self._loads.read("rows").where("doc_id IS NOT NULL").select("doc_id").distinct()
-            runs = runs.join(known, "doc_id", "left_anti")
-        new_runs = landing.only(materialize(runs.drop("file_name", "path"), "new-runs"))
-        self._loads.add({"rows": unified_rows(new_runs, _CLAIM_COLUMNS)})
+            known = self._loads.read("runs").groupBy("doc_id").agg(F.max_by("fingerprint", LOAD_NO))
+            runs = runs.join(known.toDF("doc_id", "fingerprint"), ["doc_id", "fingerprint"], "left_anti")
+        runs = materialize(runs.drop("file_name", "path"), "new-runs")
+        if not runs.isEmpty():
+            rows = unified_rows(landing.only(runs), _CLAIM_COLUMNS)
+            self._loads.add({"rows": rows, "runs": runs.select("doc_id", "fingerprint")})
 
     def rows(self) -> DataFrame:
         """The current rows of every snapshot, with the ``doc_id`` of the run that gave them."""
@@ -67,7 +71,10 @@ class SnapshotStore:
         )
 
     def _versions(self) -> DataFrame:
-        return self._loads.read("rows").selectExpr("*", _VERSION)
+        """All stored rows but those of a run that was loaded again, which may have left it with none."""
+        loads = self._loads.read("runs").selectExpr("*", f"max({LOAD_NO}) OVER (PARTITION BY doc_id) AS latest")
+        outdated = loads.where(f"{LOAD_NO} < latest").select("doc_id", LOAD_NO)
+        return lookup(self._loads.read("rows"), outdated, ["doc_id", LOAD_NO], "left_anti").selectExpr("*", _VERSION)
 
 
 def snapshot_store_refresh(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:

@@ -29,8 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this process, with no executors of their own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -43,14 +43,19 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the number of shuffle partitions for the queries started in the block."""
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    spark.conf.set(SHUFFLE_PARTITIONS, min(configured, limit))
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the queries started in the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -1,12 +1,19 @@
 """The landed tables: their declared schemas, and a reader for the folder that holds them."""
 
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.operators.joins import narrow_to, salted_lookup
+from docketry.operators.grids import gather_tables
+from docketry.operators.joins import id_filter, lookup, salted_lookup
+from docketry.operators.responses import distinct_pages
 from docketry.paths import ClusterPath
+from docketry.session import run_together
+from docketry.workspace import materialize
 
 SCHEMAS = {
     "courts": "court STRING, court_name STRING, implemented BOOLEAN",
@@ -20,6 +27,8 @@ SCHEMAS = {
     "processes": "process_id BIGINT, page_no INT, href STRING, title STRING",
     "process_docs": "process_id BIGINT, doc_no INT, doc_name STRING, href STRING",
     "creditor_html": "process_id BIGINT, html STRING",
+    "process_list_pages": "fetch_id BIGINT, page_no INT, html STRING",
+    "process_pages": "fetch_id BIGINT, href STRING, html STRING",
     "saved_rows": (
         "court STRING, entity_code STRING, snapshot_date DATE, line_no BIGINT, claim_no STRING, nature STRING, "
         "filed_on DATE, preferred BOOLEAN, claim_status STRING, amount DECIMAL(18,2)"
@@ -34,8 +43,16 @@ _PARSING_UNITS = {
     "csv_exports": ("doc_id",),
     "index_pages": ("doc_id",),
     "creditor_html": ("process_id",),
+    "process_list_pages": ("fetch_id",),
+    "process_pages": ("fetch_id",),
 }
 
+# How the tables that several courts share become one row per parsing unit.
+_GATHERERS = {"pdf_cells": gather_tables, "payloads": distinct_pages}
+
+# The columns that a row's key determines. Nearly all bytes lie in them, and a fingerprint does without them.
+_BULK_COLUMNS = ("cell_text", "body")
+
 # Spark does not cut a scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -44,13 +61,15 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 class Landing:
     """A folder in which each landed table is a Parquet file or directory named ``<table>.parquet``.
 
-    The ids of the runs are broadcast if ``listing_runs`` takes no more than ``max_broadcast_bytes`` on disk.
+    Runs are broadcast only if they are few enough to be listed in a ``scan_filter``, or if ``listing_runs`` takes no
+    more than ``max_broadcast_bytes`` on disk.
     """
 
     spark: SparkSession
     folder: str
     chosen_runs: DataFrame | None = None
-    runs_are_few: bool = False
+    scan_filter: str | None = None
+    gathered: Mapping[str, DataFrame] = field(default_factory=dict)
     max_broadcast_bytes: int = 16 * 2**20
 
     def table(self, name: str) -> DataFrame:
@@ -75,29 +94,75 @@ class Landing:
         return runs.where(F.col("court").isin(*courts)) if courts else runs
 
     def landed_by(self, name: str, *courts: str, with_court: bool = False) -> DataFrame:
-        """The rows of a raw table that runs of the given courts, or of any, landed, ready for parsing.
+        """The rows of a raw table that runs of the given courts, or of any, landed, ready for parsing."""
+        return self._of_runs(name, self.runs(*courts).select("doc_id", *["court"] * with_court))
+
+    def units(self, name: str, court: str) -> DataFrame:
+        """What the court's parser takes of a raw table: its page tables, its distinct pages, or else its rows."""
+        return self.gathered[name] if name in self.gathered else _gather(name, self.landed_by(name, court))
 
-        A small table of runs is broadcast. With a large one the join is salted, because one run may be very long.
+    def join_runs(self, name: str, rows: DataFrame, runs: DataFrame) -> DataFrame:
+        """Keep the ``rows`` of a raw table, or of a stream of it, that ``runs`` landed, and add the runs' columns.
+
+        One run may be very long, so where the runs cannot be broadcast no join goes by run alone. A table's rows are
+        shuffled once, by parsing unit, which also serves the parser; only the units' keys meet the runs. A stream with
+        state has no adaptive execution to split a hot key, so the join of a stream is salted.
+        """
+        unit = _PARSING_UNITS[name]
+        how = "inner" if len(runs.columns) > 1 else "left_semi"
+        if self.scan_filter or self._size("listing_runs") <= self.max_broadcast_bytes:
+            return rows.join(F.broadcast(runs), "doc_id", how)
+        if len(unit) == 1:
+            return rows.join(runs, "doc_id", how)
+        if rows.isStreaming:
+            return salted_lookup(rows, runs, ["doc_id"], unit[1:], how)
+        return rows.join(lookup(rows.select(*unit).distinct(), runs, ["doc_id"], how).hint("merge"), list(unit), how)
+
+    def fingerprints(self, name: str) -> DataFrame:
+        """Per ``doc_id`` in a raw table, a ``fingerprint`` that changes when more of the run lands."""
+        rows = self.table(name).drop(*_BULK_COLUMNS)
+        return rows.groupBy("doc_id").agg(F.xxhash64(F.count("*"), F.sum(F.hash(*rows.columns))).alias("fingerprint"))
+
+    def only(self, runs: DataFrame) -> "Landing":
+        """The same folder, narrowed to some of its ``runs``. If they are few, scans skip the data of the others."""
+        chosen = runs.select("doc_id", "court", "entity_code", "started_at")
+        return replace(self, chosen_runs=chosen, scan_filter=id_filter(runs, "doc_id"), gathered={})
+
+    def in_parts(self, runs: DataFrame, sources: Mapping[str, str]) -> dict[str, "Landing"]:
+        """The folder narrowed to each ``part`` of its ``runs``; ``sources`` names the raw table of every part.
+
+        A table that several parts need is read and gathered once, and its :meth:`units` are written out by part.
         """
-        rows, runs = self.table(name), self.runs(*courts).select("doc_id", "court")
-        how = "inner" if with_court else "left_semi"
-        within_run = _PARSING_UNITS[name][1:]
-        if self.runs_are_few:
-            rows = narrow_to(rows, runs, "doc_id")
-        if self._size("listing_runs") <= self.max_broadcast_bytes:
-            chosen = rows.join(F.broadcast(runs), "doc_id", how)
-        elif within_run:
-            chosen = salted_lookup(rows, runs, ["doc_id"], within_run, how)
-        else:
-            chosen = rows.join(runs, "doc_id", how)
-        return self.for_parsing(name, chosen)
-
-    def only(self, runs: DataFrame, few: bool = False) -> "Landing":
-        """The same folder, narrowed to some of its ``runs``. If they are ``few``, scans skip the data of the others."""
-        return replace(self, chosen_runs=runs.select("doc_id", "court", "entity_code", "started_at"), runs_are_few=few)
+
+        def split(name: str) -> DataFrame:
+            wanted = runs.where(F.col("part").isin([part for part in sources if sources[part] == name]))
+            units = _gather(name, self._of_runs(name, wanted.select("doc_id", "part")))
+            return materialize(units, f"{name}-by-part", partition_by="part")
+
+        shared = [name for name, readers in Counter(sources.values()).items() if readers > 1]
+        tables = dict(zip(shared, run_together(self.spark, *(partial(split, name) for name in shared))))
+
+        def of_part(part: str, rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("part") == part).drop("part")
+
+        return {
+            part: replace(
+                self,
+                chosen_runs=of_part(part, runs),
+                gathered={name: of_part(part, tables[name])} if name in tables else {},
+            )
+            for part, name in sources.items()
+        }
+
+    def _of_runs(self, name: str, runs: DataFrame) -> DataFrame:
+        return self.for_parsing(name, self.join_runs(name, self.table(name).where(self.scan_filter or "true"), runs))
 
     def _size(self, name: str) -> int:
         return ClusterPath(self.spark, self._path(name)).size()
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def _gather(name: str, rows: DataFrame) -> DataFrame:
+    return _GATHERERS[name](rows) if name in _GATHERERS else rows

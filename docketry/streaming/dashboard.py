@@ -31,7 +31,7 @@ class GridRows(UpsertingJob):
 
     def aggregate(self, arriving: DataFrame) -> DataFrame:
         """The same parse as in the batch export."""
-        return tjam.parse(lookup(arriving, self.landing.runs("tjam"), ["doc_id"], "left_semi"))
+        return tjam.parse(self.of_court(arriving, "tjam"))
 
     def result(self) -> DataFrame:
         """The rows not rejected, with the ``batch_no`` that supplied them."""

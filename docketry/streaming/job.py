@@ -3,15 +3,15 @@
 import time
 import uuid
 from abc import ABC, abstractmethod
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.operators.joins import narrow_to
 from docketry.paths import ClusterPath
-from docketry.session import at_most_partitions, run_together, task_count
+from docketry.session import SHUFFLE_PARTITIONS, task_count, with_settings
 from docketry.sinks.tables import AppendTable, GroupTable, UpsertTable
 from docketry.sources.landing import SCHEMAS, Landing
 from docketry.workspace import new_folder
@@ -19,6 +19,15 @@ from docketry.workspace import new_folder
 DELIVERIES = 3
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# Late data is never dropped, so state only grows. Unless the session says otherwise it is kept on disk, not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream from the Parquet files that arrive below ``inbox`` into a table. All its state lives in ``folder``.
@@ -57,7 +66,9 @@ class StreamJob(ABC):
         )
         writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/checkpoint")
         # Every partition has a state store to commit in every batch, which on one machine is dear beyond one per core.
-        with at_most_partitions(self.spark, task_count(self.spark)):
+        partitions = min(int(self.spark.conf.get(SHUFFLE_PARTITIONS)), task_count(self.spark))
+        state = {name: self.spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+        with with_settings(self.spark, state | {SHUFFLE_PARTITIONS: partitions}):
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
 
@@ -79,19 +90,22 @@ class StreamJob(ABC):
         """
         inbox = ClusterPath(self.spark, self.inbox)
         inbox.make_folder()
-        outstanding = [number for number in range(deliveries) if not inbox.glob(f"backfill-{number}")]
+        outstanding = [number for number in range(deliveries) if not inbox.glob(f"backfill={number}")]
         if len(outstanding) < deliveries:
             self.catch_up()
-        for packed in run_together(self.spark, *(partial(self._pack, number, deliveries) for number in outstanding)):
-            ClusterPath(self.spark, packed).move_into(self.inbox)
+        outbox = f"{self.folder}/outbox/{uuid.uuid4().hex}"
+        rows = self.landing.table(self.source).withColumn("backfill", F.pmod(F.hash(self.delivered_by), deliveries))
+        rows.where(F.col("backfill").isin(outstanding)).write.parquet(outbox, partitionBy="backfill")
+        for number in outstanding:
+            delivery = ClusterPath(self.spark, f"{outbox}/backfill={number}")
+            delivery.make_folder()
+            delivery.move_into(self.inbox)
             self.catch_up()
         return self.result()
 
-    def _pack(self, number: int, deliveries: int) -> str:
-        packed = f"{self.folder}/outbox/{uuid.uuid4().hex}/backfill-{number}"
-        share = f"pmod(hash({self.delivered_by}), {deliveries:d}) = {number}"
-        self.landing.table(self.source).where(share).write.parquet(packed)
-        return packed
+    def of_court(self, arriving: DataFrame, court: str) -> DataFrame:
+        """The arriving rows that runs of the court landed."""
+        return self.landing.join_runs(self.source, arriving, self.landing.runs(court).select("doc_id"))
 
 
 class AppendingJob(StreamJob):

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.courts import PAGED_TABLE_IDS, tjmg
-from docketry.functions.sql import exprs
+from docketry.courts import tjmg
+from docketry.functions import envelopes
+from docketry.functions.sql import bind, exprs
 from docketry.operators.joins import lookup
-from docketry.operators.responses import OK, RESPONSE_KEY, describe_responses
+from docketry.operators.responses import OK, RESPONSE_KEY, describe_responses, distinct_pages
 from docketry.sources.landing import Landing
 from docketry.streaming.job import AppendingJob, RevisingJob, UpsertingJob
 
@@ -20,7 +21,7 @@ class PagedRows(AppendingJob):
 
     def new_rows(self, arriving: DataFrame) -> DataFrame:
         """The same parse as in the batch export."""
-        return tjmg.parse(lookup(arriving, self.landing.runs("tjmg"), ["doc_id"], "left_semi"))
+        return tjmg.parse(distinct_pages(self.of_court(arriving, "tjmg")))
 
     def result(self) -> DataFrame:
         """The rows not rejected, with the time at which their page landed."""
@@ -76,9 +77,14 @@ class LandingHours(UpsertingJob):
 
     def aggregate(self, arriving: DataFrame) -> DataFrame:
         """Bodies are measured before repeats are dropped, so neither the shuffle nor the state holds one."""
+        measured = bind(arriving, envelope=envelopes.parse("body")).selectExpr(
+            *RESPONSE_KEY,
+            "landed_at",
+            "coalesce(length(body), 0) AS body_chars",
+            f"{envelopes.is_malformed('envelope')} AS malformed",
+        )
         return (
-            describe_responses(arriving, self.landing.runs(), PAGED_TABLE_IDS)
-            .selectExpr(*RESPONSE_KEY, "court", "started_at", "landed_at", "body_chars", "malformed")
+            self.landing.join_runs(self.source, measured, self.landing.runs().drop("entity_code"))
             .dropDuplicates(list(RESPONSE_KEY))
             .groupBy("court", F.window("landed_at", "1 hour").start.alias("hour_start"))
             .agg(

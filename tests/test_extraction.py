@@ -72,12 +72,12 @@ def test_a_strict_run_with_a_fault_writes_nothing(spark, landed, tmp_path):
     data_dir = landed(
         entities=ENTITIES,
         listing_runs=[(1, "tjac", "1", MORNING), (2, "tjac", "1", NOON), (3, "tjac", "2", NOON)],
-        pdf_cells=document(1, "sound") + document(2, "a", short_row=True) + document(3, "b", short_row=True),
+        pdf_cells=document(1, "sound") + document(2, "a", short_row=True) + document(3, "b"),
     )
     tjac_listing_export(spark, data_dir, str(tmp_path), strict=True)
-    assert saved_files(tmp_path) == {"tjac/1/ESTADO_2025-01-02.csv": tjac_file("sound")}
+    assert saved_files(tmp_path) == {"tjac/2/ESTADO_2025-01-02.csv": tjac_file("b")}
     failed = run_quarantine(spark, str(tmp_path)).read().where("reason = 'STRICT_FAILURE'")
-    assert_same_rows(failed.select("doc_id"), [(2,), (3,)])
+    assert_same_rows(failed.select("doc_id"), [(2,)])
 
 
 @pytest.fixture
@@ -127,5 +127,6 @@ def test_one_entity_of_any_court_can_be_extracted_alone(spark, two_courts, tmp_p
     ("court", "refusal"), [("tjzz", "UNKNOWN_COURT"), ("tjxx", "NOT_IMPLEMENTED"), ("tjsp", "UNKNOWN_ENTITY")]
 )
 def test_a_wrong_choice_is_reported_and_gives_no_rows(spark, two_courts, caplog, court, refusal):
-    assert single_entity_extraction(spark, two_courts, court, "1").isEmpty()
+    content = single_entity_extraction(spark, two_courts, court, "1")
+    assert content.isEmpty() and content.columns == ["file_name", "record_no", *LAYOUTS["tjsp"].headings]
     assert refusal in caplog.text

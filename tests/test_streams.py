@@ -104,3 +104,10 @@ def test_an_interrupted_backfill_delivers_nothing_twice(spark, landed, tmp_path,
         snapshots.stream_current_snapshots(spark, data_dir, str(tmp_path))
     resumed = snapshots.stream_current_snapshots(spark, data_dir, str(tmp_path))
     assert_same_rows(resumed, stated_rows(data_dir, "stream_current_snapshots")[1])
+
+
+def test_state_is_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, landed, tmp_path):
+    before = spark.conf.getAll
+    dashboard.CellReadings(Landing(spark, landed(**awkward.tables(2))), str(tmp_path)).backfill(1)
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == before
