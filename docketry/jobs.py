@@ -6,17 +6,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from docketry.plans.audits import reports as audit_reports
-from docketry.plans.creditors import folders, lists, processes
+from docketry.plans.creditors import folders, harvest, lists, processes
 from docketry.plans.creditors import reports as creditor_reports
 from docketry.plans.debts import reports as debt_reports
-from docketry.plans.extraction import all_courts, dispatch, exports, links, single_entity, unified
+from docketry.plans.extraction import all_courts, dispatch, exports, fail_fast, links, single_entity, unified
 from docketry.plans.models import claim_exits, column_roles, current_values, segments
 from docketry.plans.snapshots import archive, register, store
 from docketry.streaming import dashboard, paged_feeds, snapshots
 
 _MODULES = (
-    *(all_courts, single_entity, exports, dispatch, unified, links),
-    *(folders, lists, processes, creditor_reports),
+    *(all_courts, fail_fast, single_entity, exports, dispatch, unified, links),
+    *(harvest, folders, lists, processes, creditor_reports),
     *(store, register, archive, debt_reports, audit_reports),
     *(claim_exits, current_values, column_roles, segments),
     *(dashboard, paged_feeds, snapshots),
