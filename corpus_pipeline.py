@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 the columns they were given, further ones included. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from docketry.llm import bpe, mixing, near_duplicates, quality, secret_scans
 from docketry.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, read_table
 from docketry.llm.randomness import RandomnessModel, labelled_samples
 from docketry.llm.vocabularies import tokenizer_file
+from docketry.session import build_session
 from docketry.workspace import materialize
 
 
@@ -62,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
