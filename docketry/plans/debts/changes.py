@@ -16,6 +16,7 @@ from docketry.operators.snapshots import (
     rows_with_neighbour_dates,
     running_down_the_list,
 )
+from docketry.workspace import materialize
 
 SUSPENDED = "SUSPENSO"
 NO_STATUS = "(none)"
@@ -102,7 +103,7 @@ def out_of_turn_exits(saved: DataFrame) -> DataFrame:
     )
     keeps_waiting = f"NOT gone AND NOT {text.upper_trimmed('claim_status')} <=> '{SUSPENDED}'"
     return (
-        running_down_the_list(claims, {"passed_claims": f"CAST({keeps_waiting} AS INT)"})
+        running_down_the_list(materialize(claims, "claim-exits"), {"passed_claims": f"CAST({keeps_waiting} AS INT)"})
         .where("gone AND preferred IS NOT TRUE AND passed_claims > 0")
         .selectExpr(*SNAPSHOT, "claim_no", "next_date", "line_no", "amount", "passed_claims")
     )

@@ -28,12 +28,13 @@ _LOOK_BACK = 2
 def list_files(spark: SparkSession, save_folder: str) -> DataFrame:
     """``path`` and ``size`` of every file below the folder, except under names that start with ``_`` or ``.``.
 
-    The first two levels name courts and entities; the entities' folders are then listed in parallel.
+    The first two levels name courts and entities; the folders of each level are listed in parallel.
     """
     uri = ClusterPath(spark, save_folder).uri()
     columns = "path STRING, size BIGINT"
     root = spark.range(1, numPartitions=1).selectExpr("'' AS path", "CAST(NULL AS BIGINT) AS size")
-    entities = run_in_tasks(root, lambda rows: _expand(_expand(rows, uri), uri), [], columns)
+    courts = run_in_tasks(root, lambda rows: _expand(rows, uri), [], columns)
+    entities = run_in_tasks(deal_out(courts, "path"), lambda rows: _expand(rows, uri), [], columns)
     return checkpoint(
         run_in_tasks(deal_out(entities, "path"), lambda rows: _expand(rows, uri, recursive=True), [], columns)
     )
