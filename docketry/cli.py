@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from docketry.jobs import JOBS, STREAMS
 from docketry.session import build_session
 from docketry.sources.landing import Landing
+from docketry.workspace import scratch_space
 
 # How a job's parameter of each type is given on the command line. Parameters of other types are for Python callers.
 _OPTION_KINDS = {
@@ -65,14 +66,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         return
     job = JOBS[arguments.command]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    result = job(spark, arguments.data_dir, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-        result = spark.read.parquet(arguments.output)
-    if arguments.show:
-        result.show(arguments.show, truncate=False)
-    else:
-        print(f"{arguments.command}: {result.count()} rows")
+    with scratch_space(spark):
+        result = job(spark, arguments.data_dir, **options)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+            result = spark.read.parquet(arguments.output)
+        if arguments.show:
+            result.show(arguments.show, truncate=False)
+        else:
+            print(f"{arguments.command}: {result.count()} rows")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

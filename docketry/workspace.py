@@ -4,13 +4,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.session import is_local
+from docketry.session import is_local, with_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_SETTING = "docketry.scratchName"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. A single-machine session without one gets a temporary folder."""
@@ -28,7 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parents = filter(None, (shared_folder(spark), spark.conf.get(_SCRATCH_SETTING, None)))
+    return "/".join([*parents, f"{purpose}-{uuid.uuid4().hex}"])
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of the block in one new folder, and remove that folder at its end.
+
+    Results that still read such tables must be written elsewhere before the block ends.
+    """
+    name = f"scratch-{uuid.uuid4().hex}"
+    own_folder = f"{shared_folder(spark)}/{name}"
+    try:
+        with with_settings(spark, {_SCRATCH_SETTING: name}):
+            yield
+    finally:
+        _remove(spark, own_folder)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
@@ -49,8 +69,7 @@ class LoopTable:
         previous, self._own_folder = self._own_folder, new_folder(spark, self._purpose)
         current = _written(rows, self._own_folder)
         if previous:
-            superseded = spark._jvm.org.apache.hadoop.fs.Path(previous)
-            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
+            _remove(spark, previous)
         return current
 
 
@@ -70,3 +89,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder to which this module gave a random name earlier in the same run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from docketry.cli import build_parser, run
 from docketry.jobs import JOBS, STREAMS
 from docketry.sources.landing import Landing
-from docketry.workspace import materialize, shared_folder
+from docketry.workspace import materialize, scratch_space, shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.tables import write_table
 
@@ -47,6 +48,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_space_takes_its_own_tables_with_it_and_no_others(spark):
+    earlier, before = materialize(spark.range(3), "numbers"), set(Path(shared_folder(spark)).iterdir())
+    with scratch_space(spark):
+        assert materialize(earlier, "numbers").count() == 3
+    assert set(Path(shared_folder(spark)).iterdir()) == before and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
