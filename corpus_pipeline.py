@@ -14,7 +14,7 @@ from docketry.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, read_table
 from docketry.llm.randomness import RandomnessModel, labelled_samples
 from docketry.llm.vocabularies import tokenizer_file
 from docketry.session import build_session
-from docketry.workspace import materialize
+from docketry.workspace import LoopTable, scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +61,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result to the shared folder for the next stage to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    docs, corpus = read_table(spark, sf_dir, "documents"), LoopTable("corpus")
+    for _, stage in STAGES:
+        docs = corpus.replace(stage(spark, docs, sf_dir))
     return docs
 
 
@@ -73,7 +73,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
     arguments = parser.parse_args()
-    with build_session() as spark:
+    with build_session() as spark, scratch_space(spark):
         run(spark, arguments.data_dir).write.parquet(arguments.output)
 
 
