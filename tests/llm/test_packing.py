@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from docketry.llm import packing, queries
@@ -60,6 +61,21 @@ def _check_layout(folder, shard, segments):
         assert (ids[ends[-1] :] == END).all()
 
 
+def test_a_task_that_dies_after_writing_its_files_leaves_a_whole_corpus(spark, byte_tokenizer, tmp_path, monkeypatch):
+    write = packing._write_shard
+
+    def dying_once(*arguments):
+        listed = write(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return listed
+
+    monkeypatch.setattr(packing, "_write_shard", dying_once)
+    packing.pack_documents(documents(spark, [(n, " a" * n) for n in range(50)]), str(tmp_path), byte_tokenizer[0], 16)
+    unpacked = packing.unpack_documents(spark, str(tmp_path)).selectExpr("doc_id", "length(token_ids) DIV 4")
+    assert_same_rows(unpacked, [(n, n + 1) for n in range(50)])
+
+
 def test_an_empty_corpus_is_written_and_a_corpus_is_never_overwritten(spark, byte_tokenizer, tmp_path):
     assert packing.pack_documents(documents(spark, []), str(tmp_path), byte_tokenizer[0]).collect() == []
     assert packing.unpack_documents(spark, str(tmp_path)).collect() == []
