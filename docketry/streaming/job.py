@@ -19,7 +19,7 @@ from docketry.workspace import new_folder
 DELIVERIES = 3
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
-# Late data is never dropped, so state only grows. Unless the session says otherwise it is kept on disk, not on the heap.
+# Late data is never dropped, so state only grows. Unless the session says otherwise it is kept off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -97,9 +97,11 @@ class StreamJob(ABC):
         rows = self.landing.table(self.source).withColumn("backfill", F.pmod(F.hash(self.delivered_by), deliveries))
         rows.where(F.col("backfill").isin(outstanding)).write.parquet(outbox, partitionBy="backfill")
         for number in outstanding:
-            delivery = ClusterPath(self.spark, f"{outbox}/backfill={number}")
-            delivery.make_folder()
-            delivery.move_into(self.inbox)
+            delivery = f"backfill={number}"
+            # Even an empty delivery needs a file, or no batch would run and create the table.
+            if not ClusterPath(self.spark, outbox).glob(delivery):
+                rows.limit(0).write.parquet(f"{outbox}/{delivery}")
+            ClusterPath(self.spark, f"{outbox}/{delivery}").move_into(self.inbox)
             self.catch_up()
         return self.result()
 
