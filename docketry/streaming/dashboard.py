@@ -18,9 +18,10 @@ class CellReadings(AppendingJob):
     source = "grid_cells"
 
     def new_rows(self, arriving: DataFrame) -> DataFrame:
-        """The readings not seen before; null text counts as empty."""
+        """The readings not seen before; null text counts as empty. The state holds a hash in place of each text."""
         readings = arriving.selectExpr("doc_id", "row_no", "col_no", "coalesce(cell_text, '') AS cell_text")
-        return readings.dropDuplicates()
+        hashed = readings.withColumn("reading", F.xxhash64("cell_text"))
+        return hashed.dropDuplicates(["doc_id", "row_no", "col_no", "reading"]).drop("reading")
 
 
 class GridRows(UpsertingJob):
