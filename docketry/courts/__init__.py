@@ -23,8 +23,8 @@ def across_courts(
 ) -> DataFrame:
     """Parse the courts side by side, reduce each one's parsed rows by ``step``, and return the union, materialized.
 
-    Each raw table is read once. Separate jobs then start far quicker than one plan over all courts, whose every task
-    would carry all the parsers.
+    Each raw row is shuffled and parsed once. Separate jobs start far quicker than one plan over all courts, whose
+    every task would carry all the parsers.
     """
     runs = landing.runs().selectExpr("*", "court AS part")
     courts = landing.in_parts(runs, {layout.court: layout.source for layout in layouts})

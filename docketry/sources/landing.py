@@ -53,6 +53,9 @@ _GATHERERS = {"pdf_cells": gather_tables, "payloads": distinct_pages}
 # The columns that a row's key determines. Nearly all bytes lie in them, and a fingerprint does without them.
 _BULK_COLUMNS = ("cell_text", "body")
 
+# Writing a table out and reading it back costs about as much as scanning it this often.
+_SCANS_WORTH_A_COPY = 3
+
 # Spark does not cut a scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -110,7 +113,7 @@ class Landing:
         """
         unit = _PARSING_UNITS[name]
         how = "inner" if len(runs.columns) > 1 else "left_semi"
-        if self.scan_filter or self._size("listing_runs") <= self.max_broadcast_bytes:
+        if self._can_broadcast_runs():
             return rows.join(F.broadcast(runs), "doc_id", how)
         if len(unit) == 1:
             return rows.join(runs, "doc_id", how)
@@ -132,6 +135,7 @@ class Landing:
         """The folder narrowed to each ``part`` of its ``runs``; ``sources`` names the raw table of every part.
 
         A table that several parts need is read and gathered once, and its :meth:`units` are written out by part.
+        Only where broadcast runs let a few parts each drop the others' rows in the scan is it cheaper to scan again.
         """
 
         def split(name: str) -> DataFrame:
@@ -139,7 +143,8 @@ class Landing:
             units = _gather(name, self._of_runs(name, wanted.select("doc_id", "part")))
             return materialize(units, f"{name}-by-part", partition_by="part")
 
-        shared = [name for name, readers in Counter(sources.values()).items() if readers > 1]
+        max_scans = _SCANS_WORTH_A_COPY if self._can_broadcast_runs() else 1
+        shared = [name for name, readers in Counter(sources.values()).items() if readers > max_scans]
         tables = dict(zip(shared, run_together(self.spark, *(partial(split, name) for name in shared))))
 
         def of_part(part: str, rows: DataFrame) -> DataFrame:
@@ -157,6 +162,9 @@ class Landing:
     def _of_runs(self, name: str, runs: DataFrame) -> DataFrame:
         return self.for_parsing(name, self.join_runs(name, self.table(name).where(self.scan_filter or "true"), runs))
 
+    def _can_broadcast_runs(self) -> bool:
+        return self.scan_filter is not None or self._size("listing_runs") <= self.max_broadcast_bytes
+
     def _size(self, name: str) -> int:
         return ClusterPath(self.spark, self._path(name)).size()
 
