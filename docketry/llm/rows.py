@@ -11,6 +11,9 @@ from docketry.operators.joins import lookup
 WORD = literal(r"[^\x20\x09-\x0D]+")
 LAST_ID = 2**63 - 1
 
+# With nullable fields, as Parquet gives it back: a cast in a join condition would cost the join a shuffle of its own.
+KEY_TYPE = "STRUCT<id: BIGINT, text: BIGINT, rest: BIGINT>"
+
 _MAX_DECISIONS_PER_TASK = 10_000
 
 
@@ -50,7 +53,7 @@ def row_key(docs: DataFrame) -> Column:
         F.expr(f"coalesce(CAST(doc_id AS BIGINT), {LAST_ID})").alias("id"),
         F.expr("xxhash64(text, text IS NULL)").alias("text"),
         F.xxhash64(*(part for value in values for part in (value, value.isNull()))).alias("rest"),
-    )
+    ).cast(KEY_TYPE)
 
 
 def rejoin(docs: DataFrame, decisions: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
