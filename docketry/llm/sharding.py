@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 
 from docketry.llm.rows import rejoin, row_key, uniform
 from docketry.operators.ordering import running_totals
+from docketry.session import with_settings
 from docketry.workspace import materialize
 
+_LEAN_WRITES = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def assign_shards(docs: DataFrame, shard_count: int, seed: int = 0) -> DataFrame:
     """Add to every row its ``shard`` and its ``slot`` in it, both counted from 0 without gaps.
@@ -41,9 +47,11 @@ def write_shards(docs: DataFrame, folder: str, shard_count: int, seed: int = 0)
     """Write the rows of :func:`assign_shards` to the new ``folder`` and return them as read from there.
 
     Each shard is a subfolder ``shard=<n>`` of Parquet files that, in order of their names, hold its slots in order.
-    Many tasks share the writing of a large shard.
+    Many tasks share the writing of a large shard. The assigned rows are staged in the shared folder first, so that the
+    sort samples two columns instead of repeating the join, and the two shuffles never take up disk together.
     """
-    sharded = assign_shards(docs, shard_count, seed)
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.parquet(folder, partitionBy="shard", compression="zstd")
+    with with_settings(docs.sparkSession, _LEAN_WRITES):
+        sharded = materialize(assign_shards(docs, shard_count, seed), "assigned-documents")
+        ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+        ordered.write.parquet(folder, partitionBy="shard")
     return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
