@@ -51,6 +51,10 @@ class MinHash:
                     sets.append(ordered[run_offsets(ordered)[:-1]])
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        """The :meth:`shingle_sets` in a form that Spark can take."""
+        return pa.array([shingles.view(np.int64) for shingles in self.shingle_sets(texts)], pa.list_(pa.int64()))
+
     def sign(self, texts: pa.Array) -> pa.StructArray:
         """The ``SIGNATURE`` of each text."""
         factors, shifts = np.random.RandomState(self.seed).randint(2**32, size=(2, self.samples, 1), dtype=np.uint32)

@@ -20,8 +20,12 @@ from docketry.operators.graphs import connected_components
 from docketry.operators.joins import lookup
 from docketry.workspace import materialize
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
+# Blocks that are paired with each other are this much larger, because every member is sent once per partner block.
+_PAIRED_BLOCK_FACTOR = 4
+# Beyond this many blocks, counting a neighbourhood's shingles costs less than pairing the members that it rules out.
+_MAX_BLOCKS_UNTHINNED = 32
 # Every member weighs this much beyond its text, which bounds the number of members in a block too.
 _MEMBER_BYTES = 4096
 _DIGEST = "unhex(md5(coalesce(CAST(text AS STRING), ''))) AS digest"
@@ -75,7 +79,10 @@ def _grouped_texts(docs: DataFrame, method: MinHash, block_bytes: int) -> DataFr
     nodes = _renamed(nodes, components)
     if crowded.isEmpty():
         return nodes
-    return _renamed(nodes, connected_components(_links(_two_block_tiles(crowded, block_bytes), texts, method)))
+    if not (huge := crowded.where(f"blocks > {_MAX_BLOCKS_UNTHINNED}")).isEmpty():
+        crowded = materialize(lookup(crowded, _loners(huge, texts, method), ["pivot", "node"], "left_anti"), "crowded")
+    tiles = _two_block_tiles(crowded, _PAIRED_BLOCK_FACTOR * block_bytes)
+    return _renamed(nodes, connected_components(_links(tiles, texts, method)))
 
 
 def _signed_texts(docs: DataFrame, method: MinHash) -> DataFrame:
@@ -105,6 +112,25 @@ def _single_block_tiles(members: DataFrame) -> DataFrame:
     )
 
 
+def _loners(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The members that cannot be similar to any other, because too many of their shingles occur in none of them.
+
+    Boilerplate crowds buckets with texts that have little else in common; this takes them out in linear time.
+    """
+    shingles = F.explode(sliced_udf(method.shingle_lists, "ARRAY<BIGINT>")("text")).alias("shingle")
+    unshared = (
+        lookup(members.select("node").distinct(), texts, ["node"], "left")
+        .select("node", shingles)
+        .groupBy("shingle")
+        .agg(*exprs("min(node) AS node", "count(*) AS holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.expr("count(*) AS unshared"))
+    )
+    is_loner = f"100 * (n_shingles - unshared) < {method.min_percent} * n_shingles"
+    return lookup(members, unshared, ["node"]).where(is_loner).select("pivot", "node")
+
+
 def _two_block_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Each block of a neighbourhood's outsiders, alone and paired with every later block; insiders' blocks are last."""
     layouts = (
