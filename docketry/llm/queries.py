@@ -24,6 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A table too small to give every core a split is dealt out, since the work per byte is high."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = ClusterPath(spark, f"{data_dir}/documents.parquet").size() < cores * _SMALLEST_SPLIT_BYTES
+    return docs.repartition(cores) if is_small else docs
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and its verdict under the base rules and those learned from ``labels``."""
     docs = _texts(spark, data_dir)
@@ -68,7 +75,7 @@ def document_shards(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix as large as the corpus."""
-    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), mixing.weights_in_turn(SOURCE_WEIGHTS))
+    plan = mixing.plan_mix(read_documents(spark, data_dir), mixing.weights_in_turn(SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
@@ -117,8 +124,4 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids and texts. A table too small to give every core a split is dealt out, since the work per byte is high."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cores = spark.sparkContext.defaultParallelism
-    is_small = ClusterPath(spark, f"{data_dir}/documents.parquet").size() < cores * _SMALLEST_SPLIT_BYTES
-    return docs.repartition(cores) if is_small else docs
+    return read_documents(spark, data_dir).select("doc_id", "text")

@@ -44,7 +44,8 @@ def model(spark, samples):
 
 def test_base_spans_of_odd_long_and_repeated_rows(spark, model):
     generator = random.Random(0)
-    parts = [*"ToKen secret api_key apikey paſſword = : ' \" short 😀 é".split(), " ", "\n", HEX, HEX[1:], ACCESS, "AKIA"]
+    parts = "ToKen secret api_key apikey paſſword = : ' \" short 😀 é AKIA".split()
+    parts += [" ", "\n", HEX, HEX[1:], ACCESS]
     texts = ["".join(generator.choices(parts, k=12)) for _ in range(1500)]
     rows = [*enumerate([*ODD_TEXTS, "token=secret: abcdefghij", f"é {HEX} " * 30_000, *texts]), (None, HEX), (0, None)]
     scanned = find_secrets(with_clashes(documents(spark, rows), "secrets", "lengths", "span"), model).collect()
@@ -67,7 +68,8 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
 def test_labels_decide_what_the_model_finds(spark):
     samples = [("ab" * 20, True), ("cd" * 20, False), (None, True), ("cdcd", None), ("é", False)]
     model = RandomnessModel.fit(spark.createDataFrame(samples, "token STRING, is_random BOOLEAN"))
-    assert find_secrets(documents(spark, [(1, f"{'cd' * 8} {'ab' * 8}")]), model).first().secrets == [("random", 17, 33)]
+    scanned = find_secrets(documents(spark, [(1, f"{'cd' * 8} {'ab' * 8}")]), model)
+    assert scanned.first().secrets == [("random", 17, 33)]
 
 
 def test_redaction_covers_overlaps_once_and_leaves_the_rest(spark, model):
