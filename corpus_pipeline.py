@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm import bpe, mixing, near_duplicates, quality, secret_scans
-from docketry.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, read_table
+from docketry.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, read_documents, read_table
 from docketry.llm.randomness import RandomnessModel, labelled_samples
 from docketry.llm.vocabularies import tokenizer_file
 from docketry.session import build_session
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result to the shared folder for the next stage to read."""
-    docs, corpus = read_table(spark, sf_dir, "documents"), LoopTable("corpus")
+    docs, corpus = read_documents(spark, sf_dir), LoopTable("corpus")
     for _, stage in STAGES:
         docs = corpus.replace(stage(spark, docs, sf_dir))
     return docs
