@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +20,11 @@ from docketry.llm.batches import (
     window_hashes,
     word_bounds,
 )
+from docketry.llm.rows import KEY_TYPE
 
-KEY = "key STRUCT<id: BIGINT, text: BIGINT, rest: BIGINT>"
 ANCHORS = "ARRAY<STRUCT<anchor: BIGINT, occurrences: BIGINT>>"
-SUFFIXES = f"anchor BIGINT, {KEY}, start INT, end INT, lead_in INT, words BINARY, is_later BOOLEAN"
-MATCHES = f"{KEY}, start INT, end INT, is_later BOOLEAN"
+SUFFIXES = f"anchor BIGINT, key {KEY_TYPE}, start INT, end INT, lead_in INT, words BINARY, is_later BOOLEAN"
+MATCHES = f"key {KEY_TYPE}, start INT, end INT, is_later BOOLEAN"
 CUT = """STRUCT<text: STRING, n_repeated_words: BIGINT, n_removed_words: BIGINT,
     removed_spans: ARRAY<STRUCT<start: BIGINT, end: BIGINT>>>"""
 
@@ -66,7 +65,7 @@ class SparseSuffixes:
                 chosen = _Anchors(self, docs["text"])
                 shared, crowded = (np.isin(chosen.hashes, docs[name].flatten()) for name in ("shared", "crowded"))
                 first, ends = chosen.first_windows, chosen.first_windows + chosen.window_counts - 1 + self.min_words
-                fields = (chosen.hashes, first, ends, chosen.positions - first)
+                fields = (chosen.hashes, first, ends, chosen.positions - first, ends - first)
                 yield from chosen.rows(docs["key"], *(field[shared] for field in fields))
                 if crowded.any():
                     yield from self._dense(docs["key"], chosen, ranges(first[crowded], chosen.window_counts[crowded]))
@@ -98,20 +97,27 @@ class SparseSuffixes:
         is_later, rows = np.nonzero(found.any(axis=2))
         backs, anchors = found[is_later, rows], (suffixes["start"].to_numpy() + lead_in)[rows]
         starts = anchors - (backs.shape[1] - 1 - backs[:, ::-1].argmax(axis=1))
-        ends = anchors - backs.argmax(axis=1) + self.min_words
+        # Counted back from the suffix's end, which in periodic text lies beyond the words that it carries.
+        ends = (suffixes["end"].to_numpy() - lead_out)[rows] - backs.argmax(axis=1) + self.min_words
         fields = [suffixes["key"].take(rows), starts.astype(np.int32), ends.astype(np.int32), is_later > 0]
         return pa.concat_batches([settled, pa.record_batch(fields, settled.schema)])
 
     def _dense(self, keys: pa.Array, chosen: "_Anchors", starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes = mixed(window_hashes(chosen.words, self.min_words)[starts]).view(np.int64)
         is_repeat, is_later = _repeats(hashes, _ranks(keys)[chosen.doc_of(starts)])
-        firsts = starts[~is_later]
-        yield from chosen.rows(keys, hashes[~is_later], firsts, firsts + self.min_words, np.zeros_like(firsts))
+        groups, first, ends = self._stretches(hashes[~is_later], starts[~is_later])
+        yield from chosen.rows(keys, groups, first, ends, np.zeros_like(first), np.full_like(first, self.min_words))
+        by_document = keys.field("text").to_numpy() ^ keys.field("rest").to_numpy()
         for verdict, settled in ((True, starts[is_later]), (False, starts[is_repeat & ~is_later])):
-            runs = run_offsets(settled - np.arange(len(settled)))
-            first, last = settled[runs[:-1]], settled[runs[1:] - 1]
-            spread = mixed(keys.field("rest").to_numpy()[chosen.doc_of(first)].view(np.uint64) + first.view(np.uint64))
-            yield from chosen.rows(keys, spread.view(np.int64), first, last + self.min_words, 0 * first, verdict)
+            groups, first, ends = self._stretches(by_document[chosen.doc_of(settled)], settled)
+            yield from chosen.rows(keys, groups, first, ends, np.zeros_like(first), np.zeros_like(first), verdict)
+
+    def _stretches(self, groups: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The group, start and end of each stretch of overlapping windows of one group, as periodic text has them."""
+        order = np.lexsort((starts, groups))
+        groups, starts = groups[order], starts[order]
+        runs = np.union1d(run_offsets(groups), np.flatnonzero(np.diff(starts) >= self.min_words) + 1)
+        return groups[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1] + self.min_words
 
 
 def cut_matches(texts: pa.Array, matches: pa.ListArray) -> pa.StructArray:
@@ -175,12 +181,13 @@ class _Anchors:
         starts: np.ndarray,
         ends: np.ndarray,
         lead_in: np.ndarray,
+        carried: np.ndarray,
         is_later: bool | None = None,
     ) -> Iterator[pa.RecordBatch]:
-        """Stretches as ``SUFFIXES``: with 32 bits for each word or, if ``is_later`` is known, with none."""
+        """Stretches as ``SUFFIXES``: with 32 bits for each of their first ``carried`` words, or with a verdict."""
         for first in range(0, len(starts), _ROWS_AT_ONCE):
             part = slice(first, first + _ROWS_AT_ONCE)
-            docs, lengths = self.doc_of(starts[part]), ends[part] - starts[part]
+            docs, lengths = self.doc_of(starts[part]), carried[part]
             if is_later is None:
                 words = binaries(offsets_of(lengths), self.words[ranges(starts[part], lengths)].astype(np.uint32))
             else:
