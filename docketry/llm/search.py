@@ -1,15 +1,16 @@
 """Exact top-k inner products, pruned by lengths and partial sums (Teflioudi et al., 2015; Li et al., 2017).
 
 Candidates are cut into blocks by descending length and queries into blocks by id; a task scores one block against
-another. The longest candidates give each query a score to beat, which says how far down the blocks it need go.
+another. A few guiding candidates give each query a score to beat, which says how far down the blocks it need go.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -41,8 +42,8 @@ def top_inner_products(
 
     Args:
         block_values: about how many numbers a block of vectors holds.
-        guide_rows: how many sampled candidates the rotation is fitted on, and how many of the longest set the first
-            scores to beat. Both only speed the search up; every candidate is searched.
+        guide_rows: how many sampled candidates the rotation is fitted on, and how many of the longest join them to
+            set the first scores to beat. Both only speed the search up; every candidate is searched.
     """
     components = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     score_type = "BIGINT" if all(isinstance(kind, IntegralType) for kind in components) else "DOUBLE"
@@ -52,9 +53,10 @@ def top_inner_products(
 
     by_length = candidates.repartitionByRange(math.ceil((count + 1) / block_rows), F.desc("length"), "vec_id", "row_no")
     blocks = materialize(by_length.withColumn("block", F.spark_partition_id()), "vector-blocks")
-    longest = dict(blocks.groupBy("block").agg(F.max("length")).collect())
+    extents = sorted(blocks.groupBy("block").agg(*exprs("max(length) AS longest", "count(*) AS size")).collect())
+    longest = {extent.block: extent.longest for extent in extents}
     sample = bounded_sample(candidates, guide_rows, uniform("vec_id", "row_no")).toArrow()
-    guides = blocks.where(f"block = {min(longest, default=0)}").orderBy(F.desc("length")).limit(guide_rows).toArrow()
+    guides = _guides(blocks, extents, guide_rows, sample)
     scanner = _Scanner.fit(sample, width, k)
 
     def aim(embeddings: pa.Array, ids: pa.Array) -> pa.Array:
@@ -82,6 +84,15 @@ def top_inner_products(
     )
 
 
+def _guides(blocks: DataFrame, extents: list[Row], count: int, sample: pa.Table) -> pa.Table:
+    """The ``count`` longest candidates, and beside them the sample, in case the longest all point one way."""
+    before = accumulate((extent.size for extent in extents), initial=0)
+    leading = [extent.block for extent, rows in zip(extents, before) if rows < count]
+    others = blocks.where(F.col("block").isin(leading)).drop("block").orderBy(F.desc("length")).limit(count).toArrow()
+    is_new = ~np.isin(others["row_no"], sample["row_no"])
+    return pa.concat_tables([sample, others.filter(is_new)], promote_options="default")
+
+
 def _usable(vectors: DataFrame, score_type: str) -> DataFrame:
     """The rows that take part, with their ``length`` and a ``row_no`` that is fixed once they are written."""
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"ARRAY<{score_type}>"))
