@@ -160,7 +160,8 @@ class Landing:
         }
 
     def _of_runs(self, name: str, runs: DataFrame) -> DataFrame:
-        return self.for_parsing(name, self.join_runs(name, self.table(name).where(self.scan_filter or "true"), runs))
+        rows = self.join_runs(name, self.table(name).where(self.scan_filter or "true"), runs)
+        return self.for_parsing(name, rows) if self._can_broadcast_runs() else rows
 
     def _can_broadcast_runs(self) -> bool:
         return self.scan_filter is not None or self._size("listing_runs") <= self.max_broadcast_bytes
