@@ -47,7 +47,11 @@ def top_inner_products(
     """
     components = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     score_type = "BIGINT" if all(isinstance(kind, IntegralType) for kind in components) else "DOUBLE"
-    queries, candidates = _usable(queries, score_type), materialize(_usable(candidates, score_type), "vectors")
+    # The row numbers only have to be distinct, and they are fixed once a table is written.
+    numbered = ("*", "monotonically_increasing_id() AS row_no")
+    queries = _usable(queries, score_type).selectExpr(*numbered)
+    candidates = _without_surplus_copies(_usable(candidates, score_type), k)
+    candidates = materialize(candidates.selectExpr(*numbered), "vectors")
     count, width = candidates.agg(*exprs("count(*)", "greatest(max(size(embedding)), 1)")).first()
     block_rows = max(block_values // width, 1)
 
@@ -84,6 +88,17 @@ def top_inner_products(
     )
 
 
+def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie for every query, so only their k smallest ids, and one in place of the query's own, can win.
+
+    Likewise only k repeats of one row. Spark applies both limits in every task first, so copies are never gathered.
+    """
+    repeat = "row_number() OVER (PARTITION BY embedding, vec_id ORDER BY length) AS repeat"
+    place = "dense_rank() OVER (PARTITION BY embedding ORDER BY vec_id) AS place"
+    ranked = candidates.selectExpr("*", repeat).where(f"repeat <= {k}").selectExpr("*", place)
+    return ranked.where(f"place <= {k + 1}").drop("repeat", "place")
+
+
 def _guides(blocks: DataFrame, extents: list[Row], count: int, sample: pa.Table) -> pa.Table:
     """The ``count`` longest candidates, and beside them the sample, in case the longest all point one way."""
     before = accumulate((extent.size for extent in extents), initial=0)
@@ -94,13 +109,11 @@ def _guides(blocks: DataFrame, extents: list[Row], count: int, sample: pa.Table)
 
 
 def _usable(vectors: DataFrame, score_type: str) -> DataFrame:
-    """The rows that take part, with their ``length`` and a ``row_no`` that is fixed once they are written."""
+    """The rows that take part, with their ``length``."""
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"ARRAY<{score_type}>"))
     # A null component makes the length null, and Spark orders NaN above every number.
     measured = bind(typed, length="sqrt(aggregate(embedding, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x))")
-    return measured.where(f"vec_id IS NOT NULL AND length < {2**31}").selectExpr(
-        "*", "monotonically_increasing_id() AS row_no"
-    )
+    return measured.where(f"vec_id IS NOT NULL AND length < {2**31}")
 
 
 @dataclass(frozen=True)

@@ -42,6 +42,12 @@ def test_odd_and_repeated_rows(spark):
     assert_same_rows(top_inner_products(vectors, vectors, 20), _best(usable, usable, 20))
 
 
+def test_copies_of_the_query_under_its_own_id_leave_room_for_the_others(spark):
+    rows = [(vec_id, [3, 4]) for vec_id in [1] * 50 + [2] * 2 + list(range(3, 50))]
+    wanted = [(1, [3, 4]), (2, [3, 4]), (60, [1, 0])]
+    assert_same_rows(top_inner_products(_vectors(spark, wanted), _vectors(spark, rows), 4), _best(wanted, rows, 4))
+
+
 def test_empty_tables(spark):
     some, none = _vectors(spark, [(1, [1])]), _vectors(spark, [])
     assert all(top_inner_products(*sides, 3).collect() == [] for sides in ((some, none), (none, some), (some, some)))
