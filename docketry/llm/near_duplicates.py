@@ -16,9 +16,9 @@ from docketry.functions.sql import exprs
 from docketry.llm.batches import map_groups, sliced_udf
 from docketry.llm.minhash import SIGNATURE, MinHash
 from docketry.llm.rows import rejoin, row_key
+from docketry.llm.staging import staged
 from docketry.operators.graphs import connected_components
 from docketry.operators.joins import lookup
-from docketry.workspace import materialize
 
 BLOCK_BYTES = 2 * 2**20
 
@@ -61,26 +61,26 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_byt
     nodes = _grouped_texts(docs, method, block_bytes)
     firsts = nodes.where("n_shingles > 0").groupBy("component").agg(F.min("key").alias("key")).select("key")
     wordless = docs.where(r"coalesce(text, '') RLIKE '^[\\x20\\x09-\\x0D]*+\\z'").select(row_key(docs)).distinct()
-    return rejoin(docs, materialize(firsts.union(wordless), "kept-documents"))
+    return rejoin(docs, staged(firsts.union(wordless), "kept-documents"))
 
 
 def _grouped_texts(docs: DataFrame, method: MinHash, block_bytes: int) -> DataFrame:
     """One row per distinct text: its ``digest``, first ``doc_id`` and ``key``, ``n_shingles`` and ``component``."""
-    nodes = materialize(_signed_texts(docs, method), "signatures")
-    members = materialize(_neighbourhoods(nodes), "neighbourhoods")
-    texts = materialize(rejoin(docs, members.select("key", "node").distinct(), ["text"]), "candidate-texts")
+    nodes = staged(_signed_texts(docs, method), "signatures")
+    members = staged(_neighbourhoods(nodes), "neighbourhoods")
+    texts = staged(rejoin(docs, members.select("key", "node").distinct(), ["text"]), "candidate-texts")
 
     blocks = members.groupBy("pivot").agg(F.expr(f"ceil(sum(weight) / {block_bytes}) AS blocks"))
     members = lookup(members.withColumn("component", F.col("node")), blocks, ["pivot"], "left")
     nodes = nodes.selectExpr("digest", "doc_id", "key", "n_shingles", "node AS component")
     components = connected_components(_links(_single_block_tiles(members), texts, method))
 
-    crowded = materialize(_renamed(members.where("blocks > 1 AND node <> pivot"), components), "crowded")
+    crowded = staged(_renamed(members.where("blocks > 1 AND node <> pivot"), components), "crowded")
     nodes = _renamed(nodes, components)
     if crowded.isEmpty():
         return nodes
     if not (huge := crowded.where(f"blocks > {_MAX_BLOCKS_UNTHINNED}")).isEmpty():
-        crowded = materialize(lookup(crowded, _loners(huge, texts, method), ["pivot", "node"], "left_anti"), "crowded")
+        crowded = staged(lookup(crowded, _loners(huge, texts, method), ["pivot", "node"], "left_anti"), "crowded")
     tiles = _two_block_tiles(crowded, _PAIRED_BLOCK_FACTOR * block_bytes)
     return _renamed(nodes, connected_components(_links(tiles, texts, method)))
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from docketry.functions.sql import exprs
 from docketry.llm.batches import map_groups, sliced_udf
 from docketry.llm.rows import packed, row_key, unpacked
+from docketry.llm.staging import staged
 from docketry.llm.suffixes import ANCHORS, CUT, MATCHES, SUFFIXES, SparseSuffixes, cut_matches
 from docketry.operators.joins import lookup
-from docketry.workspace import materialize
 
 
 def remove_repeated_passages(
@@ -36,7 +36,7 @@ def remove_repeated_passages(
     if not 0 < method.anchor_words <= method.min_words:
         raise ValueError("An anchor must have at least one word and fit into a passage")
     keyed = packed(docs, key=row_key(docs.select("doc_id", "text")))
-    wanted = materialize(_shared_anchors(keyed, method, max_group), "shared-anchors")
+    wanted = staged(_shared_anchors(keyed, method, max_group), "shared-anchors")
     suffixes = lookup(keyed, wanted, ["key"]).select("key", F.col("row.text").cast("string"), "shared", "crowded")
     suffixes = suffixes.toDF("key", "text", "shared", "crowded").mapInArrow(method.suffixes, SUFFIXES)
     matches = map_groups(suffixes, "anchor", method.matches, MATCHES, order=["key"], cut_above=max_group)
@@ -44,7 +44,7 @@ def remove_repeated_passages(
 
     cut = sliced_udf(cut_matches, CUT)(F.expr("if(matches IS NULL, '', row.text)"), "matches")
     results = (
-        lookup(keyed, materialize(matches, "repeated-passages"), ["key"], "left")
+        lookup(keyed, staged(matches, "repeated-passages"), ["key"], "left")
         .withColumn("cut", cut)
         .selectExpr(
             "row",
@@ -59,7 +59,7 @@ def remove_repeated_passages(
 def _shared_anchors(keyed: DataFrame, method: SparseSuffixes, max_group: int) -> DataFrame:
     """For each document, its anchors that occur in another one too: those merely ``shared``, and the ``crowded``."""
     choose = sliced_udf(method.anchors, ANCHORS)
-    by_document = materialize(keyed.select("key", choose(F.col("row.text").cast("string")).alias("all")), "anchors")
+    by_document = staged(keyed.select("key", choose(F.col("row.text").cast("string")).alias("all")), "anchors")
     anchors = by_document.selectExpr("key", "inline(all)")
     shared = (
         anchors.groupBy("anchor")

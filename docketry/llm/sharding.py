@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame
 
 from docketry.llm.rows import rejoin, row_key, uniform
+from docketry.llm.staging import lean_writes, staged
 from docketry.operators.ordering import running_totals
-from docketry.session import with_settings
-from docketry.workspace import materialize
-
-_LEAN_WRITES = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
 
 
 def assign_shards(docs: DataFrame, shard_count: int, seed: int = 0) -> DataFrame:
@@ -32,7 +26,7 @@ def assign_shards(docs: DataFrame, shard_count: int, seed: int = 0) -> DataFrame
         f"xxhash64({seed}, key.id, key.text) AS draw",
         "monotonically_increasing_id() AS copy",
     )
-    ranked = running_totals(materialize(keys, "shard-keys"), ["stratum"], ["draw", "key", "copy"], {"rank": "1"})
+    ranked = running_totals(staged(keys, "shard-keys"), ["stratum"], ["draw", "key", "copy"], {"rank": "1"})
     # Each source has a phase of its own; otherwise all the tiny ones would meet in the middle shard.
     spread = ranked.selectExpr("key", "stratum", f"(rank - {uniform(str(seed), 'stratum')}) / rank_total AS fraction")
     places = running_totals(spread, [], ["fraction", "stratum"], {"place": "1"}).selectExpr(
@@ -40,7 +34,7 @@ def assign_shards(docs: DataFrame, shard_count: int, seed: int = 0) -> DataFrame
         f"CAST((place - 1) * {shard_count} DIV place_total AS INT) AS shard",
         f"place - 1 - (shard * place_total + {shard_count - 1}) DIV {shard_count} AS slot",
     )
-    return rejoin(docs, materialize(places, "shard-places"))
+    return rejoin(docs, staged(places, "shard-places"))
 
 
 def write_shards(docs: DataFrame, folder: str, shard_count: int, seed: int = 0) -> DataFrame:
@@ -50,8 +44,8 @@ def write_shards(docs: DataFrame, folder: str, shard_count: int, seed: int = 0)
     Many tasks share the writing of a large shard. The assigned rows are staged in the shared folder first, so that the
     sort samples two columns instead of repeating the join, and the two shuffles never take up disk together.
     """
-    with with_settings(docs.sparkSession, _LEAN_WRITES):
-        sharded = materialize(assign_shards(docs, shard_count, seed), "assigned-documents")
-        ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    sharded = staged(assign_shards(docs, shard_count, seed), "assigned-documents")
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    with lean_writes(docs.sparkSession):
         ordered.write.parquet(folder, partitionBy="shard")
     return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
