@@ -40,7 +40,7 @@ def remove_repeated_passages(
     suffixes = lookup(keyed, wanted, ["key"]).select("key", F.col("row.text").cast("string"), "shared", "crowded")
     suffixes = suffixes.toDF("key", "text", "shared", "crowded").mapInArrow(method.suffixes, SUFFIXES)
     matches = map_groups(suffixes, "anchor", method.matches, MATCHES, order=["key"], cut_above=max_group)
-    matches = matches.groupBy("key").agg(F.expr("collect_list(struct(start, end, is_later)) AS matches"))
+    matches = matches.groupBy("key").agg(F.expr("collect_set(struct(start, end, is_later)) AS matches"))
 
     cut = sliced_udf(cut_matches, CUT)(F.expr("if(matches IS NULL, '', row.text)"), "matches")
     results = (

@@ -59,7 +59,8 @@ class SparseSuffixes:
         words. Those that are equal within the batch are settled at once, as rows without words, and only the first
         document's are passed on, so that a passage found everywhere is no burden to the task that gets it.
         """
-        for batch in batches:
+        for with_repeats in batches:
+            batch = with_repeats.take(np.unique(_ranks(with_repeats["key"]), return_index=True)[1])
             for part in slices(batch["text"]):
                 docs = batch[part]
                 chosen = _Anchors(self, docs["text"])

@@ -50,6 +50,7 @@ def test_odd_long_and_repeated_rows(spark):
     long, passage = prose(1, 60_000), " ".join(prose(2, 55))
     texts = [*ODD_TEXTS, " ".join(long), " ".join(long[-50:]), passage, f"é {passage}\n", " ".join(prose(3, 70))]
     rows = [*enumerate(texts), (None, f"{passage} no id"), (len(texts) - 1, texts[-1]), (len(texts) - 2, texts[-2])]
+    rows += [(None, f"{passage} no id")] * 1500
     docs = with_clashes(documents(spark, rows), "matches", "cut", "shared", "has_repeats")
     cut = remove_repeated_passages(docs)
     assert set(docs.columns) < set(cut.columns)
