@@ -92,9 +92,9 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
 
 
 def _repeated_words(array: str) -> str:
-    """Sorting the windows puts equal ones side by side, so a long text takes n log n steps."""
+    """Sorting the windows by a 64-bit hash puts equal ones side by side, so a long text takes n log n steps."""
     windows = f"""sort_array(transform(slice({array}, 3, size({array})), (third, i) ->
-        struct(concat_ws(' ', {array}[i], {array}[i + 1], third) AS phrase, i AS start)))"""
+        struct(xxhash64({array}[i], {array}[i + 1], third) AS phrase, i AS start)))"""
     repeated = """filter(windows, (own, i) ->
         own.phrase <=> get(windows, i - 1).phrase OR own.phrase <=> get(windows, i + 1).phrase)"""
     covered = f"flatten(transform({repeated}, own -> array(own.start, own.start + 1, own.start + 2)))"
