@@ -55,20 +55,20 @@ def flat_lists(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return offsets_of(pc.list_value_length(values).fill_null(0).to_numpy()), values.flatten()
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut strings, binaries or lists of numbers into stretches of ``SLICE_BYTES`` and at most one value more."""
+def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut strings, binaries or lists of numbers into stretches of ``slice_bytes`` and at most one value more."""
     sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
     starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1] * (4 if pa.types.is_nested(values.type) else 1)
-    return (slice(start, end) for start, end in pairwise(run_offsets(starts // SLICE_BYTES).tolist()))
+    return (slice(start, end) for start, end in pairwise(run_offsets(starts // slice_bytes).tolist()))
 
 
-def sliced_udf(step: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def sliced_udf(step: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that calls ``step`` on :func:`slices` of its arguments, as sized by the first."""
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for part in slices(columns[0]):
+            for part in slices(columns[0], slice_bytes):
                 yield step(*(column[part] for column in columns))
 
     return F.arrow_udf(run, returns)

@@ -19,7 +19,9 @@ from docketry.llm.rows import packed, unpacked
 from docketry.llm.vocabularies import ByteVocabulary, load_byte_vocabulary
 
 # How many encoded pre-tokens, and how many judged pairs, a task remembers.
-_MAX_REMEMBERED = 600_000
+_MAX_REMEMBERED = 300_000
+# What is remembered spans slices, so small ones lose little time and save much memory.
+_SLICE_BYTES = 2**20
 _NEVER = 2**31
 
 
@@ -30,7 +32,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, as_bytes: bool = False) -
     own id. Null and empty texts have no ids. Every row is encoded alone, without a shuffle, whatever its length.
     """
     codec = Codec(load_byte_vocabulary(tokenizer_path))
-    encode = sliced_udf(lambda texts: codec.encode(texts, as_bytes), _id_type(as_bytes))
+    encode = sliced_udf(lambda texts: codec.encode(texts, as_bytes), _id_type(as_bytes), _SLICE_BYTES)
     return docs.withColumn("token_ids", encode(F.col("text").cast("string")))
 
 
@@ -51,7 +53,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, as_bytes: bool = Fal
         ids = codec.encode(texts, as_bytes)
         return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
-    trip = sliced_udf(both_ways, f"STRUCT<token_ids: {_id_type(as_bytes)}, decoded: STRING>")
+    trip = sliced_udf(both_ways, f"STRUCT<token_ids: {_id_type(as_bytes)}, decoded: STRING>", _SLICE_BYTES)
     coded = packed(docs, coded=trip(F.col("text").cast("string")))
     return unpacked(coded.select("row", "coded.*"), "token_ids", "decoded")
 
