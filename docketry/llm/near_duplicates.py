@@ -20,12 +20,12 @@ from docketry.llm.staging import staged
 from docketry.operators.graphs import connected_components
 from docketry.operators.joins import lookup
 
-BLOCK_BYTES = 2 * 2**20
+BLOCK_BYTES = 2**20
 
 # Blocks that are paired with each other are this much larger, because every member is sent once per partner block.
-_PAIRED_BLOCK_FACTOR = 4
+_PAIRED_BLOCK_FACTOR = 8
 # Beyond this many blocks, counting a neighbourhood's shingles costs less than pairing the members that it rules out.
-_MAX_BLOCKS_UNTHINNED = 32
+_MAX_BLOCKS_UNTHINNED = 64
 # Every member weighs this much beyond its text, which bounds the number of members in a block too.
 _MEMBER_BYTES = 4096
 _DIGEST = "unhex(md5(coalesce(CAST(text AS STRING), ''))) AS digest"
