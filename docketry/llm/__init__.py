@@ -3,4 +3,7 @@
 Documents are rows with an integer ``doc_id`` and a ``text``; sharding and mixing also read ``source``. Any value may
 be null and any row may be repeated. Further columns, whatever their names, do not change a result. An operator that
 returns its input columns passes them through, but for those named like one of its results, which it replaces.
+
+Parquet does not check that strings are UTF-8, and crawled ones often are not. Wherever an operator reads words or
+characters, each malformed stretch of bytes counts as U+FFFD. A text that is rewritten is also returned that way.
 """

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.batches import binaries, flat_bytes, flat_lists, lists, sliced_udf
-from docketry.llm.rows import packed, unpacked
+from docketry.llm.rows import packed, unpacked, well_formed
 from docketry.llm.vocabularies import ByteVocabulary, load_byte_vocabulary
 
 # How many encoded pre-tokens, and how many judged pairs, a task remembers.
@@ -33,7 +33,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, as_bytes: bool = False) -
     """
     codec = Codec(load_byte_vocabulary(tokenizer_path))
     encode = sliced_udf(lambda texts: codec.encode(texts, as_bytes), _id_type(as_bytes), _SLICE_BYTES)
-    return docs.withColumn("token_ids", encode(F.col("text").cast("string")))
+    return docs.withColumn("token_ids", encode(F.expr(well_formed("text"))))
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -54,7 +54,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, as_bytes: bool = Fal
         return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
     trip = sliced_udf(both_ways, f"STRUCT<token_ids: {_id_type(as_bytes)}, decoded: STRING>", _SLICE_BYTES)
-    coded = packed(docs, coded=trip(F.col("text").cast("string")))
+    coded = packed(docs, coded=trip(F.expr(well_formed("text"))))
     return unpacked(coded.select("row", "coded.*"), "token_ids", "decoded")
 
 

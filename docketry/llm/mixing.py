@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.sql import exprs
-from docketry.llm.rows import WORD, rejoin, row_key, uniform
+from docketry.llm.rows import WORD, rejoin, row_key, uniform, well_formed
 from docketry.operators.joins import lookup
 from docketry.operators.ordering import running_totals
 from docketry.workspace import materialize
@@ -15,7 +15,8 @@ from docketry.workspace import materialize
 Weighting = Callable[[DataFrame], DataFrame]
 
 # A quality weight for corpora that bring none: the share of a text that is not markup symbols, to the fourth power.
-PROSE_SHARE = "pow(octet_length(regexp_replace(text, '[#*$%&|<>!]+', '')) / greatest(octet_length(text), 1), 4)"
+PROSE_SHARE = f"""pow(octet_length(regexp_replace({well_formed("text")}, '[#*$%&|<>!]+', ''))
+    / greatest(octet_length({well_formed("text")}), 1), 4)"""
 
 _LEAST_QUALITY = 1e-100
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docketry.functions.sql import exprs
 from docketry.llm.batches import map_groups, sliced_udf
 from docketry.llm.minhash import SIGNATURE, MinHash
-from docketry.llm.rows import rejoin, row_key
+from docketry.llm.rows import rejoin, row_key, well_formed
 from docketry.llm.staging import staged
 from docketry.operators.graphs import connected_components
 from docketry.operators.joins import lookup
@@ -68,7 +68,8 @@ def _grouped_texts(docs: DataFrame, method: MinHash, block_bytes: int) -> DataFr
     """One row per distinct text: its ``digest``, first ``doc_id`` and ``key``, ``n_shingles`` and ``component``."""
     nodes = staged(_signed_texts(docs, method), "signatures")
     members = staged(_neighbourhoods(nodes), "neighbourhoods")
-    texts = staged(rejoin(docs, members.select("key", "node").distinct(), ["text"]), "candidate-texts")
+    texts = rejoin(docs, members.select("key", "node").distinct(), ["text"])
+    texts = staged(texts.withColumn("text", F.expr(well_formed("text"))), "candidate-texts")
 
     blocks = members.groupBy("pivot").agg(F.expr(f"ceil(sum(weight) / {block_bytes}) AS blocks"))
     members = lookup(members.withColumn("component", F.col("node")), blocks, ["pivot"], "left")
@@ -88,7 +89,7 @@ def _grouped_texts(docs: DataFrame, method: MinHash, block_bytes: int) -> DataFr
 def _signed_texts(docs: DataFrame, method: MinHash) -> DataFrame:
     signed = docs.select(
         row_key(docs).alias("key"),
-        sliced_udf(method.sign, SIGNATURE)(F.col("text").cast("string")).alias("signature"),
+        sliced_udf(method.sign, SIGNATURE)(F.expr(well_formed("text"))).alias("signature"),
         *exprs("doc_id", _DIGEST, f"octet_length(text) + {_MEMBER_BYTES} AS weight"),
     )
     of_text = exprs("min(doc_id) AS doc_id", "min(key) AS key", "max(weight) AS weight", "first(signature) AS first")

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.llm.batches import binaries, flat_lists, lists, offsets_of, ranges, run_offsets, slices
+from docketry.llm.rows import well_formed
 from docketry.llm.token_counts import ArrayMerger
 from docketry.llm.vocabularies import load_byte_vocabulary
 from docketry.paths import ClusterPath, open_folder
@@ -57,7 +58,7 @@ def pack_documents(
                 name = f"{TaskContext.get().partitionId():06d}-{number:04d}"
                 yield _write_shard(encoded, name, staging, row_length, end_id)
 
-        texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
+        texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{well_formed('text')} AS text")
         texts.mapInArrow(pack, MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(docs.sparkSession, folder)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.sql import aliased, first_that_applies, let
 from docketry.llm.decision_lists import Rule, learn_rules
-from docketry.llm.rows import WORD, bounded_sample, packed, uniform, unpacked, words
+from docketry.llm.rows import WORD, bounded_sample, packed, uniform, unpacked, well_formed, words
 from docketry.workspace import materialize
 
 SYMBOLS = "'[#*$%&|<>]+'"
@@ -86,7 +86,8 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
     }
     fields = f"struct({', '.join(f'CAST({count} AS BIGINT) AS {name}' for name, count in counts.items())})"
     lines = rf"filter(split(body, '\n'), line -> line RLIKE {WORD})"
-    statistics = let("body", "coalesce(text, '')", let("words", words("body"), let("lines", lines, fields)))
+    body = f"coalesce({well_formed('text')}, '')"
+    statistics = let("body", body, let("words", words("body"), let("lines", lines, fields)))
     # A generator keeps Catalyst from copying the statistics into the filters that test them.
     return rows.selectExpr("*", f"inline(array({statistics}))").selectExpr("*", *aliased(RATES))
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from docketry.functions.sql import exprs
 from docketry.llm.batches import map_groups, sliced_udf
-from docketry.llm.rows import packed, row_key, unpacked
+from docketry.llm.rows import packed, row_key, unpacked, well_formed
 from docketry.llm.staging import staged
 from docketry.llm.suffixes import ANCHORS, CUT, MATCHES, SUFFIXES, SparseSuffixes, cut_matches
 from docketry.operators.joins import lookup
 
+_TEXT = well_formed("row.text")
+
 
 def remove_repeated_passages(
     docs: DataFrame, method: SparseSuffixes = SparseSuffixes(), max_group: int = 1024
@@ -37,18 +39,18 @@ def remove_repeated_passages(
         raise ValueError("An anchor must have at least one word and fit into a passage")
     keyed = packed(docs, key=row_key(docs.select("doc_id", "text")))
     wanted = staged(_shared_anchors(keyed, method, max_group), "shared-anchors")
-    suffixes = lookup(keyed, wanted, ["key"]).select("key", F.col("row.text").cast("string"), "shared", "crowded")
+    suffixes = lookup(keyed, wanted, ["key"]).select("key", F.expr(_TEXT), "shared", "crowded")
     suffixes = suffixes.toDF("key", "text", "shared", "crowded").mapInArrow(method.suffixes, SUFFIXES)
     matches = map_groups(suffixes, "anchor", method.matches, MATCHES, order=["key"], cut_above=max_group)
     matches = matches.groupBy("key").agg(F.expr("collect_set(struct(start, end, is_later)) AS matches"))
 
-    cut = sliced_udf(cut_matches, CUT)(F.expr("if(matches IS NULL, '', row.text)"), "matches")
+    cut = sliced_udf(cut_matches, CUT)(F.expr(f"if(matches IS NULL, '', {_TEXT})"), "matches")
     results = (
         lookup(keyed, staged(matches, "repeated-passages"), ["key"], "left")
         .withColumn("cut", cut)
         .selectExpr(
             "row",
-            "if(matches IS NULL, row.text, cut.text) AS text",
+            "if(cut.n_removed_words = 0, row.text, cut.text) AS text",
             "matches IS NOT NULL AS has_repeats",
             "cut.* EXCEPT (text)",
         )
@@ -59,7 +61,7 @@ def remove_repeated_passages(
 def _shared_anchors(keyed: DataFrame, method: SparseSuffixes, max_group: int) -> DataFrame:
     """For each document, its anchors that occur in another one too: those merely ``shared``, and the ``crowded``."""
     choose = sliced_udf(method.anchors, ANCHORS)
-    by_document = staged(keyed.select("key", choose(F.col("row.text").cast("string")).alias("all")), "anchors")
+    by_document = staged(keyed.select("key", choose(F.expr(_TEXT)).alias("all")), "anchors")
     anchors = by_document.selectExpr("key", "inline(all)")
     shared = (
         anchors.groupBy("anchor")

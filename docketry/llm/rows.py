@@ -17,6 +17,11 @@ KEY_TYPE = "STRUCT<id: BIGINT, text: BIGINT, rest: BIGINT>"
 _MAX_DECISIONS_PER_TASK = 10_000
 
 
+def well_formed(text: str) -> str:
+    """``text`` with U+FFFD for each malformed stretch of UTF-8, so that Spark and Python see the same characters."""
+    return f"make_valid_utf8(CAST({text} AS STRING))"
+
+
 def words(text: str) -> str:
     """The runs of ``text`` between ASCII white space; none for null."""
     return f"regexp_extract_all(coalesce({text}, ''), {WORD}, 0)"

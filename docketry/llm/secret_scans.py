@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.sql import bind, let, literal
 from docketry.llm.randomness import RandomnessModel
-from docketry.llm.rows import packed, unpacked
+from docketry.llm.rows import packed, unpacked, well_formed
 
 RANDOM = "random"
 MIN_BITS = 12.0
@@ -46,7 +46,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_
 
     Every row is scanned alone and whole, without a shuffle. Null and empty texts have no secrets.
     """
-    return unpacked(bind(packed(docs, text="coalesce(text, '')"), secrets=_secrets(model, min_bits)), "secrets")
+    return unpacked(_scanned(docs, model, min_bits), "secrets")
 
 
 def redact_secrets(
@@ -65,9 +65,12 @@ def redact_secrets(
     cut = "substring(wide, 4 * gap.low + 1, 4 * (gap.high - gap.low))"
     pieces = f"transform({gaps}, gap -> substring(decode(concat(encode('.', 'UTF-32'), {cut}), 'UTF-32'), 2))"
     redacted = let("wide", "encode(text, 'UTF-32')", f"array_join({pieces}, {literal(placeholder)})")
-    scanned = bind(packed(docs, text="coalesce(text, '')"), secrets=_secrets(model, min_bits))
     text = F.expr(f"if(size(secrets) = 0, row.text, {redacted})")
-    return unpacked(scanned.select(F.col("row").withField("text", text).alias("row")))
+    return unpacked(_scanned(docs, model, min_bits).select(F.col("row").withField("text", text).alias("row")))
+
+
+def _scanned(docs: DataFrame, model: RandomnessModel, min_bits: float) -> DataFrame:
+    return bind(packed(docs, text=f"coalesce({well_formed('text')}, '')"), secrets=_secrets(model, min_bits))
 
 
 def _secrets(model: RandomnessModel, min_bits: float) -> str:

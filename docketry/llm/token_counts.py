@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.batches import flat_lists, lists, offsets_of, sliced_udf
+from docketry.llm.rows import well_formed
 from docketry.llm.vocabularies import ByteVocabulary, PieceVocabulary, load_vocabulary
 
 # A step makes one merge per sequence, so its cost grows with the square of the length. Longer ones use a heap.
@@ -25,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     is counted alone, without a shuffle, and a text of any length is counted whole.
     """
     count = sliced_udf(ArrayMerger(load_vocabulary(tokenizer_path)).count, "BIGINT")
-    return docs.withColumn("n_tokens", count(F.col("text").cast("string")))
+    return docs.withColumn("n_tokens", count(F.expr(well_formed("text"))))
 
 
 class ArrayMerger:
