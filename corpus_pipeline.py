@@ -35,7 +35,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until the sources, of which null is one, have their weights. Repeats keep their id."""
-    return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.weights_in_turn(SOURCE_WEIGHTS)))
+    return mixing.mix_documents(docs, mixing.weights_in_turn(SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.sql import exprs
-from docketry.llm.rows import WORD, rejoin, row_key, uniform, well_formed
+from docketry.llm.rows import WORD, packed, rejoin, row_key, uniform, unpacked, well_formed
 from docketry.operators.joins import lookup
 from docketry.operators.ordering import running_totals
 from docketry.workspace import materialize
@@ -18,7 +18,11 @@ Weighting = Callable[[DataFrame], DataFrame]
 PROSE_SHARE = f"""pow(octet_length(regexp_replace({well_formed("text")}, '[#*$%&|<>!]+', ''))
     / greatest(octet_length({well_formed("text")}), 1), 4)"""
 
+# A cut-off has a fixed size of about 130 bytes, whatever the name of its source.
+MAX_BROADCAST_SOURCES = 100_000
+
 _LEAST_QUALITY = 1e-100
+_STRATUM = "xxhash64(CAST(source AS STRING), source IS NULL)"
 
 
 def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -62,28 +66,26 @@ def plan_mix(
         size: a row's size, such as its tokens; by default its words. Null counts 0.
 
     Returns:
-        For every input row its ``key``, ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``,
-        and the size ``taken`` with repeats counted. Running sizes are summed in ranges, never a source at a time.
+        For every input row its ``key``, ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``draw``,
+        ``copies``, and the size ``taken`` with repeats counted. Sizes are summed in ranges, never a source at a time.
     """
     size = F.expr(f"regexp_count(text, {WORD})") if size is None else size
-    quality = (F.expr(PROSE_SHARE) if quality is None else quality).cast("double")
-    measured = docs.select(
-        row_key(docs).alias("key"),
-        *exprs("doc_id", "CAST(source AS STRING) AS source", "monotonically_increasing_id() AS copy"),
-        F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LEAST_QUALITY)).alias("quality"),
-    ).selectExpr(
-        "* EXCEPT (quality)",
-        "xxhash64(source, source IS NULL) AS stratum",
-        f"-ln({uniform(str(seed), 'key.id', 'key.text')}) / quality AS draw",
+    measured = _with_draws(
+        docs,
+        quality,
+        seed,
+        doc_id="doc_id",
+        source="CAST(source AS STRING)",
+        copy="monotonically_increasing_id()",
+        size=F.greatest(size.cast("bigint"), F.lit(0)),
     )
-    measured = materialize(measured, "mix-sizes")
+    measured = materialize(measured.drop("row"), "mix-sizes")
     sources = measured.groupBy("stratum", "source").agg(F.sum("size").alias("source_size"))
     targets = _targets(weighting(sources), total_share, max_epochs)
 
     drawn = running_totals(measured, ["stratum"], ["draw", "key", "copy"], {"so_far": "size"})
     return lookup(drawn, targets, ["stratum"], "left").selectExpr(
-        *("key", "doc_id", "source", "size", "source_size", "target"),
+        *("key", "doc_id", "source", "size", "source_size", "target", "draw"),
         "epochs + CAST(so_far - size / 2 < target - epochs * source_size AS INT) AS copies",
         "copies * size AS taken",
     )
@@ -95,6 +97,48 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return rejoin(docs, materialize(copies, "mix-copies"))
 
 
+def mix_documents(
+    docs: DataFrame,
+    weighting: Weighting,
+    total_share: float = 1.0,
+    max_epochs: int = 3,
+    quality: Column | None = None,
+    size: Column | None = None,
+    seed: int = 0,
+    max_broadcast_sources: int = MAX_BROADCAST_SOURCES,
+) -> DataFrame:
+    """The rows that :func:`apply_mix` gives for the :func:`plan_mix` of these arguments, without shuffling the texts.
+
+    A source's rows are taken in the order of their draws, so one cut-off sums up its plan: each row draws again where
+    it lies and compares. ``quality`` must therefore depend on the row alone. The plan is joined to the texts only for
+    repeats of one row that fall on both sides of a cut-off, or if there are more than ``max_broadcast_sources``.
+    """
+    plan = plan_mix(docs, weighting, total_share, max_epochs, quality, size, seed)
+    plan = materialize(plan.selectExpr("key", "draw", "copies", f"{_STRATUM} AS stratum"), "mix-plan")
+    # Copies never increase along the draws, so these are the rows on either side of the cut-off.
+    sides = exprs("max(struct(copies, draw, key)) AS before", "min(struct(copies, draw, key)) AS after")
+    cutoffs = materialize(plan.groupBy("stratum").agg(*sides), "mix-cutoffs")
+    splits_repeats = "before.key = after.key AND before.copies > after.copies"
+    source_count, split_count = cutoffs.agg(*exprs("count(*)", f"count_if({splits_repeats})")).first()
+    if source_count > max_broadcast_sources:
+        return apply_mix(docs, plan)
+
+    placed, planned = (rows.join(F.broadcast(cutoffs), "stratum") for rows in (_with_draws(docs, quality, seed), plan))
+    is_split = f"{splits_repeats} AND key = before.key"
+    copies = "if((draw, key) <= (before.draw, before.key), before.copies, after.copies)"
+    mixed = unpacked(placed.where(f"NOT ({is_split})").selectExpr("row", f"explode(array_repeat(0, {copies}))"))
+    return mixed.union(apply_mix(unpacked(placed.where(is_split)), planned.where(is_split))) if split_count else mixed
+
+
+def _with_draws(docs: DataFrame, quality: Column | None, seed: int, **columns: Column | str) -> DataFrame:
+    """The packed rows with the given columns, their ``key``, their source's ``stratum`` and their ``draw``."""
+    quality = (F.expr(PROSE_SHARE) if quality is None else quality).cast("double")
+    quality = F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LEAST_QUALITY))
+    weighed = packed(docs, key=row_key(docs), stratum=_STRATUM, quality=quality, **columns)
+    draw = f"-ln({uniform(str(seed), 'key.id', 'key.text')}) / quality AS draw"
+    return weighed.selectExpr("* EXCEPT (quality)", draw)
+
+
 def _targets(sources: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
     """Each source gets its weight times a common level, or its limit if that is less.
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.llm import queries
-from docketry.llm.mixing import apply_mix, plan_mix, weights_by_name, weights_in_turn
-from tests.llm.support import ODD_TEXTS, WORD, documents, texts_in, with_clashes
+from docketry.llm.mixing import apply_mix, mix_documents, plan_mix, weights_by_name, weights_in_turn
+from tests.llm.support import ODD_TEXTS, WORD, documents, plan_of, texts_in, with_clashes
 from tests.support.compare import assert_same_rows
 
 IN_TURN = weights_in_turn([1, 2, 3])
@@ -72,9 +72,30 @@ def test_odd_long_and_repeated_rows(spark):
     assert_same_rows(mixed.select("doc_id", "source"), [(r.doc_id, r.source) for r in planned for _ in range(r.copies)])
 
 
+@pytest.mark.parametrize("max_broadcast_sources", [100, 2])
+def test_cutoffs_give_the_planned_rows_even_where_they_fall_among_repeats(spark, max_broadcast_sources):
+    rows = [(i, text, "odd") for i, text in enumerate(ODD_TEXTS)]
+    rows += [(100 + n, "w#" * (n % 4) + " w" * (n % 9), ("a", None)[n % 2]) for n in range(300)]
+    rows += [(None, None, "void"), *[(7, "same " * 7, "copies")] * 200]
+    docs = with_clashes(documents(spark, rows), "before", "after", "draw", "stratum", "col")
+    planned = plan_mix(docs, IN_TURN, seed=5).collect()
+    assert len({row.copies for row in planned if row.source == "copies"}) == 2
+
+    mixed = mix_documents(docs, IN_TURN, seed=5, max_broadcast_sources=max_broadcast_sources)
+    assert mixed.columns == docs.columns
+    assert_same_rows(mixed.select("doc_id", "source"), [(r.doc_id, r.source) for r in planned for _ in range(r.copies)])
+
+
+def test_mixing_shuffles_no_text(spark, samples):
+    docs = queries.read_table(spark, samples, "documents")
+    mixed = mix_documents(docs, IN_TURN)
+    assert "Exchange" not in plan_of(mixed).replace("BroadcastExchange", "")
+    assert_same_rows(mixed, apply_mix(docs, plan_mix(docs, IN_TURN)).collect())
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
-    assert apply_mix(docs, plan_mix(docs, IN_TURN)).collect() == []
+    assert apply_mix(docs, plan_mix(docs, IN_TURN)).collect() == mix_documents(docs, IN_TURN).collect() == []
 
 
 def test_samples(spark, samples):
