@@ -93,10 +93,16 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
 
 
 def _repeated_words(array: str) -> str:
-    """Sorting the windows by a 64-bit hash puts equal ones side by side, so a long text takes n log n steps."""
-    windows = f"""sort_array(transform(slice({array}, 3, size({array})), (third, i) ->
-        struct(xxhash64({array}[i], {array}[i + 1], third) AS phrase, i AS start)))"""
-    repeated = """filter(windows, (own, i) ->
-        own.phrase <=> get(windows, i - 1).phrase OR own.phrase <=> get(windows, i + 1).phrase)"""
-    covered = f"flatten(transform({repeated}, own -> array(own.start, own.start + 1, own.start + 2)))"
-    return let("windows", windows, f"size(array_distinct({covered}))")
+    """Sorting the windows' 64-bit hashes shows which repeat; bare numbers sort far faster than with their positions.
+
+    The windows are then walked in step with the ``unique`` ones, which keep their order, to add up what the others
+    cover. ``overlap`` is how many words of a window earlier repeats have covered. A long text takes n log n steps.
+    """
+    windows = f"transform(slice({array}, 3, size({array})), (third, i) -> xxhash64({array}[i], {array}[i + 1], third))"
+    repeated = let("sorted", "sort_array(windows)", "filter(sorted, (own, i) -> own = get(sorted, i - 1))")
+    covered = """aggregate(windows, struct(0 AS passed, 0 AS overlap, 0 AS covered), (walk, own) ->
+        if(own = get(unique, walk.passed),
+            struct(walk.passed + 1 AS passed, if(walk.overlap = 2, 1, 0) AS overlap, walk.covered AS covered),
+            struct(walk.passed AS passed, 2 AS overlap, walk.covered + 3 - walk.overlap AS covered))).covered"""
+    counted = let("unique", "array_except(windows, repeated)", covered)
+    return let("windows", windows, let("repeated", repeated, f"if(size(repeated) = 0, 0, {counted})"))

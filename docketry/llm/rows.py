@@ -24,7 +24,8 @@ def well_formed(text: str) -> str:
 
 def words(text: str) -> str:
     """The runs of ``text`` between ASCII white space; none for null."""
-    return f"regexp_extract_all(coalesce({text}, ''), {WORD}, 0)"
+    # Splitting at one plain character bypasses the regular expression engine, which is slow to extract many matches.
+    return rf"array_remove(split(regexp_replace(coalesce({text}, ''), '[\\x09-\\x0D]', ' '), ' '), '')"
 
 
 def uniform(*parts: str) -> str:
