@@ -110,6 +110,13 @@ def word_bounds(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The offsets of the texts in the sequence of all their runs between ASCII white space, and that sequence."""
+    offsets, pieces = flat_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
+    is_word = pc.binary_length(pieces).to_numpy() > 0
+    return offsets_of(is_word)[offsets], pieces.filter(is_word)
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets of the texts in the sequence of all their words, and a 64-bit hash of each word."""
     offsets, pieces = flat_lists(pc.ascii_split_whitespace(texts))
