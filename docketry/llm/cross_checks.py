@@ -38,3 +38,22 @@ SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DE
 FROM scores
 QUALIFY rank <= 20
 """
+
+LICENSE_PHRASES = r"""
+WITH
+worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents),
+phrases(label, phrase) AS (VALUES
+    ('cc-by', ['cc', 'by']), ('gpl', ['general', 'public', 'license']), ('reserved', ['all', 'rights', 'reserved'])),
+places AS (
+    SELECT doc_id, label, unnest(list_filter(range(len(words)), lambda i: words[i + 1] = phrase[1]
+        AND words[i + 2] = phrase[2] AND (len(phrase) = 2 OR words[i + 3] = phrase[3]))) AS word
+    FROM worded, phrases)
+SELECT doc_id, len(words) AS n_words, count(word) AS n_base, min(word) AS first_word, max(word) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM worded LEFT JOIN places USING (doc_id)
+GROUP BY ALL
+"""

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.functions.sql import bind
 from docketry.llm import bpe, mixing, near_duplicates, packing, quality, search, secret_scans, sharding, token_counts
+from docketry.llm.licenses import scan_licenses
+from docketry.llm.periodic_runs import collapse_runs, most_repeated
 from docketry.llm.randomness import RandomnessModel, labelled_samples
 from docketry.llm.repeated_passages import remove_repeated_passages
 from docketry.llm.vocabularies import tokenizer_file
@@ -123,5 +126,32 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs, its most repeated run, and digests of all runs and of the collapsed text."""
+    listed = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    return bind(collapse_runs(docs.select("doc_id", "text")), best=most_repeated("runs")).selectExpr(
+        "doc_id",
+        "CAST(size(runs) AS BIGINT) AS n_runs",
+        "best.*",
+        "1000 * best.length DIV best.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has one of the fixed license phrases, and its labels once the templates are matched too."""
+    return scan_licenses(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(mentions) AS BIGINT) AS n_base",
+        "array_min(mentions.word) AS first_word",
+        "array_max(mentions.word) AS last_word",
+        "array_join(sort_array(array_distinct(mentions.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
