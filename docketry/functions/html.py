@@ -1,8 +1,8 @@
 """Selecting elements and text from server-made HTML with regular expressions.
 
-This covers what the courts' and administrators' servers emit: flat tables, closed lower-case tags, attributes in
-either kind of quotes and the six entities below. Repetition is possessive, so such markup is matched in linear time
-and constant stack however long a page is.
+This covers what the courts' and administrators' servers emit: closed lower-case tags, and attributes in either kind of
+quotes. Only the six entities below are decoded, so pass a page through :func:`docketry.functions.references.simplified`
+first. Repetition is possessive, so markup is matched in linear time and constant stack however long a page is.
 """
 
 import re
@@ -44,6 +44,26 @@ def contents(html: str, tag: str, selector: str = "") -> str:
     return f"regexp_extract_all({html}, {literal(_element(tag, selector))}, 1)"
 
 
+def outer_elements(html: str, tag: str) -> str:
+    """Like :func:`elements` for a tag that nests, such as ``td``: the outermost ones, each with all that it encloses.
+
+    As many such elements have ended as have started before an outermost start tag, and after an outermost end tag.
+    """
+    pieces = f"split(concat(' ', {html}), {literal(f'(?=</?{tag}{_NAME_END}{_REST_OF_TAG}(?<!/>))')})"
+    starts, ends = (
+        f"""filter(filter(sequence(0, size(pieces) - 1), i -> startswith(pieces[i], '{opening}{tag}')),
+            (place, alike_before) -> place = 2 * alike_before + {offset})"""
+        for opening, offset in (("<", 1), ("</", 2))
+    )
+    joined = "array_join(slice(pieces, start + 1, greatest(coalesce(stop, size(pieces)) - start, 1)), '')"
+    return let("pieces", pieces, f"array_compact(zip_with({starts}, {ends}, (start, stop) -> {joined}))")
+
+
+def has_table(html: str) -> str:
+    """Whether some rows hold a table, and therefore need :func:`outer_elements`."""
+    return f"contains({html}, '<table')"
+
+
 def contents_of_any(html: str, selector: str) -> str:
     """The array of the inner HTML of the selected elements, whatever their tag and however deeply they nest.
 
@@ -91,10 +111,36 @@ def whole_text(html: str) -> str:
 
 def stripped_text(html: str) -> str:
     """The stretches between tags, each decoded and trimmed, run together: ``<b> a </b> <i>b</i>`` gives ``ab``."""
-    pieces = f"transform(split({html}, {literal(_ANY_TAG)}), piece -> {trim(decode_entities('piece'))})"
+    pieces = f"transform({text_pieces(html)}, piece -> {piece_text('piece')})"
     return f"if({_has_markup(html)}, array_join({pieces}, ''), {trim(html)})"
 
 
+def text_pieces(html: str) -> str:
+    """The array of the stretches between tags, as written."""
+    return f"split({html}, {literal(_ANY_TAG)})"
+
+
+def piece_text(piece: str) -> str:
+    """A stretch between tags, decoded and trimmed."""
+    return trim(decode_entities(piece))
+
+
+def tags_with_text(html: str) -> str:
+    """The array of all tags and comments, each with the text up to the next. A script or style sheet is all text."""
+    verbatim = rf"(?i:<(script|style){_NAME_END}{_REST_OF_TAG}(?<!/>)(?:[^<]++|<(?!/\1))*+)"
+    return f"regexp_extract_all({html}, {literal(f'{verbatim}|{_ANY_TAG}(?:[^<]++|<(?![a-zA-Z/!?]))*+')}, 0)"
+
+
+def leading_tag(html: str) -> str:
+    """The first tag or comment; empty if there is none."""
+    return f"regexp_extract({html}, {literal(_ANY_TAG)}, 0)"
+
+
+def tag_name(tag: str) -> str:
+    """The lower-cased name in a start or end tag; empty for anything else."""
+    return f"lower(regexp_extract({tag}, {literal(r'^</?([a-zA-Z][^\s/>]*+)')}, 1))"
+
+
 def _before_end_tag(tag: str, html: str) -> str:
     """``html`` up to the first end tag of that name which has no start tag in it."""
     pieces = f"split({html}, concat('(?=</?', {tag}, {literal(_NAME_END + ')')}))"

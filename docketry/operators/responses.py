@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from docketry.functions import envelopes
+from docketry.functions import envelopes, html, references
 from docketry.functions.sql import bind, first_that_applies, literal
 from docketry.operators.joins import lookup
 from docketry.reasons import Reason
@@ -13,6 +13,9 @@ RESPONSE_KEY = ("doc_id", "seq")
 SEARCH = "SEARCH"
 OK = "OK"
 
+# The table rows of an opened page, each with any tables in its cells.
+OUTER_ROWS = html.outer_elements("fragment", "tr")
+
 
 def distinct_pages(payloads: DataFrame) -> DataFrame:
     """The responses after the search, each once. Works on batches and on streams."""
@@ -57,7 +60,8 @@ def page_rows(pages: DataFrame, rows: str) -> DataFrame:
     An unusable page leaves one row with a null ``row_no`` and its verdict as ``page_reason``.
     """
     return (
-        pages.selectExpr(*RESPONSE_KEY, "start_row", "landed_at", "verdict", f"posexplode_outer({rows}) AS (i, tr)")
+        pages.selectExpr("* EXCEPT (fragment)", f"{references.simplified('fragment')} AS fragment")
+        .selectExpr(*RESPONSE_KEY, "start_row", "landed_at", "verdict", f"posexplode_outer({rows}) AS (i, tr)")
         .where(f"i IS NOT NULL OR verdict <> '{OK}'")
         .selectExpr(
             *RESPONSE_KEY,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.courts import PAGED_TABLE_IDS, tjmg, tjms
-from docketry.functions import html
+from docketry.functions import html, references
 from docketry.functions.sql import bind, exprs, first_that_applies
 from docketry.operators.joins import lookup
 from docketry.operators.ordering import ROWS_PER_BLOCK
@@ -50,11 +50,16 @@ def envelope_audit(responses: DataFrame) -> DataFrame:
     )
 
 
-def markup_cells(payloads: DataFrame) -> DataFrame:
-    """The text of every table cell in ``payloads``, which carry their ``court``, with no layout applied."""
+def fragments(payloads: DataFrame) -> DataFrame:
+    """The key and the ``html`` of each page among ``payloads``, which carry their ``court``; empty if it has none."""
     update_id = first_that_applies({table_id: f"court = '{court}'" for court, table_id in PAGED_TABLE_IDS.items()})
-    rows = open_responses(distinct_pages(payloads), update_id).selectExpr(
-        *RESPONSE_KEY, f"posexplode({html.elements('fragment', 'tr')}) AS (row_no, tr)"
+    return open_responses(distinct_pages(payloads), update_id).selectExpr(*RESPONSE_KEY, "fragment AS html")
+
+
+def markup_cells(payloads: DataFrame) -> DataFrame:
+    """The text of every table cell in the :func:`fragments` of ``payloads``, with no layout applied."""
+    rows = fragments(payloads).selectExpr(
+        *RESPONSE_KEY, f"posexplode({html.elements(references.simplified('html'), 'tr')}) AS (row_no, tr)"
     )
     return (
         bind(rows, marked=html.is_selected("tr", html.has_attribute(tjmg.ROW_MARK)))

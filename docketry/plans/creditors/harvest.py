@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions import html
+from docketry.functions import html, references
 from docketry.functions.sql import bind, first_that_applies
 from docketry.operators.joins import lookup
 from docketry.sinks.tables import LOAD_NO, Loads
@@ -89,7 +89,8 @@ def _descend(element_id: str, *steps: Callable[[str], str]) -> str:
 
 def _latest(fetches: DataFrame, key: str, **fields: str) -> DataFrame:
     """The fields of each key's last successful fetch. They are read first, so that no page is shuffled."""
-    parsed = bind(fetches.where("html IS NOT NULL"), **fields)
+    pages = fetches.where("html IS NOT NULL").withColumn("html", F.expr(references.simplified("html")))
+    parsed = bind(pages, **fields)
     return parsed.groupBy(key).agg(F.max_by(F.struct(*fields), "fetch_id").alias("last")).select(key, "last.*")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.functions import html
+from docketry.functions import html, references
 from docketry.functions.sql import bind, let
 from docketry.sources.landing import Landing
 
@@ -11,7 +11,7 @@ def index_rows(pages: DataFrame) -> DataFrame:
     """Reduce each page to ``rows``: per table row its ``row_no``, bold ``label`` and the ``hrefs`` of its links."""
     label = let("bold", f"get({html.contents('tr', 'strong')}, 0)", html.whole_text("bold"))
     hrefs = f"transform({html.elements('tr', 'a')}, a -> {html.attribute('a', 'href')})"
-    rows = f"""transform({html.contents('html', 'tr')}, (tr, i) ->
+    rows = f"""transform({html.contents(references.simplified('html'), 'tr')}, (tr, i) ->
         named_struct('row_no', i, 'label', {label}, 'hrefs', {hrefs}))"""
     return bind(pages, rows=rows).select("doc_id", "rows")
 
@@ -36,10 +36,15 @@ def pdf_link_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty link inside a row of an index page, numbered in page order, with the label of its row."""
+    return page_links(Landing(spark, data_dir).for_parsing("index_pages"))
+
+
+def page_links(pages: DataFrame) -> DataFrame:
+    """``doc_id``, ``link_no``, ``row_no``, ``href`` and ``row_label`` of the links in the rows of these index pages."""
     links = """flatten(transform(rows, r -> transform(filter(r.hrefs, href -> href <> ''), href ->
         named_struct('row_no', r.row_no, 'href', href, 'row_label', r.label))))"""
     return (
-        index_rows(Landing(spark, data_dir).for_parsing("index_pages"))
+        index_rows(pages)
         .selectExpr("doc_id", f"posexplode({links}) AS (link_no, link)")
         .selectExpr("doc_id", "link_no", "link.*")
     )

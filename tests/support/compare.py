@@ -13,7 +13,13 @@ from docketry.sources.landing import SCHEMAS
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """The rows with their multiplicities; doubles count as equal if they agree to ten digits."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(float(f"{cell:.10g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(cell: object) -> object:
+    if isinstance(cell, list):
+        return tuple(cell)
+    return float(f"{cell:.10g}") if isinstance(cell, float) else cell
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:

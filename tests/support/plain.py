@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Context, Decimal
 from html.parser import HTMLParser
+from itertools import count
 from types import SimpleNamespace
 from xml.etree import ElementTree
 
@@ -73,7 +74,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self.open[-1].children.append(element := Element(tag, dict(attrs)))
-        self.open.append(element)
+        if tag not in ("br", "hr", "img", "input", "link", "meta", "track"):
+            self.open.append(element)
 
     def handle_endtag(self, tag):
         if any(element.tag == tag for element in self.open):
@@ -81,7 +83,11 @@ class _TreeBuilder(HTMLParser):
                 pass
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        children = self.open[-1].children
+        children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
+
+    def handle_comment(self, data):
+        self.open[-1].children.append("")
 
 
 def tree(html: str | None) -> Element:
@@ -92,6 +98,33 @@ def tree(html: str | None) -> Element:
     return builder.open[0]
 
 
+def _lineage(element: Element, tag: str | None, numbers: Iterator[int], ancestors: tuple = ()) -> Iterator[tuple]:
+    for child in element.children:
+        if isinstance(child, Element):
+            own = (next(numbers),) if tag in (None, child.tag) else ()
+            if own:
+                yield (*own, ancestors[-1] if ancestors else None, len(ancestors)), child
+            yield from _lineage(child, tag, numbers, ancestors + own)
+
+
+def elements(html: str | None) -> Iterator[tuple]:
+    """Number, parent, depth, tag, id, class, link and own text of every element."""
+    for place, element in _lineage(tree(html), None, count()):
+        own_text = "".join(child.strip() for child in element.children if isinstance(child, str))
+        yield *place, element.tag, *map(element.attributes.get, ("id", "class", "href")), own_text
+
+
+def table_rows(html: str | None) -> Iterator[tuple]:
+    """Number, parent, depth, count of own cells and the texts of all cells of every table row."""
+    for place, tr in _lineage(tree(html), "tr", count()):
+        yield *place, _own_cells(tr), tuple(td.text() for td in tr.select("td"))
+
+
+def _own_cells(element: Element) -> int:
+    children = (child for child in element.children if isinstance(child, Element) and child.tag != "tr")
+    return sum((child.tag == "td") + _own_cells(child) for child in children)
+
+
 def runs(data_dir: str, *courts: str) -> dict[int, SimpleNamespace]:
     """The runs of the given courts, or of all, by id."""
     return {run.doc_id: run for run in landed_rows(data_dir, "listing_runs") if run.court in courts or not courts}
@@ -160,17 +193,23 @@ def tjms_rows(data_dir: str) -> list[SimpleNamespace]:
     return found
 
 
+def csv_records(file: SimpleNamespace) -> list[list[str]] | None:
+    """The records of a downloaded file, header included; None if it cannot be read."""
+    codec = {"ISO-8859-1": "latin-1", "UTF-8": "utf-8-sig"}.get(file.file_encoding)
+    if file.file_bytes is None or not codec or file.sep not in (",", ";"):
+        return None
+    return list(filter(None, csv.reader(io.StringIO(file.file_bytes.decode(codec), ""), delimiter=file.sep)))
+
+
 def tjap_rows(data_dir: str) -> list[SimpleNamespace]:
     """``key``, ``fields`` and ``reason`` of every record and unreadable file."""
     found, known = [], runs(data_dir, "tjap")
     for file in landed_rows(data_dir, "csv_exports"):
-        codec = {"ISO-8859-1": "latin-1", "UTF-8": "utf-8-sig"}.get(file.file_encoding)
         if file.doc_id not in known:
             continue
-        if file.file_bytes is None or not codec or file.sep not in (",", ";"):
+        if (records := csv_records(file)) is None:
             found.append(_parsed((file.doc_id, None), (), "FILE_UNREADABLE"))
             continue
-        records = list(filter(None, csv.reader(io.StringIO(file.file_bytes.decode(codec), ""), delimiter=file.sep)))
         for row_no, fields in enumerate(records[1:], 1):
             reason = "WIDTH_MISMATCH" * (len(fields) != 9)
             found.append(_parsed((file.doc_id, row_no), [value or None for value in fields], reason))
