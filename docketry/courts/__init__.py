@@ -4,7 +4,6 @@ from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docketry.courts import tjac, tjal, tjam, tjap, tjmg, tjms, tjsp
 from docketry.courts.layout import Layout
@@ -13,6 +12,7 @@ from docketry.sources.landing import Landing
 from docketry.workspace import materialize
 
 LAYOUTS = {module.LAYOUT.court: module.LAYOUT for module in (tjac, tjal, tjam, tjap, tjmg, tjms, tjsp)}
+RAW_TABLES = frozenset(layout.source for layout in LAYOUTS.values())
 
 # The courts whose lists are paged, each with the id of the update that holds a page's rows.
 PAGED_TABLE_IDS = {module.LAYOUT.court: module.TABLE_ID for module in (tjmg, tjms)}
@@ -26,8 +26,7 @@ def across_courts(
     Each raw row is shuffled and parsed once. Separate jobs start far quicker than one plan over all courts, whose
     every task would carry all the parsers.
     """
-    runs = landing.runs().selectExpr("*", "court AS part")
-    courts = landing.in_parts(runs, {layout.court: layout.source for layout in layouts})
+    courts = by_court(landing, layouts)
 
     def of_court(layout: Layout) -> DataFrame:
         return materialize(step(layout, layout.read(courts[layout.court])), layout.court)
@@ -35,9 +34,7 @@ def across_courts(
     return reduce(DataFrame.union, run_together(landing.spark, *(partial(of_court, layout) for layout in layouts)))
 
 
-def with_fingerprints(runs: DataFrame, landing: Landing) -> DataFrame:
-    """Add a ``fingerprint`` of what each run has landed so far; 0 for nothing."""
-    sources = dict.fromkeys(layout.source for layout in LAYOUTS.values())
-    of_tables = reduce(DataFrame.union, map(landing.fingerprints, sources))
-    fingerprints = of_tables.groupBy("doc_id").agg(F.bit_xor("fingerprint").alias("fingerprint"))
-    return runs.join(fingerprints, "doc_id", "left").fillna({"fingerprint": 0})
+def by_court(landing: Landing, layouts: Collection[Layout]) -> dict[str, Landing]:
+    """The landing narrowed to each court, such that those which share a raw table do not all shuffle it."""
+    runs = landing.runs().selectExpr("*", "court AS part")
+    return landing.in_parts(runs, {layout.court: layout.source for layout in layouts})

@@ -5,17 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.courts import LAYOUTS, with_fingerprints
+from docketry.courts import LAYOUTS, RAW_TABLES
 from docketry.plans.extraction.daily_files import ParsedCourt, refusal_entries, run_quarantine
 from docketry.plans.extraction.dispatch import ready_runs
 from docketry.session import run_together
 from docketry.sinks.tables import UpsertTable
+from docketry.sources.fingerprints import with_fingerprints
 from docketry.sources.landing import Landing
+from docketry.sources.save_folder import list_files
 from docketry.workspace import materialize, new_folder
 
 
 def finished_runs(spark: SparkSession, save_folder: str) -> UpsertTable:
-    """The runs whose file and quarantine entries are complete: ``doc_id, fingerprint, rows_written, rows_withheld``."""
+    """The runs whose file and quarantine entries are complete: ``doc_id, fingerprint, rows_written, rows_withheld``.
+
+    The fingerprint covers what the run had landed, and the path and size of its file.
+    """
     return UpsertTable(spark, f"{save_folder}/_finished_runs", ["doc_id"])
 
 
@@ -31,16 +36,17 @@ def all_courts_extraction(
 
     The courts are extracted side by side, so a failing one does not hold up the others, and each records its runs as
     finished in groups of about ``runs_per_group``. Starting again with the same ``save_folder`` extracts only the runs
-    that are unfinished, are new, or have landed more data since; ``redo`` extracts all, as after a change of layout.
+    that are unfinished, are new or have landed more data since, and those whose file is gone, has another size or is
+    due another name. No other run's raw data is read. ``redo`` extracts all, as after a change of layout.
     With ``strict``, a run with a fault writes nothing and counts no rows.
     """
     save_folder = save_folder or new_folder(spark, "daily-files")
     landing = Landing(spark, data_dir)
     quarantine, finished = run_quarantine(spark, save_folder), finished_runs(spark, save_folder)
-    ready = with_fingerprints(ready_runs(landing.runs(), landing), landing)
+    ready = with_fingerprints(ready_runs(landing.runs(), landing), landing, RAW_TABLES, f"{save_folder}/_files_seen")
     ready = pending = materialize(ready.withColumn("fingerprint", F.xxhash64("fingerprint", F.lit(strict))), "ready")
     if finished.exists() and not redo:
-        pending = materialize(ready.join(finished.read(), ["doc_id", "fingerprint"], "left_anti"), "pending")
+        pending = materialize(_unfinished(ready, finished.read(), list_files(spark, save_folder)), "pending")
     pending, groups = _in_groups(pending, runs_per_group)
     sources = {part: LAYOUTS[court].source for court, parts in groups.items() for part in parts}
     narrowed = landing.only(pending).in_parts(pending, sources)
@@ -48,8 +54,10 @@ def all_courts_extraction(
     def extract(court: str) -> None:
         for part in groups[court]:
             runs, parsed = pending.where(F.col("part") == part), ParsedCourt(narrowed[part], LAYOUTS[court])
-            counts = parsed.count_saved(parsed.save(runs, save_folder, strict), save_folder)
-            finished.write(runs.select("doc_id", "fingerprint").join(counts, "doc_id", "left"))
+            files = parsed.save(runs, save_folder, strict)
+            sized = runs.join(files.select("doc_id", "size"), "doc_id", "left")
+            done = sized.selectExpr("doc_id", f"{_with_file('size')} AS fingerprint")
+            finished.write(done.join(parsed.count_saved(files, save_folder), "doc_id", "left"))
 
     run_together(
         spark,
@@ -71,6 +79,18 @@ def all_courts_extraction(
     )
 
 
+def _with_file(size: str) -> str:
+    return f"xxhash64(fingerprint, path, {size})"
+
+
+def _unfinished(ready: DataFrame, finished: DataFrame, files: DataFrame) -> DataFrame:
+    """The runs that were finished neither with the file that is there now nor, by failing strictly, without any."""
+    recorded = finished.selectExpr("doc_id", "fingerprint AS recorded")
+    compared = ready.join(files, "path", "left").join(recorded, "doc_id", "left")
+    is_finished = f"recorded IN ({_with_file('size')}, {_with_file('NULL')})"
+    return compared.where(f"({is_finished}) IS NOT TRUE").select(ready.columns)
+
+
 def _in_groups(runs: DataFrame, runs_per_group: int) -> tuple[DataFrame, dict[str, list[str]]]:
     """The runs of the courts that have a layout, each with the ``part`` it belongs to, and every court's parts."""
     runs = runs.where(F.col("court").isin(*LAYOUTS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.courts import with_fingerprints
+from docketry.courts import RAW_TABLES
 from docketry.functions import money
 from docketry.functions.sql import exprs
 from docketry.operators.joins import lookup
@@ -11,6 +11,7 @@ from docketry.operators.snapshots import SNAPSHOT
 from docketry.plans.extraction.dispatch import ready_runs
 from docketry.plans.extraction.unified import unified_rows
 from docketry.sinks.tables import LOAD_NO, Loads
+from docketry.sources.fingerprints import with_fingerprints
 from docketry.sources.landing import Landing
 from docketry.workspace import materialize, new_folder
 
@@ -25,6 +26,7 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._loads = Loads(spark, folder)
+        self._files_seen = f"{folder}_files_seen"
 
     def start_from(self, saved: DataFrame) -> None:
         """Fill an empty store with inherited snapshots, whose runs are unknown. Does nothing to a store in use."""
@@ -35,7 +37,7 @@ class SnapshotStore:
 
     def load(self, landing: Landing) -> None:
         """Load the READY runs that are new or have landed more data since. A run without rows replaces nothing."""
-        runs = with_fingerprints(ready_runs(landing.runs(), landing), landing)
+        runs = with_fingerprints(ready_runs(landing.runs(), landing), landing, RAW_TABLES, self._files_seen)
         if len(self._loads):
             known = self._loads.read("runs").groupBy("doc_id").agg(F.max_by("fingerprint", LOAD_NO))
             runs = runs.join(known.toDF("doc_id", "fingerprint"), ["doc_id", "fingerprint"], "left_anti")

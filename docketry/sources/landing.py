@@ -50,9 +50,6 @@ _PARSING_UNITS = {
 # How the tables that several courts share become one row per parsing unit.
 _GATHERERS = {"pdf_cells": gather_tables, "payloads": distinct_pages}
 
-# The columns that a row's key determines. Nearly all bytes lie in them, and a fingerprint does without them.
-_BULK_COLUMNS = ("cell_text", "body")
-
 # Writing a table out and reading it back costs about as much as scanning it this often.
 _SCANS_WORTH_A_COPY = 3
 
@@ -65,7 +62,7 @@ class Landing:
     """A folder in which each landed table is a Parquet file or directory named ``<table>.parquet``.
 
     Runs are broadcast only if they are few enough to be listed in a ``scan_filter``, or if ``listing_runs`` takes no
-    more than ``max_broadcast_bytes`` on disk.
+    more than ``max_broadcast_bytes`` on disk. ``elsewhere`` names another folder for some of the tables.
     """
 
     spark: SparkSession
@@ -74,11 +71,16 @@ class Landing:
     scan_filter: str | None = None
     gathered: Mapping[str, DataFrame] = field(default_factory=dict)
     max_broadcast_bytes: int = 16 * 2**20
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """The table as landed, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def files(self, name: str) -> DataFrame:
+        """One row per file of the table, whose ``_metadata`` can be had without opening it."""
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._path(name))
+
     def for_parsing(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """A raw table, or some ``rows`` chosen from it, laid out so that parsing keeps every core busy.
 
@@ -121,11 +123,6 @@ class Landing:
             return salted_lookup(rows, runs, ["doc_id"], unit[1:], how)
         return rows.join(lookup(rows.select(*unit).distinct(), runs, ["doc_id"], how).hint("merge"), list(unit), how)
 
-    def fingerprints(self, name: str) -> DataFrame:
-        """Per ``doc_id`` in a raw table, a ``fingerprint`` that changes when more of the run lands."""
-        rows = self.table(name).drop(*_BULK_COLUMNS)
-        return rows.groupBy("doc_id").agg(F.xxhash64(F.count("*"), F.sum(F.hash(*rows.columns))).alias("fingerprint"))
-
     def only(self, runs: DataFrame) -> "Landing":
         """The same folder, narrowed to some of its ``runs``. If they are few, scans skip the data of the others."""
         chosen = runs.select("doc_id", "court", "entity_code", "started_at")
@@ -170,7 +167,7 @@ class Landing:
         return ClusterPath(self.spark, self._path(name)).size()
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.elsewhere.get(name, self.folder)}/{name}.parquet"
 
 
 def _gather(name: str, rows: DataFrame) -> DataFrame:

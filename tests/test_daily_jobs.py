@@ -1,7 +1,9 @@
 """The jobs over all courts: the bytes of their files, faulty runs, and data that lands late."""
 
+import os
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +18,7 @@ from docketry.streaming.paged_feeds import stream_paged_rows
 from tests.support.by_hand import MORNING, NOON, dashboard_row, tjac_document, tjmg_page, tjms_page, tjsp_document
 from tests.support.compare import assert_same_rows
 from tests.support.files import saved_files
-from tests.support.tables import grid
+from tests.support.tables import grid, write_table
 
 DAY = date(2025, 1, 2)
 ENTITIES = [(court, code, "E") for court in LAYOUTS for code in "123456"]
@@ -111,7 +113,8 @@ def test_late_pages_are_picked_up_and_unchanged_runs_are_left_alone(spark, lande
     before, after = (landed(payloads=early + late, **tables) for late in ([], [tjms_page(1, 2, "c"), tjms_page(3, 1)]))
     all_courts_extraction(spark, before, str(tmp_path))
     snapshot_store_refresh(spark, before, str(tmp_path))
-    (tmp_path / "tjms/2/E_2025-01-02.csv").write_bytes(b"not written again")
+    unchanged = tmp_path / "tjms/2/E_2025-01-02.csv"
+    unchanged.write_bytes(b"not written again".ljust(unchanged.stat().st_size))
 
     counts = all_courts_extraction(spark, after, str(tmp_path)).select("doc_id", "rows_written")
     assert_same_rows(counts, [(1, 2), (2, 1), (3, 0)])
@@ -123,6 +126,39 @@ def test_late_pages_are_picked_up_and_unchanged_runs_are_left_alone(spark, lande
     assert len(list(tmp_path.glob("_snapshot_store/*"))) == 3
 
 
+def test_a_renamed_entity_and_a_lost_or_altered_file_are_written_again(spark, landed, tmp_path):
+    tables = {
+        "listing_runs": [(doc_id, "tjac", str(doc_id), NOON) for doc_id in (1, 2, 3, 4)],
+        "pdf_cells": [cell for doc_id in (1, 2, 3, 4) for cell in tjac_document(doc_id, "é")],
+    }
+    all_courts_extraction(spark, landed(entities=ENTITIES, **tables), str(tmp_path))
+    lost, altered, sound = (tmp_path / f"tjac/{code}/E_2025-01-02.csv" for code in "234")
+    lost.unlink()
+    altered.write_bytes(b"cut")
+    written_at = sound.stat().st_mtime_ns
+
+    renamed = [("tjac", code, "NEW" if code == "1" else "E") for code in "1234"]
+    report = all_courts_extraction(spark, landed(entities=renamed, **tables), str(tmp_path)).collect()
+    contents = [(tmp_path / row.court / row.entity_code / row.file_name).read_text("latin-1") for row in report]
+    assert contents == [MORNING_FILES["tjac"]] * 4 and sound.stat().st_mtime_ns == written_at
+
+
+@pytest.mark.parametrize("job", [all_courts_extraction, snapshot_store_refresh])
+def test_landed_files_that_were_seen_are_not_opened_again(spark, landed, tmp_path, job):
+    runs = [(1, "tjac", "1", NOON), (2, "tjms", "1", NOON)]
+    data_dir = landed(entities=ENTITIES, listing_runs=runs, pdf_cells=tjac_document(1, "a"))
+    first = job(spark, data_dir, str(tmp_path)).collect()
+    # The file is deliberately corrupted, but keeps its size and time.
+    seen = Path(data_dir, "pdf_cells.parquet")
+    status = seen.stat()
+    seen.write_bytes(bytes(status.st_size))
+    os.utime(seen, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert_same_rows(job(spark, data_dir, str(tmp_path)), first)
+
+    write_table(Path(data_dir, "payloads.parquet"), "payloads", [tjms_page(2, 1, "a")])
+    assert [row.doc_id for row in job(spark, data_dir, str(tmp_path)).collect() if row not in first] == [2]
+
+
 def test_a_stop_inside_a_court_keeps_its_finished_groups(spark, landed, tmp_path, monkeypatch):
     runs = [(doc_id, "tjac", str(doc_id), NOON) for doc_id in range(1, 7)]
     cells = [cell for doc_id, *_ in runs for cell in tjac_document(doc_id, "a")]
