@@ -41,6 +41,30 @@ class CommonColumns:
         return aliased({name: getattr(self, name) for name in names})
 
 
+@dataclass(frozen=True)
+class Census:
+    """A court's parse cut in two, and rules that count its raw rows in between, without regard to what is parsed.
+
+    Attributes:
+        open: makes the rows of each landed unit visible.
+        parse: turns the opened units into parsed rows.
+        input_rows: the number of rows in an opened unit.
+        dropped_rows: how many of them are no data and are passed over, such as headers and footers.
+        rejected_table_rows: how many of them go because their whole table is rejected.
+    """
+
+    open: Callable[[DataFrame], DataFrame]
+    parse: Callable[[DataFrame], DataFrame]
+    input_rows: str
+    dropped_rows: str = "0"
+    rejected_table_rows: str = "0"
+
+    @property
+    def counts(self) -> dict[str, str]:
+        """The three rules by name."""
+        return {name: getattr(self, name) for name in ("input_rows", "dropped_rows", "rejected_table_rows")}
+
+
 @dataclass(frozen=True)
 class Layout:
     """One court's list.
@@ -50,6 +74,7 @@ class Layout:
         source: the landed table that holds its raw data.
         parse: turns the units of ``source`` into *parsed rows*: the ``key`` columns, the ``headings`` columns and
             ``reason``. A clean row has no reason. A rejected page, table or file is one row with a null ``row_no``.
+        census: the same parse in two steps, for jobs that account for every raw row.
         key: the columns that identify a row and put the list in source order.
         headings: column name to its heading in the daily file, in file order.
         common: how its columns map to those that all courts share.
@@ -60,6 +85,7 @@ class Layout:
     court: str
     source: str
     parse: Callable[[DataFrame], DataFrame]
+    census: Census
     key: tuple[str, ...]
     headings: Mapping[str, str]
     common: CommonColumns

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import CommonColumns, Layout
+from docketry.courts.layout import Census, CommonColumns, Layout
 from docketry.functions import dates, money, text
 from docketry.functions.sql import aliased, by_position, first_that_applies
 from docketry.operators.grids import ROW_KEY, TABLE_KEY, page_tables
@@ -25,7 +25,10 @@ LEADING_ROWS = 2
 
 def parse(gathered: DataFrame) -> DataFrame:
     """Drop each document's title and header, reject rows of another width and unwrap the cells, which stay text."""
-    tables = page_tables(gathered)
+    return _named_rows(page_tables(gathered))
+
+
+def _named_rows(tables: DataFrame) -> DataFrame:
     rows = tables.selectExpr(*TABLE_KEY, f"inline(slice(rows, if(is_first, {LEADING_ROWS}, 0) + 1, size(rows)))")
     fields = {name: text.line_feeds_to_spaces(cell) for name, cell in by_position("texts", HEADINGS).items()}
     reason = first_that_applies({Reason.WIDTH_MISMATCH: f"size(texts) <> {len(HEADINGS)}"})
@@ -36,6 +39,9 @@ LAYOUT = Layout(
     court="tjac",
     source="pdf_cells",
     parse=parse,
+    census=Census(
+        page_tables, _named_rows, "size(rows)", dropped_rows=f"if(is_first, least(size(rows), {LEADING_ROWS}), 0)"
+    ),
     key=ROW_KEY,
     headings=HEADINGS,
     common=CommonColumns(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import CommonColumns, Layout
+from docketry.courts.layout import Census, CommonColumns, Layout
 from docketry.functions import dates, money, text
 from docketry.functions.sql import aliased, by_position
 from docketry.operators.grids import ROW_KEY, TABLE_KEY, page_tables
@@ -26,15 +26,17 @@ HEADER_ANCHOR = HEADINGS["ordem"]
 
 def parse(gathered: DataFrame) -> DataFrame:
     """Pick the data rows by their raw text and unwrap their cells. Other rows are page furniture, not rejects."""
-    rows = (
-        page_tables(gathered)
-        .selectExpr(*TABLE_KEY, "inline(rows)")
-        .where(
-            f"""size(texts) = {len(HEADINGS)}
-            AND (get(texts, 0) IN ('', '{HEADER_ANCHOR}')) IS NOT TRUE
-            AND get(texts, 1) IS NOT NULL"""
-        )
-    )
+    return _data_rows(page_tables(gathered))
+
+
+def _is_data(texts: str) -> str:
+    return f"""(size({texts}) = {len(HEADINGS)}
+        AND (get({texts}, 0) IN ('', '{HEADER_ANCHOR}')) IS NOT TRUE
+        AND get({texts}, 1) IS NOT NULL)"""
+
+
+def _data_rows(tables: DataFrame) -> DataFrame:
+    rows = tables.selectExpr(*TABLE_KEY, "inline(rows)").where(_is_data("texts"))
     fields = {name: text.join_lines(cell) for name, cell in by_position("texts", HEADINGS).items()}
     fields["valor_atualizado"] = money.normalised_text(fields["valor_atualizado"])
     return rows.selectExpr(*ROW_KEY, *aliased(fields), "CAST(NULL AS STRING) AS reason")
@@ -44,6 +46,9 @@ LAYOUT = Layout(
     court="tjal",
     source="pdf_cells",
     parse=parse,
+    census=Census(
+        page_tables, _data_rows, "size(rows)", dropped_rows=f"size(filter(rows, r -> NOT {_is_data('r.texts')}))"
+    ),
     key=ROW_KEY,
     headings=HEADINGS,
     common=CommonColumns(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import CommonColumns, Layout
+from docketry.courts.layout import Census, CommonColumns, Layout
 from docketry.functions import dates, identifiers, money, text
 from docketry.functions.sql import aliased, exprs, first_that_applies
 from docketry.reasons import Reason
@@ -43,6 +43,10 @@ def first_sightings(cells: DataFrame) -> DataFrame:
 
 def parse(cells: DataFrame) -> DataFrame:
     """Type the grid rows. An unreadable amount rejects a row, the header included; so does an impossible date."""
+    return _typed_rows(first_sightings(cells))
+
+
+def _typed_rows(sightings: DataFrame) -> DataFrame:
     fields = {
         "ordem": text.trim("ordem"),
         "ente": text.upper_trimmed("ente"),
@@ -61,17 +65,16 @@ def parse(cells: DataFrame) -> DataFrame:
             Reason.DATE_UNPARSEABLE: "has_date AND data_apresentacao IS NULL",
         }
     )
-    return (
-        first_sightings(cells)
-        .selectExpr(*GRID_ROW_KEY, "batch_no", f"{text.trim('data_apresentacao')} <> '' AS has_date", *aliased(fields))
-        .selectExpr("* EXCEPT (has_date)", f"{reason} AS reason")
-    )
+    has_date = f"{text.trim('data_apresentacao')} <> '' AS has_date"
+    typed = sightings.selectExpr(*GRID_ROW_KEY, "batch_no", has_date, *aliased(fields))
+    return typed.selectExpr("* EXCEPT (has_date)", f"{reason} AS reason")
 
 
 LAYOUT = Layout(
     court="tjam",
     source="grid_cells",
     parse=parse,
+    census=Census(first_sightings, _typed_rows, input_rows="1"),
     key=GRID_ROW_KEY,
     headings=HEADINGS,
     common=CommonColumns(

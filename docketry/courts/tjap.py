@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import CommonColumns, Layout
+from docketry.courts.layout import Census, CommonColumns, Layout
 from docketry.functions import csv_text, dates, money
 from docketry.functions.sql import aliased, bind, by_position, first_that_applies
 from docketry.reasons import Reason
@@ -23,13 +23,19 @@ HEADINGS = {
 
 def parse(files: DataFrame) -> DataFrame:
     """Split each file into the records after its header, and reject those without nine fields. All fields stay text."""
+    return _named_records(_split_files(files))
+
+
+def _split_files(files: DataFrame) -> DataFrame:
     content = f"if(sep IN (',', ';'), {csv_text.decode('file_bytes', 'file_encoding')}, NULL)"
-    records = (
-        bind(files, content=content)
-        .selectExpr("doc_id", "sep", "content", "content IS NULL AS unreadable")
-        .selectExpr("* EXCEPT (content)", f"posexplode_outer({csv_text.records('content')}) AS (row_no, record)")
-        .where("unreadable OR row_no > 0")
+    return bind(files, content=content).selectExpr(
+        "doc_id", "sep", "content IS NULL AS unreadable", f"{csv_text.records('content')} AS records"
     )
+
+
+def _named_records(files: DataFrame) -> DataFrame:
+    numbered = files.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (row_no, record)")
+    records = numbered.where("unreadable OR row_no > 0")
     reason = first_that_applies(
         {Reason.FILE_UNREADABLE: "unreadable", Reason.WIDTH_MISMATCH: f"size(fields) <> {len(HEADINGS)}"}
     )
@@ -42,6 +48,9 @@ LAYOUT = Layout(
     court="tjap",
     source="csv_exports",
     parse=parse,
+    census=Census(
+        _split_files, _named_records, "if(unreadable, 0, size(records))", dropped_rows="if(size(records) > 0, 1, 0)"
+    ),
     key=("doc_id", "row_no"),
     headings=HEADINGS,
     common=CommonColumns(

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import CommonColumns, Layout
+from docketry.courts.layout import Census, CommonColumns, Layout
 from docketry.functions import dates, html, identifiers, money
 from docketry.functions.sql import aliased, bind, first_that_applies, literal
-from docketry.operators.responses import RESPONSE_KEY, open_responses, page_rows
+from docketry.operators.responses import OUTER_ROWS, RESPONSE_KEY, open_responses, page_rows
 from docketry.reasons import Reason
 
 # The columns of the list, with their headings in the daily file.
@@ -50,6 +50,7 @@ CELL_POSITIONS = {
 }
 
 _ANY_ID = r"""[^"']*+"""
+_IS_MARKED = html.is_selected("tr", html.has_attribute(ROW_MARK))
 
 
 def parse(pages: DataFrame) -> DataFrame:
@@ -57,9 +58,17 @@ def parse(pages: DataFrame) -> DataFrame:
 
     A row is rejected if an element with its row number is missing, or if its amount cell cannot be read.
     """
-    opened = open_responses(pages, literal(TABLE_ID))
+    return _typed_rows(_open_pages(pages))
+
+
+def _open_pages(pages: DataFrame) -> DataFrame:
+    return open_responses(pages, literal(TABLE_ID)).drop("body")
+
+
+def _typed_rows(opened: DataFrame) -> DataFrame:
+    flat = html.contents("fragment", "tr", html.has_attribute(ROW_MARK))
     elements = bind(
-        page_rows(opened, html.contents("fragment", "tr", html.has_attribute(ROW_MARK))),
+        page_rows(opened, f"if({html.has_table('fragment')}, filter({OUTER_ROWS}, tr -> {_IS_MARKED}), {flat})"),
         ids=html.attribute_values("tr", "id", _ANY_ID),
         identified=html.contents_of_any("tr", html.attribute_matches("id", _ANY_ID)),
         cells=html.contents_of_any("tr", html.attribute_matches("role", "gridcell")),
@@ -94,6 +103,12 @@ LAYOUT = Layout(
     court="tjmg",
     source="payloads",
     parse=parse,
+    census=Census(
+        _open_pages,
+        _typed_rows,
+        f"size({OUTER_ROWS})",
+        dropped_rows=f"size(filter({OUTER_ROWS}, tr -> NOT {_IS_MARKED}))",
+    ),
     key=(*RESPONSE_KEY, "row_no"),
     headings=HEADINGS,
     common=CommonColumns(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.courts.layout import CommonColumns, Layout
+from docketry.courts.layout import Census, CommonColumns, Layout
 from docketry.functions import dates, html, money
 from docketry.functions.sql import aliased, bind, by_position, first_that_applies, literal
 from docketry.operators.joins import lookup
-from docketry.operators.responses import RESPONSE_KEY, open_responses, page_rows
+from docketry.operators.responses import OUTER_ROWS, RESPONSE_KEY, open_responses, page_rows
 from docketry.reasons import Reason
 from docketry.workspace import materialize
 
@@ -38,18 +38,34 @@ def end_markers(pages: DataFrame) -> DataFrame:
     return markers.groupBy("doc_id").agg(F.expr("min(seq) AS end_seq"))
 
 
-def open_before_end(pages: DataFrame) -> DataFrame:
-    """Open every page once, and keep those before their run's end marker. Only the pages' keys meet the markers."""
-    opened = materialize(open_responses(pages, literal(TABLE_ID)).drop("body"), "tjms-pages")
-    from_end_on = lookup(opened.select(*RESPONSE_KEY), end_markers(opened), ["doc_id"]).where("seq >= end_seq")
-    return opened.join(from_end_on, list(RESPONSE_KEY), "left_anti")
+def open_pages(pages: DataFrame) -> DataFrame:
+    """Replace each page's body by its ``fragment`` and ``verdict``."""
+    return open_responses(pages, literal(TABLE_ID)).drop("body")
 
 
 def parse(pages: DataFrame) -> DataFrame:
-    """Turn the pages before each run's end marker into typed rows. A blank amount is zero."""
-    data_rows = f"""filter(
-        transform({html.contents('fragment', 'tr')}, tr -> {html.contents('tr', 'td')}), tds -> size(tds) > 0)"""
-    rows = page_rows(open_before_end(pages), data_rows)
+    """Turn the pages before each run's end marker into typed rows."""
+    return _rows_before_end(_open_lists(pages))
+
+
+def _open_lists(pages: DataFrame) -> DataFrame:
+    """Open every page once, and give its ``end_seq`` to those from the end marker on. Only keys meet the markers."""
+    opened = materialize(open_pages(pages), "tjms-pages")
+    from_end_on = lookup(opened.select(*RESPONSE_KEY), end_markers(opened), ["doc_id"]).where("seq >= end_seq")
+    return opened.join(from_end_on, list(RESPONSE_KEY), "left")
+
+
+def _rows_before_end(opened: DataFrame) -> DataFrame:
+    return typed_rows(opened.where("end_seq IS NULL"))
+
+
+def typed_rows(opened: DataFrame) -> DataFrame:
+    """The parsed rows of each opened page on its own. A blank amount is zero, and a table in a cell is its text."""
+    nested, flat = (
+        f"transform({select('fragment', 'tr')}, tr -> {select('tr', 'td')})"
+        for select in (html.outer_elements, html.contents)
+    )
+    rows = page_rows(opened, f"filter(if({html.has_table('fragment')}, {nested}, {flat}), tds -> size(tds) > 0)")
     fields = by_position("texts", HEADINGS)
     fields |= {name: money.empty_as_zero(fields[name]) for name in AMOUNTS}
     row_reason = first_that_applies(
@@ -69,6 +85,12 @@ LAYOUT = Layout(
     court="tjms",
     source="payloads",
     parse=parse,
+    census=Census(
+        _open_lists,
+        _rows_before_end,
+        f"size({OUTER_ROWS})",
+        dropped_rows=f"size(filter({OUTER_ROWS}, tr -> end_seq IS NOT NULL OR size({html.contents('tr', 'td')}) = 0))",
+    ),
     key=(*RESPONSE_KEY, "row_no"),
     headings=HEADINGS,
     common=CommonColumns(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from docketry.courts.layout import CommonColumns, Layout
+from docketry.courts.layout import Census, CommonColumns, Layout
 from docketry.functions import dates, identifiers, money, text
 from docketry.functions.sql import aliased, first_that_applies, literal
 from docketry.operators.grids import ROW_KEY, TABLE_KEY, page_tables, prune_columns, table_bodies
@@ -48,7 +48,11 @@ def cleaned_tables(gathered: DataFrame) -> DataFrame:
 
 def parse(gathered: DataFrame) -> DataFrame:
     """Name the eight kept columns of every usable table and read the amounts, of which a blank one is zero."""
-    rows = cleaned_tables(gathered).selectExpr(
+    return _typed_rows(cleaned_tables(gathered))
+
+
+def _typed_rows(tables: DataFrame) -> DataFrame:
+    rows = tables.selectExpr(
         *TABLE_KEY, "kept", "reason AS table_reason", "explode_outer(if(reason IS NULL, body, NULL)) AS r"
     )
     row_reason = first_that_applies({Reason.AMOUNT_UNPARSEABLE: "valor_pago IS NULL OR saldo IS NULL"})
@@ -73,6 +77,13 @@ LAYOUT = Layout(
     court="tjsp",
     source="pdf_cells",
     parse=parse,
+    census=Census(
+        cleaned_tables,
+        _typed_rows,
+        "size(rows)",
+        dropped_rows="if(reason IS NULL, size(array_except(rows.row_no, body.row_no)), 0)",
+        rejected_table_rows="if(reason IS NULL, 0, size(rows))",
+    ),
     key=ROW_KEY,
     headings=HEADINGS,
     common=CommonColumns(
