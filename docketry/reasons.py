@@ -1,4 +1,4 @@
-"""Why a run, page, table or row was set aside."""
+"""Why a run, file, page, table or row was set aside."""
 
 from enum import StrEnum
 
@@ -12,6 +12,12 @@ class Reason(StrEnum):
     UNKNOWN_ENTITY = "UNKNOWN_ENTITY"
     STRICT_FAILURE = "STRICT_FAILURE"
     FILE_UNREADABLE = "FILE_UNREADABLE"
+    RUN_NOT_LISTED = "RUN_NOT_LISTED"
+
+    # Raw files
+    PATH_MISFIT = "PATH_MISFIT"
+    FILE_TOO_LARGE = "FILE_TOO_LARGE"
+    KEY_TAKEN = "KEY_TAKEN"
 
     # Pages and tables
     ENVELOPE_MALFORMED = "ENVELOPE_MALFORMED"
