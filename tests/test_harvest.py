@@ -1,5 +1,6 @@
 """Processes and document links out of crawled pages, against the standard library's HTML parser."""
 
+from docketry.plans.creditors.crawls import crawl_changes, documents_to_fetch
 from docketry.plans.creditors.harvest import harvested_table, process_page_harvest
 from docketry.sources.landing import Landing
 from tests.support import plain
@@ -54,3 +55,41 @@ def test_the_tables_are_replaced_together_and_gaps_are_reported(spark, landed, t
         assert_same_rows(harvested_table(spark, str(tmp_path), name), rows)
     gaps = harvested_table(spark, str(tmp_path), "incomplete_entries").select("process_id", "reason")
     assert_same_rows(gaps, enumerate(["NO_TITLE", "NO_LINK", "NO_PAGE"]))
+
+
+def _standing(documents):
+    def cleaned(name):
+        return " ".join((name or "").split()).replace(".", "").replace("/", "-").strip().upper()
+
+    return {(href, cleaned(name)): link for href, name, link in documents if href and link}
+
+
+def test_crawl_changes_of_the_samples(spark, data_dir):
+    hrefs = {process.process_id: process.href for process in landed_rows(data_dir, "processes")}
+    documents = sorted(landed_rows(data_dir, "process_docs"), key=lambda row: (row.process_id, row.doc_no))
+    harvest = list(_harvest(data_dir))
+    old = _standing((hrefs.get(row.process_id), row.doc_name, row.href) for row in documents)
+    new = _standing((href, name, link) for *_, href, _title, name, link in harvest)
+    read = {href for *_, href, title, _name, _link in harvest if title is not None}
+    changes = {key: "WITHDRAWN" if key[0] in read else "UNCHECKED" for key in old}
+    changes |= {key: "ADDED" if key not in old else "UNCHANGED" if old[key] == new[key] else "RELINKED" for key in new}
+    expected = [(*key, change, old.get(key), new.get(key)) for key, change in changes.items()]
+    assert_same_rows(crawl_changes(spark, data_dir), expected)
+
+
+def test_crawl_changes_by_hand_and_the_list_to_fetch(spark, landed, tmp_path):
+    entries = "".join(f"<a class='btn-processo text-left' href='{href}'>x</a>" for href in "ppq")
+    links = "".join(f"<a href='{link}'>{name}</a>" for link, name in ("1a", "0b", "7B", "8d", ("", "c")))
+    page = f"<h3 class='title-custom'></h3><div id='tabs-ta1'><p>{links}</p></div>"
+    data_dir = landed(
+        processes=[(1, 1, "p", "old title"), (2, 1, "p", None), (3, 1, "q", None), (4, 1, "", None)],
+        process_docs=[(1, 9, "a", "0"), (2, 0, " A. ", "1"), (1, 1, "b", "2"), (1, 2, "c", "3"), (3, 0, None, "4")],
+        process_list_pages=[(1, 1, f"<table id='DataTables_Table_0'><tbody><tr>{entries}</tr></tbody></table>")],
+        process_pages=[(2, "p", page), (3, "q", "")],
+    )
+    to_fetch = [("p", "B", "RELINKED", "2", "7"), ("p", "D", "ADDED", None, "8")]
+    others = [("p", "A", "UNCHANGED", "1", "1"), ("p", "C", "WITHDRAWN", "3", None), ("q", "", "UNCHECKED", "4", None)]
+    assert_same_rows(crawl_changes(spark, data_dir, str(tmp_path)), to_fetch + others)
+    assert_same_rows(documents_to_fetch(spark, str(tmp_path)), to_fetch)
+    crawl_changes(spark, landed(), str(tmp_path))
+    assert documents_to_fetch(spark, str(tmp_path)).isEmpty()
