@@ -23,3 +23,8 @@ def leading_day_first(text: str) -> str:
 def _rearranged(text: str, iso_order: str) -> str:
     # A cast, unlike to_date, does not depend on the session's legacy parser policy.
     return f"try_cast(regexp_replace(regexp_substr({text}, {_SLASHED_DATE}), {_SLASHED_DATE}, '{iso_order}') AS DATE)"
+
+
+def epoch_micros(wall_clock: str) -> str:
+    """Microseconds since 1970 of a timestamp without a zone. Unlike a cast, this knows no skipped or repeated hours."""
+    return f"(({wall_clock} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL '0.000001' SECOND)"

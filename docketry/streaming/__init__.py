@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current while raw data lands.
 
-Data lands days late and must still count, so no job sets a watermark. Every result is independent of the order of
-arrival, of how the input is cut into deliveries, and of restarts.
+Data lands days late and must still count, so a watermark only ever releases state and never decides a result. Every
+result is independent of the order of arrival, of how the input is cut into deliveries, and of restarts.
 """

@@ -5,23 +5,41 @@ from pyspark.sql import functions as F
 
 from docketry.courts import tjam
 from docketry.functions.sql import exprs
-from docketry.operators.joins import lookup
+from docketry.operators.joins import lookup, narrow_to
+from docketry.paths import ClusterPath
 from docketry.sources.landing import Landing
-from docketry.streaming.job import AppendingJob, RevisingJob, UpsertingJob
+from docketry.streaming.expiring import EVENT_TIME, HORIZON_HOURS, ExpiringJob
+from docketry.streaming.job import RevisingJob, UpsertingJob
 
 SESSION_GAP = "5 minutes"
 
+_READING = ("doc_id", "row_no", "col_no", "coalesce(cell_text, '') AS cell_text")
 
-class CellReadings(AppendingJob):
-    """Each distinct text that a cell has shown, once, however many batches overlap on it."""
+
+class CellReadings(ExpiringJob):
+    """Each distinct text that a cell has shown, once, however many batches overlap on it. Null text counts as empty."""
 
     source = "grid_cells"
 
-    def new_rows(self, arriving: DataFrame) -> DataFrame:
-        """The readings not seen before; null text counts as empty. The state holds a hash in place of each text."""
-        readings = arriving.selectExpr("doc_id", "row_no", "col_no", "coalesce(cell_text, '') AS cell_text")
-        hashed = readings.withColumn("reading", F.xxhash64("cell_text"))
-        return hashed.dropDuplicates(["doc_id", "row_no", "col_no", "reading"]).drop("reading")
+    def through_state(self, arriving: DataFrame) -> DataFrame:
+        """The readings not seen within the horizon. The state holds a hash in place of each text."""
+        hashed = arriving.selectExpr(*_READING, EVENT_TIME).withColumn("reading", F.xxhash64("cell_text"))
+        return hashed.dropDuplicatesWithinWatermark(["doc_id", "row_no", "col_no", "reading"]).drop("reading")
+
+    def without_state(self, runs: DataFrame) -> DataFrame:
+        """The readings of these runs that the table lacks."""
+        arrived, written = (narrow_to(rows, runs, "doc_id") for rows in (self.arrived(self.source), self.result()))
+        return arrived.selectExpr(*_READING).distinct().join(written, written.columns, "left_anti")
+
+    def absorb(self, rows: DataFrame, runs: DataFrame) -> None:
+        """Append to the Parquet table ``table``."""
+        rows.write.parquet(f"{self.folder}/table", mode="append")
+
+    def result(self) -> DataFrame:
+        """All readings appended so far."""
+        ClusterPath(self.spark, f"{self.folder}/table").make_folder()
+        reader = self.spark.read.schema("doc_id BIGINT, row_no INT, col_no INT, cell_text STRING")
+        return reader.parquet(f"{self.folder}/table")
 
 
 class GridRows(UpsertingJob):
@@ -84,9 +102,14 @@ class ScrollSessions(RevisingJob):
         )
 
 
-def stream_grid_cells_once(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:
-    """Stream all landed scroll batches into a table of distinct cell readings."""
-    return CellReadings(Landing(spark, data_dir), save_folder).backfill()
+def stream_grid_cells_once(
+    spark: SparkSession, data_dir: str, save_folder: str | None = None, horizon_hours: int = HORIZON_HOURS
+) -> DataFrame:
+    """Stream all landed scroll batches into a table of distinct cell readings.
+
+    The stream remembers a reading for ``horizon_hours``. What lands later than that is checked against the table.
+    """
+    return CellReadings(Landing(spark, data_dir), save_folder, horizon_hours=horizon_hours).backfill()
 
 
 def stream_grid_rows(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:

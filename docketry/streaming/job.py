@@ -19,13 +19,22 @@ from docketry.workspace import new_folder
 DELIVERIES = 3
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
-# Late data is never dropped, so state only grows. Unless the session says otherwise it is kept off the heap.
+# The column by which each table's rows come in. A backfill cuts the table into deliveries by it.
+ARRIVAL_ORDER = {
+    "grid_cells": "landed_at",
+    "payloads": "landed_at",
+    "listing_runs": "started_at",
+    "saved_rows": "line_no",
+}
+
+# Unless the session says otherwise, state is kept off the heap, and a table that is quiet holds back no watermark.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
 }
 
 
@@ -34,11 +43,9 @@ class StreamJob(ABC):
 
     Attributes:
         source: the landed table whose schema the arriving files have.
-        delivered_by: the column by which a backfill cuts that table into deliveries.
     """
 
     source: ClassVar[str]
-    delivered_by: ClassVar[str] = "landed_at"
 
     def __init__(self, landing: Landing, folder: str | None = None, inbox: str | None = None):
         self.landing = landing
@@ -47,24 +54,32 @@ class StreamJob(ABC):
         self.inbox = inbox or f"{self.folder}/inbox"
 
     @abstractmethod
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        """The job's query over the streaming rows, up to its sink."""
+    def writer(self, *arriving: DataFrame) -> DataStreamWriter:
+        """The job's query over the streaming rows of each of its :meth:`inboxes`, up to its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as written so far."""
 
-    def catch_up(self) -> None:
-        """Go on from the checkpoint until the inbox is used up."""
-        ClusterPath(self.spark, self.inbox).make_folder()
-        arriving = (
-            self.spark.readStream.schema(SCHEMAS[self.source])
+    def inboxes(self) -> dict[str, str]:
+        """The landed tables that the job reads, each with the folder in which its files arrive."""
+        return {self.source: self.inbox}
+
+    def stream_of(self, source: str, folder: str) -> DataFrame:
+        """The rows of a landed table as their files arrive below ``folder``."""
+        ClusterPath(self.spark, folder).make_folder()
+        return (
+            self.spark.readStream.schema(SCHEMAS[source])
             .option("recursiveFileLookup", True)
             .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
             .option("maxFileAge", "36500d")
-            .parquet(self.inbox)
+            .parquet(folder)
         )
-        writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/checkpoint")
+
+    def catch_up(self) -> None:
+        """Go on from the checkpoint until the inbox is used up."""
+        arriving = [self.stream_of(source, folder) for source, folder in self.inboxes().items()]
+        writer = self.writer(*arriving).option("checkpointLocation", f"{self.folder}/checkpoint")
         # Every partition has a state store to commit in every batch, which on one machine is dear beyond one per core.
         partitions = min(int(self.spark.conf.get(SHUFFLE_PARTITIONS)), task_count(self.spark))
         state = {name: self.spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
@@ -76,7 +91,8 @@ class StreamJob(ABC):
         """Catch up again and again, or once if there is no pause.
 
         Each time the query starts afresh from its checkpoint, because a query that is left running never sees the
-        runs added to ``listing_runs`` after its start. A run must be there before its raw data arrives.
+        runs added to ``listing_runs`` after its start. A job that uses :meth:`of_court` needs a run to be there
+        before its raw data arrives.
         """
         self.catch_up()
         while pause_seconds is not None:
@@ -88,20 +104,14 @@ class StreamJob(ABC):
 
         A backfill that was interrupted can be called again with the same number; no delivery is made twice.
         """
-        inbox = ClusterPath(self.spark, self.inbox)
-        inbox.make_folder()
-        outstanding = [number for number in range(deliveries) if not inbox.glob(f"backfill={number}")]
-        if len(outstanding) < deliveries:
+        inboxes, outbox = self.inboxes(), f"{self.folder}/outbox/{uuid.uuid4().hex}"
+        packed = {source: self._pack(source, deliveries, f"{outbox}/{source}") for source in inboxes}
+        if any(len(outstanding) < deliveries for outstanding in packed.values()):
             self.catch_up()
-        outbox = f"{self.folder}/outbox/{uuid.uuid4().hex}"
-        rows = self.landing.table(self.source).withColumn("backfill", F.pmod(F.hash(self.delivered_by), deliveries))
-        rows.where(F.col("backfill").isin(outstanding)).write.parquet(outbox, partitionBy="backfill")
-        for number in outstanding:
-            delivery = f"backfill={number}"
-            # Even an empty delivery needs a file, or no batch would run and create the table.
-            if not ClusterPath(self.spark, outbox).glob(delivery):
-                rows.limit(0).write.parquet(f"{outbox}/{delivery}")
-            ClusterPath(self.spark, f"{outbox}/{delivery}").move_into(self.inbox)
+        for number in sorted(set().union(*packed.values())):
+            for source, outstanding in packed.items():
+                if number in outstanding:
+                    ClusterPath(self.spark, f"{outbox}/{source}/backfill={number}").move_into(inboxes[source])
             self.catch_up()
         return self.result()
 
@@ -109,6 +119,19 @@ class StreamJob(ABC):
         """The arriving rows that runs of the court landed."""
         return self.landing.join_runs(self.source, arriving, self.landing.runs(court).select("doc_id"))
 
+    def _pack(self, source: str, deliveries: int, outbox: str) -> list[int]:
+        """Write the deliveries of a table that its inbox lacks, and return their numbers."""
+        inbox = ClusterPath(self.spark, self.inboxes()[source])
+        inbox.make_folder()
+        outstanding = [number for number in range(deliveries) if not inbox.glob(f"backfill={number}")]
+        rows = self.landing.table(source).withColumn("backfill", F.pmod(F.hash(ARRIVAL_ORDER[source]), deliveries))
+        rows.where(F.col("backfill").isin(outstanding)).write.parquet(outbox, partitionBy="backfill")
+        for number in outstanding:
+            # Even an empty delivery needs a file, or no batch would run and create the table.
+            if not ClusterPath(self.spark, outbox).glob(f"backfill={number}"):
+                rows.limit(0).write.parquet(f"{outbox}/backfill={number}")
+        return outstanding
+
 
 class AppendingJob(StreamJob):
     """A job whose rows never change once found. Spark's file sink appends each of them exactly once."""

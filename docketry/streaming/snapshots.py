@@ -13,7 +13,6 @@ class CurrentSnapshots(UpsertingJob):
     """Each entity's figures from its latest snapshot. An older snapshot that arrives late changes nothing."""
 
     source = "saved_rows"
-    delivered_by = "line_no"
     key = ENTITY
     version = ("snapshot_date",)
 

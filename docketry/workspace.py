@@ -53,7 +53,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, whose readers can prune columns and know its size."""
-    return _written(rows, new_folder(rows.sparkSession, purpose), partition_by)
+    return _written(rows.sparkSession, rows, new_folder(rows.sparkSession, purpose), partition_by)
 
 
 class LoopTable:
@@ -63,11 +63,14 @@ class LoopTable:
         self._purpose = purpose
         self._own_folder: str | None = None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Materialize ``rows``, which may read the previous version, and then remove that version."""
-        spark = rows.sparkSession
+    def replace(self, rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+        """Materialize ``rows``, which may read the previous version, and then remove that version.
+
+        Name the session to read them in if they come from a stream, whose own session has no adaptive execution.
+        """
+        spark = spark or rows.sparkSession
         previous, self._own_folder = self._own_folder, new_folder(spark, self._purpose)
-        current = _written(rows, self._own_folder)
+        current = _written(spark, rows, self._own_folder)
         if previous:
             _remove(spark, previous)
         return current
@@ -86,9 +89,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def _written(spark: SparkSession, rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
