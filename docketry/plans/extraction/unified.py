@@ -16,19 +16,24 @@ LISTING_COLUMNS = ("claim_no", "nature", "claim_status", "amount")
 
 def unified_rows(landing: Landing, columns: Sequence[str]) -> DataFrame:
     """The chosen common columns of every clean row, with its run and a ``line_no`` in source order."""
+    rows = across_courts(landing, lambda layout, parsed: positioned_rows(layout, layout.clean(parsed), columns))
+    return numbered_lines(rows, landing.runs(), columns)
 
-    def positioned(layout: Layout, parsed: DataFrame) -> DataFrame:
-        return layout.clean(parsed).selectExpr(
-            *layout.position, f"{layout.block} AS {BLOCK}", *layout.common.select(*columns)
-        )
 
+def positioned_rows(layout: Layout, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A court's rows in the form that all courts share: position, block and the chosen common columns."""
+    return rows.selectExpr(*layout.position, f"{layout.block} AS {BLOCK}", *layout.common.select(*columns))
+
+
+def numbered_lines(rows: DataFrame, runs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give :func:`positioned_rows`, which are read twice, their run and their ``line_no`` in it."""
     numbered = running_totals(
-        across_courts(landing, positioned),
+        rows,
         group=["doc_id"],
         order=["page_no", "table_no", "row_no"],
         sums={"line_no": "1"},
         block=BLOCK,
-        per_block=lambda blocks: lookup(blocks, landing.runs(), ["doc_id"], "left"),
+        per_block=lambda blocks: lookup(blocks, runs, ["doc_id"], "left"),
     )
     return numbered.selectExpr("doc_id", "line_no", "court", "entity_code", SNAPSHOT_DATE, *columns, "started_at")
 
