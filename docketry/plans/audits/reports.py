@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.courts import PAGED_TABLE_IDS, across_courts, tjmg, tjsp
 from docketry.operators.responses import describe_responses
-from docketry.plans.audits import cell_values, coverage, documents, page_tables, paging, rejects
+from docketry.plans.audits import captures, cell_values, coverage, documents, page_tables, paging, rejects
 from docketry.plans.extraction.dispatch import ready_runs
 from docketry.sinks.tables import GroupTable
 from docketry.sources.landing import Landing
-from docketry.workspace import new_folder
+from docketry.workspace import materialize, new_folder
 
 
 def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,14 @@ def grid_row_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.grid_row_gaps(Landing(spark, data_dir).table("grid_cells"))
 
 
+def capture_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each dashboard capture has ENDED, is OPEN or has STALLED, since when, and at which row that began."""
+    landing = Landing(spark, data_dir)
+    seen = materialize(captures.sightings(landing.table("grid_cells")), "sightings")
+    periods = captures.status_periods(seen, landing.runs("tjam"), captures.latest_landing(seen))
+    return periods.where("is_current").drop("is_current")
+
+
 def printed_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of printed order numbers that each run's list lacks, for all courts."""
     claims = across_courts(

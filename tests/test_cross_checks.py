@@ -9,8 +9,8 @@ from docketry.plans.creditors import folders, lists, processes
 from docketry.plans.creditors import reports as creditors
 from docketry.plans.debts import reports as debts
 from docketry.plans.extraction import dispatch, exports, single_entity
-from docketry.plans.snapshots import archive, register
-from docketry.streaming import dashboard, snapshots
+from docketry.plans.snapshots import archive, published, register
+from docketry.streaming import capture_ends, dashboard, snapshots
 from tests.support.compare import assert_same_rows, stated_rows
 
 QUERIES = [
@@ -60,6 +60,9 @@ QUERIES = [
     dashboard.stream_grid_rows,
     dashboard.stream_scroll_sessions,
     snapshots.stream_current_snapshots,
+    capture_ends.stream_capture_end,
+    audits.capture_end_check,
+    published.snapshot_as_of,
 ]
 
 

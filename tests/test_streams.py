@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from docketry.courts import tjam, tjmg
 from docketry.sinks.tables import AppendTable
 from docketry.sources.landing import Landing
-from docketry.streaming import dashboard, paged_feeds, snapshots
+from docketry.streaming import capture_ends, dashboard, paged_feeds, snapshots
 from tests.support import awkward, plain
 from tests.support.compare import assert_same_rows, stated_rows
 from tests.support.tables import write_table
@@ -68,6 +68,7 @@ def test_backfill_of_the_paged_feeds(spark, data_dir, query, expected):
         (dashboard.CellReadings, "stream_grid_cells_once"),
         (dashboard.GridRows, "stream_grid_rows"),
         (dashboard.ScrollSessions, "stream_scroll_sessions"),
+        (capture_ends.CaptureEnds, "stream_capture_end"),
         (snapshots.CurrentSnapshots, "stream_current_snapshots"),
         (paged_feeds.PagedRows, paged_rows),
         (paged_feeds.RunCompleteness, run_completeness),
@@ -82,8 +83,8 @@ def test_shuffled_deliveries_with_a_batch_run_twice(spark, landed, tmp_path, job
 
     write_table(tmp_path / "inbox/first.parquet", job_type.source, rows[::2])
     job_type(landing, str(tmp_path)).catch_up()
-    # Without its commit record the first batch looks as if the job died right after writing it.
-    for record in (tmp_path / "checkpoint/commits").iterdir():
+    # Without its commit record, or any batch after it, the first looks as if the job died right after writing it.
+    for record in [*(tmp_path / "checkpoint/commits").iterdir(), *tmp_path.glob("checkpoint/offsets/*1*")]:
         record.unlink()
     write_table(tmp_path / "inbox/second.parquet", job_type.source, rows[1::2])
     job = job_type(landing, str(tmp_path))
