@@ -5,21 +5,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from docketry.plans.audits import markup
 from docketry.plans.audits import reports as audit_reports
-from docketry.plans.creditors import folders, harvest, lists, processes
+from docketry.plans.creditors import crawls, folders, harvest, lists, processes
 from docketry.plans.creditors import reports as creditor_reports
 from docketry.plans.debts import reports as debt_reports
-from docketry.plans.extraction import all_courts, dispatch, exports, fail_fast, links, single_entity, unified
+from docketry.plans.extraction import (
+    all_courts,
+    dispatch,
+    exports,
+    fail_fast,
+    ledger,
+    links,
+    raw_folder,
+    single_entity,
+    unified,
+)
 from docketry.plans.models import claim_exits, column_roles, current_values, segments
-from docketry.plans.snapshots import archive, register, store
-from docketry.streaming import dashboard, paged_feeds, snapshots
+from docketry.plans.snapshots import archive, published, register, store
+from docketry.streaming import capture_ends, daily_snapshots, dashboard, paged_feeds, snapshots
 
 _MODULES = (
-    *(all_courts, fail_fast, single_entity, exports, dispatch, unified, links),
-    *(harvest, folders, lists, processes, creditor_reports),
-    *(store, register, archive, debt_reports, audit_reports),
+    *(raw_folder, all_courts, fail_fast, single_entity, exports, ledger, dispatch, unified, links),
+    *(harvest, crawls, folders, lists, processes, creditor_reports),
+    *(store, published, register, archive, debt_reports, audit_reports, markup),
     *(claim_exits, current_values, column_roles, segments),
-    *(dashboard, paged_feeds, snapshots),
+    *(daily_snapshots, dashboard, capture_ends, paged_feeds, snapshots),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -34,6 +45,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 # The streams that can be left running, under the names of the jobs that backfill them.
 STREAMS = {
+    "stream_daily_snapshots": daily_snapshots.DailySnapshots,
+    "stream_capture_end": capture_ends.CaptureEnds,
     "stream_grid_cells_once": dashboard.CellReadings,
     "stream_grid_rows": dashboard.GridRows,
     "stream_scroll_sessions": dashboard.ScrollSessions,

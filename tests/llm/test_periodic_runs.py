@@ -73,7 +73,7 @@ def test_odd_repeated_and_clashing_rows(spark):
 def test_malformed_bytes_count_as_replacement_characters(spark):
     # Deliberately corrupted text, made up for the test.
     docs = spark.sql("SELECT 1 AS doc_id, repeat(CAST(X'FF20FE20' AS STRING), 3) AS text")
-    assert _found(collapse_runs(docs)) == [(1, ((0, 6, 1),), "�")]
+    assert _found(collapse_runs(docs)) == [(1, ((0, 6, 1),), "\ufffd")]
 
 
 def test_very_long_texts_and_periods(spark):
