@@ -30,6 +30,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, as_bytes: bool = False) -
 
     They are an array or, ``as_bytes``, little-endian 32-bit integers. A special token that a text spells out gets its
     own id. Null and empty texts have no ids. Every row is encoded alone, without a shuffle, whatever its length.
+    An empty table stays empty.
     """
     codec = Codec(load_byte_vocabulary(tokenizer_path))
     encode = sliced_udf(lambda texts: codec.encode(texts, as_bytes), _id_type(as_bytes), _SLICE_BYTES)

@@ -27,6 +27,11 @@ class Coverage:
     held_positives: int = 0
     held_negatives: int = 0
 
+    @property
+    def held_margin(self) -> int:
+        """By how many the positives outnumber the negatives among those held out."""
+        return self.held_positives - self.held_negatives
+
     def __add__(self, other: "Coverage") -> "Coverage":
         return Coverage(*(own + more for own, more in zip(vars(self).values(), vars(other).values())))
 
@@ -51,27 +56,30 @@ class Rule:
         return " AND ".join(" ".join(map(str, threshold)) for threshold in self.thresholds) or "true"
 
 
-def learn_rules(examples: DataFrame, features: Sequence[str], max_rules: int = 8, max_terms: int = 3) -> list[Rule]:
+def learn_rules(examples: DataFrame, features: Sequence[str]) -> list[Rule]:
     """An ordered list of rules for the ``positive`` examples, whose ``features`` are integers from 0 up.
 
     A rule grows threshold by threshold on the examples that are not ``held_out``, and is pruned back to the prefix
     that does best on those that are. Its examples are then set aside. The list ends at the first rule that is not
-    mostly right, and significantly better than chance, on held-out examples, so noisy labels yield no rule.
+    mostly right, and significantly better than chance, on held-out examples, so noisy labels yield no rule. Nothing
+    else limits the number of rules or their length.
     """
     rules = []
-    while len(rules) < max_rules:
-        everything, *prefixes = _grow(examples, features, max_terms)
-        best = max(prefixes, key=lambda rule: rule.coverage.held_positives - rule.coverage.held_negatives, default=None)
+    while True:
+        everything, *prefixes = _grow(examples, features)
+        best = max(prefixes, key=lambda rule: rule.coverage.held_margin, default=None)
         if best is None or not _holds_up(best.coverage, everything.coverage):
-            break
+            return rules
         rules.append(best)
         examples = examples.where(f"NOT ({best})")
-    return rules
 
 
-def _grow(examples: DataFrame, features: Sequence[str], max_terms: int) -> Iterator[Rule]:
-    """The rule without thresholds, and then each extension by the threshold with the highest information gain."""
-    histograms = _histograms(examples, features)
+def _grow(examples: DataFrame, features: Sequence[str]) -> Iterator[Rule]:
+    """The rule without thresholds, and then each extension by the threshold with the highest information gain.
+
+    Growth ends once so few held-out positives are left that pruning would take any further threshold back.
+    """
+    histograms, best_margin = _histograms(examples, features), 0
     rule = Rule((), sum(histograms.get(features[0], {}).values(), Coverage()))
     yield rule
     while True:
@@ -82,7 +90,8 @@ def _grow(examples: DataFrame, features: Sequence[str], max_terms: int) -> Itera
         threshold, coverage = options[gains.index(max(gains))]
         rule = Rule((*rule.thresholds, threshold), coverage)
         yield rule
-        if len(rule.thresholds) == max_terms or not coverage.negatives:
+        best_margin = max(best_margin, coverage.held_margin)
+        if not coverage.negatives or coverage.held_positives <= best_margin:
             return
         histograms = _histograms(examples.where(str(rule)), features)
 

@@ -57,7 +57,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     and ``n_repeat_words`` the words in three-word windows that occur more than once.
 
     Every row is judged alone and whole, without a shuffle, so repeated rows agree. A null text is an empty one: its
-    counts are 0 and it is too short.
+    counts are 0 and it is too short. An empty table stays empty.
     """
     judged = _with_statistics(packed(docs, text="text")).selectExpr(
         "*",

@@ -23,7 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``: what the tokenizer's own library gives for the whole text, without begin or end tokens.
 
     ``tokenizer_path`` is a SentencePiece ``.model`` or a byte-level ``.json``. Null and empty texts count 0. Every row
-    is counted alone, without a shuffle, and a text of any length is counted whole.
+    is counted alone, without a shuffle, and a text of any length is counted whole. An empty table stays empty.
     """
     count = sliced_udf(ArrayMerger(load_vocabulary(tokenizer_path)).count, "BIGINT")
     return docs.withColumn("n_tokens", count(F.expr(well_formed("text"))))
