@@ -3,12 +3,14 @@
 import math
 import string
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketry.functions.sql import let
+from docketry.functions.sql import let, literal
 from docketry.llm.rows import bounded_sample, uniform
 
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
@@ -17,7 +19,31 @@ ALPHABET = "".join(_CLASSES)
 # How much of a transition's probability comes from the characters' classes, so that unseen words stay ordinary.
 _CLASS_SHARE = 0.5
 
-# Ways to make an identifier of the lower-case words ``parts``, their capitalised forms ``caps``, and a ``number``.
+# Words and abbreviations of which identifiers are made, whatever the language and script of the text around them.
+_STOCK_WORDS = """
+    access account action add address after all application argument array attribute backup before block body buffer
+    build byte cache call change check child class client close code column command common config connection content
+    context control copy count create current data date default delete description device directory document download
+    element empty entry error event exception execute export factory field file filter find first format frame from
+    function get global group handler header height helper image index information input instance interface item job key
+    label last length level library line link list load local lock log manager map maximum message method model module
+    name network next node null number object of offset open option order output package page parameter parent parse
+    path position print process property provider query queue range read record reference release remove report request
+    resource response result return row schema search select server service session set size source start state status
+    stream string support system table target task template test text thread time to type update user utility value
+    version view width window with worker write zone
+""".split()
+_STOCK_ABBREVIATIONS = """
+    AES128 API ASCII Base64 CPU CRC32 CSV DB HTML HTTP HTTP2 ID Int32 IO IPv4 ISO8601 JSON MD5 PDF SHA1 SHA256 SQL TCP
+    UI UInt16 URL UTC UTF8 UTF32 UUID V2 X509 XML
+""".split()
+_STOCK_PHRASES = 1000
+
+# How file names and versions spell an instant.
+_TIME_FORMATS = ("yyyy-MM-dd'T'HH-mm-ss'Z'", "yyyyMMdd'T'HHmmss'Z'", "yyyy-MM-dd_HH-mm-ss", "yyyy/MM/dd/HHmm")
+
+# Ways to make an identifier of the lower-case words ``parts``, their capitalised forms ``caps``, two abbreviations
+# ``short``, a ``number`` and an ``instant``.
 _ORDINARY_STYLES = (
     "array_join(parts, '')",
     "array_join(parts, elt(CAST(1 + number % 4 AS INT), '_', '-', '/', '+'))",
@@ -26,6 +52,13 @@ _ORDINARY_STYLES = (
     "upper(array_join(parts, if(number % 4 = 0, '', '_')))",
     "if(number % 2 = 0, CAST(number AS STRING), concat_ws('-', parts[0], 1990 + number % 40, number % 13))",
 )
+# Less common ways, of which each phrase gets one: names with abbreviations, timestamps, marked names and rulers.
+_RARE_STYLES = (
+    "concat(parts[0], short[0], caps[1], if(number % 2 = 0, short[1], caps[2]))",
+    f"date_format(instant, array({', '.join(map(literal, _TIME_FORMATS))})[number % {len(_TIME_FORMATS)}])",
+    "if(number % 2 = 0, concat('__', parts[0], '_', parts[1], '__'), concat('--', parts[0], '-', parts[1]))",
+    "repeat(substr('--__//+xxXX0', 1 + number % 12, 1), 20)",
+)
 # The usual encodings of the random bytes ``digest``, whose Base64 form is ``encoded``.
 _RANDOM_STYLES = (
     "encoded",
@@ -47,12 +80,15 @@ class RandomnessModel:
     def fit(cls, samples: DataFrame) -> "RandomnessModel":
         """Count the transitions in all ``samples``: strings ``token``, labelled ``is_random``.
 
-        Nulls and characters outside the alphabet are ignored. Without samples of both kinds every string scores 0.
+        Nulls and characters outside the alphabet are ignored. There must be samples of both kinds, since a model
+        without them would silently find nothing.
         """
         steps = f"explode(regexp_extract_all(token, '(?=([{ALPHABET}]{{2}}))')) AS step"
         counted = samples.selectExpr("is_random", steps).groupBy("is_random", "step").count().collect()
         tallies = [Counter({step: n for label, step, n in counted if label is kind}) for kind in (True, False)]
-        random, ordinary = (_transitions(tally if all(tallies) else Counter()) for tally in tallies)
+        if not all(tallies):
+            raise ValueError("A model needs both random and ordinary samples of at least two characters")
+        random, ordinary = map(_transitions, tallies)
         return cls(tuple(round(100 * math.log2(first / second)) for first, second in zip(random, ordinary)))
 
     def bits(self, token: str) -> str:
@@ -64,30 +100,38 @@ class RandomnessModel:
 
 
 def labelled_samples(docs: DataFrame, max_documents: int = 1000, max_phrases: int = 4000, seed: int = 0) -> DataFrame:
-    """Samples for :meth:`RandomnessModel.fit` where nobody has labelled any, in the corpus's own languages.
+    """Samples for :meth:`RandomnessModel.fit` where nobody has labelled any.
 
-    At most ``max_phrases`` runs of three words, from at most ``max_documents`` texts, are written in the common naming
-    styles as ordinary samples. Their SHA-256 digests, in the common encodings of keys, are the random ones.
+    Phrases of three words are written in the common naming styles as ordinary samples, beside numbers and timestamps.
+    Their SHA-256 digests, in the common encodings of keys, are the random ones. At most ``max_phrases`` come from at
+    most ``max_documents`` texts, so that the corpus's own languages count as ordinary. The others are made of stock
+    words, so a corpus in another script, or an empty one, gets a working model too.
     """
     texts = bounded_sample(docs.select("doc_id", "text"), max_documents, uniform(str(seed), "doc_id", "text"))
     runs = r"regexp_extract_all(text, '\\b[A-Za-z]{2,20} [A-Za-z]{2,20} [A-Za-z]{2,20}\\b', 0)"
     phrases = texts.selectExpr(f"explode({runs}) AS run").selectExpr("lower(run) AS phrase").distinct()
-    chosen = phrases.selectExpr("phrase", f"shiftrightunsigned(xxhash64({seed}, phrase), 8) AS draw")
-    ingredients = (
-        chosen.orderBy("draw", "phrase")
-        .limit(max_phrases)
-        .selectExpr(
-            "split(phrase, ' ') AS parts",
-            "transform(parts, part -> concat(upper(left(part, 1)), substring(part, 2))) AS caps",
-            "shiftrightunsigned(xxhash64(draw), 8) AS number",
-            "unhex(sha2(phrase, 256)) AS digest",
-            "left(base64(digest), 42) AS encoded",
-        )
+    chosen = phrases.orderBy(F.expr(f"xxhash64({seed}, phrase)"), "phrase").limit(max_phrases)
+    stock = docs.sparkSession.range(_STOCK_PHRASES).selectExpr(f"array_join({_picks(_STOCK_WORDS, 3, 'id')}, ' ')")
+    ingredients = chosen.union(stock).selectExpr(
+        "split(phrase, ' ') AS parts",
+        "transform(parts, part -> concat(upper(left(part, 1)), substring(part, 2))) AS caps",
+        f"{_picks(_STOCK_ABBREVIATIONS, 2, 'phrase')} AS short",
+        f"shiftrightunsigned(xxhash64(phrase, {seed}), 8) AS number",
+        f"timestampadd(SECOND, number DIV 4 % {2**30}, TIMESTAMP_NTZ '2000-01-01') AS instant",
+        "unhex(sha2(phrase, 256)) AS digest",
+        "left(base64(digest), 42) AS encoded",
     )
-    styles = [*(f"false, {style}" for style in _ORDINARY_STYLES), *(f"true, {style}" for style in _RANDOM_STYLES)]
+    ordinary = (*_ORDINARY_STYLES, f"elt(1 + pmod(hash(number), {len(_RARE_STYLES)}), {', '.join(_RARE_STYLES)})")
+    styles = [*(f"false, {style}" for style in ordinary), *(f"true, {style}" for style in _RANDOM_STYLES)]
     return ingredients.selectExpr(f"stack({len(styles)}, {', '.join(styles)}) AS (is_random, token)")
 
 
+def _picks(words: Sequence[str], count: int, chance: str) -> str:
+    """An array of ``count`` of the words, chosen by the hash of ``chance``."""
+    listed = f"split('{' '.join(words)}', ' ')"
+    return f"transform(sequence(1, {count}), turn -> {listed}[pmod(hash({chance}, turn), {len(words)})])"
+
+
 def _transitions(steps: Counter) -> list[float]:
     """The probability of each character after each other, blended with that of its class after the other's class."""
     class_of = {letter: members for members in _CLASSES for letter in members}

@@ -44,7 +44,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_
     token of 16 or more characters that ``model`` finds at least 2^``min_bits`` times likelier to be random than
     ordinary. Secrets of different kinds may overlap; they are ordered by start, and then by kind as listed.
 
-    Every row is scanned alone and whole, without a shuffle. Null and empty texts have no secrets.
+    Every row is scanned alone and whole, however long, and without a shuffle, so repeated rows agree. Null and empty
+    texts have no secrets, and an empty table stays empty.
     """
     return unpacked(_scanned(docs, model, min_bits), "secrets")
 

@@ -1,9 +1,13 @@
 """Secret spans against Python's regular expressions, and the randomness model on strings it has not seen."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
+from functools import cache
+from itertools import pairwise
 
 import pytest
 from pyspark import sql
@@ -84,10 +88,58 @@ def test_redaction_covers_overlaps_once_and_leaves_the_rest(spark, model):
     assert_same_rows(redacted.select("doc_id", "text"), enumerate(texts.values()))
 
 
-def test_an_empty_corpus_gives_a_model_that_adds_nothing(spark):
-    model = RandomnessModel.fit(labelled_samples(documents(spark, [])))
+def _markov_model(tokens):
+    """The chance of a step: half that of its classes, and half that of its characters, smoothed by the former."""
+    classes = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+    steps = Counter(step for token in tokens for step in pairwise(token))
+
+    def count(befores, afters="".join(classes)):
+        return sum(steps[before, after] for before in befores for after in afters)
+
+    @cache
+    def chance(before, after):
+        source, target = (next(members for members in classes if letter in members) for letter in (before, after))
+        by_class = (count(source, target) + 1) / (count(source) + 4) / len(target)
+        return (by_class + (count(before, after) + by_class) / (count(before) + 1)) / 2
+
+    return chance
+
+
+def test_random_spans_are_those_of_a_plain_likelihood_ratio(spark, samples, model):
+    labelled = labelled_samples(queries.read_table(spark, samples, "documents")).collect()
+    chances = [_markov_model(token for is_random, token in labelled if is_random is kind) for kind in (True, False)]
+
+    def spans(text):
+        for token in re.finditer("[A-Za-z0-9+/_-]{16,}", text):
+            ratios = (chances[0](*step) / chances[1](*step) for step in pairwise(token[0]))
+            if sum(round(100 * math.log2(ratio)) for ratio in ratios) >= 1200:
+                yield "random", *token.span()
+
+    generator, parts = random.Random(0), [*string.ascii_letters, *string.digits, "_", " ", "😀", *["user", "Name"] * 9]
+    texts = [*texts_in(samples).values(), *("".join(generator.choices(parts, k=40)) for _ in range(1000))]
+    scanned = find_secrets(documents(spark, list(enumerate(texts))), model).selectExpr("doc_id", "inline(secrets)")
+    expected = [(doc_id, *span) for doc_id, text in enumerate(texts) for span in spans(text)]
+    assert_same_rows(scanned.where("kind = 'random'"), expected)
+    assert 100 < len(expected) < 1000
+
+
+@pytest.mark.parametrize("prose", ["Это ключ от сервера", "これはサーバーの鍵です", None])
+def test_keys_are_found_and_names_spared_whatever_the_script_of_the_corpus(spark, model, prose):
+    generator = random.Random(1)
+    keys = ["".join(generator.choices(string.ascii_letters + string.digits, k=28)) for _ in range(200)]
+    names = ["2024-01-15T10-30-00Z", "convertUTF8ToUTF16LE", "backup_20240115T103000Z", "XMLHttpRequestUpload"]
+    docs = documents(spark, [(i, f"{prose or 'The key is'}: {token}.") for i, token in enumerate(keys + names)])
+    scanned = find_secrets(docs, RandomnessModel.fit(labelled_samples(docs)) if prose else model)
+    assert_same_rows(scanned.where("size(secrets) > 0").select("doc_id"), [(i,) for i in range(len(keys))])
+
+
+def test_an_empty_corpus_gives_a_working_model_and_one_kind_of_sample_gives_none(spark):
+    samples = labelled_samples(documents(spark, []))
+    model = RandomnessModel.fit(samples)
     assert find_secrets(documents(spark, []), model).collect() == []
-    assert find_secrets(documents(spark, [(1, f"{HEX} {RANDOM}")]), model).first().secrets == [("hex", 0, 32)]
+    assert find_secrets(documents(spark, [(1, RANDOM)]), model).first().secrets == [("random", 0, 20)]
+    with pytest.raises(ValueError, match="both random and ordinary"):
+        RandomnessModel.fit(samples.where("is_random"))
 
 
 def test_scanning_is_one_pass_of_built_in_functions(spark, samples, model):
