@@ -84,17 +84,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pack the documents into rows of the context's length; list where each lies, with a digest of the ids there."""
-    folder = folder or new_folder(spark, "packed")
-    packing.pack_documents(_texts(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER), CONTEXT_TOKENS)
+    docs, folder = read_table(spark, data_dir, "documents"), folder or new_folder(spark, "packed")
+    packing.pack_documents(docs, folder, tokenizer_file(BYTE_TOKENIZER), CONTEXT_TOKENS)
     unpacked = packing.unpack_documents(spark, folder)
     return unpacked.selectExpr("doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "shard", "segments")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best matches among all embeddings, in steps of 1/64, for each one whose id is divisible by 20."""
-    steps = "transform(embedding, x -> if(abs(x) < 1e15, floor(64 * CAST(x AS DOUBLE)), NULL)) AS embedding"
-    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", steps)
-    return search.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, NEIGHBOURS)
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, NEIGHBOURS, steps=64)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

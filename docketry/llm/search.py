@@ -1,91 +1,95 @@
 """Exact top-k inner products, pruned by lengths and partial sums (Teflioudi et al., 2015; Li et al., 2017).
 
-Candidates are cut into blocks by descending length and queries into blocks by id; a task scores one block against
-another. A few guiding candidates give each query a score to beat, which says how far down the blocks it need go.
+Candidates are cut into blocks by descending length, and the blocks are searched in growing waves. Each query carries
+its k-th best score from wave to wave, and drops out once no candidate that is left is long enough to reach it. Within
+a wave a task scores a bounded group of queries against one block; see :mod:`docketry.llm.partial_sums`.
 """
 
 import math
-from dataclasses import dataclass
-from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from docketry.functions.sql import bind, exprs
-from docketry.llm.batches import flat_lists, sliced_udf
+from docketry.functions.sql import bind
+from docketry.llm.partial_sums import LEAST_ENERGY, MAX_ROTATED, SLACK, Scanner, fit_rotation
 from docketry.llm.rows import bounded_sample, uniform
-from docketry.workspace import materialize
+from docketry.llm.staging import staged
+from docketry.llm.vectors import SCORE_LIMIT, checked, in_steps, is_finite
+from docketry.workspace import LoopTable
 
-# The partial sums cover the leading singular directions that hold this share of the candidates' energy.
-_LEADING_ENERGY = 0.85
-# Bounds are loosened by this share of the two lengths' product, far more than rounding can take away.
-_SLACK = 1e-9
-_QUERIES_AT_ONCE = 512
-_CANDIDATES_AT_ONCE = 2048
-_VALUES_AT_ONCE = 2**20
+_WAVE_GROWTH = 4
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, block_values: int = 2**20, guide_rows: int = 2048
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_values: int = 2**20,
+    sample_rows: int = 2048,
+    steps: int | None = None,
 ) -> DataFrame:
     """For each query its ``k`` best candidates, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; further columns are ignored. Scores are exact integers if both hold
-    integers, else doubles. Ties go to the smaller id, and a candidate with the query's own id is left out.
+    integers or ``steps`` is given, else doubles. Ties go to the smaller id, and a candidate with the query's own id is
+    left out.
 
-    A row takes no part if its id, its vector or a component is null or not finite, or if its squared length reaches
-    2^62, beyond which scores could overflow. Shorter vectors count as padded with zeros. Repeated candidates are
-    ranked each, and repeated queries get a list each. Without queries or candidates there are no rows.
+    A row takes no part if its id, its vector or a component is null or not finite. Vectors may have any size and
+    width: shorter ones count as padded with zeros, and the job fails only if a score to be returned does not fit 64
+    bits. Repeated candidates are ranked each, and repeated queries get a list each. Empty tables give no rows.
 
     Args:
-        block_values: about how many numbers a block of vectors holds.
-        guide_rows: how many sampled candidates the rotation is fitted on, and how many of the longest join them to
-            set the first scores to beat. Both only speed the search up; every candidate is searched.
+        block_values: about how many numbers a task holds of either table.
+        sample_rows: how many candidates the rotation is fitted on. Like ``block_values`` it changes no result.
+        steps: if given, each component x first becomes ``floor(steps * x)``.
     """
-    components = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
-    score_type = "BIGINT" if all(isinstance(kind, IntegralType) for kind in components) else "DOUBLE"
-    # The row numbers only have to be distinct, and they are fixed once a table is written.
-    numbered = ("*", "monotonically_increasing_id() AS row_no")
-    queries = _usable(queries, score_type).selectExpr(*numbered)
-    candidates = _without_surplus_copies(_usable(candidates, score_type), k)
-    candidates = materialize(candidates.selectExpr(*numbered), "vectors")
-    count, width = candidates.agg(*exprs("count(*)", "greatest(max(size(embedding)), 1)")).first()
-    block_rows = max(block_values // width, 1)
-
-    by_length = candidates.repartitionByRange(math.ceil((count + 1) / block_rows), F.desc("length"), "vec_id", "row_no")
-    blocks = materialize(by_length.withColumn("block", F.spark_partition_id()), "vector-blocks")
-    extents = sorted(blocks.groupBy("block").agg(*exprs("max(length) AS longest", "count(*) AS size")).collect())
-    longest = {extent.block: extent.longest for extent in extents}
-    sample = bounded_sample(candidates, guide_rows, uniform("vec_id", "row_no")).toArrow()
-    guides = _guides(blocks, extents, guide_rows, sample)
-    scanner = _Scanner.fit(sample, width, k)
-
-    def aim(embeddings: pa.Array, ids: pa.Array) -> pa.Array:
-        return scanner.aim(pa.table({"embedding": embeddings, "vec_id": ids}), guides, longest)
-
-    aims = sliced_udf(aim, "STRUCT<floor: DOUBLE, last_block: BIGINT>")("embedding", "vec_id")
-    queries = materialize(queries.withColumn("aim", aims).select("vec_id", "row_no", "embedding", "aim.*"), "queries")
-    query_count, last_block = queries.agg(*exprs("count(*)", "coalesce(max(last_block), 0)")).first()
-    groups = math.ceil((query_count + 1) / block_rows)
-
-    tile = ("query_group", "block")
-    dealt_queries = queries.selectExpr(
-        "*", f"pmod(hash(row_no), {groups}) AS query_group", "explode(sequence(0, CAST(last_block AS INT))) AS block"
-    )
-    reached = blocks.where(f"block <= {last_block}")
-    dealt_blocks = reached.selectExpr("*", f"explode(sequence(0, {groups - 1})) AS query_group")
-    found = f"row_no BIGINT, query_id BIGINT, vec_id BIGINT, score {score_type}"
+    kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
+    is_integral = all(isinstance(kind, IntegralType) for kind in kinds)
+    is_whole = is_integral or steps is not None
+    components = in_steps("raw", steps) if steps else f"CAST(raw AS ARRAY<{'BIGINT' if is_integral else 'DOUBLE'}>)"
+    queries = _numbered(_usable(queries, components))
+    candidates = _numbered(_without_surplus_copies(_usable(candidates, components), k))
+
+    leading = candidates.selectExpr("vec_id", "row_no", f"slice(embedding, 1, {MAX_ROTATED}) AS embedding")
+    rotation = fit_rotation(bounded_sample(leading, sample_rows, uniform("vec_id", "row_no")).toArrow())
+    scanner = Scanner(rotation, k, is_whole)
+
+    def parts(vectors: DataFrame) -> int:
+        # Every row weighs a little beyond its rotated components, which bounds the number of rows in a part too.
+        (weight,) = vectors.selectExpr(f"sum(greatest(size(embedding), {len(rotation)}) + 8)").first()
+        return math.ceil((weight or 0) / block_values)
+
+    block_count = max(parts(candidates), 1)
+    by_length = candidates.repartitionByRange(block_count, F.desc("length"), "vec_id", "row_no")
+    blocks = staged(by_length.withColumn("block", F.spark_partition_id()), "vector-blocks")
+
+    found = f"row_no BIGINT, query_id BIGINT, vec_id BIGINT, score {'BIGINT' if is_whole else 'DOUBLE'}"
     rank = "row_number() OVER (PARTITION BY row_no ORDER BY score DESC, vec_id) AS rank"
-    return (
-        dealt_queries.groupBy(*tile)
-        .cogroup(dealt_blocks.groupBy(*tile))
-        .applyInArrow(lambda left, right: scanner.best(left, right), found)
-        .selectExpr("query_id", rank, "vec_id", "score")
-        .where(f"rank <= {k}")
-    )
+    best, so_far = queries.sparkSession.createDataFrame([], f"{found}, rank INT").limit(0), LoopTable("best-matches")
+    wave = range(1)
+    while wave and (longest := blocks.where(f"block >= {wave.start}").agg(F.max("length")).first()[0]):
+        hopeful = _within_reach(queries, best.where(f"rank = {k}"), longest)
+        if not (groups := parts(hopeful)):
+            break
+        new = _search_wave(hopeful, groups, blocks, wave, scanner, found)
+        best = so_far.replace(best.drop("rank").union(new).selectExpr("*", rank).where(f"rank <= {k}"))
+        wave = range(wave.stop, min(wave.stop + _WAVE_GROWTH * len(wave), block_count))
+    limit = SCORE_LIMIT if is_whole else "double('infinity')"
+    return best.selectExpr("query_id", "rank", "vec_id", f"{checked('score', limit)} AS score")
+
+
+def _usable(vectors: DataFrame, components: str) -> DataFrame:
+    """The rows that take part, with their ``length``."""
+    typed = vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "embedding AS raw").where("vec_id IS NOT NULL")
+    length = f"sqrt(aggregate(embedding, {LEAST_ENERGY}D, (total, x) -> total + CAST(x AS DOUBLE) * x)) AS length"
+    finite = bind(typed, embedding=components).where(is_finite("CAST(embedding AS ARRAY<DOUBLE>)"))
+    return finite.selectExpr("vec_id", "embedding", length)
+
+
+def _numbered(vectors: DataFrame) -> DataFrame:
+    """The numbers only have to be distinct, and they are fixed once the table is written."""
+    return staged(vectors.selectExpr("*", "monotonically_increasing_id() AS row_no"), "vectors")
 
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
@@ -99,104 +103,22 @@ def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.where(f"place <= {k + 1}").drop("repeat", "place")
 
 
-def _guides(blocks: DataFrame, extents: list[Row], count: int, sample: pa.Table) -> pa.Table:
-    """The ``count`` longest candidates, and beside them the sample, in case the longest all point one way."""
-    before = accumulate((extent.size for extent in extents), initial=0)
-    leading = [extent.block for extent, rows in zip(extents, before) if rows < count]
-    others = blocks.where(F.col("block").isin(leading)).drop("block").orderBy(F.desc("length")).limit(count).toArrow()
-    is_new = ~np.isin(others["row_no"], sample["row_no"])
-    return pa.concat_tables([sample, others.filter(is_new)], promote_options="default")
+def _within_reach(queries: DataFrame, kth_best: DataFrame, longest: float) -> DataFrame:
+    """The queries whose ``floor``, the score to beat, a candidate of that length could still match."""
+    floors = queries.join(kth_best.select("row_no", "score"), "row_no", "left").selectExpr(
+        "* EXCEPT (score)", "coalesce(CAST(score AS DOUBLE), double('-infinity')) AS floor"
+    )
+    return floors.where(F.col("length") * (longest * (1 + SLACK)) >= F.col("floor"))
 
 
-def _usable(vectors: DataFrame, score_type: str) -> DataFrame:
-    """The rows that take part, with their ``length``."""
-    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"ARRAY<{score_type}>"))
-    # A null component makes the length null, and Spark orders NaN above every number.
-    measured = bind(typed, length="sqrt(aggregate(embedding, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x))")
-    return measured.where(f"vec_id IS NOT NULL AND length < {2**31}")
-
-
-@dataclass(frozen=True)
-class _Scanner:
-    """Scores blocks against each other. ``leading`` and ``trailing`` together are an orthogonal rotation."""
-
-    leading: np.ndarray
-    trailing: np.ndarray
-    k: int
-
-    @classmethod
-    def fit(cls, sample: pa.Table, width: int, k: int) -> "_Scanner":
-        matrix = _matrix(sample, width).astype(np.float64)
-        directions, energies, _ = np.linalg.svd(matrix.T @ matrix, hermitian=True)
-        cut = np.searchsorted(energies.cumsum(), _LEADING_ENERGY * energies.sum()) + 1
-        return cls(directions[:, :cut], directions[:, cut:], k)
-
-    def aim(self, queries: pa.Table, guides: pa.Table, longest: dict[int, float]) -> pa.StructArray:
-        """Each query's k-th best score among the guides, and the last block whose ``longest`` could still match it."""
-        vectors = _matrix(queries, len(self.leading))
-        floors = np.full(len(queries), -np.inf)
-        self._scan(vectors, queries["vec_id"].to_numpy(), floors, guides)
-        blocks, lengths = np.array(sorted(longest.items()) or [(0, 0.0)]).T
-        needed = floors / (np.maximum(np.linalg.norm(vectors, axis=1), 1e-100) * (1 + _SLACK))
-        reached = np.maximum(np.searchsorted(-lengths, -needed, side="right"), 1)
-        return pa.StructArray.from_arrays([floors, blocks[reached - 1].astype(np.int64)], ["floor", "last_block"])
-
-    def best(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Each query's best k among the candidates that reach its ``floor``."""
-        ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy().copy()
-        who, found, scores = self._scan(_matrix(queries, len(self.leading)), ids, floors, candidates)
-        return pa.table({"row_no": queries["row_no"].take(who), "query_id": ids[who], "vec_id": found, "score": scores})
-
-    def _scan(self, queries: np.ndarray, own_ids: np.ndarray, floors: np.ndarray, table: pa.Table) -> list[np.ndarray]:
-        """The query numbers, candidate ids and scores of the best pairs. Raises ``floors`` to the k-th best scores."""
-        table = table.sort_by([("length", "descending"), ("vec_id", "ascending")])
-        candidates, ids = _matrix(table, len(self.leading)), table["vec_id"].to_numpy()
-        lengths, bounding = table["length"].to_numpy() * (1 + _SLACK), self._bounding(candidates)
-        nothing = [np.zeros(0, np.int64), ids[:0], np.zeros(0, candidates.dtype)]
-        results = [nothing]
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            group, best = queries[first : first + _QUERIES_AT_ONCE], nothing
-            own_lengths, own_bounding = np.linalg.norm(group, axis=1), self._bounding(group)
-            start = 0
-            while start < len(candidates):
-                active = np.flatnonzero(own_lengths * lengths[start] >= floors[first : first + len(group)])
-                if not len(active):
-                    break
-                # The strips start small, so that there is a score to beat before most candidates are met.
-                end = start + min(start + 2 * self.k, _CANDIDATES_AT_ONCE)
-                rows, columns = np.nonzero(own_bounding[active] @ bounding[start:end].T >= floors[first + active, None])
-                who, which = first + active[rows], start + columns
-                scores = _products(queries, who, candidates, which)
-                counts = (scores >= floors[who]) & (ids[which] != own_ids[who])
-                best = self._keep_best(best, (who[counts], ids[which[counts]], scores[counts]), floors)
-                start = end
-            results.append(best)
-        return list(map(np.concatenate, zip(*results)))
-
-    def _keep_best(self, best: list[np.ndarray], new: tuple[np.ndarray, ...], floors: np.ndarray) -> list[np.ndarray]:
-        who, ids, scores = map(np.concatenate, zip(best, new))
-        order = np.lexsort((ids, -scores, who))
-        ranks = np.arange(1, len(order) + 1) - np.searchsorted(who[order], who[order])
-        floors[who[order[ranks == self.k]]] = scores[order[ranks == self.k]]
-        return [field[order[ranks <= self.k]] for field in (who, ids, scores)]
-
-    def _bounding(self, vectors: np.ndarray) -> np.ndarray:
-        """Vectors whose inner product is the partial sum plus the Cauchy-Schwarz bound of the rest, plus the slack."""
-        residuals, lengths = (np.linalg.norm(part, axis=1) for part in (vectors @ self.trailing, vectors))
-        return np.column_stack([vectors @ self.leading, residuals, lengths * math.sqrt(_SLACK)])
-
-
-def _matrix(vectors: pa.Table, width: int) -> np.ndarray:
-    """The embeddings as rows, padded with zeros or cut to the ``width`` of the longest candidate."""
-    offsets, values = flat_lists(vectors["embedding"].combine_chunks())
-    columns = np.arange(width)
-    padded = np.append(values.to_numpy(), 0)
-    return padded[np.where(columns < np.diff(offsets)[:, None], offsets[:-1, None] + columns, -1)]
-
-
-def _products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    scores, step = np.zeros(len(left_rows), left.dtype), max(_VALUES_AT_ONCE // left.shape[1], 1)
-    for start in range(0, len(scores), step):
-        part = slice(start, start + step)
-        scores[part] = np.einsum("ij,ij->i", left[left_rows[part]], right[right_rows[part]])
-    return scores
+def _search_wave(
+    queries: DataFrame, groups: int, blocks: DataFrame, wave: range, scanner: Scanner, found: str
+) -> DataFrame:
+    visitors = queries.selectExpr(
+        "*", f"pmod(hash(row_no), {groups}) AS group_no", f"explode(sequence({wave[0]}, {wave[-1]})) AS block"
+    )
+    hosts = blocks.where(f"block BETWEEN {wave[0]} AND {wave[-1]}").selectExpr(
+        "vec_id", "embedding", "block", f"explode(sequence(0, {groups - 1})) AS group_no"
+    )
+    tiles = visitors.groupBy("group_no", "block").cogroup(hosts.groupBy("group_no", "block"))
+    return tiles.applyInArrow(lambda left, right: scanner.best(left, right), found)

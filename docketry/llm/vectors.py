@@ -29,9 +29,9 @@ def is_finite(embedding: str) -> str:
     return f"forall({embedding}, x -> abs(x) < double('infinity'))"
 
 
-def checked(score: str) -> str:
+def checked(score: str, limit: int | str = SCORE_LIMIT) -> str:
     """The score, or a failure of the job if it does not fit 64 bits."""
-    return f"if(abs({score}) < {SCORE_LIMIT}, {score}, raise_error('A score to be returned does not fit 64 bits'))"
+    return f"if(abs({score}) < {limit}, {score}, raise_error('A score to be returned does not fit 64 bits'))"
 
 
 def wide_product(left: np.ndarray, right: np.ndarray) -> int:

@@ -1,13 +1,16 @@
 """Top-k inner products against scoring every pair."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from docketry.llm import cross_checks, queries
+from docketry.llm import cross_checks, queries, search
+from docketry.llm.partial_sums import Scanner, fit_rotation
 from docketry.llm.search import top_inner_products
 from tests.llm.support import stated_rows, with_clashes
 from tests.support.compare import assert_same_rows
@@ -31,15 +34,65 @@ def test_pruning_across_many_blocks_loses_nothing(spark, kind):
     matrix = generator.normal(size=(700, 12)) * np.geomspace(20, 1, 12) * generator.lognormal(size=(700, 1))
     matrix[100:330], matrix[0] = matrix[99], 0
     rows = list(enumerate((matrix.astype(int) if kind == "BIGINT" else matrix.round() / 4).tolist()))
-    found = top_inner_products(_vectors(spark, rows[::5], kind), _vectors(spark, rows, kind), 7, 1200, guide_rows=30)
+    found = top_inner_products(_vectors(spark, rows[::5], kind), _vectors(spark, rows, kind), 7, 1200, sample_rows=30)
     assert_same_rows(found, _best(rows[::5], rows, 7))
 
 
 def test_odd_and_repeated_rows(spark):
     usable = [(1, [2, 1]), (1, [2, 1]), (2, []), (3, [-1, -1, 5]), (4, [2**30 + 1]), (5, [2**30 + 3]), (6, [1, 2])]
-    vectors = _vectors(spark, [*usable, (None, [9, 9]), (7, None), (8, [1, None]), (9, [2**40])])
+    vectors = _vectors(spark, [*usable, (None, [9, 9]), (7, None), (8, [1, None]), huge := (9, [0, 2**60 + 1])])
     vectors = with_clashes(vectors, "length", "block", "score", "row_no")
-    assert_same_rows(top_inner_products(vectors, vectors, 20), _best(usable, usable, 20))
+    assert_same_rows(top_inner_products(vectors.limit(10), vectors, 20), _best(usable, [*usable, huge], 20))
+
+
+def test_queries_drop_out_as_the_waves_reach_shorter_candidates(spark, monkeypatch):
+    generator = np.random.default_rng(1)
+    points = generator.normal(size=(2000, 4)) * generator.lognormal(5, 1, (2000, 1))
+    rows, visits, search_wave = list(enumerate(points.astype(int).tolist())), [], search._search_wave
+
+    def counted(hopeful, groups, blocks, wave, *more):
+        visits.append(hopeful.count() * len(wave))
+        return search_wave(hopeful, groups, blocks, wave, *more)
+
+    monkeypatch.setattr(search, "_search_wave", counted)
+    found = top_inner_products(_vectors(spark, rows[:50]), _vectors(spark, rows), 3, block_values=300)
+    assert_same_rows(found, _best(rows[:50], rows, 3))
+    assert sum(visits) < 50 * 80 / 8
+
+
+@pytest.mark.parametrize(("spread", "most_arithmetic"), [(1, 0.9), (100, 0.35)])
+def test_partial_sums_save_arithmetic_even_where_all_lengths_are_equal(spread, most_arithmetic):
+    generator = np.random.default_rng(2)
+    axes, ids = np.linalg.qr(generator.random((64, 64))).Q, range(8000)
+    points = generator.normal(size=(len(ids), 64)) * np.geomspace(spread, 1, 64) @ axes
+    points = np.floor(64 * points / np.linalg.norm(points, axis=1, keepdims=True))
+    table = pa.table({"row_no": ids, "vec_id": ids, "embedding": list(points), "floor": [-math.inf] * len(ids)})
+    scanner = Scanner(fit_rotation(table[:1000]), 10, are_whole=True)
+    found = scanner.best(table[:200], table)
+
+    scores = points[:200] @ points.T
+    np.fill_diagonal(scores, -math.inf)
+    assert found["vec_id"].to_pylist() == np.argsort(-scores, kind="stable")[:, :10].ravel().tolist()
+    assert found["score"].to_pylist() == (-np.sort(-scores)[:, :10]).ravel().tolist()
+    assert scanner.multiplications < most_arithmetic * scores.size * 64
+
+
+def test_very_wide_vectors_are_scored_whole_and_do_not_widen_the_rotation(spark):
+    generator = np.random.default_rng(3)
+    rows = [(i, generator.integers(-9, 9, 50_000 if i < 2 else 8).tolist()) for i in range(300)]
+    wanted, candidates = _vectors(spark, rows[:5]), _vectors(spark, rows)
+    tracemalloc.start()
+    found = top_inner_products(wanted, candidates, 300)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert_same_rows(found, _best(rows[:5], rows, 300))
+    assert peak < 10 * 2**20
+
+
+def test_doubles_whose_squares_overflow_or_vanish(spark):
+    wanted, rows = [(1, [1e200, 0.0]), (2, [0.0, 1e-200])], [(3, [1e-200, 1.0]), (4, [2e-200, 0.0]), (5, [0.0, 1e200])]
+    found = top_inner_products(_vectors(spark, wanted, "DOUBLE"), _vectors(spark, rows, "DOUBLE"), 1, block_values=10)
+    assert_same_rows(found, _best(wanted, rows, 1))
 
 
 def test_copies_of_the_query_under_its_own_id_leave_room_for_the_others(spark):
@@ -53,11 +106,24 @@ def test_empty_tables(spark):
     assert all(top_inner_products(*sides, 3).collect() == [] for sides in ((some, none), (none, some), (some, some)))
 
 
-def test_components_are_floored_and_those_not_finite_exclude_their_vector(spark, tmp_path):
-    embeddings = {0: [0.5, -0.001], 1: [1.0, 1.0], 2: [math.nan, 0], 3: [-math.inf, 0], 4: [3e38, 0], 20: None}
+def _nearest(spark, folder, embeddings):
     table = {"vec_id": list(embeddings), "embedding": pa.array(embeddings.values(), pa.list_(pa.float32()))}
-    pq.write_table(pa.table(table), tmp_path / "embeddings.parquet")
-    assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 1, 32 * 64 - 64)])
+    pq.write_table(pa.table(table), folder / "embeddings.parquet")
+    return queries.nearest_embeddings(spark, str(folder)).collect()
+
+
+def test_components_are_floored_and_those_not_finite_exclude_their_vector(spark, tmp_path):
+    embeddings = {0: [0.5, -0.001], 1: [1.0, 1.0], 2: [math.nan, 0], 3: [-math.inf, 0], 4: [None, 0], 20: None}
+    assert _nearest(spark, tmp_path, embeddings) == [(0, 1, 1, 32 * 64 - 64)]
+
+
+def test_huge_vectors_take_part_and_fail_only_if_a_score_to_be_returned_overflows(spark, tmp_path):
+    embeddings = {0: [1, 0], 1: [0.5, 0], 2: [4e7, 0], 20: [0, 4e7], 21: [0, 0, 2.0**127]}
+    steps = [(i, [int(64 * x) for x in vector]) for i, vector in embeddings.items()]
+    assert sorted(_nearest(spark, tmp_path, embeddings)) == _best([steps[0], steps[3]], steps, 20)
+    assert len(_nearest(spark, tmp_path, {0: [1], 21: [-3e38]} | dict.fromkeys(range(101, 141, 2), [1]))) == 20
+    with pytest.raises(SparkRuntimeException, match="64 bits"):
+        _nearest(spark, tmp_path, {0: [1], 1: [3e38]})
 
 
 def test_samples_match_the_brute_force_statement(spark, samples):
