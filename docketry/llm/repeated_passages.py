@@ -1,7 +1,8 @@
 """Removing passages that repeat across documents, with a sparse suffix array that is spread over the cluster.
 
 The array is partitioned by the hash of each suffix's first words, its anchor. A count of the anchors comes first, so
-only suffixes that begin alike in two documents are ever built and sorted. See :mod:`docketry.llm.suffixes`.
+only suffixes that begin alike in two documents are ever built and sorted, and the other documents are not shuffled.
+See :mod:`docketry.llm.suffixes`.
 """
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from docketry.functions.sql import exprs
 from docketry.llm.batches import map_groups, sliced_udf
 from docketry.llm.rows import packed, row_key, unpacked, well_formed
+from docketry.llm.sieves import sift
 from docketry.llm.staging import staged
 from docketry.llm.suffixes import ANCHORS, CUT, MATCHES, SUFFIXES, SparseSuffixes, cut_matches
 from docketry.operators.joins import lookup
 
 _TEXT = well_formed("row.text")
+_NOTHING_CUT = ("0L AS n_repeated_words", "0L AS n_removed_words", "array() AS removed_spans")
 
 
 def remove_repeated_passages(
@@ -30,7 +33,7 @@ def remove_repeated_passages(
     * ``n_removed_words``, and the ``removed_spans`` in code points of the original text, ends exclusive.
 
     Null, empty and short texts stay as they are, and a text of any length is searched whole. Rows that agree in id and
-    text are one document, so they get the same result and are no repeats of each other.
+    text are one document, so they get the same result and are no repeats of each other. An empty table stays empty.
 
     An anchor that occurs more than ``max_group`` times has its suffixes grouped by whole windows instead, which any
     number of tasks can share. That has no bearing on the result.
@@ -39,14 +42,17 @@ def remove_repeated_passages(
         raise ValueError("An anchor must have at least one word and fit into a passage")
     keyed = packed(docs, key=row_key(docs.select("doc_id", "text")))
     wanted = staged(_shared_anchors(keyed, method, max_group), "shared-anchors")
-    suffixes = lookup(keyed, wanted, ["key"]).select("key", F.expr(_TEXT), "shared", "crowded")
+    likely, _ = sift(keyed, wanted, "key")
+    suffixes = lookup(likely, wanted, ["key"]).select("key", F.expr(_TEXT), "shared", "crowded")
     suffixes = suffixes.toDF("key", "text", "shared", "crowded").mapInArrow(method.suffixes, SUFFIXES)
     matches = map_groups(suffixes, "anchor", method.matches, MATCHES, order=["key"], cut_above=max_group)
     matches = matches.groupBy("key").agg(F.expr("collect_set(struct(start, end, is_later)) AS matches"))
 
+    matches = staged(matches, "repeated-passages")
+    likely, untouched = sift(keyed, matches, "key")
     cut = sliced_udf(cut_matches, CUT)(F.expr(f"if(matches IS NULL, '', {_TEXT})"), "matches")
     results = (
-        lookup(keyed, staged(matches, "repeated-passages"), ["key"], "left")
+        lookup(likely, matches, ["key"], "left")
         .withColumn("cut", cut)
         .selectExpr(
             "row",
@@ -54,6 +60,7 @@ def remove_repeated_passages(
             "matches IS NOT NULL AS has_repeats",
             "cut.* EXCEPT (text)",
         )
+        .unionByName(untouched.selectExpr("row", "row.text", "false AS has_repeats", *_NOTHING_CUT))
     )
     return unpacked(results, *results.columns[1:])
 
