@@ -7,28 +7,35 @@ A packed corpus is a folder with two files per shard and a Parquet table that li
   ``cu_seqlens``, whose stretch from ``row_offsets[r]`` to ``row_offsets[r + 1]`` is 0 and the segment ends of row r.
 * ``manifest``: ``doc_id``, ``n_tokens``, ``shard`` and the ``segments`` that hold the document, in reading order.
 
-Only the shards named in the manifest belong to the corpus, so whatever a lost task wrote does no harm.
+The files depend on the documents and the parameters alone, so a task that is run again writes the same ones.
 """
 
 import io
+import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.functions.sql import exprs
 from docketry.llm.batches import binaries, flat_lists, lists, offsets_of, ranges, run_offsets, slices
 from docketry.llm.rows import well_formed
+from docketry.llm.sieves import sift
+from docketry.llm.staging import lean_writes, staged
 from docketry.llm.token_counts import ArrayMerger
 from docketry.llm.vocabularies import load_byte_vocabulary
+from docketry.operators.tasks import deal_out
 from docketry.paths import ClusterPath, open_folder
 from docketry.sinks.files import Staging, staging_in
 
 MANIFEST = "doc_id BIGINT, n_tokens BIGINT, shard STRING, segments ARRAY<STRUCT<row: INT, start: INT, length: INT>>"
 
+# How many tokens a text is expected to have. None has more than one per byte.
+_BYTES_PER_TOKEN = 4
+_REPEATS_AT_ONCE = 1024
+
 
 def pack_documents(
     docs: DataFrame,
@@ -37,6 +44,7 @@ def pack_documents(
     row_length: int = 2048,
     shard_tokens: int = 2**22,
     end_token: str = "<|endoftext|>",
+    seed: int = 0,
 ) -> DataFrame:
     """Encode and pack the documents into ``folder``, which must hold no corpus yet, and return the manifest.
 
@@ -44,22 +52,22 @@ def pack_documents(
     than a row is split, into full rows and a remainder, and no token is lost. Each input row gets a manifest row, even
     if it is repeated or its id is null; further columns are ignored. An empty table gives an empty manifest.
 
-    A task packs its documents in shards of about ``shard_tokens``, longest segment first and ties in input order.
-    Thousands of documents leave next to no padding, so nothing is shuffled: shard the corpus first for a random order.
+    A seeded hash deals the documents into shards of about ``shard_tokens``, however the input is partitioned or sorted.
+    A task packs one shard, longest segment first and ties by id. Thousands of documents leave next to no padding.
     """
     vocabulary = load_byte_vocabulary(tokenizer_path)
     merger = ArrayMerger(vocabulary)
     end_id = np.min_scalar_type(len(vocabulary.tokens) - 1).type(vocabulary.special[end_token.encode()])
 
-    with staging_in(docs.sparkSession, folder) as staging:
+    with staging_in(docs.sparkSession, folder) as staging, lean_writes(docs.sparkSession):
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, encoded in enumerate(_encoded_shards(batches, merger, shard_tokens)):
-                name = f"{TaskContext.get().partitionId():06d}-{number:04d}"
-                yield _write_shard(encoded, name, staging, row_length, end_id)
+            parts = (batch[part] for batch in batches for part in slices(batch["text"]))
+            encoded = [part.drop_columns("text").append_column("ids", merger.encode(part["text"])) for part in parts]
+            if encoded:
+                yield _write_shard(pa.concat_batches(encoded), staging, row_length, end_id)
 
-        texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{well_formed('text')} AS text")
-        texts.mapInArrow(pack, MANIFEST).write.parquet(f"{folder}/manifest")
+        _in_shards(docs, shard_tokens, seed).mapInArrow(pack, MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(docs.sparkSession, folder)
 
 
@@ -132,23 +140,24 @@ class _RowsByRoom:
             node, largest = node // 2, max(largest, self._largest[node ^ 1])
 
 
-def _encoded_shards(
-    batches: Iterable[pa.RecordBatch], merger: ArrayMerger, shard_tokens: int
-) -> Iterator[pa.RecordBatch]:
-    waiting, tokens = [], 0
-    for batch in batches:
-        for part in slices(batch["text"]):
-            ids = merger.encode(batch["text"][part])
-            waiting.append(pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids}))
-            tokens += len(ids.values) + len(ids)
-            if tokens >= shard_tokens:
-                yield pa.concat_batches(waiting)
-                waiting, tokens = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+def _in_shards(docs: DataFrame, shard_tokens: int, seed: int) -> DataFrame:
+    """One partition per ``shard_no``, sorted by id. Repeats of a row are numbered, so that they too are spread."""
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"coalesce({well_formed('text')}, '') AS text")
+    drawn = texts.selectExpr("*", f"xxhash64({seed}, doc_id, text) AS draw")
+    sizes = exprs("count(*) AS repeats", f"sum(octet_length(text) DIV {_BYTES_PER_TOKEN} + 1) AS tokens")
+    sizes = staged(drawn.groupBy("draw").agg(*sizes), "document-sizes")
+    shard_count = math.ceil((sizes.selectExpr("sum(tokens)").first()[0] or 1) / shard_tokens)
+
+    likely, single = sift(drawn, sizes.where("repeats > 1"), "draw")
+    counted = likely.groupBy(*drawn.columns).count()
+    lots = deal_out(counted.selectExpr("*", f"explode(sequence(0, count - 1, {_REPEATS_AT_ONCE})) lot"), "draw", "lot")
+    numbered = lots.selectExpr(*drawn.columns, f"explode(sequence(lot, least(lot + {_REPEATS_AT_ONCE}, count) - 1))")
+    shard_no = f"CAST(pmod(xxhash64(draw, repeat), {shard_count}) AS INT) AS shard_no"
+    dealt = single.selectExpr("*", "0L AS repeat").union(numbered).selectExpr(*drawn.columns, shard_no)
+    return dealt.repartitionById(shard_count, "shard_no").sortWithinPartitions("doc_id", "draw")
 
 
-def _write_shard(docs: pa.RecordBatch, name: str, staging: Staging, width: int, end_id: np.integer) -> pa.RecordBatch:
+def _write_shard(docs: pa.RecordBatch, staging: Staging, width: int, end_id: np.integer) -> pa.RecordBatch:
     offsets, ids = flat_lists(docs["ids"])
     ids = np.insert(ids.to_numpy().astype(end_id.dtype), offsets[1:], end_id)
     n_tokens = np.diff(offsets) + 1
@@ -167,8 +176,7 @@ def _write_shard(docs: pa.RecordBatch, name: str, staging: Staging, width: int,
     ends = (starts + lengths)[np.lexsort((starts, rows))]
     cu_seqlens = np.insert(ends, offsets_of(per_row)[:-1], 0).astype(np.int32)
 
-    # Another attempt of this task may see its rows in another order; the digest keeps their files apart.
-    shard = f"{name}-{xxhash.xxh3_64_hexdigest(matrix, seed=xxhash.xxh3_64_intdigest(cu_seqlens))}"
+    shard = f"{docs['shard_no'][0].as_py():06d}"
     matrix_file, layout_file = io.BytesIO(), io.BytesIO()
     np.save(matrix_file, matrix)
     np.savez_compressed(layout_file, position_ids=positions, cu_seqlens=cu_seqlens, row_offsets=offsets_of(per_row + 1))

@@ -61,6 +61,17 @@ def _check_layout(folder, shard, segments):
         assert (ids[ends[-1] :] == END).all()
 
 
+def test_the_files_do_not_depend_on_how_the_input_is_split_and_repeats_are_spread(spark, byte_tokenizer, tmp_path):
+    rows = [(n // 2, " ".join(prose(n, n % 9))) for n in range(1000)] + [(None, "again and again")] * 2500
+    splits = {"one": documents(spark, rows).coalesce(1), "many": documents(spark, rows[::-1]).repartition(7)}
+    files = []
+    for name, docs in splits.items():
+        manifest = packing.pack_documents(docs, str(tmp_path / name), byte_tokenizer[0], 32, shard_tokens=5000)
+        files.append({path.name: path.read_bytes() for path in (tmp_path / name).glob("*.np?")})
+    assert files[0] == files[1] and len(files[0]) == 2 * 4
+    assert all(500 < count < 750 for _, count in manifest.where("doc_id IS NULL").groupBy("shard").count().collect())
+
+
 def test_a_task_that_dies_after_writing_its_files_leaves_a_whole_corpus(spark, byte_tokenizer, tmp_path, monkeypatch):
     write = packing._write_shard
 
