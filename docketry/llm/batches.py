@@ -81,11 +81,12 @@ def map_groups(
     returns: str,
     order: Sequence[str] = (),
     cut_above: int | None = None,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Call ``step`` on batches of many whole groups, sorted by the integer ``key`` and then by ``order``.
 
     A group of more than ``cut_above`` rows may come in parts, each of which begins with the group's first row.
-    Without that option the caller must bound the groups.
+    Without that option the caller must bound the groups. They go to tasks by their hash, or as ``deal`` sends them.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +100,7 @@ def map_groups(
                 yield step(batch if is_cut else batch[:last_group])
         yield from map(step, unfinished)
 
-    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, returns)
+    return (deal(rows) if deal else rows.repartition(key)).sortWithinPartitions(key, *order).mapInArrow(run, returns)
 
 
 def word_bounds(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

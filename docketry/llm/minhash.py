@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -97,12 +98,14 @@ class MinHash:
     def confirm(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """Links ``a``, ``b`` between the components of members whose full shingle sets are similar.
 
-        Members that are already connected are not compared, and only a spanning forest is returned.
+        Members are not compared if they are already connected, or if either has too many shingles that nobody else in
+        the tile has. Only a spanning forest is returned.
         """
         pairs = _Pairs(self, tiles)
         before, components = tiles["component"].to_numpy(), pairs.components
         for start, end in pairwise(run_offsets(tiles["tile"].to_numpy()).tolist()):
             sets = dict(enumerate(self.shingle_sets(tiles["text"][start:end]), start))
+            pairs.discount_unshared(slice(start, end), np.concatenate(list(sets.values())))
             for member in range(start, end - 1):
                 if not len(partners := pairs.plausible(member, end)):
                     continue
@@ -121,15 +124,23 @@ class _Pairs:
     def __init__(self, method: MinHash, tiles: pa.RecordBatch):
         self.components = tiles["component"].to_numpy().copy()
         self.sizes = tiles["n_shingles"].to_numpy()
-        self._sides = tiles["side"].to_numpy()
+        self._shareable = self.sizes.copy()
+        self._sides, self._met_under = tiles["side"].to_numpy(), tiles["met_under"].to_numpy()
         self._sketches = flat_bytes(tiles["sketch"])[1].view(np.uint64).reshape(len(tiles), -1)
         self._percent = method.min_percent
         self._is_close = method.estimate(np.arange(method.sketch_bits + 1)) >= method.min_percent / 100 - method.margin
 
+    def discount_unshared(self, tile: slice, shingles: np.ndarray) -> None:
+        """Take note of the ``shingles`` of a tile's members, end to end: what only one has is in no intersection."""
+        is_shared, sizes = pd.Index(shingles).duplicated(keep=False), self.sizes[tile]
+        self._shareable[tile] = np.add.reduceat(is_shared, sizes.cumsum() - sizes, dtype=np.int64)
+
     def plausible(self, member: int, end: int) -> np.ndarray:
-        """The later members up to ``end``, of another component and side, that are close in size and in sketch."""
+        """The later members up to ``end`` that it has yet to meet, that can share enough, and whose sketch is close."""
         later = slice(member + 1, end)
-        smaller, larger = (pick(self.sizes[later], self.sizes[member]) for pick in (np.minimum, np.maximum))
         is_open = (self.components[later] != self.components[member]) & (self._sides[later] & self._sides[member] == 0)
-        others = later.start + np.flatnonzero(is_open & (100 * smaller >= self._percent * larger))
+        is_open &= self._met_under[later] != self._met_under[member]
+        most_shared = np.minimum(self._shareable[later], self._shareable[member])
+        is_open &= (100 + self._percent) * most_shared >= self._percent * (self.sizes[later] + self.sizes[member])
+        others = later.start + np.flatnonzero(is_open)
         return others[self._is_close[np.bitwise_count(self._sketches[others] ^ self._sketches[member]).sum(axis=1)]]

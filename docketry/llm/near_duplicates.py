@@ -1,43 +1,38 @@
 """Groups of near-duplicate documents: MinHash bands propose, odd sketches screen, and full shingle sets confirm.
 
-Equal texts are one *node*. The first node of a band bucket is its *pivot*, and all buckets with one pivot make up a
-*neighbourhood*, so every candidate pair lies in some neighbourhood and few lie in many. Pairs are never listed: a task
-compares the members of a *tile* of bounded size and returns a spanning forest.
-
-Most neighbourhoods are a single tile. A crowded one is first linked block by block through its pivot, which settles a
-large group of near copies in linear time. Whatever then lies outside its largest component is compared with all the
-rest, in tiles of two blocks, so no candidate is lost. Only the members whose sketches pass have their text fetched.
+Equal texts are one *node*, known by their SHA-256. The first node of a band bucket is its *pivot*, and all buckets
+with one pivot make up a *neighbourhood*, so every candidate pair lies in some neighbourhood and few lie in many. Only
+the texts of their members are fetched, and :mod:`docketry.llm.neighbourhoods` links them without listing pairs.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.sql import exprs
-from docketry.llm.batches import map_groups, sliced_udf
+from docketry.llm.batches import sliced_udf
 from docketry.llm.minhash import SIGNATURE, MinHash
-from docketry.llm.rows import rejoin, row_key, well_formed
+from docketry.llm.neighbourhoods import Linker, renamed
+from docketry.llm.rows import packed, row_key, unpacked, well_formed
+from docketry.llm.sieves import sift
 from docketry.llm.staging import staged
-from docketry.operators.graphs import connected_components
 from docketry.operators.joins import lookup
 
 BLOCK_BYTES = 2**20
 
-# Blocks that are paired with each other are this much larger, because every member is sent once per partner block.
-_PAIRED_BLOCK_FACTOR = 8
-# Beyond this many blocks, counting a neighbourhood's shingles costs less than pairing the members that it rules out.
-_MAX_BLOCKS_UNTHINNED = 64
 # Every member weighs this much beyond its text, which bounds the number of members in a block too.
 _MEMBER_BYTES = 4096
-_DIGEST = "unhex(md5(coalesce(CAST(text AS STRING), ''))) AS digest"
+_DIGEST = "coalesce(unhex(sha2(CAST(text AS STRING), 256)), X'') AS digest"
 
 
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For every row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    Texts are compared whole, with A to Z lower-cased, as sets of word shingles. ``component_id`` is the smallest id
-    that links reach, and the rows that have it are kept. A null text, or one without words, has no shingles and is
-    linked with nothing. Repeated rows get equal results. A row with a null id links like any other, but is kept only
-    if its whole component has no id. Further columns are ignored, and an empty table gives no rows.
+    Texts of any length are compared whole, with A to Z lower-cased, as sets of word shingles. ``component_id`` is the
+    smallest id that links reach, and the rows that have it are kept. A null text, or one without words, has no shingles
+    and is linked with nothing. Repeated rows get equal results. A row with a null id links like any other, but is kept
+    only if its whole component has no id. Further columns are ignored, and an empty table gives no rows.
 
     ``block_bytes`` bounds the text in a tile and has no bearing on the result.
     """
@@ -56,34 +51,28 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), block_by
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, with its columns unchanged.
 
-    It has the smallest id; a hash of the row settles ties. Of rows without words, only exact repeats go.
+    It has the smallest id; a hash of the row settles ties. Of rows without words, only exact repeats go. A text that
+    occurs once and stays is not shuffled.
     """
     nodes = _grouped_texts(docs, method, block_bytes)
-    firsts = nodes.where("n_shingles > 0").groupBy("component").agg(F.min("key").alias("key")).select("key")
-    wordless = docs.where(r"coalesce(text, '') RLIKE '^[\\x20\\x09-\\x0D]*+\\z'").select(row_key(docs)).distinct()
-    return rejoin(docs, staged(firsts.union(wordless), "kept-documents"))
+    firsts = nodes.groupBy("component").agg(F.min("key").alias("first"))
+    verdicts = lookup(nodes, firsts, ["component"], "left").selectExpr("key", "copies", "key = first AS stays")
+    verdicts = staged(verdicts, "kept-documents")
+    contested, unique = sift(packed(docs, key=row_key(docs)), verdicts.where("copies > 1 OR NOT stays"), "key.text")
+    is_wordless = r"coalesce(row.text, '') RLIKE '^[\\x20\\x09-\\x0D]*+\\z'"
+    winners = contested.dropDuplicates(["key"]).join(verdicts, "key", "left").where(f"stays OR {is_wordless}")
+    return unpacked(unique).union(unpacked(winners))
 
 
 def _grouped_texts(docs: DataFrame, method: MinHash, block_bytes: int) -> DataFrame:
-    """One row per distinct text: its ``digest``, first ``doc_id`` and ``key``, ``n_shingles`` and ``component``."""
+    """One row per text: ``digest``, first ``doc_id`` and ``key``, ``copies``, ``n_shingles`` and ``component``."""
     nodes = staged(_signed_texts(docs, method), "signatures")
     members = staged(_neighbourhoods(nodes), "neighbourhoods")
-    texts = rejoin(docs, members.select("key", "node").distinct(), ["text"])
-    texts = staged(texts.withColumn("text", F.expr(well_formed("text"))), "candidate-texts")
-
-    blocks = members.groupBy("pivot").agg(F.expr(f"ceil(sum(weight) / {block_bytes}) AS blocks"))
-    members = lookup(members.withColumn("component", F.col("node")), blocks, ["pivot"], "left")
-    nodes = nodes.selectExpr("digest", "doc_id", "key", "n_shingles", "node AS component")
-    components = connected_components(_links(_single_block_tiles(members), texts, method))
-
-    crowded = staged(_renamed(members.where("blocks > 1 AND node <> pivot"), components), "crowded")
-    nodes = _renamed(nodes, components)
-    if crowded.isEmpty():
-        return nodes
-    if not (huge := crowded.where(f"blocks > {_MAX_BLOCKS_UNTHINNED}")).isEmpty():
-        crowded = staged(lookup(crowded, _loners(huge, texts, method), ["pivot", "node"], "left_anti"), "crowded")
-    tiles = _two_block_tiles(crowded, _PAIRED_BLOCK_FACTOR * block_bytes)
-    return _renamed(nodes, connected_components(_links(tiles, texts, method)))
+    likely, _ = sift(docs.select(row_key(docs).alias("key"), "text"), members, "key")
+    texts = likely.dropDuplicates(["key"]).join(members.select("key", "node").distinct(), "key")
+    texts = staged(texts.selectExpr("node", f"{well_formed('text')} AS text"), "candidate-texts")
+    apart = nodes.selectExpr("digest", "doc_id", "key", "copies", "n_shingles", "node AS component")
+    return reduce(renamed, Linker(texts, method, block_bytes).mergers(members.drop("key")), apart)
 
 
 def _signed_texts(docs: DataFrame, method: MinHash) -> DataFrame:
@@ -92,10 +81,11 @@ def _signed_texts(docs: DataFrame, method: MinHash) -> DataFrame:
         sliced_udf(method.sign, SIGNATURE)(F.expr(well_formed("text"))).alias("signature"),
         *exprs("doc_id", _DIGEST, f"octet_length(text) + {_MEMBER_BYTES} AS weight"),
     )
-    of_text = exprs("min(doc_id) AS doc_id", "min(key) AS key", "max(weight) AS weight", "first(signature) AS first")
+    texts = signed.groupBy("digest").agg(
+        *exprs("min(doc_id) doc_id", "min(key) key", "count(*) copies", "max(weight) weight", "first(signature) first")
+    )
     # The numbers only have to be distinct, and they are fixed once the table is written.
-    node = F.monotonically_increasing_id().alias("node")
-    return signed.groupBy("digest").agg(*of_text).select("digest", "doc_id", "key", "weight", "first.*", node)
+    return texts.selectExpr("* EXCEPT (first)", "first.*", "monotonically_increasing_id() AS node")
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
@@ -103,72 +93,3 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     pivots = buckets.groupBy("bucket").agg(*exprs("min(node) AS pivot", "count(*) AS size")).where("size > 1")
     members = lookup(buckets, pivots, ["bucket"]).select("pivot", "node").distinct()
     return lookup(members, nodes.select("node", "key", "weight", "n_shingles", "sketch"), ["node"], "left")
-
-
-def _single_block_tiles(members: DataFrame) -> DataFrame:
-    """Each block of a neighbourhood, with the pivot."""
-    own_blocks = "if(node = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    return members.selectExpr("*", f"explode({own_blocks}) AS block").selectExpr(
-        "*", "xxhash64(pivot, block) AS tile", "0 AS side"
-    )
-
-
-def _loners(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """The members that cannot be similar to any other, because too many of their shingles occur in none of them.
-
-    Boilerplate crowds buckets with texts that have little else in common; this takes them out in linear time.
-    """
-    shingles = F.explode(sliced_udf(method.shingle_lists, "ARRAY<BIGINT>")("text")).alias("shingle")
-    unshared = (
-        lookup(members.select("node").distinct(), texts, ["node"], "left")
-        .select("node", shingles)
-        .groupBy("shingle")
-        .agg(*exprs("min(node) AS node", "count(*) AS holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.expr("count(*) AS unshared"))
-    )
-    is_loner = f"100 * (n_shingles - unshared) < {method.min_percent} * n_shingles"
-    return lookup(members, unshared, ["node"]).where(is_loner).select("pivot", "node")
-
-
-def _two_block_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Each block of a neighbourhood's outsiders, alone and paired with every later block; insiders' blocks are last."""
-    layouts = (
-        members.groupBy("pivot", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("pivot")
-        .agg(*exprs("max(struct(weight, component)) AS largest", "sum(weight) AS total"))
-        .selectExpr(
-            "pivot",
-            "largest.component AS main",
-            f"ceil((total - largest.weight) / {block_bytes}) AS outer_blocks",
-            f"ceil(largest.weight / {block_bytes}) AS inner_blocks",
-        )
-        .where("outer_blocks > 0")
-    )
-    dealt = lookup(members, layouts, ["pivot"]).selectExpr(
-        "*",
-        """if(component = main,
-            outer_blocks + pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks)) AS block""",
-        "explode(sequence(0, outer_blocks + if(component = main, 0, inner_blocks) - 1)) AS partner",
-    )
-    return dealt.selectExpr(
-        "*",
-        "xxhash64(pivot, least(block, partner), greatest(block, partner)) AS tile",
-        "CASE WHEN block < partner THEN 1 WHEN block > partner THEN 2 ELSE 0 END AS side",
-    )
-
-
-def _links(tiles: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    tiles = tiles.select("tile", "side", "node", "component", "n_shingles", "sketch")
-    suspects = map_groups(tiles, "tile", method.screen, tiles.schema.simpleString(), order=["node"])
-    with_texts = lookup(suspects, texts, ["node"], "left")
-    return map_groups(with_texts, "tile", method.confirm, "a BIGINT, b BIGINT", order=["node"])
-
-
-def _renamed(rows: DataFrame, components: DataFrame) -> DataFrame:
-    names = components.selectExpr("node AS component", "component AS merged_into")
-    return lookup(rows, names, ["component"], "left").selectExpr(
-        "* EXCEPT (component, merged_into)", "coalesce(merged_into, component) AS component"
-    )
