@@ -56,7 +56,8 @@ def plan_mix(
     The sources share ``total_share`` of the corpus's size by weight. No ``target`` exceeds ``max_epochs`` times its
     ``source_size``; the excess goes to the others by weight. A source first gives as many complete epochs as fit. For
     the rest its rows are sorted by an exponential draw divided by their ``quality``, and taken while their running
-    size stays nearest the budget. Documents stay whole, so a source misses its target by at most half of one.
+    size stays nearest the budget. Documents stay whole however long they are, so a source misses its target by at most
+    half of one. An empty table gives an empty plan.
 
     Args:
         docs: rows with ``doc_id``, ``text`` and ``source``. Null is a source like any other. Repeated rows are drawn
@@ -94,7 +95,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each of the rows that the :func:`plan_mix` was made for, unchanged, as often as it says."""
     copies = plan.where("copies > 0").selectExpr("explode(array_repeat(key, copies)) AS key")
-    return rejoin(docs, materialize(copies, "mix-copies"))
+    return unpacked(rejoin(packed(docs, key=row_key(docs)), materialize(copies, "mix-copies")))
 
 
 def mix_documents(

@@ -1,9 +1,8 @@
 """Keeping a caller's columns out of an operator's way, and finding a row again after deciding about it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampType
 
 from docketry.functions.sql import literal
 from docketry.operators.joins import lookup
@@ -54,21 +53,38 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
 
 def row_key(docs: DataFrame) -> Column:
     """A struct that is equal only for equal rows. It sorts by ``doc_id``, null last, and then by a hash of the text."""
-    values = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != "text"]
+    others = (field for field in docs.schema if field.name != "text")
+    hashes = (_hashed(F.col(f"`{field.name.replace('`', '``')}`"), field.dataType) for field in others)
     return F.struct(
         F.expr(f"coalesce(CAST(doc_id AS BIGINT), {LAST_ID})").alias("id"),
         F.expr("xxhash64(text, text IS NULL)").alias("text"),
-        F.xxhash64(*(part for value in values for part in (value, value.isNull()))).alias("rest"),
+        F.xxhash64(*hashes).alias("rest"),
     ).cast(KEY_TYPE)
 
 
-def rejoin(docs: DataFrame, decisions: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """One row per decision: the ``columns`` of the document whose :func:`row_key` is its ``key``, then its own.
+def rejoin(keyed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add to each decision the :func:`packed` ``row`` that has its :func:`row_key` as ``key``.
 
-    The documents are shuffled once. Only if one row is repeated so often that its decisions would overload a task
-    does the join get a shuffle of its own, which Spark can split. ``decisions`` is read twice.
+    The rows are shuffled once. Only if one row is repeated so often that its decisions would overload a task does the
+    join get a shuffle of its own, which Spark can split. ``decisions`` is read twice.
     """
-    distinct = docs.select(F.struct(*columns).alias("row"), row_key(docs).alias("key")).dropDuplicates(["key"])
+    distinct = keyed.select("row", "key").dropDuplicates(["key"])
     is_even = decisions.groupBy("key").count().where(f"count > {_MAX_DECISIONS_PER_TASK}").isEmpty()
-    joined = decisions.join(distinct, "key") if is_even else lookup(decisions, distinct.hint("merge"), ["key"])
-    return unpacked(joined, *(name for name in decisions.columns if name != "key"))
+    return decisions.join(distinct, "key") if is_even else lookup(decisions, distinct.hint("merge"), ["key"])
+
+
+def _hashed(value: Column, kind: DataType) -> Column:
+    """A hash that, unlike Spark's own or that of a cast to text, tells where nulls stand and where elements end."""
+    match kind:
+        case ArrayType():
+            parts = [F.transform(value, lambda element: _hashed(element, kind.elementType))]
+        case MapType():
+            sides = ((F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType))
+            parts = [_hashed(side, ArrayType(of_side)) for side, of_side in sides]
+        case StructType():
+            parts = [_hashed(value[field.name], field.dataType) for field in kind]
+        case TimestampType():
+            parts = [value]
+        case _:
+            parts = [value.cast("string")]
+    return F.xxhash64(value.isNull(), *parts)

@@ -1,51 +1,119 @@
-"""Shards that each hold the corpus's mixture of sources, by proportional stratified interleaving."""
+"""Shards that each hold the corpus's mixture of sources, by proportional stratified interleaving.
+
+Only keys are ranked, in ranges, so no source has to fit into a task. A shard is then cut into *blocks* of consecutive
+slots, one to a task. What a source gives to a block is a stretch of its draws, so each row can draw again where it
+lies, look up its stretch and go straight to its block: the texts are shuffled once.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketry.llm.rows import rejoin, row_key, uniform
+from docketry.functions.sql import exprs
+from docketry.llm.rows import packed, rejoin, row_key, uniform, unpacked
 from docketry.llm.staging import lean_writes, staged
+from docketry.operators.joins import lookup
 from docketry.operators.ordering import running_totals
 
+BLOCK_BYTES = 2**27
+
+# A stretch has a fixed size of about 100 bytes.
+MAX_BROADCAST_STRETCHES = 2_000_000
 
-def assign_shards(docs: DataFrame, shard_count: int, seed: int = 0) -> DataFrame:
-    """Add to every row its ``shard`` and its ``slot`` in it, both counted from 0 without gaps.
+# Every row weighs this much beyond its text, which bounds the number of rows in a block too.
+_ROW_BYTES = 128
+
+
+def assign_shards(
+    docs: DataFrame,
+    shard_count: int,
+    seed: int = 0,
+    block_bytes: int = BLOCK_BYTES,
+    max_broadcast_stretches: int = MAX_BROADCAST_STRETCHES,
+) -> DataFrame:
+    """Add to every row its ``shard`` and its ``slot`` in it, both counted from 0 without gaps, and sort by them.
 
     The rows of each ``source`` are ranked in a seeded random order. Sorting all rows by rank divided by the size of
     their source spreads every source evenly along one sequence, which is cut into shards whose counts are at most one
     apart. So every shard, and every long stretch of slots, has the sources in their overall proportions.
 
-    Null is a source like any other, and a null id or text is no obstacle. Repeated rows get a slot each, and copies of
-    a text are not kept together. With fewer rows than shards, some shards are empty. The result depends on the rows
-    and the seed, not on their partitioning. Only keys are ranked, in ranges, so no source has to fit into a task.
+    Null is a source like any other, and a null id or text is no obstacle. A text of any length stays whole and counts
+    as one row. Repeated rows get a slot each, and copies of a text are not kept together. With fewer rows than shards,
+    some shards are empty, and an empty table stays empty. The result depends on the rows and the seed alone.
+
+    Rows learn their block from a join instead, at the cost of a second shuffle, if they are repeats that fall into
+    several blocks or if there are more than ``max_broadcast_stretches``.
     """
     if shard_count < 1:
         raise ValueError("There must be at least one shard")
-    keys = docs.select(row_key(docs).alias("key"), "source").selectExpr(
-        "key",
-        "xxhash64(source, source IS NULL) AS stratum",
-        f"xxhash64({seed}, key.id, key.text) AS draw",
-        "monotonically_increasing_id() AS copy",
-    )
-    ranked = running_totals(staged(keys, "shard-keys"), ["stratum"], ["draw", "key", "copy"], {"rank": "1"})
-    # Each source has a phase of its own; otherwise all the tiny ones would meet in the middle shard.
-    spread = ranked.selectExpr("key", "stratum", f"(rank - {uniform(str(seed), 'stratum')}) / rank_total AS fraction")
-    places = running_totals(spread, [], ["fraction", "stratum"], {"place": "1"}).selectExpr(
-        "key",
-        f"CAST((place - 1) * {shard_count} DIV place_total AS INT) AS shard",
-        f"place - 1 - (shard * place_total + {shard_count - 1}) DIV {shard_count} AS slot",
+    keyed = packed(docs, key=row_key(docs), stratum="xxhash64(source, source IS NULL)")
+    drawn = keyed.selectExpr("*", f"xxhash64({seed}, key.id, key.text) AS draw")
+    weight = f"coalesce(octet_length(row.text), 0) + {_ROW_BYTES}L AS weight"
+    keys = staged(drawn.selectExpr("* EXCEPT (row)", weight, "monotonically_increasing_id() AS copy"), "shard-keys")
+    block_count = shard_count * math.ceil((keys.agg(F.sum("weight")).first()[0] or 1) / shard_count / block_bytes)
+    places = staged(_places(keys, shard_count, block_count, seed), "shard-places")
+
+    routed = _routed(drawn, places, block_count, max_broadcast_stretches)
+    # Rows and places meet in the window, so a block may hold more or fewer repeats of a row than it has slots for.
+    placed = (
+        routed.unionByName(places.drop("stratum", "draw"), allowMissingColumns=True)
+        .repartitionById(block_count, "block")
+        .selectExpr("any_value(row, true) OVER (PARTITION BY block, key) AS row", "shard", "slot")
     )
-    return rejoin(docs, staged(places, "shard-places"))
+    return unpacked(placed.where("slot IS NOT NULL"), "shard", "slot").sortWithinPartitions("shard", "slot")
 
 
-def write_shards(docs: DataFrame, folder: str, shard_count: int, seed: int = 0) -> DataFrame:
+def write_shards(
+    docs: DataFrame, folder: str, shard_count: int, seed: int = 0, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Write the rows of :func:`assign_shards` to the new ``folder`` and return them as read from there.
 
     Each shard is a subfolder ``shard=<n>`` of Parquet files that, in order of their names, hold its slots in order.
-    Many tasks share the writing of a large shard. The assigned rows are staged in the shared folder first, so that the
-    sort samples two columns instead of repeating the join, and the two shuffles never take up disk together.
+    A file holds up to about ``block_bytes`` of text, so many tasks share the writing of a large shard.
     """
-    sharded = staged(assign_shards(docs, shard_count, seed), "assigned-documents")
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    sharded = assign_shards(docs, shard_count, seed, block_bytes)
     with lean_writes(docs.sparkSession):
-        ordered.write.parquet(folder, partitionBy="shard")
+        sharded.write.parquet(folder, partitionBy="shard")
     return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
+
+
+def _places(keys: DataFrame, shard_count: int, block_count: int, seed: int) -> DataFrame:
+    ranked = running_totals(keys.drop("weight"), ["stratum"], ["draw", "key", "copy"], {"rank": "1"})
+    # Each source has a phase of its own; otherwise all the tiny ones would meet in the middle shard.
+    fraction = f"(rank - {uniform(str(seed), 'stratum')}) / rank_total AS fraction"
+    spread = ranked.selectExpr("key", "stratum", "draw", fraction)
+    return running_totals(spread, [], ["fraction", "stratum"], {"place": "1"}).selectExpr(
+        *("key", "stratum", "draw"),
+        f"CAST((place - 1) * {block_count} DIV place_total AS INT) AS block",
+        f"CAST((place - 1) * {shard_count} DIV place_total AS INT) AS shard",
+        f"place - 1 - (shard * place_total + {shard_count - 1}) DIV {shard_count} AS slot",
+    )
+
+
+def _routed(drawn: DataFrame, places: DataFrame, block_count: int, max_stretches: int) -> DataFrame:
+    """Every ``row`` with its ``key``, at least once for each ``block`` in which it has a place."""
+
+    def joined(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return rejoin(rows, wanted.select("key", "block").distinct()).select("row", "key", "block")
+
+    draws = places.groupBy("stratum", "draw").agg(*exprs("min(block) AS block", "min(block) < max(block) AS is_split"))
+    # The leading bits of a draw leave only a few stretches to compare it with.
+    cell = f"shiftright({{}}, {64 - block_count.bit_length()})".format
+    stretches = (
+        draws.groupBy("stratum", "block", "is_split")
+        .agg(*exprs("min(draw) AS low", "max(draw) AS high"))
+        .selectExpr("*", f"explode(sequence({cell('low')}, {cell('high')})) AS cell")
+    )
+    stretches = staged(stretches.withColumnRenamed("stratum", "owner"), "shard-stretches")
+    stretch_count, split_count = stretches.selectExpr("count(*)", "count_if(is_split)").first()
+    if stretch_count > max_stretches:
+        return joined(drawn, places)
+
+    whole = F.broadcast(stretches.where("NOT is_split"))
+    lies_in = F.expr(f"stratum = owner AND {cell('draw')} = cell AND draw BETWEEN low AND high")
+    routed = drawn.join(whole, lies_in).select("row", "key", "block")
+    if not split_count:
+        return routed
+    split = lookup(places, draws.where("is_split").drop("block"), ["stratum", "draw"], "left_semi")
+    return routed.union(joined(drawn.join(whole, lies_in, "left_anti"), split))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import combinations
@@ -9,6 +10,7 @@ from itertools import combinations
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def spark_hash(kinds: str, *values: object) -> int:
+    """Spark's ``xxhash64`` of values whose ``kinds`` are s for text, or else a code of the ``struct`` module."""
+    state = 42
+    for kind, value in zip(kinds, values, strict=True):
+        if value is not None:
+            state = xxhash.xxh64_intdigest(value.encode() if kind == "s" else struct.pack(f"<{kind}", value), state)
+    return state - 2**64 * (state >> 63)
+
+
+def text_hash(text: str | None) -> int:
+    """The number by which a text or a source is known."""
+    return spark_hash("si", text, text is None)
+
+
+def unit_interval(hashed: int) -> float:
+    """A hash as a number between 0 and 1."""
+    return ((hashed % 2**64 >> 12) + 0.5) / 2**52
+
+
 def text_counts(text: str | None) -> tuple[int, ...]:
     """Words, their characters, symbols, duplicate lines and repeated words."""
     text = text or ""

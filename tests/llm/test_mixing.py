@@ -1,5 +1,7 @@
 """Targets, epochs and weighted selection of a source mix."""
 
+import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,7 +9,17 @@ from pyspark.sql import functions as F
 
 from docketry.llm import queries
 from docketry.llm.mixing import apply_mix, mix_documents, plan_mix, weights_by_name, weights_in_turn
-from tests.llm.support import ODD_TEXTS, WORD, documents, plan_of, texts_in, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    WORD,
+    documents,
+    plan_of,
+    spark_hash,
+    text_hash,
+    texts_in,
+    unit_interval,
+    with_clashes,
+)
 from tests.support.compare import assert_same_rows
 
 IN_TURN = weights_in_turn([1, 2, 3])
@@ -40,6 +52,40 @@ def _assert_lawful(plan):
         assert max(row.copies for row in rows) - min(row.copies for row in rows) <= 1
 
 
+def _mixed(rows, seed):
+    """Whole epochs of each source, and then its rows by exponential key for as long as they bring its target nearer."""
+
+    def size(row):
+        return len(WORD.findall(row[1]))
+
+    def key(row):
+        quality = (len(re.sub("[#*$%&|<>!]", "", row[1])) / len(row[1])) ** 4
+        return -math.log(unit_interval(spark_hash("iqq", seed, row[0], text_hash(row[1])))) / quality
+
+    sources = {name: [row for row in rows if row[2] == name] for name in {row[2] for row in rows}}
+    sizes = {name: sum(map(size, own)) for name, own in sources.items()}
+    for name, target in _targets(sizes).items():
+        epochs, lacking = divmod(target, sizes[name])
+        yield from sources[name] * int(epochs)
+        for row in sorted(sources[name], key=key):
+            if abs(lacking - size(row)) >= abs(lacking):
+                break
+            lacking -= size(row)
+            yield row
+
+
+def test_the_documents_taken_are_those_of_a_plain_draw(spark):
+    counts = {"Z": 700, "a": 9, "b": 160, "c": 301, None: 220}
+    rows = [(1000 * k + n, "#* " * (n % 4) + "word " * (1 + n % 11), s) for s, k in counts.items() for n in range(k)]
+    rows += rows[::7]
+    assert_same_rows(mix_documents(documents(spark, rows), IN_TURN, seed=11), _mixed(rows, seed=11))
+
+
+def test_rows_that_differ_only_in_a_further_column_both_stay(spark):
+    docs = documents(spark, [(1, "w", "a")]).selectExpr("*", "explode(array(array('a, b'), array('a', 'b'))) AS tags")
+    assert_same_rows(apply_mix(docs, plan_mix(docs, IN_TURN)), docs)
+
+
 def test_limits_cascade_and_the_partitioning_does_not_matter(spark, settings):
     counts = {"Z": 900, "a": 30, "b": 55, "ｚ": 2, "😀": 300, None: 80}
     docs = documents(spark, [(10_000 * k + n, "w " * (1 + n % 9), s) for s, k in counts.items() for n in range(k)])

@@ -1,13 +1,23 @@
-"""The laws that interleaved shards obey."""
+"""Interleaved shards against sorting all rows in one place, and the laws that they obey."""
 
 import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from docketry.llm import queries
 from docketry.llm.sharding import assign_shards, write_shards
-from tests.llm.support import ODD_TEXTS, documents, texts_in, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    spark_hash,
+    text_hash,
+    texts_in,
+    unit_interval,
+    with_clashes,
+)
 from tests.support.compare import assert_same_rows
 
 SIZES = {"hot": 1400, "warm": 500, None: 70, "rare": 9}
@@ -24,6 +34,35 @@ def _assert_even_and_gapless(rows, shard_count):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def _interleaved(rows, shard_count, seed):
+    sequence, filled = [], Counter()
+    for source in {row[2] for row in rows}:
+        own = [row for row in rows if row[2] == source]
+        own.sort(key=lambda row: spark_hash("iqq", seed, row[0], text_hash(row[1])))
+        phase = unit_interval(spark_hash("iq", seed, text_hash(source)))
+        sequence += [((rank - phase) / len(own), row) for rank, row in enumerate(own, 1)]
+    for place, (_, row) in enumerate(sorted(sequence)):
+        shard = place * shard_count // len(rows)
+        yield *row, shard, filled[shard]
+        filled[shard] += 1
+
+
+@pytest.mark.parametrize("max_broadcast_stretches", [1000, 0])
+def test_shards_and_slots_are_those_of_one_sort_by_fractional_rank(spark, max_broadcast_stretches):
+    rows = [*ROWS, *ROWS[::3], *[ROWS[0]] * 400, *((n, None, f"tiny {n}") for n in range(30))]
+    sharded = assign_shards(documents(spark, rows), 7, 3, 20_000, max_broadcast_stretches)
+    assert sharded.collect() == list(_interleaved(rows, 7, seed=3))
+
+
+def test_texts_are_shuffled_once(spark):
+    assert plan_of(assign_shards(documents(spark, ROWS), 7)).replace("BroadcastExchange", "").count("Exchange") == 1
+
+
+def test_rows_that_differ_only_in_a_further_column_both_stay(spark):
+    docs = documents(spark, ROWS[:1]).selectExpr("*", "explode(array(array('a, b'), array('a', 'b'))) AS tags")
+    assert_same_rows(assign_shards(docs, 2).drop("shard", "slot"), docs)
+
+
 def test_every_shard_and_its_first_half_match_the_mixture(spark):
     rows = assign_shards(documents(spark, ROWS), 7).collect()
     _assert_even_and_gapless(rows, 7)
@@ -52,12 +91,21 @@ def test_fewer_rows_than_shards_and_empty_tables(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards"), 24).collect() == []
 
 
+def _slots_in_files(folder, shard):
+    files = sorted((folder / f"shard={shard}").glob("*.parquet"))
+    return [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+
+
+def test_a_large_shard_is_several_files_in_slot_order(spark, tmp_path):
+    write_shards(documents(spark, ROWS[:1000]), str(tmp_path / "shards"), 2, block_bytes=20_000)
+    assert len(list(tmp_path.glob("shards/shard=1/*.parquet"))) == 4
+    assert _slots_in_files(tmp_path / "shards", 1) == list(range(500))
+
+
 def test_sample_files_hold_every_text_in_slot_order(spark, samples, tmp_path):
     rows = queries.document_shards(spark, samples, str(tmp_path / "shards")).collect()
     _assert_even_and_gapless(rows, 24)
     expected = [(i, len(text.encode()) + 8, zlib.crc32(text.encode())) for i, text in texts_in(samples).items()]
     assert_same_rows([row[:3] for row in rows], expected)
     for shard in range(24):
-        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
-        assert slots == list(range(sum(row.shard == shard for row in rows)))
+        assert _slots_in_files(tmp_path / "shards", shard) == list(range(sum(row.shard == shard for row in rows)))
