@@ -18,28 +18,44 @@ from docketry.workspace import LoopTable, scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules, or those learned from ``labels``, reject. Null and empty texts are too short."""
+    """Drop what the base rules, or those learned from ``labels``, reject.
+
+    Null and empty texts are too short, a very long one is judged whole, and repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs, quality.learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id, null last, of each group of near duplicates; a repeated row once."""
+    """Keep the document with the smallest id, null last, of each group of near duplicates.
+
+    Null and empty texts are in no group and stay, a very long one is compared whole, and a repeated row stays once.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder and recount ``n_chars``. All rows stay, and a null text stays null."""
+    """Replace every secret with a placeholder, and recount ``n_chars`` if there is such a column of integers.
+
+    All rows stay, repeated ones too. Null and empty texts are left as they are, and a very long one is scanned whole.
+    """
     redacted = secret_scans.redact_secrets(docs, RandomnessModel.fit(labelled_samples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    kind = dict(docs.dtypes).get("n_chars")
+    return redacted.withColumn("n_chars", F.length("text").cast(kind)) if kind in ("int", "bigint") else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until the sources, of which null is one, have their weights. Repeats keep their id."""
+    """Drop or repeat documents until the sources, of which null is one, have their weights. Repeats keep their id.
+
+    Null and empty texts weigh nothing, a very long one is taken whole or not at all, and repeated rows count each.
+    """
     return mixing.mix_documents(docs, mixing.weights_in_turn(SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, and whether they decode to its text. A null text counts as empty."""
+    """Every row's token ids, and whether they decode to its text.
+
+    Null and empty texts have no ids, a very long one is encoded whole, and repeated rows get a result each.
+    """
     coded = bpe.encode_and_decode(docs.select("doc_id", "source", "text"), tokenizer_file(BYTE_TOKENIZER))
     return coded.selectExpr(
         "doc_id",
