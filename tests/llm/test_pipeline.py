@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from docketry.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
+from tests.support.compare import assert_same_rows
 
 # A made-up credential.
 SECRET = "password=made-up-for-the-test"
@@ -69,7 +70,34 @@ def test_every_mixed_row_is_encoded(results, byte_tokenizer):
         assert row.decodes_to_text and row.token_ids == byte_tokenizer[1].encode(texts[row.doc_id]).ids
 
 
-def test_empty_tables(spark, tmp_path):
-    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+@pytest.fixture
+def unlabelled(spark, tmp_path):
+    """A data folder with an empty table of labels."""
     spark.createDataFrame([], "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_long_and_repeated_rows(spark, unlabelled, byte_tokenizer, name, stage):
+    odd = [(i, text, None) for i, text in enumerate(ODD_TEXTS)]
+    long = (None, " ".join([*prose(0, 60_000), SECRET]), None)
+    rows = [*odd, long] * 2
+    docs = with_clashes(documents(spark, rows), "n_tokens", "stays", "bitmap", "draw")
+    result = stage(spark, docs, unlabelled)
+    if name == "bpe_encoding":
+        encoded = [(doc_id, byte_tokenizer[1].encode(text or "").ids) for doc_id, text, _ in rows]
+        assert_same_rows(result, [(doc_id, None, ids, len(ids), True) for doc_id, ids in encoded])
+        return
+    expected = {
+        "quality_rules": [long] * 2,
+        "near_duplicates": [*odd, long],
+        "secret_scans": [*odd, (None, long[1].replace(SECRET, "password=[REDACTED]"), None)] * 2,
+        "source_mix": rows,
+    }
+    assert result.dtypes == docs.dtypes
+    assert_same_rows(result.select("doc_id", "text", "source"), expected[name])
+
+
+def test_empty_tables(spark, unlabelled):
+    documents(spark, []).write.parquet(f"{unlabelled}/documents.parquet")
+    assert corpus_pipeline.run(spark, unlabelled).collect() == []
