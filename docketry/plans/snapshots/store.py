@@ -10,7 +10,7 @@ from docketry.operators.joins import lookup
 from docketry.operators.snapshots import SNAPSHOT
 from docketry.plans.extraction.dispatch import ready_runs
 from docketry.plans.extraction.unified import unified_rows
-from docketry.sinks.tables import LOAD_NO, Loads
+from docketry.sinks.tables import LOAD_NO, MAX_LOADS, Loads
 from docketry.sources.fingerprints import with_fingerprints
 from docketry.sources.landing import Landing
 from docketry.workspace import materialize, new_folder
@@ -39,13 +39,23 @@ class SnapshotStore:
         """Load the READY runs that are new or have landed more data since. A run without rows replaces nothing."""
         runs = with_fingerprints(ready_runs(landing.runs(), landing), landing, RAW_TABLES, self._files_seen)
         if len(self._loads):
-            known = self._loads.read("runs").groupBy("doc_id").agg(F.max_by("fingerprint", LOAD_NO))
-            runs = runs.join(known.toDF("doc_id", "fingerprint"), ["doc_id", "fingerprint"], "left_anti")
+            runs = runs.join(self._loaded_runs(), ["doc_id", "fingerprint"], "left_anti")
         runs = materialize(runs.drop("file_name", "path"), "new-runs")
         if not runs.isEmpty():
             rows = unified_rows(landing.only(runs), _CLAIM_COLUMNS)
             self._loads.add({"rows": rows, "runs": runs.select("doc_id", "fingerprint")})
 
+    def compact(self, max_loads: int = MAX_LOADS) -> None:
+        """Fold more than ``max_loads`` loads into one, sorted so that a scan for one entity skips the others' files.
+
+        What a run gave before it was loaded again goes. Other runs' versions stay, since one may count again if its
+        successor is left without rows.
+        """
+        if len(self._loads) > max_loads:
+            order = (*SNAPSHOT, "line_no")
+            rows = self._versions().drop("version", LOAD_NO).repartitionByRange(*order).sortWithinPartitions(*order)
+            self._loads.restate({"rows": rows, "runs": self._loaded_runs()})
+
     def rows(self) -> DataFrame:
         """The current rows of every snapshot, with the ``doc_id`` of the run that gave them."""
         versions = self._versions()
@@ -72,6 +82,9 @@ class SnapshotStore:
             )
         )
 
+    def _loaded_runs(self) -> DataFrame:
+        return self._loads.read("runs").groupBy("doc_id").agg(F.max_by("fingerprint", LOAD_NO).alias("fingerprint"))
+
     def _versions(self) -> DataFrame:
         """All stored rows but those of a run that was loaded again, which may have left it with none."""
         loads = self._loads.read("runs").selectExpr("*", f"max({LOAD_NO}) OVER (PARTITION BY doc_id) AS latest")
@@ -88,4 +101,5 @@ def snapshot_store_refresh(spark: SparkSession, data_dir: str, save_folder: str
     store = SnapshotStore(spark, f"{save_folder or new_folder(spark, 'snapshots')}/_snapshot_store")
     store.start_from(landing.table("saved_rows"))
     store.load(landing)
+    store.compact()
     return store.summary()

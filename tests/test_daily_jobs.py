@@ -13,7 +13,7 @@ from docketry.plans.extraction.daily_files import ParsedCourt, run_quarantine
 from docketry.plans.extraction.exports import tjmg_listing_export
 from docketry.plans.extraction.fail_fast import fail_fast_extraction
 from docketry.plans.extraction.single_entity import single_entity_extraction
-from docketry.plans.snapshots.store import snapshot_store_refresh
+from docketry.plans.snapshots.store import SnapshotStore, snapshot_store_refresh
 from docketry.streaming.paged_feeds import stream_paged_rows
 from tests.support.by_hand import MORNING, NOON, dashboard_row, tjac_document, tjmg_page, tjms_page, tjsp_document
 from tests.support.compare import assert_same_rows
@@ -125,6 +125,11 @@ def test_late_pages_are_picked_up_and_unchanged_runs_are_left_alone(spark, lande
         assert_same_rows(store.select("entity_code", "origin", "row_count", "total_amount"), expected)
     assert len(list(tmp_path.glob("_snapshot_store/*"))) == 3
 
+    SnapshotStore(spark, str(tmp_path / "_snapshot_store")).compact(max_loads=1)
+    store = snapshot_store_refresh(spark, after, str(tmp_path))
+    assert_same_rows(store.select("entity_code", "origin", "row_count", "total_amount"), expected)
+    assert all("-whole-" in path for path in store.inputFiles())
+
 
 def test_a_renamed_entity_and_a_lost_or_altered_file_are_written_again(spark, landed, tmp_path):
     tables = {
