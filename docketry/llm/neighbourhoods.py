@@ -30,6 +30,7 @@ from docketry.session import task_count
 _PAIRED_BLOCK_FACTOR = 8
 # About a tenth of a second of comparisons; less is not worth a task.
 _PAIRS_PER_LOT = 2**15
+_HOLDERS_PER_LIST = 4096
 
 _OF_NODE = ("node", "component", "weight", "n_shingles", "sketch")
 _OF_TILE = ("tile", "side", "met_under", "node", "component", "n_shingles", "sketch")
@@ -87,7 +88,8 @@ class Linker:
 
     def _with_blocks(self, members: DataFrame) -> DataFrame:
         blocks = members.groupBy("pivot").agg(F.expr(f"ceil(sum(weight) / {self._block_bytes}) AS blocks"))
-        return lookup(members, blocks, ["pivot"], "left")
+        crowded = staged(blocks.where("blocks > 1"), "crowded-pivots")
+        return lookup(members, crowded, ["pivot"], "left").fillna({"blocks": 1})
 
     def _by_rare_shingles(self, nodes: DataFrame) -> DataFrame:
         """Neighbourhoods that hold every similar pair of ``nodes``, from buckets of their :meth:`_prefixes`.
@@ -120,20 +122,25 @@ class Linker:
         with the very same holders, like those of a shared passage, are counted once: the first stands for them all.
         """
         percent, shingles = self._method.min_percent, sliced_udf(self._method.shingle_lists, "ARRAY<BIGINT>")("text")
-        listed = lookup(nodes, self._texts, ["node"], "left").select("node", "component", shingles.alias("shingles"))
-        listed = staged(listed.selectExpr("*", "CAST(size(shingles) AS BIGINT) AS size"), "shingles")
-        held = listed.selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
+        held = lookup(nodes, self._texts, ["node"], "left").select(
+            "node", "component", F.col("n_shingles").alias("size"), F.explode(shingles).alias("shingle")
+        )
+        # A template's shingles are in most nodes, so their holders are gathered in salted lists before any join.
+        salt = F.expr(f"pmod(xxhash64(node), {nodes.count() // _HOLDERS_PER_LIST + 1}) AS salt")
+        tallies = ("count(*) holders", "bit_xor(xxhash64(node)) who", "min(component) low", "max(component) high")
+        lists = held.groupBy("shingle", salt).agg(*exprs("collect_list(struct(node, component, size)) nodes", *tallies))
+        lists = staged(lists, "shingle-holders")
         bundles = (
-            held.groupBy("shingle")
-            .agg(*exprs("count(*) holders", "bit_xor(xxhash64(node)) who", "min(component) < max(component) is_shared"))
+            lists.groupBy("shingle")
+            .agg(*exprs("sum(holders) AS holders", "bit_xor(who) AS who", "min(low) < max(high) AS is_shared"))
             .where("is_shared")
             .groupBy("holders", "who")
             .agg(*exprs("min(shingle) AS shingle", "count(*) AS stands_for"))
         )
-        rest = "sum(stands_for) OVER (PARTITION BY node ORDER BY holders DESC, shingle) AS rest"
         prefixes = (
-            lookup(held, staged(bundles, "shared-shingles"), ["shingle"])
-            .selectExpr(*held.columns, rest)
+            lookup(lists.select("shingle", "nodes"), bundles, ["shingle"])
+            .selectExpr("shingle", "holders", "stands_for", "inline(nodes)")
+            .selectExpr("*", "sum(stands_for) OVER (PARTITION BY node ORDER BY holders DESC, shingle) AS rest")
             .where(f"100 * rest >= {percent} * size")
         )
         return staged(prefixes.selectExpr("*", f"{100 + percent} * rest DIV {percent} - size AS reach"), "prefixes")
