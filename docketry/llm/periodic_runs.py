@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from docketry.functions.sql import bind
 from docketry.llm.batches import lists, offsets_of, run_offsets, sliced_udf, split_words
 from docketry.llm.rows import packed, unpacked, well_formed
 
@@ -41,7 +41,8 @@ def collapse_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4) ->
     if min_repeats < 2:
         raise ValueError("A run repeats its period at least twice")
     collapse = sliced_udf(_RunFinder(min_length, min_repeats).collapse, _FOUND, _SLICE_BYTES)
-    found = packed(docs, found=collapse(F.expr(well_formed("text"))))
+    # Bound first: with a caller's lambdas inlined into its argument, Spark can fail to plan the call to Python.
+    found = bind(packed(docs), text=well_formed("row.text")).select("row", collapse("text").alias("found"))
     return unpacked(found.select("row", "found.*"), "runs", "collapsed")
 
 

@@ -76,6 +76,11 @@ def test_malformed_bytes_count_as_replacement_characters(spark):
     assert _found(collapse_runs(docs)) == [(1, ((0, 6, 1),), "\ufffd")]
 
 
+def test_one_column_of_a_text_that_nested_lambdas_compute(spark):
+    text = "transform(array(id + 6), n -> array_join(transform(sequence(1, n), i -> n), ' '))[0] AS text"
+    assert collapse_runs(spark.range(1).selectExpr(text)).select("collapsed").collect() == [("6",)]
+
+
 def test_very_long_texts_and_periods(spark):
     phrase = " ".join(prose(0, 30_000))
     rows = [(1, "x " * 60_000 + "y " + "x " * 50_000), (2, f"{phrase} " * 4 + "end")]
