@@ -36,22 +36,12 @@ def describe_responses(payloads: DataFrame, runs: DataFrame, update_ids: Mapping
     ``update_ids`` maps a court to the id of the update that holds its rows. The fragments of all these courts are
     measured where the body is read, so no body has to be shuffled to learn which court it belongs to.
     """
-    lengths = ", ".join(
-        f"{literal(court)}, length({envelopes.fragment('envelope', literal(update_id))})"
-        for court, update_id in update_ids.items()
-    )
-    facts = bind(payloads, envelope=envelopes.parse("body")).selectExpr(
-        "* EXCEPT (body, envelope)",
-        "coalesce(length(body), 0) AS body_chars",
-        f"{envelopes.is_malformed('envelope')} AS malformed",
-        f"map({lengths}) AS lengths",
-        f"{envelopes.total_records('envelope')} AS total_records",
-    )
-    return lookup(facts, runs, ["doc_id"]).selectExpr(
-        "* EXCEPT (lengths)",
-        "lengths[court] AS fragment_chars",
-        f"{_verdict('malformed', 'coalesce(lengths[court], 0) = 0')} AS verdict",
-    )
+    return _judged(lookup(_measured(payloads, update_ids), runs, ["doc_id"]))
+
+
+def describe_as(payloads: DataFrame, court: str, update_id: str) -> DataFrame:
+    """The facts of :func:`describe_responses` if all responses were of one court, for which no run is needed."""
+    return _judged(_measured(payloads, {court: update_id}).selectExpr("*", f"{literal(court)} AS court"))
 
 
 def page_rows(pages: DataFrame, rows: str) -> DataFrame:
@@ -73,6 +63,28 @@ def page_rows(pages: DataFrame, rows: str) -> DataFrame:
     )
 
 
+def _measured(payloads: DataFrame, update_ids: Mapping[str, str]) -> DataFrame:
+    lengths = ", ".join(
+        f"{literal(court)}, length({envelopes.fragment('envelope', literal(update_id))})"
+        for court, update_id in update_ids.items()
+    )
+    return bind(payloads, envelope=envelopes.parse("body")).selectExpr(
+        "* EXCEPT (body, envelope)",
+        "coalesce(length(body), 0) AS body_chars",
+        f"{envelopes.is_malformed('envelope')} AS malformed",
+        f"map({lengths}) AS lengths",
+        f"{envelopes.total_records('envelope')} AS total_records",
+    )
+
+
+def _judged(measured: DataFrame) -> DataFrame:
+    return measured.selectExpr(
+        "* EXCEPT (lengths)",
+        "lengths[court] AS fragment_chars",
+        f"{_verdict('malformed', 'coalesce(lengths[court], 0) = 0')} AS verdict",
+    )
+
+
 def _verdict(is_malformed: str, lacks_fragment: str) -> str:
     verdicts = {Reason.ENVELOPE_MALFORMED: is_malformed, SEARCH: "seq < 1", Reason.ENVELOPE_MISSING: lacks_fragment}
     return first_that_applies(verdicts, otherwise=OK)

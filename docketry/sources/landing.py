@@ -106,22 +106,26 @@ class Landing:
         """What the court's parser takes of a raw table: its page tables, its distinct pages, or else its rows."""
         return self.gathered[name] if name in self.gathered else _gather(name, self.landed_by(name, court))
 
-    def join_runs(self, name: str, rows: DataFrame, runs: DataFrame) -> DataFrame:
+    def join_runs(self, name: str, rows: DataFrame, runs: DataFrame, exclude: bool = False) -> DataFrame:
         """Keep the ``rows`` of a raw table, or of a stream of it, that ``runs`` landed, and add the runs' columns.
 
+        With ``exclude``, keep all the other rows instead.
+
         One run may be very long, so where the runs cannot be broadcast no join goes by run alone. A table's rows are
         shuffled once, by parsing unit, which also serves the parser; only the units' keys meet the runs. A stream with
         state has no adaptive execution to split a hot key, so the join of a stream is salted.
         """
         unit = _PARSING_UNITS[name]
-        how = "inner" if len(runs.columns) > 1 else "left_semi"
+        matching = "inner" if len(runs.columns) > 1 else "left_semi"
+        how = "left_anti" if exclude else matching
         if self._can_broadcast_runs():
             return rows.join(F.broadcast(runs), "doc_id", how)
         if len(unit) == 1:
             return rows.join(runs, "doc_id", how)
         if rows.isStreaming:
             return salted_lookup(rows, runs, ["doc_id"], unit[1:], how)
-        return rows.join(lookup(rows.select(*unit).distinct(), runs, ["doc_id"], how).hint("merge"), list(unit), how)
+        units = lookup(rows.select(*unit).distinct(), runs, ["doc_id"], matching)
+        return rows.join(units.hint("merge"), list(unit), how)
 
     def only(self, runs: DataFrame) -> "Landing":
         """The same folder, narrowed to some of its ``runs``. If they are few, scans skip the data of the others."""

@@ -9,7 +9,7 @@ from docketry.operators.joins import lookup, narrow_to
 from docketry.paths import ClusterPath
 from docketry.sources.landing import Landing
 from docketry.streaming.expiring import EVENT_TIME, HORIZON_HOURS, ExpiringJob
-from docketry.streaming.job import RevisingJob, UpsertingJob
+from docketry.streaming.job import OneCourtJob, RevisingJob, UpsertingJob
 
 SESSION_GAP = "5 minutes"
 
@@ -42,15 +42,20 @@ class CellReadings(ExpiringJob):
         return reader.parquet(f"{self.folder}/table")
 
 
-class GridRows(UpsertingJob):
+class GridRows(OneCourtJob, UpsertingJob):
     """The typed debt list. A lower batch that arrives late replaces a row, and may thereby reject or rescue it."""
 
     source = "grid_cells"
+    court = "tjam"
     key = tjam.GRID_ROW_KEY
 
     def aggregate(self, arriving: DataFrame) -> DataFrame:
         """The same parse as in the batch export."""
-        return tjam.parse(self.of_court(arriving, "tjam"))
+        return tjam.parse(self.of_court(arriving, self.court))
+
+    def written(self) -> DataFrame:
+        """The current parsed row of every grid row."""
+        return self._table.read()
 
     def result(self) -> DataFrame:
         """The rows not rejected, with the ``batch_no`` that supplied them."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from docketry.operators.joins import narrow_to
+from docketry.operators.joins import lookup, narrow_to
 from docketry.paths import ClusterPath
 from docketry.session import SHUFFLE_PARTITIONS, task_count, with_settings
 from docketry.sinks.tables import AppendTable, GroupTable, UpsertTable
@@ -91,8 +91,7 @@ class StreamJob(ABC):
         """Catch up again and again, or once if there is no pause.
 
         Each time the query starts afresh from its checkpoint, because a query that is left running never sees the
-        runs added to ``listing_runs`` after its start. A job that uses :meth:`of_court` needs a run to be there
-        before its raw data arrives.
+        runs added to ``listing_runs`` after its start.
         """
         self.catch_up()
         while pause_seconds is not None:
@@ -116,8 +115,12 @@ class StreamJob(ABC):
         return self.result()
 
     def of_court(self, arriving: DataFrame, court: str) -> DataFrame:
-        """The arriving rows that runs of the court landed."""
-        return self.landing.join_runs(self.source, arriving, self.landing.runs(court).select("doc_id"))
+        """The arriving rows that may be the court's: those of its runs, and of the runs that are not listed yet."""
+        return self.landing.join_runs(self.source, arriving, self.runs_of_others(court), exclude=True)
+
+    def runs_of_others(self, court: str) -> DataFrame:
+        """The ``doc_id`` of every run that is listed under another court."""
+        return self.landing.runs().where(F.col("court") != court).select("doc_id")
 
     def _pack(self, source: str, deliveries: int, outbox: str) -> list[int]:
         """Write the deliveries of a table that its inbox lacks, and return their numbers."""
@@ -133,20 +136,26 @@ class StreamJob(ABC):
         return outstanding
 
 
-class AppendingJob(StreamJob):
-    """A job whose rows never change once found. Spark's file sink appends each of them exactly once."""
+class OneCourtJob(StreamJob):
+    """A job over one court's runs, whose data may arrive before they are in ``listing_runs``.
 
-    @abstractmethod
-    def new_rows(self, arriving: DataFrame) -> DataFrame:
-        """The rows to append."""
+    Data without a run is processed as if it were the court's, and what comes of it stays out of sight until the run is
+    listed under that court. So nothing waits in the stream's state, and nothing is read twice, however late the run is.
+    """
 
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        """Append to the Parquet table ``table``."""
-        return self.new_rows(arriving).writeStream.format("parquet").option("path", f"{self.folder}/table")
+    court: ClassVar[str]
+
+    @abstractmethod
+    def written(self) -> DataFrame:
+        """The job's table with its ``doc_id``, whichever court the runs turn out to have."""
 
     def result(self) -> DataFrame:
-        """All rows appended so far."""
-        return self.spark.read.parquet(f"{self.folder}/table")
+        """The rows of the runs that are now listed under the court."""
+        return lookup(self.written(), self.landing.runs(self.court).select("doc_id"), ["doc_id"], "left_semi")
+
+    def waiting_runs(self) -> DataFrame:
+        """The ``doc_id`` of each run that has rows in the table but is still not listed."""
+        return self.written().select("doc_id").distinct().join(self.landing.runs(), "doc_id", "left_anti")
 
 
 class UpsertingJob(StreamJob):
@@ -184,35 +193,43 @@ class UpsertingJob(StreamJob):
 
 
 class RevisingJob(StreamJob):
-    """A job whose result for a run depends on too much of that run to keep in one state entry.
+    """A job whose result for a run, or another unit, depends on too much of that unit to keep in one state entry.
 
-    Each batch is reduced to a few narrow facts, which are appended to a table. The runs that it touched are then worked
-    out again from their facts, by as many tasks as that takes, and replace their earlier rows.
+    Each batch is reduced to a few narrow facts, which are appended to a table. The units that it touched are then
+    worked out again from their facts, by as many tasks as that takes, and replace their earlier rows.
+
+    Attributes:
+        unit: the numeric column, of the facts and of the table, that says which unit a row belongs to.
     """
 
+    unit: ClassVar[str] = "doc_id"
+
     def __init__(self, landing: Landing, folder: str | None = None, inbox: str | None = None):
         super().__init__(landing, folder, inbox)
         self._facts = AppendTable(self.spark, f"{self.folder}/facts")
-        self._table = GroupTable(self.spark, f"{self.folder}/table", ["doc_id"])
+        self._table = GroupTable(self.spark, f"{self.folder}/table", [self.unit])
 
     @abstractmethod
     def facts(self, batch: DataFrame) -> DataFrame:
-        """What must be remembered of a batch, by ``doc_id``."""
+        """What must be remembered of a batch, by ``unit``."""
 
     @abstractmethod
     def conclude(self, facts: DataFrame) -> DataFrame:
-        """The rows of the runs whose facts these are. A repeated fact must not matter: a batch can be run twice."""
+        """The rows of the units whose facts these are. A repeated fact must not matter: a batch can be run twice."""
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
         """Revise ``table`` after every batch."""
-        return arriving.writeStream.foreachBatch(self._revise)
+        return arriving.writeStream.foreachBatch(self._take)
 
     def result(self) -> DataFrame:
-        """The current rows of every run."""
+        """The current rows of every unit."""
         return self._table.read()
 
-    def _revise(self, batch: DataFrame, _batch_id: int) -> None:
-        touched = self._facts.write(self.facts(batch))
-        self._table.write(self.conclude(narrow_to(self._facts.read(), touched, "doc_id")))
-        self._facts.compact()
+    def revise(self, units: DataFrame) -> None:
+        """Work the ``units`` out again from all their facts."""
+        self._table.write(self.conclude(narrow_to(self._facts.read(), units, self.unit)))
         self._table.compact()
+
+    def _take(self, batch: DataFrame, _batch_id: int) -> None:
+        self.revise(self._facts.write(self.facts(batch)))
+        self._facts.compact()

@@ -5,23 +5,52 @@ from pyspark.sql import functions as F
 
 from docketry.courts import tjmg
 from docketry.functions import envelopes
+from docketry.functions.dates import epoch_micros
 from docketry.functions.sql import bind, exprs
-from docketry.operators.joins import lookup
-from docketry.operators.responses import OK, RESPONSE_KEY, describe_responses, distinct_pages
+from docketry.operators.joins import lookup, narrow_to
+from docketry.operators.responses import OK, RESPONSE_KEY, describe_as, distinct_pages
+from docketry.sinks.tables import AppendTable
 from docketry.sources.landing import Landing
-from docketry.streaming.job import AppendingJob, RevisingJob, UpsertingJob
+from docketry.streaming.expiring import HORIZON_HOURS, ExpiringJob
+from docketry.streaming.job import OneCourtJob, RevisingJob
 
 LATE_AFTER = "30 minutes"
 
 
-class PagedRows(AppendingJob):
+class PagedRows(OneCourtJob, ExpiringJob):
     """Minas Gerais's typed rows, appended as their pages land. A page that lands again adds nothing."""
 
     source = "payloads"
-
-    def new_rows(self, arriving: DataFrame) -> DataFrame:
-        """The same parse as in the batch export."""
-        return tjmg.parse(distinct_pages(self.of_court(arriving, "tjmg")))
+    court = "tjmg"
+
+    def __init__(
+        self, landing: Landing, folder: str | None = None, inbox: str | None = None, horizon_hours: int = HORIZON_HOURS
+    ):
+        super().__init__(landing, folder, inbox, horizon_hours)
+        self._table = AppendTable(self.spark, f"{self.folder}/table")
+
+    def through_state(self, arriving: DataFrame) -> DataFrame:
+        """The same parse as in the batch export, of the pages not seen within the horizon. The state holds no body."""
+        pages = self.of_court(arriving, self.court).where("seq > 0")
+        return tjmg.parse(pages.dropDuplicatesWithinWatermark(list(RESPONSE_KEY)))
+
+    def without_state(self, runs: DataFrame) -> DataFrame:
+        """The rows of those pages of these runs that the table lacks."""
+        runs = runs.join(self.runs_of_others(self.court), "doc_id", "left_anti")
+        pages = narrow_to(self.arrived(self.source), runs, "doc_id")
+        if self._table.exists():
+            parsed = narrow_to(self.written(), runs, "doc_id").select(*RESPONSE_KEY).distinct()
+            pages = pages.join(parsed, list(RESPONSE_KEY), "left_anti")
+        return tjmg.parse(distinct_pages(pages))
+
+    def absorb(self, rows: DataFrame, runs: DataFrame) -> None:
+        """Append one load, so that the table has all of a page's rows or none."""
+        self._table.write(rows)
+        self._table.compact()
+
+    def written(self) -> DataFrame:
+        """All parsed rows appended so far."""
+        return self._table.read()
 
     def result(self) -> DataFrame:
         """The rows not rejected, with the time at which their page landed."""
@@ -32,15 +61,21 @@ class PagedRows(AppendingJob):
         return tjmg.LAYOUT.rejects(super().result())
 
 
-class RunCompleteness(RevisingJob):
+class RunCompleteness(OneCourtJob, RevisingJob):
     """Which Minas Gerais runs have all their planned pages, and since when. Pages may come before their total."""
 
     source = "payloads"
+    court = "tjmg"
 
     def facts(self, batch: DataFrame) -> DataFrame:
         """The responses without their bodies."""
-        described = describe_responses(batch, self.landing.runs("tjmg"), {"tjmg": tjmg.TABLE_ID})
-        return described.selectExpr(*RESPONSE_KEY, "start_row", "landed_at", "verdict", "total_records")
+        described = describe_as(batch, self.court, tjmg.TABLE_ID)
+        facts = described.selectExpr(*RESPONSE_KEY, "start_row", "landed_at", "verdict", "total_records")
+        return lookup(facts, self.runs_of_others(self.court), ["doc_id"], "left_anti")
+
+    def written(self) -> DataFrame:
+        """The current status of every run."""
+        return self._table.read()
 
     def conclude(self, facts: DataFrame) -> DataFrame:
         """Count the planned offsets that have a usable page."""
@@ -69,24 +104,40 @@ class RunCompleteness(RevisingJob):
         )
 
 
-class LandingHours(UpsertingJob):
-    """Per court and clock hour: responses landed, their size, and how many were broken or late."""
+class LandingHours(RevisingJob):
+    """Per court and clock hour: responses landed, their size, and how many were broken or late.
+
+    The responses of a run that is not listed have no court yet. Their hours hold a row with that run's ``doc_id``
+    instead, and are worked out again once it is listed. The stream has no state, however many responses have landed.
+    """
 
     source = "payloads"
-    key = ("court", "hour_start")
+    unit = "hour_id"
 
-    def aggregate(self, arriving: DataFrame) -> DataFrame:
-        """Bodies are measured before repeats are dropped, so neither the shuffle nor the state holds one."""
-        measured = bind(arriving, envelope=envelopes.parse("body")).selectExpr(
+    def catch_up(self) -> None:
+        """Take in the new responses, and then count those whose runs have been listed since they arrived."""
+        super().catch_up()
+        if self._table.exists():
+            due = lookup(self._waiting(), self.landing.runs().select("doc_id"), ["doc_id"], "left_semi")
+            if not due.isEmpty():
+                self.revise(due)
+
+    def facts(self, batch: DataFrame) -> DataFrame:
+        """Bodies are measured where they are read, so none is shuffled or kept."""
+        measured = bind(batch, envelope=envelopes.parse("body")).selectExpr(
             *RESPONSE_KEY,
             "landed_at",
             "coalesce(length(body), 0) AS body_chars",
             f"{envelopes.is_malformed('envelope')} AS malformed",
         )
+        by_hour = measured.withColumn("hour_start", F.window("landed_at", "1 hour").start)
+        return by_hour.selectExpr("*", f"{epoch_micros('hour_start')} AS {self.unit}")
+
+    def conclude(self, facts: DataFrame) -> DataFrame:
+        """Count every response once, under its court or else under the run for which it waits."""
         return (
-            self.landing.join_runs(self.source, measured, self.landing.runs().drop("entity_code"))
-            .dropDuplicates(list(RESPONSE_KEY))
-            .groupBy("court", F.window("landed_at", "1 hour").start.alias("hour_start"))
+            lookup(facts.dropDuplicates(list(RESPONSE_KEY)), self.landing.runs(), ["doc_id"], "left")
+            .groupBy(self.unit, "court", "hour_start", F.expr("if(court IS NULL, doc_id, NULL) AS doc_id"))
             .agg(
                 *exprs(
                     "count(*) AS response_count",
@@ -97,10 +148,26 @@ class LandingHours(UpsertingJob):
             )
         )
 
+    def result(self) -> DataFrame:
+        """The hours of every court, as of the last catch-up."""
+        return super().result().where("court IS NOT NULL").drop(self.unit, "doc_id")
+
+    def waiting_runs(self) -> DataFrame:
+        """The ``doc_id`` of each run whose responses are not counted yet because it was not listed."""
+        return self._waiting().select("doc_id").distinct()
+
+    def _waiting(self) -> DataFrame:
+        return super().result().where("court IS NULL")
+
+
+def stream_paged_rows(
+    spark: SparkSession, data_dir: str, save_folder: str | None = None, horizon_hours: int = HORIZON_HOURS
+) -> DataFrame:
+    """Stream all landed responses into a table of Minas Gerais's typed rows.
 
-def stream_paged_rows(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:
-    """Stream all landed responses into a table of Minas Gerais's typed rows."""
-    return PagedRows(Landing(spark, data_dir), save_folder).backfill()
+    The stream remembers a page for ``horizon_hours``. What lands later than that is checked against the table.
+    """
+    return PagedRows(Landing(spark, data_dir), save_folder, horizon_hours=horizon_hours).backfill()
 
 
 def stream_run_completeness(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:

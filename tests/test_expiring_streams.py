@@ -11,6 +11,7 @@ from docketry.sinks.snapshots import SnapshotTable
 from docketry.sources.landing import Landing
 from docketry.streaming.daily_snapshots import COURTS, DailySnapshots, stream_daily_snapshots
 from docketry.streaming.dashboard import CellReadings
+from docketry.streaming.paged_feeds import PagedRows
 from tests.support.by_hand import MORNING, NOON, dashboard_row, tjmg_page, tjms_page
 from tests.support.compare import assert_same_rows
 from tests.support.files import saved_files
@@ -66,6 +67,25 @@ def test_readings_of_a_batch_that_died_after_its_write_are_not_doubled(spark, la
     assert_same_rows(deliver(CellReadings(landing, str(tmp_path))).result(), [(1, 1, 2, "a"), (1, 1, 2, "b")])
 
 
+def test_pages_leave_the_state_and_are_still_parsed_once(spark, landed, tmp_path, monkeypatch):
+    landing = Landing(spark, landed(listing_runs=[(doc_id, "tjmg", "1", NOON) for doc_id in (1, 2, 3)]))
+
+    def job():
+        return PagedRows(landing, str(tmp_path), horizon_hours=1)
+
+    def page(doc_id, seq, landed_at=NOON):
+        return *tjmg_page(doc_id, seq, "e")[:-1], landed_at
+
+    with monkeypatch.context() as patch:
+        forbid_batch_path(patch, PagedRows)
+        deliver(job(), payloads=[page(1, 1), page(1, 1)])
+        deliver(job(), payloads=[page(1, 1), page(1, 2), page(2, 1, NEXT_MONTH)])
+    assert_same_rows(state_of(job()).select("key.*"), [(2, 1)])
+
+    rows = deliver(job(), payloads=[page(1, 2), page(1, 3), page(3, 1, MORNING), page(2, 1, NEXT_MONTH)]).result()
+    assert_same_rows(rows.select("doc_id", "seq"), [(1, 1), (1, 2), (1, 3), (2, 1), (3, 1)])
+
+
 def test_daily_snapshots_equal_the_batch_listing(spark, data_dir):
     streamed = stream_daily_snapshots(spark, data_dir)
     ready = run_dispatch(spark, data_dir).where(f"run_status = 'READY' AND court IN {COURTS}")

@@ -1,8 +1,6 @@
 """Each stream ends at the same table however its input is cut, ordered, repeated or interrupted."""
 
 import random
-from collections import Counter
-from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,45 +9,12 @@ from docketry.courts import tjam, tjmg
 from docketry.sinks.tables import AppendTable
 from docketry.sources.landing import Landing
 from docketry.streaming import capture_ends, dashboard, paged_feeds, snapshots
-from tests.support import awkward, plain
+from tests.support import awkward
 from tests.support.compare import assert_same_rows, stated_rows
+from tests.support.feeds import landing_hours, paged_rows, run_completeness
 from tests.support.tables import write_table
 
 
-def paged_rows(data_dir):
-    landed_at = {(page.doc_id, page.seq): page.landed_at for page in plain.responses(data_dir, "tjmg")}
-    return [(*row[:3], landed_at[row[:2]], *row[3:]) for row in plain.clean(plain.tjmg_rows(data_dir))]
-
-
-def run_completeness(data_dir):
-    expected = []
-    for doc_id, responses in plain.grouped(plain.responses(data_dir, "tjmg"), lambda r: r.doc_id).items():
-        searches = [r for r in responses if r.seq == 0 and r.total is not None]
-        planned = [start for search in searches for start in range(0, search.total + 1, 50)]
-        usable = plain.grouped((r for r in responses if r.verdict == "OK"), lambda r: r.start_row)
-        landings = [min(r.landed_at for r in usable[start]) for start in planned if usable[start]]
-        complete = len(landings) == len(planned) > 0
-        completed_at = max(*landings, searches[0].landed_at) if complete else None
-        expected.append((doc_id, len(planned), len(landings), complete, completed_at))
-    return expected
-
-
-def landing_hours(data_dir):
-    hours = plain.grouped(
-        plain.responses(data_dir), lambda r: (r.run.court, r.landed_at.replace(minute=0, second=0, microsecond=0))
-    )
-    return [
-        (
-            *hour,
-            len(responses),
-            sum(len(r.body or "") for r in responses),
-            Counter(r.verdict for r in responses)["ENVELOPE_MALFORMED"],
-            sum(r.landed_at - r.run.started_at > timedelta(minutes=30) for r in responses),
-        )
-        for hour, responses in hours.items()
-    ]
-
-
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
