@@ -8,6 +8,7 @@ from docketry.functions import dates, html, money
 from docketry.functions.sql import aliased, bind, by_position, first_that_applies, literal
 from docketry.operators.joins import lookup
 from docketry.operators.responses import OUTER_ROWS, RESPONSE_KEY, open_responses, page_rows
+from docketry.operators.tasks import deal_out
 from docketry.reasons import Reason
 from docketry.workspace import materialize
 
@@ -52,7 +53,8 @@ def _open_lists(pages: DataFrame) -> DataFrame:
     """Open every page once, and give its ``end_seq`` to those from the end marker on. Only keys meet the markers."""
     opened = materialize(open_pages(pages), "tjms-pages")
     from_end_on = lookup(opened.select(*RESPONSE_KEY), end_markers(opened), ["doc_id"]).where("seq >= end_seq")
-    return opened.join(from_end_on, list(RESPONSE_KEY), "left")
+    # The join shuffles the pages anyway. Left to size that shuffle by bytes, Spark would parse them in too few tasks.
+    return deal_out(opened, *RESPONSE_KEY).join(from_end_on, list(RESPONSE_KEY), "left")
 
 
 def _rows_before_end(opened: DataFrame) -> DataFrame:

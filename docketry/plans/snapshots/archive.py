@@ -10,6 +10,7 @@ from docketry.functions.file_names import path_names, safe_path
 from docketry.functions.sql import bind, literal
 from docketry.operators.ordering import BLOCK
 from docketry.operators.snapshots import LINE_BLOCK, SNAPSHOT
+from docketry.operators.tasks import deal_out
 from docketry.reasons import Reason
 from docketry.session import run_together
 from docketry.sinks.files import write_csv_files
@@ -32,9 +33,9 @@ def write_snapshots(saved: DataFrame, fields: Sequence[str], save_folder: str) -
     """
     spark = saved.sparkSession
     is_withheld = text.beyond_latin1(f"concat_ws('', {', '.join(name for name in fields if name in TEXT_FIELDS)})")
-    records = saved.where(f"NOT {is_withheld}").selectExpr(
-        *SNAPSHOT, "line_no", f"{LINE_BLOCK} AS {BLOCK}", f"{csv_text.record(fields)} AS record"
-    )
+    # The shuffle that gathers the blocks comes first, so records are formatted on all cores however the input is split.
+    lines = deal_out(saved.where(f"NOT {is_withheld}").selectExpr("*", f"{LINE_BLOCK} AS {BLOCK}"), *SNAPSHOT, BLOCK)
+    records = lines.selectExpr(*SNAPSHOT, "line_no", BLOCK, f"{csv_text.record(fields)} AS record")
     withheld = saved.where(is_withheld).selectExpr(*SNAPSHOT, "line_no", f"'{Reason.NON_LATIN1}' AS reason")
     snapshots = saved.select(*SNAPSHOT).distinct()
     path = safe_path("court", "entity_code", "concat(CAST(snapshot_date AS STRING), '.csv')")

@@ -28,7 +28,12 @@ def grid_rows(data_dir):
 
 @pytest.mark.parametrize(
     ("job_type", "expected"),
-    [(GridRows, grid_rows), (PagedRows, paged_rows), (RunCompleteness, run_completeness), (LandingHours, landing_hours)],
+    [
+        (GridRows, grid_rows),
+        (PagedRows, paged_rows),
+        (RunCompleteness, run_completeness),
+        (LandingHours, landing_hours),
+    ],
 )
 def test_runs_listed_after_their_data_give_the_batch_result(spark, landed, tmp_path, job_type, expected):
     tables = awkward.tables(2)
