@@ -37,6 +37,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "max",
 }
 
+# On a mounted disk this manager ends in the same rename as the default one, by a much cheaper way through Hadoop.
+MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """A stream from the Parquet files that arrive below ``inbox`` into a table. All its state lives in ``folder``.
@@ -82,7 +89,9 @@ class StreamJob(ABC):
         writer = self.writer(*arriving).option("checkpointLocation", f"{self.folder}/checkpoint")
         # Every partition has a state store to commit in every batch, which on one machine is dear beyond one per core.
         partitions = min(int(self.spark.conf.get(SHUFFLE_PARTITIONS)), task_count(self.spark))
-        state = {name: self.spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+        is_mounted = ClusterPath(self.spark, self.folder).uri().startswith("file:")
+        defaults = STATE_SETTINGS | (MOUNTED_DISK_SETTINGS if is_mounted else {})
+        state = {name: self.spark.conf.get(name, None) or value for name, value in defaults.items()}
         with with_settings(self.spark, state | {SHUFFLE_PARTITIONS: partitions}):
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
