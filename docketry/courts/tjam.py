@@ -43,10 +43,11 @@ def first_sightings(cells: DataFrame) -> DataFrame:
 
 def parse(cells: DataFrame) -> DataFrame:
     """Type the grid rows. An unreadable amount rejects a row, the header included; so does an impossible date."""
-    return _typed_rows(first_sightings(cells))
+    return typed_rows(first_sightings(cells))
 
 
-def _typed_rows(sightings: DataFrame) -> DataFrame:
+def typed_rows(sightings: DataFrame, *kept: str) -> DataFrame:
+    """The second half of :func:`parse`, which takes :func:`first_sightings` and passes the ``kept`` columns on."""
     fields = {
         "ordem": text.trim("ordem"),
         "ente": text.upper_trimmed("ente"),
@@ -66,7 +67,7 @@ def _typed_rows(sightings: DataFrame) -> DataFrame:
         }
     )
     has_date = f"{text.trim('data_apresentacao')} <> '' AS has_date"
-    typed = sightings.selectExpr(*GRID_ROW_KEY, "batch_no", has_date, *aliased(fields))
+    typed = sightings.selectExpr(*GRID_ROW_KEY, "batch_no", *kept, has_date, *aliased(fields))
     return typed.selectExpr("* EXCEPT (has_date)", f"{reason} AS reason")
 
 
@@ -74,7 +75,7 @@ LAYOUT = Layout(
     court="tjam",
     source="grid_cells",
     parse=parse,
-    census=Census(first_sightings, _typed_rows, input_rows="1"),
+    census=Census(first_sightings, typed_rows, input_rows="1"),
     key=GRID_ROW_KEY,
     headings=HEADINGS,
     common=CommonColumns(

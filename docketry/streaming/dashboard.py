@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.courts import tjam
-from docketry.functions.sql import exprs
+from docketry.functions.sql import aliased, by_position, exprs
 from docketry.operators.joins import lookup, narrow_to
 from docketry.paths import ClusterPath
+from docketry.sinks.tables import UpsertTable
 from docketry.sources.landing import Landing
 from docketry.streaming.expiring import EVENT_TIME, HORIZON_HOURS, ExpiringJob
-from docketry.streaming.job import OneCourtJob, RevisingJob, UpsertingJob
+from docketry.streaming.job import OneCourtJob, RevisingJob
+from docketry.workspace import LoopTable
 
 SESSION_GAP = "5 minutes"
 
@@ -42,20 +45,29 @@ class CellReadings(ExpiringJob):
         return reader.parquet(f"{self.folder}/table")
 
 
-class GridRows(OneCourtJob, UpsertingJob):
-    """The typed debt list. A lower batch that arrives late replaces a row, and may thereby reject or rescue it."""
+class GridRows(OneCourtJob):
+    """The typed debt list. A lower batch that arrives late replaces a row, and may thereby reject or rescue it.
+
+    The stream has no state. Each stored row keeps the raw texts that it was typed from, so new cells are merged into
+    the table itself, however late they are. Merging them again changes nothing, and a row that stays as it is, as in
+    the overlap of two scroll batches, is not written again.
+    """
 
     source = "grid_cells"
     court = "tjam"
-    key = tjam.GRID_ROW_KEY
 
-    def aggregate(self, arriving: DataFrame) -> DataFrame:
-        """The same parse as in the batch export."""
-        return tjam.parse(self.of_court(arriving, self.court))
+    def __init__(self, landing: Landing, folder: str | None = None, inbox: str | None = None):
+        super().__init__(landing, folder, inbox)
+        self._table = UpsertTable(self.spark, f"{self.folder}/table", tjam.GRID_ROW_KEY)
+        self._sightings = LoopTable("grid-sightings")
+
+    def writer(self, arriving: DataFrame) -> DataStreamWriter:
+        """Upsert the rows that each batch adds or changes into ``table``."""
+        return self.of_court(arriving, self.court).writeStream.foreachBatch(self._merge)
 
     def written(self) -> DataFrame:
         """The current parsed row of every grid row."""
-        return self._table.read()
+        return self._table.read().drop("texts")
 
     def result(self) -> DataFrame:
         """The rows not rejected, with the ``batch_no`` that supplied them."""
@@ -65,6 +77,27 @@ class GridRows(OneCourtJob, UpsertingJob):
         """Position and reason of the rows now rejected."""
         return tjam.LAYOUT.rejects(super().result())
 
+    def _merge(self, cells: DataFrame, _batch_id: int) -> None:
+        key, texts = tjam.GRID_ROW_KEY, f"array({', '.join(tjam.HEADINGS)}) AS texts"
+        seen = tjam.first_sightings(cells).selectExpr(*key, "batch_no", texts)
+        if self._table.exists():
+            seen = self._news(self._sightings.replace(seen, self.spark))
+        wide = seen.sortWithinPartitions(*key).selectExpr("*", *aliased(by_position("texts", tjam.HEADINGS)))
+        self._table.write(tjam.typed_rows(wide, "texts"))
+        self._table.compact()
+
+    def _news(self, seen: DataFrame) -> DataFrame:
+        """The sightings that are new, from a lower scroll batch than the stored ones, or fill cells that those lack."""
+        key = list(tjam.GRID_ROW_KEY)
+        stored = narrow_to(self._table.read(), seen, "doc_id").selectExpr(*key, "struct(batch_no, texts) AS old")
+        filled = "zip_with(old.texts, texts, (known, shown) -> if(known = '', shown, known))"
+        return (
+            seen.join(stored, key, "left")
+            .selectExpr(*key, "batch_no", "old", f"if(batch_no = old.batch_no, {filled}, texts) AS texts")
+            .where("old IS NULL OR batch_no < old.batch_no OR (batch_no = old.batch_no AND texts <> old.texts)")
+            .drop("old")
+        )
+
 
 class ScrollSessions(RevisingJob):
     """The bursts of activity in each capture. A late cell may join two of them."""

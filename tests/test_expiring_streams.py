@@ -10,7 +10,7 @@ from docketry.plans.extraction.unified import unified_listing
 from docketry.sinks.snapshots import SnapshotTable
 from docketry.sources.landing import Landing
 from docketry.streaming.daily_snapshots import COURTS, DailySnapshots, stream_daily_snapshots
-from docketry.streaming.dashboard import CellReadings
+from docketry.streaming.dashboard import CellReadings, GridRows
 from docketry.streaming.paged_feeds import PagedRows
 from tests.support.by_hand import MORNING, NOON, dashboard_row, tjmg_page, tjms_page
 from tests.support.compare import assert_same_rows
@@ -67,6 +67,27 @@ def test_readings_of_a_batch_that_died_after_its_write_are_not_doubled(spark, la
     assert_same_rows(deliver(CellReadings(landing, str(tmp_path))).result(), [(1, 1, 2, "a"), (1, 1, 2, "b")])
 
 
+def test_grid_rows_are_merged_without_state_and_written_only_when_they_change(spark, landed, tmp_path):
+    def take(cells):
+        return deliver(GridRows(landing, str(tmp_path)), grid_cells=cells)
+
+    landing = Landing(spark, landed(listing_runs=[(1, "tjam", "1", NOON)]))
+    halved, steady = claim(1, 1, 2, "in two parts"), claim(1, 1, 5, "steady")
+    job = take(halved[:5] + claim(1, 1, 3, "seen later") + claim(1, 1, 4, "spoilt") + steady)
+    assert_same_rows(job.result().select("row_no"), [(3,), (4,), (5,)])
+
+    lower, overlap = claim(1, 0, 3, "seen first") + claim(1, 0, 4, "spoilt", amount="?"), claim(1, 2, 5, "other")
+    job = take(halved[5:] + lower + steady[:3] + overlap + claim(1, 2, 6, "new"))
+    expected = [(2, 1, "in two parts"), (3, 0, "seen first"), (5, 1, "steady"), (6, 2, "new")]
+    assert_same_rows(job.result().select("row_no", "batch_no", "numero_precatorio"), expected)
+    assert_same_rows(job.quarantine().select("row_no"), [(4,)])
+
+    take(halved + lower + steady + overlap)
+    _, second, third = (spark.read.parquet(str(load)) for load in sorted(tmp_path.glob("table/*/rows")))
+    assert_same_rows(second.select("row_no"), [(2,), (3,), (4,), (6,)])
+    assert third.isEmpty() and not (tmp_path / "checkpoint/state").exists()
+
+
 def test_pages_leave_the_state_and_are_still_parsed_once(spark, landed, tmp_path, monkeypatch):
     landing = Landing(spark, landed(listing_runs=[(doc_id, "tjmg", "1", NOON) for doc_id in (1, 2, 3)]))
 
