@@ -3,6 +3,8 @@
 A claim is an exact claim number under one entity. Where a snapshot lists it twice, its first line stands for it.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,28 +27,18 @@ GONE = "(gone)"
 
 def snapshot_changes(saved: DataFrame) -> DataFrame:
     """The claims ADDED, REMOVED or CHANGED in amount or status since each snapshot's predecessor."""
-    change_type = first_that_applies(
-        {
-            "ADDED": "old IS NULL",
-            "REMOVED": "new IS NULL",
-            "CHANGED": "NOT (old.amount <=> new.amount AND old.claim_status <=> new.claim_status)",
-        }
-    )
-    return (
-        _numbered_moves(saved)
-        .selectExpr(
-            *ENTITY,
-            "later_date AS snapshot_date",
-            "claim_no",
-            "earlier_date AS previous_date",
-            f"{change_type} AS change_type",
-            "old.amount AS old_amount",
-            "new.amount AS new_amount",
-            "old.claim_status AS old_status",
-            "new.claim_status AS new_status",
-        )
-        .where("change_type IS NOT NULL")
-    )
+    key = (*ENTITY, "later_date AS snapshot_date", "claim_no", "earlier_date AS previous_date")
+    return _changes(_numbered_moves(saved), *key)
+
+
+def net_changes(both_ends: DataFrame, since: date) -> DataFrame:
+    """The claims ADDED, REMOVED or CHANGED between two snapshots per entity: one up to ``since`` and one after it.
+
+    The rows are read and shuffled once, by claim, so a very long list is spread over all tasks.
+    """
+    line, is_old = F.struct("line_no", "amount", "claim_status"), F.col("snapshot_date") <= since
+    sides = F.min(F.when(is_old, line)).alias("old"), F.min(F.when(~is_old, line)).alias("new")
+    return _changes(both_ends.where("claim_no IS NOT NULL").groupBy(*CLAIM).agg(*sides), *CLAIM)
 
 
 def debt_flow(saved: DataFrame) -> DataFrame:
@@ -132,5 +124,23 @@ def claim_history(saved: DataFrame) -> DataFrame:
     )
 
 
+def _changes(moves: DataFrame, *key: str) -> DataFrame:
+    change_type = first_that_applies(
+        {
+            "ADDED": "old IS NULL",
+            "REMOVED": "new IS NULL",
+            "CHANGED": "NOT (old.amount <=> new.amount AND old.claim_status <=> new.claim_status)",
+        }
+    )
+    return moves.selectExpr(
+        *key,
+        f"{change_type} AS change_type",
+        "old.amount AS old_amount",
+        "new.amount AS new_amount",
+        "old.claim_status AS old_status",
+        "new.claim_status AS new_status",
+    ).where("change_type IS NOT NULL")
+
+
 def _numbered_moves(saved: DataFrame) -> DataFrame:
     return claim_moves(saved).where("claim_no IS NOT NULL")

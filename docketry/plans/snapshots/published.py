@@ -4,9 +4,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.courts import RAW_TABLES
+from docketry.functions import money
+from docketry.functions.sql import exprs, first_that_applies
+from docketry.operators.snapshots import SNAPSHOT
+from docketry.plans.debts.changes import net_changes
+from docketry.plans.extraction.dispatch import ready_runs
+from docketry.plans.extraction.unified import unified_rows
+from docketry.plans.snapshots.store import CLAIM_COLUMNS
 from docketry.sinks.snapshots import SnapshotTable
+from docketry.sources.fingerprints import with_fingerprints
 from docketry.sources.landing import SCHEMAS, Landing
-from docketry.workspace import new_folder
+from docketry.workspace import materialize, new_folder
+
+PUBLISHED = "PUBLISHED"
+
+_OUTCOME = first_that_applies(
+    {
+        "NOTHING_LANDED": "fingerprint = 0",
+        "OUTDATED": "(started_at, doc_id) < (origin.started_at, origin.doc_id)",
+        "UNCHANGED": "doc_id = origin.doc_id AND fingerprint = origin.fingerprint",
+    },
+    otherwise=PUBLISHED,
+)
 
 
 def published_snapshots(spark: SparkSession, save_folder: str) -> SnapshotTable:
@@ -14,6 +34,34 @@ def published_snapshots(spark: SparkSession, save_folder: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{save_folder}/_tables/snapshots", SCHEMAS["saved_rows"])
 
 
+def daily_snapshot_publish(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:
+    """Extract the READY runs of all courts into the table of snapshots, rewriting only the folders that change.
+
+    Returns every READY run with its ``outcome``, and the ``rows_written`` and ``amount_written`` as read back:
+
+    - PUBLISHED: it replaced its entity's snapshot of that day as a whole, even with fewer clean rows or none.
+    - UNCHANGED: the snapshot came from this run, which has landed nothing since. The run is not parsed again.
+    - OUTDATED: the snapshot came from a later run of that day, such as one in another data folder, and stays.
+    - NOTHING_LANDED: the run has no raw data, not yet or no longer, and replaces nothing.
+
+    Each snapshot records its own run, so one that was deleted or overwritten is restored the next time.
+    """
+    landing, save_folder = Landing(spark, data_dir), save_folder or new_folder(spark, "published")
+    table, files_seen = published_snapshots(spark, save_folder), f"{save_folder}/_tables/snapshots_files_seen"
+    runs = with_fingerprints(ready_runs(landing.runs(), landing), landing, RAW_TABLES, files_seen)
+    runs = materialize(runs.drop("file_name", "path"), "ready-runs")
+    judged = runs.join(table.origins(runs), list(SNAPSHOT), "left").selectExpr(*runs.columns, f"{_OUTCOME} AS outcome")
+    judged = materialize(judged, "run-outcomes")
+
+    due = judged.where(f"outcome = '{PUBLISHED}'").selectExpr("*", "struct(started_at, doc_id, fingerprint) AS origin")
+    if not due.isEmpty():
+        table.publish(unified_rows(landing.only(due), CLAIM_COLUMNS), snapshots=due)
+    written = table.rows_of(due).groupBy(*SNAPSHOT).agg(*exprs("count(*) AS lines", f"{money.total('amount')} AS owed"))
+    return judged.join(materialize(written, "written-snapshots"), list(SNAPSHOT), "left").selectExpr(
+        *SNAPSHOT, "doc_id", "outcome", "coalesce(lines, 0) AS rows_written", "coalesce(owed, 0) AS amount_written"
+    )
+
+
 def snapshot_as_of(
     spark: SparkSession,
     data_dir: str,
@@ -29,7 +77,32 @@ def snapshot_as_of(
     the table's snapshot of that entity and day, and no other. ``read_only`` answers from the table as it is.
     """
     asked = date.fromisoformat(day)
+    return _with_saved_rows(spark, data_dir, save_folder, read_only).as_of(asked, court, entity_code)
+
+
+def period_changes(
+    spark: SparkSession,
+    data_dir: str,
+    save_folder: str | None = None,
+    since: str = "2024-06-30",
+    day: str = "2024-12-31",
+    court: str | None = None,
+    entity_code: str | None = None,
+    read_only: bool = False,
+) -> DataFrame:
+    """List the claims ADDED, REMOVED or CHANGED between the lists as they stood on ``since`` and on ``day``.
+
+    At most two snapshots per entity are read, however long the history, so a claim that came and went in between does
+    not show. An entity without a list on ``since`` has nothing to be compared with, and lines without a claim number
+    cannot be followed; neither gives rows. The other parameters are those of ``snapshot_as_of``.
+    """
+    first, last = date.fromisoformat(since), date.fromisoformat(day)
+    table = _with_saved_rows(spark, data_dir, save_folder, read_only)
+    return net_changes(table.at_both_ends(first, last, court, entity_code), first)
+
+
+def _with_saved_rows(spark: SparkSession, data_dir: str, save_folder: str | None, read_only: bool) -> SnapshotTable:
     table = published_snapshots(spark, save_folder or new_folder(spark, "published"))
     if not read_only:
         table.publish(Landing(spark, data_dir).table("saved_rows"))
-    return table.as_of(asked, court, entity_code)
+    return table

@@ -15,7 +15,7 @@ from docketry.sources.fingerprints import with_fingerprints
 from docketry.sources.landing import Landing
 from docketry.workspace import materialize, new_folder
 
-_CLAIM_COLUMNS = ("claim_no", "nature", "filed_on", "preferred", "claim_status", "amount")
+CLAIM_COLUMNS = ("claim_no", "nature", "filed_on", "preferred", "claim_status", "amount")
 
 # Of several versions of a snapshot the latest run's counts. Inherited rows have no run, and null sorts first.
 _VERSION = f"struct(started_at, doc_id, {LOAD_NO}) AS version"
@@ -42,7 +42,7 @@ class SnapshotStore:
             runs = runs.join(self._loaded_runs(), ["doc_id", "fingerprint"], "left_anti")
         runs = materialize(runs.drop("file_name", "path"), "new-runs")
         if not runs.isEmpty():
-            rows = unified_rows(landing.only(runs), _CLAIM_COLUMNS)
+            rows = unified_rows(landing.only(runs), CLAIM_COLUMNS)
             self._loads.add({"rows": rows, "runs": runs.select("doc_id", "fingerprint")})
 
     def compact(self, max_loads: int = MAX_LOADS) -> None:

@@ -15,6 +15,7 @@ LINES_PER_FILE = 2**20
 
 _KEYS = ("court_key", "entity_key")
 _PARTITION = (*_KEYS, "snapshot_date")
+_ORIGIN = "origin STRUCT<started_at: TIMESTAMP_NTZ, doc_id: BIGINT, fingerprint: BIGINT>"
 
 
 class SnapshotTable:
@@ -22,28 +23,29 @@ class SnapshotTable:
 
     The schema has ``court``, ``entity_code``, ``snapshot_date`` and ``line_no``, none of them null. The first two are
     stored as data, because a folder name cannot hold every text; see :func:`folder_key`. A stored row without a
-    ``line_no`` only says that its snapshot exists, so that an empty list can replace a full one.
+    ``line_no`` says that its snapshot exists, so that an empty list can replace a full one. It may also name the run
+    that the snapshot came from, its ``origin``, which is thus replaced or lost together with the rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, lines_per_file: int = LINES_PER_FILE):
         self._spark = spark
         self._folder = folder
         self._columns = StructType.fromDDL(schema).names
-        self._stored = ", ".join([schema, *(f"{key} STRING" for key in _KEYS)])
+        self._stored = ", ".join([schema, _ORIGIN, *(f"{key} STRING" for key in _KEYS)])
         self._lines_per_file = lines_per_file
 
     def publish(self, rows: DataFrame, snapshots: DataFrame | None = None) -> None:
         """Replace every snapshot that occurs in ``rows`` as a whole, and empty those that occur only in ``snapshots``.
 
-        A long list is written by many tasks. Spark swaps the folders only once all of them have succeeded; if the job
-        stops in that last step, publishing again repairs the table.
+        ``snapshots`` may have an ``origin``. A long list is written by many tasks. Spark swaps the folders only once
+        all of them have succeeded; if the job stops in that last step, publishing again repairs the table.
         """
         entries = rows.select(*self._columns)
         if snapshots is not None:
-            entries = entries.unionByName(snapshots.select(*SNAPSHOT), allowMissingColumns=True)
-        keyed = entries.withColumns({key: folder_key(F.col(name)) for key, name in zip(_KEYS, ENTITY)})
+            markers = snapshots.select(*SNAPSHOT, *{"origin"} & {*snapshots.columns})
+            entries = entries.unionByName(markers, allowMissingColumns=True)
         file_no = F.expr(f"coalesce(line_no, 0) DIV {self._lines_per_file}")
-        files = keyed.repartition(task_count(self._spark), *_PARTITION, file_no)
+        files = _keyed(entries).repartition(task_count(self._spark), *_PARTITION, file_no)
         writer = files.sortWithinPartitions(*_PARTITION, "line_no").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder, mode="overwrite", partitionBy=list(_PARTITION))
 
@@ -51,25 +53,49 @@ class SnapshotTable:
         """The rows of all snapshots."""
         return self._lines(self._entries(self._folder))
 
+    def rows_of(self, snapshots: DataFrame) -> DataFrame:
+        """The rows of the named snapshots. While Spark can broadcast the names, no other folder is opened."""
+        return self._lines(self._named(snapshots))
+
+    def origins(self, snapshots: DataFrame) -> DataFrame:
+        """Those of the named snapshots that were published with an ``origin``, and that origin. No claim is read."""
+        return self._named(snapshots).where("line_no IS NULL AND origin IS NOT NULL").select(*SNAPSHOT, "origin")
+
     def as_of(self, day: date, court: str | None = None, entity_code: str | None = None) -> DataFrame:
         """The latest snapshot up to ``day`` of every entity, of a court's entities, or of one entity.
 
         Only the chosen court's or entity's folder is listed. The dates come from the folder names, and they in turn
         prune the scan: for one entity as a constant, for many at run time as long as Spark can broadcast them.
         """
+        return self._in_force([day], court, entity_code)
+
+    def at_both_ends(self, since: date, day: date, court: str | None = None, entity_code: str | None = None) -> DataFrame:
+        """The snapshots :meth:`as_of` both days, of the entities that had one on ``since`` and a newer one on ``day``.
+
+        Neither the snapshots between those two are read, nor any of an entity that has published nothing new.
+        """
+        if day < since:
+            raise ValueError("A period cannot end before it starts")
+        return self._in_force([since, day], court, entity_code)
+
+    def _in_force(self, days: list[date], court: str | None, entity_code: str | None) -> DataFrame:
+        """The snapshots in force on the ``days``, of the entities that had a different one on each."""
         if court is None and entity_code is not None:
             raise ValueError("An entity code means something only within a court")
         folder = self._folder_of(*(name for name in (court, entity_code) if name is not None))
-        entries, is_due = self._entries(folder), F.col("snapshot_date") <= day
+        entries, dated = self._entries(folder), F.col("snapshot_date")
         if entity_code is not None:
             paths = ClusterPath(self._spark, folder).glob("snapshot_date=*")
-            days = (date.fromisoformat(path.rpartition("=")[2]) for path in paths)
-            return self._lines(entries.where(F.col("snapshot_date") == max(filter(day.__ge__, days), default=day)))
-        latest = entries.where(is_due).groupBy(*_KEYS).agg(F.max("snapshot_date").alias("snapshot_date"))
-        # Spark prunes by each join key on its own, so the three are made into one.
-        partition = F.concat_ws("/", *_PARTITION).alias("partition")
-        in_force = materialize(latest, "snapshots-in-force").where(is_due).select(partition)
-        return self._lines(entries.where(is_due).select("*", partition).join(in_force, "partition", "left_semi"))
+            stored = [date.fromisoformat(path.rpartition("=")[2]) for path in paths]
+            found = {max(filter(day.__ge__, stored), default=None) for day in days} - {None}
+            return self._lines(entries.where(dated.isin(sorted(found) if len(found) == len(days) else [])))
+        latest = F.array_distinct(F.array_compact(F.array(*(F.max(F.when(dated <= day, dated)) for day in days))))
+        per_entity = entries.where(dated <= max(days)).groupBy(*_KEYS).agg(latest.alias("found"))
+        chosen = per_entity.where(F.size("found") == len(days)).selectExpr(*_KEYS, "explode(found) AS snapshot_date")
+        return self._lines(_within(entries, chosen, max(days)))
+
+    def _named(self, snapshots: DataFrame) -> DataFrame:
+        return _within(self._entries(self._folder), _keyed(snapshots), date.max)
 
     def _folder_of(self, *names: str) -> str:
         levels = [F.concat(F.lit(f"{key}="), folder_key(F.lit(name))) for key, name in zip(_KEYS, names)]
@@ -92,3 +118,14 @@ def folder_key(name: Column) -> Column:
     legible = F.left(F.regexp_replace(F.lower(name), "[^a-z0-9]+", "_"), F.lit(40))
     digest = F.left(F.sha2(name, 256), F.lit(32))
     return F.when(name.rlike(r"^[a-z0-9]{1,40}\z"), name).otherwise(F.concat_ws("-", legible, digest))
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({key: folder_key(F.col(name)) for key, name in zip(_KEYS, ENTITY)})
+
+
+def _within(entries: DataFrame, partitions: DataFrame, last_day: date) -> DataFrame:
+    """Spark prunes at run time only by a table that has a filter, and by each join key on its own: hence one key."""
+    partition, is_due = F.concat_ws("/", *_PARTITION).alias("partition"), F.col("snapshot_date") <= last_day
+    wanted = materialize(partitions.select(*_PARTITION), "wanted-snapshots").where(is_due).select(partition)
+    return entries.where(is_due).select("*", partition).join(wanted, "partition", "left_semi")

@@ -63,6 +63,7 @@ QUERIES = [
     capture_ends.stream_capture_end,
     audits.capture_end_check,
     published.snapshot_as_of,
+    published.period_changes,
 ]
 
 

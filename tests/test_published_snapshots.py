@@ -2,11 +2,13 @@
 
 import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from docketry.plans.snapshots.published import snapshot_as_of
+from docketry.plans.snapshots.published import period_changes, published_snapshots, snapshot_as_of
 from docketry.sinks.snapshots import SnapshotTable
+from docketry.sources.landing import SCHEMAS
 from tests.support.compare import assert_same_rows
 from tests.support.files import saved_files
 
@@ -60,6 +62,38 @@ def test_many_entities_scan_only_the_snapshots_in_force(table, tmp_path):
     assert_same_rows(answer, of("1", JUNE) + of("2", MARCH))
 
 
+@pytest.mark.parametrize("scope", [(), ("tjsp",), ("tjsp", "1")])
+def test_a_period_opens_only_its_two_ends_and_only_where_they_differ(table, tmp_path, scope):
+    answer = table.at_both_ends(date(2024, 4, 1), AUGUST, *scope)
+    spoil_all_but(tmp_path, ("1", MARCH), ("1", AUGUST))
+    assert_same_rows(answer, of("1", MARCH) + of("1", AUGUST))
+    assert all(table.at_both_ends(JUNE, AUGUST, "tjsp", code).collect() == [] for code in "234")
+    with pytest.raises(ValueError, match="period"):
+        table.at_both_ends(AUGUST, JUNE)
+
+
+def test_named_snapshots_open_no_others(spark, table, tmp_path):
+    named = spark.createDataFrame([*of("1", JUNE), ("tjsp", "2", JUNE, 1, None)], SCHEMA)
+    spoil_all_but(tmp_path, ("1", JUNE))
+    assert_same_rows(table.rows_of(named), of("1", JUNE))
+    assert table.origins(named).collect() == []
+
+
+def test_changes_of_a_period_by_hand(spark, tmp_path):
+    def lines(code, day, *claims):
+        return [("tjsp", code, day, n, claim, *[None] * 4, Decimal(owed)) for n, (claim, owed) in enumerate(claims)]
+
+    saved = lines("1", MARCH, ("paid", 1), ("same", 2), ("same", 3), ("revalued", 4), (None, 5))
+    saved += lines("1", JUNE, ("same", 9), ("fleeting", 9)) + lines("1", JULY, ("same", 2), ("revalued", 6), ("new", 7))
+    saved += lines("emptied", MARCH, ("last", 8)) + lines("recent", JULY, ("first", 9))
+    rows, emptied = (spark.createDataFrame(x, SCHEMAS["saved_rows"]) for x in (saved, lines("emptied", JULY, ("", 0))))
+    published_snapshots(spark, str(tmp_path)).publish(rows, snapshots=emptied)
+
+    found = period_changes(spark, "nowhere", str(tmp_path), "2024-03-01", "2024-08-01", read_only=True)
+    expected = [("paid", "REMOVED", 1, None), ("last", "REMOVED", 8, None), ("revalued", "CHANGED", 4, 6)]
+    assert_same_rows(found.select(found.columns[2:6]), [*expected, ("new", "ADDED", None, 7)])
+
+
 def test_the_answer_is_the_same_without_broadcasts(table, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_same_rows(table.as_of(JUNE, "tjsp"), of("1", JUNE) + of("2", MARCH))
