@@ -53,18 +53,22 @@ class BoxTree:
     def search(
         self, probes: np.ndarray, lowest: np.ndarray, highest: np.ndarray, k: int, admits: Admits
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Probe number, row number and score of each probe's best ``k`` rows from its ``lowest`` to its ``highest``.
+        """Window number, row number and score of the best ``k`` rows in each window from ``lowest`` to ``highest``.
 
+        Both hold one window per probe, or a row of several, which are numbered row by row and share the probe's scores.
         Ties go to the earlier row. Probes that lie close together share a queue, so a box is opened once for them all.
         """
-        best = _Best(lowest, k, len(self._vectors))
+        best = _Best(lowest.ravel(), k, len(self._vectors))
+        floors, highest = (ends.reshape(len(probes), -1) for ends in (best.floors, highest))
         for neighbours in _tiles(probes, _PROBES_PER_QUEUE):
-            for active, rows in self._leaves(probes, neighbours, best.floors, highest):
+            for active, rows in self._leaves(probes, neighbours, floors, highest):
                 scores = whole_products(probes[active], self._vectors[rows])
                 self.pairs_scored += scores.size
-                in_window = (scores >= best.floors[active, None]) & (scores <= highest[active, None])
-                who, which = np.nonzero(in_window & admits(active, rows))
-                best.offer(active[who], rows[which], scores[who, which])
+                least, most = floors[active].min(axis=1, keepdims=True), highest[active].max(axis=1, keepdims=True)
+                who, which = np.nonzero((scores >= least) & (scores <= most) & admits(active, rows))
+                who, rows, scores = active[who], rows[which], scores[who, which]
+                pairs, windows = np.nonzero((scores[:, None] >= floors[who]) & (scores[:, None] <= highest[who]))
+                best.offer(who[pairs] * floors.shape[1] + windows, rows[pairs], scores[pairs])
         return best.found()
 
     def _leaves(
@@ -72,27 +76,32 @@ class BoxTree:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The leaves by descending upper bound, each with the probes it may serve. ``floors`` may rise meanwhile.
 
-        A box that only equals a floor is kept, because a row in it may win the tie.
+        A box that only equals a floor is kept, because a row in it may win the tie. Bounds stick where scores do.
         """
+
+        def meets(who: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+            return ~((bounds[:, 1:] < floors[who]) | (bounds[:, :1] > highest[who])).all(axis=1)
+
         turns = count()
-        queue = [(-math.inf, next(turns), self._root, active, math.inf)]
+        queue = [(-math.inf, next(turns), self._root, active, np.array([[-math.inf, math.inf]]))]
         while queue:
-            _, _, entry, active, reach = heapq.heappop(queue)
-            active = active[~(reach < floors[active])]
+            _, _, entry, active, bounds = heapq.heappop(queue)
+            active = active[meets(active, bounds)]
             if not len(active):
                 continue
             if not isinstance(entry, _Node):
                 yield active, entry
                 continue
             middles, spreads = entry.centres @ probes[active].T, entry.half_widths @ np.abs(probes[active]).T
-            for child, lower, upper in zip(entry.children, middles - spreads, middles + spreads):
-                meets = ~((upper < floors[active]) | (lower > highest[active]))
-                if meets.any():
-                    heapq.heappush(queue, (-upper[meets].max(), next(turns), child, active[meets], upper[meets]))
+            intervals = np.stack([middles - spreads, middles + spreads], axis=-1).clip(-SCORE_LIMIT, SCORE_LIMIT)
+            for child, bounds in zip(entry.children, intervals):
+                if (served := meets(active, bounds)).any():
+                    bounds = bounds[served]
+                    heapq.heappush(queue, (-bounds[:, 1].max(), next(turns), child, active[served], bounds))
 
 
 class _Best:
-    """Every probe's best rows so far. Its floor is the least score worth offering: the k-th, once it has k rows."""
+    """Each window's best rows so far. Its floor is the least score worth offering: the k-th, once it has k rows."""
 
     def __init__(self, lowest: np.ndarray, k: int, row_count: int):
         self.floors = lowest.copy()

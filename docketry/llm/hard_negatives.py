@@ -2,7 +2,11 @@
 
 Spark makes the first cut of a sort-tile-recursive packing: it sorts the rows by label and first coordinate into
 *slabs* of bounded size, so a frequent label or vector spans many. A task packs one slab into an R-tree and searches it
-for a bounded group of anchors. Positives are sought only in the slabs of the anchor's label, and negatives in all.
+for a bounded group of anchors. Positives are sought only in the slabs that have the anchor's label, and negatives only
+in those that have another.
+
+The slabs' own bounding boxes are the top of the tree: an anchor is not sent to a slab that lies outside its windows of
+scores. Slabs are searched in growing waves, and after each the windows start at the k-th score found so far.
 """
 
 import math
@@ -18,13 +22,25 @@ from docketry.functions.sql import bind, exprs
 from docketry.llm.batches import flat_lists
 from docketry.llm.box_trees import BoxTree
 from docketry.llm.staging import staged
-from docketry.llm.vectors import SCORE_LIMIT, by_width, checked, in_steps, is_finite, matrix
+from docketry.llm.vectors import EXACT_BELOW, SCORE_LIMIT, by_width, checked, in_steps, is_finite, matrix
 from docketry.operators.joins import lookup
 
 # Every row weighs a little beyond its components, which bounds the number of rows in a slab too.
 _WEIGHT = "size(embedding) + 8"
 _FOUND = ("anchor_no", "window_no", "vec_id", "score")
 
+# Each wave multiplies the number of slabs searched by this.
+_WAVE_GROWTH = 8
+
+# Whether a slab's box may hold a score in one of an anchor's windows. Bounds too large to be exact rule nothing out.
+_IN_REACH = f"""aggregate(
+    transform(embedding, (x, axis) -> array(x * coalesce(get(lows, axis), 0), x * coalesce(get(highs, axis), 0))),
+    struct(0D AS low, 0D AS high, 0D AS size),
+    (sums, ends) -> struct(sums.low + array_min(ends) AS low, sums.high + array_max(ends) AS high,
+        sums.size + abs(ends[0]) + abs(ends[1]) AS size),
+    sums -> NOT sums.size < {EXACT_BELOW}D
+        OR exists(windows, own -> sums.low <= own.highest AND sums.high >= own.lowest))"""
+
 
 def mine_hard_negatives(
     anchors: DataFrame,
@@ -103,10 +119,8 @@ class _Search:
                 found.append(self._in_tree(group, rows, min(anchor_width, row_width)))
         return pa.table(list(np.hstack(found)), _FOUND)
 
-    def _in_tree(self, anchors: pa.Table, rows: pa.Table, width: int) -> np.ndarray:
-        offsets, windows = flat_lists(anchors["windows"].combine_chunks())
-        owners = np.repeat(np.arange(len(anchors)), np.diff(offsets))
-        probes, known = anchors.drop_columns("windows").take(owners), rows["label"].unique()
+    def _in_tree(self, probes: pa.Table, rows: pa.Table, width: int) -> np.ndarray:
+        known = rows["label"].unique()
         own_ids, ids = (side["vec_id"].to_numpy() for side in (probes, rows))
         own_labels, labels = (pc.index_in(side["label"], known).fill_null(-1).to_numpy() for side in (probes, rows))
 
@@ -114,35 +128,89 @@ class _Search:
             is_alike = own_labels[who, None] == labels[which]
             return is_alike & (own_ids[who, None] != ids[which]) if self.same_label else ~is_alike
 
-        lowest, highest = (windows.field(end).to_numpy() for end in ("lowest", "highest"))
-        who, which, scores = BoxTree(matrix(rows, width)).search(matrix(probes, width), lowest, highest, self.k, admits)
-        return np.stack([probes["anchor_no"].to_numpy()[who], who - offsets[owners[who]], ids[which], scores])
+        tree, (lowest, highest) = BoxTree(matrix(rows, width)), _window_ends(probes)
+        found, which, scores = tree.search(matrix(probes, width), lowest, highest, self.k, admits)
+        who, window_nos = np.divmod(found, lowest.shape[1])
+        return np.stack([probes["anchor_no"].to_numpy()[who], window_nos, ids[which], scores])
+
+
+def _window_ends(anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A row of lowest and one of highest scores per anchor, padded with windows that nothing falls into."""
+    offsets, windows = flat_lists(anchors["windows"].combine_chunks())
+    is_given = np.arange(np.diff(offsets).max()) < np.diff(offsets)[:, None]
+    lowest, highest = np.full(is_given.shape, SCORE_LIMIT), np.full(is_given.shape, -SCORE_LIMIT)
+    lowest[is_given], highest[is_given] = (windows.field(end).to_numpy() for end in ("lowest", "highest"))
+    return lowest, highest
 
 
 class _Slabs:
-    """The rows, cut into at most ``count`` slabs and written to the shared folder."""
+    """The rows, cut into at most ``count`` slabs and written to the shared folder, and the slabs' boxes."""
 
     def __init__(self, rows: DataFrame, slab_values: int):
         self._slab_values = slab_values
         self.count = math.ceil((rows.agg(F.sum(F.expr(_WEIGHT))).first()[0] or 1) / slab_values)
         ordered = rows.repartitionByRange(self.count, *exprs("label", "get(embedding, 0)", "row_no"))
         self._rows = staged(ordered.selectExpr("* EXCEPT (row_no)", "spark_partition_id() AS slab"), "slabs")
+        self._boxes = staged(_boxes(self._rows), "slab-boxes")
 
     def of_labels(self) -> DataFrame:
         return self._rows.groupBy("label").agg(*exprs("min(slab) AS first_slab", "max(slab) AS last_slab"))
 
     def best(self, anchors: DataFrame, search: _Search) -> DataFrame:
         """Search each anchor's ``first_slab`` to ``last_slab``, and ``rank`` what is found for each of its windows."""
-        visits = anchors.selectExpr("* EXCEPT (first_slab, last_slab)", "explode(sequence(first_slab, last_slab)) slab")
+        stride = 1
+        while stride * _WAVE_GROWTH < self.count:
+            stride *= _WAVE_GROWTH
+        found = _ranked(self._searched(self._visits(anchors, search, stride), search), search.k)
+        while stride > 1:
+            found, is_new = staged(found, "best-so-far"), f"(slab - first_slab) % {stride} > 0"
+            stride //= _WAVE_GROWTH
+            visits = self._visits(_with_floors(anchors, found.where(f"rank = {search.k}")), search, stride)
+            found = _ranked(self._searched(visits.where(is_new), search).union(found.select(*_FOUND)), search.k)
+        return found
+
+    def _visits(self, anchors: DataFrame, search: _Search, stride: int) -> DataFrame:
+        """Each anchor with every ``stride``-th of its slabs, but for those that cannot hold anything for it."""
+        visits = anchors.selectExpr("*", f"explode(sequence(first_slab, last_slab, {stride})) AS slab")
+        has_labels = "true" if search.same_label else "NOT only_label <=> label"
+        return lookup(visits, self._boxes, ["slab"]).where(f"{has_labels} AND {_IN_REACH}").select(visits.columns)
+
+    def _searched(self, visits: DataFrame, search: _Search) -> DataFrame:
         groups = visits.groupBy("slab").agg(F.expr(f"ceil(sum({_WEIGHT}) / {self._slab_values}) AS groups"))
         groups = staged(groups, "anchor-groups")
         visitors = lookup(visits, groups, ["slab"]).selectExpr("*", "pmod(xxhash64(anchor_no), groups) AS group_no")
         hosts = lookup(self._rows, groups, ["slab"]).selectExpr("*", "explode(sequence(0L, groups - 1)) AS group_no")
-        rank = "row_number() OVER (PARTITION BY anchor_no, window_no ORDER BY score DESC, vec_id) AS rank"
         return (
             visitors.groupBy("slab", "group_no")
             .cogroup(hosts.drop("groups").groupBy("slab", "group_no"))
             .applyInArrow(lambda left, right: search.in_slab(left, right), ", ".join(f"{c} BIGINT" for c in _FOUND))
-            .selectExpr("*", rank)
-            .where(f"rank <= {search.k}")
         )
+
+
+def _boxes(rows: DataFrame) -> DataFrame:
+    """Each slab's ``lows`` and ``highs`` by axis, and its ``only_label`` unless it has several."""
+    # With a zero appended, every row has a first axis. An axis that fewer rows have must cover the others' zeros.
+    sides = rows.selectExpr("slab", "posexplode(array_append(embedding, 0D)) AS (axis, x)")
+    per_axis = sides.groupBy("slab", "axis").agg(*exprs("min(x) AS low", "max(x) AS high", "count(*) AS holders"))
+    boxes = per_axis.groupBy("slab").agg(F.expr("sort_array(collect_list(struct(axis, low, high, holders))) AS sides"))
+    labels = rows.select("slab", "label").distinct().groupBy("slab")
+    return boxes.join(labels.agg(F.expr("if(count(*) = 1, min(label), NULL) AS only_label")), "slab").selectExpr(
+        "slab",
+        "only_label",
+        "transform(sides, side -> if(side.holders < sides[0].holders, least(side.low, 0), side.low)) AS lows",
+        "transform(sides, side -> if(side.holders < sides[0].holders, greatest(side.high, 0), side.high)) AS highs",
+    )
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY anchor_no, window_no ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("*", rank).where(f"rank <= {k}")
+
+
+def _with_floors(anchors: DataFrame, last_places: DataFrame) -> DataFrame:
+    """Let each full window start at the score in its last place, with which a smaller id may still win."""
+    floors = last_places.groupBy("anchor_no").agg(F.expr("map_from_entries(collect_list((window_no, score))) floors"))
+    raised = "struct(greatest(own.lowest, try_element_at(floors, number)) AS lowest, own.highest AS highest)"
+    return anchors.join(floors, "anchor_no", "left").selectExpr(
+        "* EXCEPT (windows, floors)", f"transform(windows, (own, number) -> {raised}) AS windows"
+    )

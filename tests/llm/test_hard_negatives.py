@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from docketry.llm import hard_negatives
 from docketry.llm.box_trees import BoxTree
 from docketry.llm.hard_negatives import mine_hard_negatives
 from tests.llm.support import with_clashes
@@ -39,6 +40,47 @@ def test_many_slabs_with_a_frequent_label_and_vector_and_many_ties(spark):
     assert_same_rows(found, _triples(rows[::4], rows, 3, 4, steps=2))
 
 
+def test_slabs_out_of_reach_are_not_visited_and_floors_halve_a_later_wave(spark, monkeypatch):
+    generator, angles = np.random.default_rng(2), np.linspace(0, 2 * math.pi, 30, endpoint=False)
+    labels = np.arange(3000) % 30
+    points = np.column_stack([np.cos(angles), np.sin(angles)])[labels] + generator.normal(0, 0.02, (3000, 2))
+    rows = list(zip(range(3000), points.tolist(), labels.tolist()))
+    waves, searched = [], hard_negatives._Slabs._searched
+
+    def counted(slabs, visits, search):
+        found = searched(slabs, visits, search)
+        if not search.same_label:
+            waves.append((visits.count(), found.count()))
+        return found
+
+    def work():
+        waves.clear()
+        found = mine_hard_negatives(_vectors(spark, rows[:30]), _vectors(spark, rows), 2, 3, slab_values=500)
+        assert_same_rows(found, _triples(rows[:30], rows, 2, 3))
+        return np.array(waves)
+
+    monkeypatch.setattr(hard_negatives._Slabs, "_searched", counted)
+    first, second = work()
+    monkeypatch.setattr(hard_negatives, "_with_floors", lambda anchors, last_places: anchors)
+    _, second_without_floors = work()
+    assert first[0] + second[0] < 30 * 60 / 4
+    assert (second < second_without_floors / 2).all()
+
+
+def test_a_box_covers_the_zeros_of_shorter_vectors(spark):
+    rows = [(1, [1, 1], 0), (2, [50, 50], 0), (3, [60], 1), (4, [60, 900], 1)]
+    found = mine_hard_negatives(_vectors(spark, rows[:1]), _vectors(spark, rows[1:]), steps=1)
+    assert_same_rows(found, [(1, 2, 1, 3, 100, 60)])
+
+
+def test_a_box_wholly_beyond_64_bits_is_still_opened():
+    limit = np.array([2**63 - 1])
+    for sign in (1, -1):
+        tree = BoxTree(np.array([[sign * 1e30]]))
+        found = tree.search(np.ones((1, 1)), -limit, limit, 1, lambda who, rows: np.ones((1, 1), bool))
+        assert list(zip(*found)) == [(0, 0, sign * limit[0])]
+
+
 def test_both_ends_of_the_window_count(spark):
     rows = [(1, [1], 0), (2, [100], 0), *((score, [score], 1) for score in (29, 30, 90, 91))]
     found = mine_hard_negatives(_vectors(spark, rows[:1]), _vectors(spark, rows), steps=1)
