@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.courts import PAGED_TABLE_IDS, across_courts, tjmg, tjsp
 from docketry.operators.responses import describe_responses
-from docketry.plans.audits import captures, cell_values, coverage, documents, page_tables, paging, rejects
+from docketry.plans.audits import captures, cell_values, coverage, documents, endings, page_tables, paging, rejects
 from docketry.plans.extraction.dispatch import ready_runs
 from docketry.sinks.tables import GroupTable
 from docketry.sources.landing import Landing
@@ -111,6 +111,11 @@ def capture_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.where("is_current").drop("is_current")
 
 
+def run_endings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each dashboard or paged run is WHOLE, has PARTS_MISSING, or shows NO_END and so may be cut off."""
+    return endings.run_endings(Landing(spark, data_dir))
+
+
 def printed_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of printed order numbers that each run's list lacks, for all courts."""
     claims = across_courts(

@@ -8,6 +8,7 @@ from docketry.courts import RAW_TABLES
 from docketry.functions import money
 from docketry.functions.sql import exprs, first_that_applies
 from docketry.operators.snapshots import SNAPSHOT
+from docketry.plans.audits.endings import WHOLE, run_endings
 from docketry.plans.debts.changes import net_changes
 from docketry.plans.extraction.dispatch import ready_runs
 from docketry.plans.extraction.unified import unified_rows
@@ -27,6 +28,7 @@ _OUTCOME = first_that_applies(
     },
     otherwise=PUBLISHED,
 )
+_IS_DUE = f"outcome = '{PUBLISHED}'"
 
 
 def published_snapshots(spark: SparkSession, save_folder: str) -> SnapshotTable:
@@ -34,7 +36,9 @@ def published_snapshots(spark: SparkSession, save_folder: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{save_folder}/_tables/snapshots", SCHEMAS["saved_rows"])
 
 
-def daily_snapshot_publish(spark: SparkSession, data_dir: str, save_folder: str | None = None) -> DataFrame:
+def daily_snapshot_publish(
+    spark: SparkSession, data_dir: str, save_folder: str | None = None, whole_only: bool = False
+) -> DataFrame:
     """Extract the READY runs of all courts into the table of snapshots, rewriting only the folders that change.
 
     Returns every READY run with its ``outcome``, and the ``rows_written`` and ``amount_written`` as read back:
@@ -43,6 +47,8 @@ def daily_snapshot_publish(spark: SparkSession, data_dir: str, save_folder: str
     - UNCHANGED: the snapshot came from this run, which has landed nothing since. The run is not parsed again.
     - OUTDATED: the snapshot came from a later run of that day, such as one in another data folder, and stays.
     - NOTHING_LANDED: the run has no raw data, not yet or no longer, and replaces nothing.
+    - INCOMPLETE: with ``whole_only``, a dashboard or paged run waits until ``run_endings`` finds it WHOLE, so that a
+      list which was cut off does not pass for one that was paid.
 
     Each snapshot records its own run, so one that was deleted or overwritten is restored the next time.
     """
@@ -52,8 +58,10 @@ def daily_snapshot_publish(spark: SparkSession, data_dir: str, save_folder: str
     runs = materialize(runs.drop("file_name", "path"), "ready-runs")
     judged = runs.join(table.origins(runs), list(SNAPSHOT), "left").selectExpr(*runs.columns, f"{_OUTCOME} AS outcome")
     judged = materialize(judged, "run-outcomes")
+    if whole_only:
+        judged = materialize(_holding_back_incomplete(judged, landing), "run-outcomes")
 
-    due = judged.where(f"outcome = '{PUBLISHED}'").selectExpr("*", "struct(started_at, doc_id, fingerprint) AS origin")
+    due = judged.where(_IS_DUE).selectExpr("*", "struct(started_at, doc_id, fingerprint) AS origin")
     if not due.isEmpty():
         table.publish(unified_rows(landing.only(due), CLAIM_COLUMNS), snapshots=due)
     written = table.rows_of(due).groupBy(*SNAPSHOT).agg(*exprs("count(*) AS lines", f"{money.total('amount')} AS owed"))
@@ -101,6 +109,12 @@ def period_changes(
     return net_changes(table.at_both_ends(first, last, court, entity_code), first)
 
 
+def _holding_back_incomplete(judged: DataFrame, landing: Landing) -> DataFrame:
+    verdicts = run_endings(landing.only(judged.where(_IS_DUE))).select("doc_id", "verdict")
+    outcome = f"if(verdict <> '{WHOLE}', 'INCOMPLETE', outcome) AS outcome"
+    return judged.join(verdicts, "doc_id", "left").selectExpr("* EXCEPT (outcome, verdict)", outcome)
+
+
 def _with_saved_rows(spark: SparkSession, data_dir: str, save_folder: str | None, read_only: bool) -> SnapshotTable:
     table = published_snapshots(spark, save_folder or new_folder(spark, "published"))
     if not read_only:

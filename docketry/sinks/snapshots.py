@@ -69,7 +69,9 @@ class SnapshotTable:
         """
         return self._in_force([day], court, entity_code)
 
-    def at_both_ends(self, since: date, day: date, court: str | None = None, entity_code: str | None = None) -> DataFrame:
+    def at_both_ends(
+        self, since: date, day: date, court: str | None = None, entity_code: str | None = None
+    ) -> DataFrame:
         """The snapshots :meth:`as_of` both days, of the entities that had one on ``since`` and a newer one on ``day``.
 
         Neither the snapshots between those two are read, nor any of an entity that has published nothing new.
