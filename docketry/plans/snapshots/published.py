@@ -51,6 +51,7 @@ def daily_snapshot_publish(
       list which was cut off does not pass for one that was paid.
 
     Each snapshot records its own run, so one that was deleted or overwritten is restored the next time.
+    Expire a run's raw data as a whole: if only a part goes, the run is published again with what is left.
     """
     landing, save_folder = Landing(spark, data_dir), save_folder or new_folder(spark, "published")
     table, files_seen = published_snapshots(spark, save_folder), f"{save_folder}/_tables/snapshots_files_seen"

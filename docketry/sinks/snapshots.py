@@ -1,6 +1,7 @@
 """A plain Parquet table of snapshots, partitioned so that each is replaced and read without touching the others."""
 
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,13 @@ class SnapshotTable:
         return self._lines(_within(entries, chosen, max(days)))
 
     def _named(self, snapshots: DataFrame) -> DataFrame:
-        return _within(self._entries(self._folder), _keyed(snapshots), date.max)
+        """The entries of these snapshots. If all are one court's or one entity's, only its folder is listed."""
+        keyed = _keyed(snapshots)
+        levels = (f"if(min({key}) = max({key}), concat('{key}=', min({key})), NULL)" for key in _KEYS)
+        count, *shared = keyed.selectExpr("count(*)", *levels).first()
+        if not count:
+            return self._spark.createDataFrame([], self._stored)
+        return _within(self._entries("/".join([self._folder, *takewhile(bool, shared)])), keyed, date.max)
 
     def _folder_of(self, *names: str) -> str:
         levels = [F.concat(F.lit(f"{key}="), folder_key(F.lit(name))) for key, name in zip(_KEYS, names)]

@@ -76,7 +76,9 @@ def test_named_snapshots_open_no_others(spark, table, tmp_path):
     named = spark.createDataFrame([*of("1", JUNE), ("tjsp", "2", JUNE, 1, None)], SCHEMA)
     spoil_all_but(tmp_path, ("1", JUNE))
     assert_same_rows(table.rows_of(named), of("1", JUNE))
-    assert table.origins(named).collect() == []
+    assert table.origins(named).collect() == table.rows_of(named.limit(0)).collect() == []
+    listed = table.rows_of(named.where("entity_code = '1'")).inputFiles()
+    assert set(re.findall(r"entity_key=(\d)", " ".join(listed))) == {"1"}
 
 
 def test_changes_of_a_period_by_hand(spark, tmp_path):
