@@ -47,7 +47,7 @@ class Linker:
     """Links members whose ``node`` has its ``text`` in ``texts``."""
 
     def __init__(self, texts: DataFrame, method: MinHash, block_bytes: int):
-        self._texts = texts
+        self._texts = texts.hint("merge")
         self._method = method
         self._block_bytes = block_bytes
 
@@ -107,7 +107,7 @@ class Linker:
             )
         )
         members = (
-            lookup(prefixes, buckets.where("is_open"), ["shingle"])
+            lookup(prefixes, buckets.where("is_open").hint("merge"), ["shingle"])
             .where("reach >= least_size AND size <= most_reach")
             .groupBy("pivot", "node")
             .agg(F.expr("bool_or(reach >= size) AS leads"))
@@ -138,7 +138,7 @@ class Linker:
             .agg(*exprs("min(shingle) AS shingle", "count(*) AS stands_for"))
         )
         prefixes = (
-            lookup(lists.select("shingle", "nodes"), bundles, ["shingle"])
+            lookup(lists.select("shingle", "nodes"), bundles.hint("merge"), ["shingle"])
             .selectExpr("shingle", "holders", "stands_for", "inline(nodes)")
             .selectExpr("*", "sum(stands_for) OVER (PARTITION BY node ORDER BY holders DESC, shingle) AS rest")
             .where(f"100 * rest >= {percent} * size")
