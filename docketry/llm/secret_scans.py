@@ -37,17 +37,20 @@ _LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}"
 _SUMMED_AT_ONCE = 128
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_BITS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_BITS, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points with the end exclusive.
 
     Each of the ``BASE_KINDS`` contributes its leftmost matches that do not overlap. The kind ``random`` adds every
     token of 16 or more characters that ``model`` finds at least 2^``min_bits`` times likelier to be random than
     ordinary. Secrets of different kinds may overlap; they are ordered by start, and then by kind as listed.
+    An assignment's span is its value, or with ``whole_matches`` all from its name to the end of its value.
 
     Every row is scanned alone and whole, however long, and without a shuffle, so repeated rows agree. Null and empty
     texts have no secrets, and an empty table stays empty.
     """
-    return unpacked(_scanned(docs, model, min_bits), "secrets")
+    return unpacked(_scanned(docs, model, min_bits, whole_matches), "secrets")
 
 
 def redact_secrets(
@@ -70,22 +73,28 @@ def redact_secrets(
     return unpacked(_scanned(docs, model, min_bits).select(F.col("row").withField("text", text).alias("row")))
 
 
-def _scanned(docs: DataFrame, model: RandomnessModel, min_bits: float) -> DataFrame:
-    return bind(packed(docs, text=f"coalesce({well_formed('text')}, '')"), secrets=_secrets(model, min_bits))
+def _scanned(docs: DataFrame, model: RandomnessModel, min_bits: float, whole_matches: bool = False) -> DataFrame:
+    secrets = _secrets(model, min_bits, whole_matches)
+    return bind(packed(docs, text=f"coalesce({well_formed('text')}, '')"), secrets=secrets)
 
 
-def _secrets(model: RandomnessModel, min_bits: float) -> str:
+def _secrets(model: RandomnessModel, min_bits: float, whole_matches: bool) -> str:
     kinds = BASE_KINDS | {RANDOM: Kind(_LONG_TOKEN, accepts=lambda value: f"{model.bits(value)} >= {min_bits}")}
-    spans = f"sort_array(concat({', '.join(_spans(kind, number) for number, kind in enumerate(kinds.values()))}))"
+    by_kind = (_spans(kind, number, whole_matches) for number, kind in enumerate(kinds.values()))
+    spans = f"sort_array(concat({', '.join(by_kind)}))"
     name = f"array({', '.join(map(literal, kinds))})[span.number]"
     return f"transform({spans}, span -> struct({name} AS kind, span.start AS start, span.end AS end))"
 
 
-def _spans(kind: Kind, number: int) -> str:
+def _spans(kind: Kind, number: int, whole_matches: bool) -> str:
     """Spark does not tell where matches lie, but the lengths of the matches and of the gaps between them do."""
     pattern = literal(kind.pattern)
     lengths = f"""transform(regexp_extract_all(text, {pattern}, {kind.group}),
         value -> if({kind.accepts("value")}, length(value), 0))"""
+    if whole_matches and kind.group:
+        hits = f"regexp_extract_all(text, {pattern}, 0)"
+        widened = f"zip_with(widths, {hits}, (width, hit) -> if(width > 0, length(hit), 0))"
+        lengths = let("widths", lengths, f"if(array_max(widths) > 0, {widened}, widths)")
     strides = f"""zip_with(split(text, {pattern}), regexp_extract_all(text, {pattern}, 0),
         (gap, hit) -> length(gap) + coalesce(length(hit), 0))"""
     spans = f"""zip_with(lengths, {_running_sums(strides)},

@@ -31,9 +31,9 @@ ACCESS = "AKIA" + "EXAMPLE00000"
 RANDOM = "q7Zp0XvK3mWj9RfYb2Lc"
 
 
-def _base_spans(text):
+def _base_spans(text, whole_matches=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -147,12 +147,27 @@ def test_scanning_is_one_pass_of_built_in_functions(spark, samples, model):
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    generator = random.Random(2)
+    parts = ["ToKen=", "secret : '", 'api_key":"', "to\u212aen=", "paſſwd=", "short", "AKIA", HEX, HEX[1:], ACCESS]
+    parts += " \n\r\t\x00\x85\ufeff\u2028😀İ="
+    texts = [f'😀 Token = "{HEX}" passwd=short', None, "", "secret=abcdefgh token=a " * 300]
+    texts += ["".join(generator.choices(parts, k=14)) for _ in range(500)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    assert rows[0].base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+    for row, text in zip(rows, texts, strict=True):
+        spans = _base_spans(text, whole_matches=True)
+        assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS)
+        assert row.base_sha256 == hashlib.sha256(",".join(":".join(map(str, x)) for x in spans).encode()).hexdigest()
+
+
 def test_samples(spark, samples):
     texts = texts_in(samples)
     rows = queries.document_secrets(spark, samples).collect()
     assert len(rows) == len(texts) and any("random:" in row.spans for row in rows)
     for row in rows:
-        spans = _base_spans(texts[row.doc_id])
+        spans = _base_spans(texts[row.doc_id], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
