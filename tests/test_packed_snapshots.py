@@ -1,6 +1,7 @@
 """Publications of many snapshots: they take few files, and each snapshot is still replaced and read on its own."""
 
 from datetime import date
+from decimal import Decimal
 
 from docketry.plans.snapshots import published
 from docketry.sinks.snapshots import SnapshotTable
@@ -54,3 +55,11 @@ def test_packed_snapshots_replace_folders_and_each_other_whole(spark, tmp_path):
     assert_same_rows(table.as_of(JULY, "tjsp", "3"), [])
     for scope in ((), ("tjsp", "1")):
         assert_same_rows(table.at_both_ends(MARCH, JULY, *scope), lines(["1"], [MARCH, JUNE]))
+
+
+def test_a_period_of_many_snapshots_is_answered_from_few_files(spark, landed, tmp_path):
+    rows = lines(CODES, [MARCH]) + lines(CODES, [JULY], "fleeting") + lines(CODES[1:], [AUGUST])
+    data_dir = landed(saved_rows=[(*row, *[None] * 4, Decimal(1)) for row in rows + lines(["1"], [AUGUST], "b")])
+    found = published.period_changes(spark, data_dir, str(tmp_path)).select("entity_code", "claim_no", "change_type")
+    assert len(data_files(tmp_path)) <= 8
+    assert_same_rows(found, [row for n in "12" for row in (("1", f"a{n}", "REMOVED"), ("1", f"b{n}", "ADDED"))])
