@@ -63,3 +63,16 @@ def test_a_period_of_many_snapshots_is_answered_from_few_files(spark, landed, tm
     found = published.period_changes(spark, data_dir, str(tmp_path)).select("entity_code", "claim_no", "change_type")
     assert len(data_files(tmp_path)) <= 8
     assert_same_rows(found, [row for n in "12" for row in (("1", f"a{n}", "REMOVED"), ("1", f"b{n}", "ADDED"))])
+
+
+def test_one_entity_among_many_opens_only_the_file_with_its_snapshot(spark, landed, tmp_path):
+    code = "São d'Oeste"
+    saved = [(*row, *[None] * 5) for row in lines([*CODES, code, "007", ""], [MARCH, JUNE, AUGUST])]
+    answer = published.snapshot_as_of(spark, landed(saved_rows=saved), str(tmp_path), str(JULY))
+    assert len(data_files(tmp_path)) <= 8
+    assert_same_rows(answer, [row for row in saved if row[2] == JUNE])
+    own = published.snapshot_as_of(spark, "nowhere", str(tmp_path), str(JULY), "tjsp", code, read_only=True)
+    assert_same_rows(own, [row for row in saved if row[1:3] == (code, JUNE)])
+    scan = own._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().apply("PushedFilters")
+    assert len(own.inputFiles()) == 1
+    assert f"EqualTo(entity_code,{code})" in scan and f"EqualTo(snapshot_date,{JUNE})" in scan
