@@ -5,8 +5,11 @@ from decimal import Decimal
 
 from docketry.plans.snapshots import published
 from docketry.sinks.snapshots import SnapshotTable
+from docketry.sources.landing import Landing
+from docketry.streaming.daily_snapshots import DailySnapshots
 from tests.support.by_hand import MORNING, NOON, tjmg_page
 from tests.support.compare import assert_same_rows
+from tests.support.streams import deliver
 
 SCHEMA = "court STRING, entity_code STRING, snapshot_date DATE, line_no BIGINT, claim_no STRING"
 MARCH, JUNE, JULY, AUGUST = (date(2024, month, 1) for month in (3, 6, 7, 8))
@@ -76,3 +79,12 @@ def test_one_entity_among_many_opens_only_the_file_with_its_snapshot(spark, land
     scan = own._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().apply("PushedFilters")
     assert len(own.inputFiles()) == 1
     assert f"EqualTo(entity_code,{code})" in scan and f"EqualTo(snapshot_date,{JUNE})" in scan
+
+
+def test_a_stream_of_many_runs_keeps_its_table_in_few_files(spark, landed, tmp_path):
+    job = DailySnapshots(Landing(spark, landed(entities=ENTITIES)), str(tmp_path))
+    deliver(job, listing_runs=RUNS, payloads=PAGES)
+    before = data_files(tmp_path / "table")
+    deliver(job, listing_runs=[(200, "tjmg", "1", NOON)], payloads=[tjmg_page(2, 2, "e")])
+    assert len(before) <= 8 and before.items() <= data_files(tmp_path / "table").items()
+    assert_same_rows(job.result().select("doc_id", "line_no"), [(2, 2), *((doc_id, 1) for doc_id in range(2, 141))])
