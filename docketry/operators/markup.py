@@ -1,7 +1,7 @@
-"""HTML that nests: pages become a table of tags, and running sums over it tell what encloses what.
+"""HTML that nests: a page becomes an array of tags, and running sums over it tell what encloses what.
 
-``pages`` have a column ``html`` and some ``key`` columns that identify them. The unit of work is the page. All windows
-and groupings here share one partitioning by ``key``, so pages that were just made distinct need no further shuffle.
+``pages`` have a column ``html`` and some ``key`` columns that identify them. The unit of work is the page, whose tags
+stay in its row. So nothing is shuffled or spilled here, and a task holds one page at a time however many it is given.
 
 Elements are taken as written; none is implied or moved. Void elements and tags that end in ``/>`` enclose nothing.
 An end tag closes the innermost open element, or nothing if there is none, and what is never closed ends with the page.
@@ -11,10 +11,9 @@ Comments hold no elements, nor do scripts and style sheets. Tag names are lower-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docketry.functions import html, references
-from docketry.functions.sql import aliased, bind, exprs
+from docketry.functions.sql import aliased, bind, let
 
 # The elements of the HTML standard that have no end tag.
 VOID_ELEMENTS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
@@ -27,29 +26,17 @@ def element_tree(pages: DataFrame, key: Sequence[str]) -> DataFrame:
 
     ``own_text`` joins the stretches of text directly inside the element, each decoded and trimmed.
     """
-    tags = _with_nesting(_tags(pages, key), key, "nesting", "true")
-    of_start = "struct(nesting.around AS parent_no, nesting.depth AS depth, tag, markup)"
-    # A tag speaks for two elements: the one that it starts, and the one in which the text before it stands.
-    parts = f"""stack(2, if(is_start, nesting.number, NULL), {of_start}, NULL,
-        if(text <> '', nesting.around, NULL), NULL, struct(tag_no, text)) AS (element_no, start, piece)"""
     attributes = {
         column: f"if(contains(start.markup, '{name}'), {html.attribute('start.markup', name)}, NULL)"
         for column, name in _ATTRIBUTES.items()
     }
+    elements = f"""transform({_elements("tags")}, element -> struct(element.number AS element_no,
+        element.parent_no AS parent_no, element.depth AS depth, tags[element.start] AS start,
+        array_join(transform(element.inside, i -> tags[i - 1].text), '') AS own_text))"""
     return (
-        tags.selectExpr(*key, parts)
-        .where("element_no IS NOT NULL")
-        .groupBy(*key, "element_no")
-        .agg(*exprs("any_value(start, true) AS start", "sort_array(collect_list(piece)) AS pieces"))
-        .selectExpr(
-            *key,
-            "element_no",
-            "start.parent_no",
-            "start.depth",
-            "start.tag",
-            *aliased(attributes),
-            "array_join(pieces.text, '') AS own_text",
-        )
+        _tags(pages, key)
+        .selectExpr(*key, f"inline({elements})")
+        .selectExpr(*key, "element_no", "parent_no", "depth", "start.name AS tag", *aliased(attributes), "own_text")
     )
 
 
@@ -59,25 +46,20 @@ def table_rows(pages: DataFrame, key: Sequence[str]) -> DataFrame:
     ``cells`` has the whole text of every ``td`` anywhere inside the row, and ``own_cells`` counts those that no inner
     row holds. Only the tags of rows and cells are matched up, so other elements may be left unclosed.
     """
-    tags = _with_nesting(_with_nesting(_tags(pages, key), key, "tr", "tag = 'tr'"), key, "td", "tag = 'td'")
-    entry = "struct(tag_no, text, if(is_start, tag, '') AS starts, tr, td)"
-    gathered = tags.groupBy(*key).agg(F.expr(f"sort_array(collect_list({entry})) AS tags"))
-    cells = """transform(filter(tags, tag -> tag.starts = 'td'), cell -> struct(cell.tr.around AS row_no,
-        array_join(slice(tags, cell.tag_no + 2, cell.td.end - cell.tag_no).text, '') AS text))"""
-    rows = """transform(filter(tags, tag -> tag.starts = 'tr'), row -> struct(row.tr AS tr,
-        slice(cells, row.td.number + 1, tags[row.tr.end].td.number - row.td.number) AS cells))"""
-    return (
-        bind(gathered, cells=cells)
-        .selectExpr(*key, f"inline({rows})")
-        .selectExpr(
-            *key,
-            "tr.number AS row_no",
-            "tr.around AS parent_row_no",
-            "tr.depth",
-            "size(filter(cells, cell -> cell.row_no = tr.number)) AS own_cells",
-            "cells.text AS cells",
-        )
-    )
+    trs, tds = (f"filter(tags, tag -> tag.name = '{name}' OR tag.tag_no = size(tags) - 1)" for name in ("tr", "td"))
+    cells = f"""transform({_elements("tds")}, cell ->
+        array_join({_between("tags", "tds[cell.start].tag_no", "tds[cell.end].tag_no")}.text, ''))"""
+    cells_before = _running_sums("transform(tags, tag -> if(tag.is_start AND tag.name = 'td', 1, 0))")
+    rows = f"""transform({_elements("trs")}, row -> struct(
+        row.number AS row_no, row.parent_no AS parent_row_no, row.depth AS depth,
+        aggregate(row.inside, 0, (own, i) -> own + cells_before[i] - cells_before[i - 1]) AS own_cells,
+        {_between("cells", "cells_before[row.start]", "cells_before[row.end]")} AS cells))"""
+    return bind(
+        _tags(pages, key),
+        trs=trs,
+        cells=let("tds", tds, cells),
+        cells_before=let("counts", cells_before, f"transform({trs}, tr -> counts[tr.tag_no])"),
+    ).selectExpr(*key, f"inline({rows})")
 
 
 def cell_references(pages: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -105,46 +87,65 @@ def cell_references(pages: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _tags(pages: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A row per tag, and one for the page's end, each with the ``text`` before it and its ``step`` in depth."""
+    """Each page's ``tags``, and a last one for its end, each with the ``text`` after it and its ``step`` in depth."""
     tokens = f"array_append({html.tags_with_text(references.simplified('html'))}, '')"
-    is_void = f"tag IN {VOID_ELEMENTS} OR tag = ''"
-    step = f"CASE WHEN {is_void} THEN 0 WHEN is_end THEN -1 WHEN endswith(markup, '/>') THEN 0 ELSE 1 END"
-    text_after = html.piece_text("substr(token, length(markup) + 1)")
-    tags = bind(pages.selectExpr(*key, f"posexplode({tokens}) AS (tag_no, token)"), markup=html.leading_tag("token"))
-    return bind(tags, tag=html.tag_name("markup"), is_end="startswith(markup, '</')", after=text_after).selectExpr(
-        *key,
-        "tag_no",
-        "tag",
-        "markup",
-        "tag <> '' AND NOT is_end AS is_start",
-        f"{step} AS step",
-        f"lag(after, 1, '') OVER (PARTITION BY {', '.join(key)} ORDER BY tag_no) AS text",
-    )
+    is_void, is_end = f"name IN {VOID_ELEMENTS} OR name = ''", "startswith(markup, '</')"
+    step = f"CASE WHEN {is_void} THEN 0 WHEN {is_end} THEN -1 WHEN endswith(markup, '/>') THEN 0 ELSE 1 END"
+    text = f"if(token = markup, '', {html.piece_text('substr(token, length(markup) + 1)')})"
+    tag = f"""struct(tag_no AS tag_no, name AS name, markup AS markup, name <> '' AND NOT {is_end} AS is_start,
+        {step} AS step, {text} AS text)"""
+    tag = let("markup", html.leading_tag("token"), let("name", html.tag_name("markup"), tag))
+    return bind(pages.select(*key, "html"), tags=f"transform({tokens}, (token, tag_no) -> {tag})")
 
 
-def _with_nesting(tags: DataFrame, key: Sequence[str], name: str, selected: str) -> DataFrame:
-    """Add a struct that places every tag among the ``selected`` elements.
+def _elements(tags: str) -> str:
+    """The elements that some of a page's :func:`_tags` make up, in order. The array ``tags`` includes the page's end.
 
-    ``number`` counts those that start before the tag, ``depth`` those that are open before it, and ``around`` is the
-    number of the innermost of these. For a selected start tag, ``end`` is the ``tag_no`` at which its element ends.
+    Each has its ``number``, ``parent_no`` and ``depth``, and as places in the array its ``start``, its ``end``, and the
+    tags ``inside`` it: those, its end tag included, before which it is the innermost open element.
 
-    Among the tags of one depth, those inside one element follow each other, and the first of them comes right after
-    that element's start tag. Likewise a start tag is followed there by the tag right after its end.
+    Once the tags are sorted by the depth before them, those inside one element form a *stretch*, whose first comes
+    right after that element's start tag. The first stretch is the page's own, and the others follow in the same order
+    as the start tags that open them.
     """
-    page = f"PARTITION BY {', '.join(key)}"
-    in_page, in_depth = f"{page} ORDER BY tag_no", f"{page}, depth ORDER BY tag_no"
-    so_far = "ROWS UNBOUNDED PRECEDING"
-    step, starts = f"if({selected}, step, 0)", f"if(is_start AND {selected}, 1, 0)"
-    counted = tags.selectExpr(
-        "*",
-        f"CAST(sum({starts}) OVER ({in_page} {so_far}) - {starts} AS INT) AS number",
-        f"CAST(sum({step}) OVER ({in_page} {so_far}) - {step} AS INT) AS height",
-        f"lag({step}) OVER ({in_page}) = 1 AS is_first_inside",
-        f"max(tag_no) OVER ({page}) AS page_end",
-    )
-    # Each end tag too many takes the height to a new low, from which the depth counts anew.
-    levelled = counted.selectExpr("*", f"height - min(height) OVER ({in_page} {so_far}) AS depth")
-    nesting = f"""struct(number, depth,
-        max(if(is_first_inside, number - 1, NULL)) OVER ({in_depth} {so_far}) AS around,
-        coalesce(lead(tag_no) OVER ({in_depth}) - 1, page_end) AS end)"""
-    return levelled.selectExpr(*tags.columns, f"{nesting} AS {name}")
+    last = f"size({tags}) - 1"
+    by_depth = f"sort_array(transform({tags}, (tag, i) -> depths[i] * {2**32} + i))"
+    cuts = f"filter(sequence(0, {last}), k -> if(k = 0, true, {tags}[ordered[k] - 1].step = 1))"
+    element = f"""struct(numbers[start] AS number, if(s = 0, NULL, numbers[stretch[0] - 1]) AS parent_no,
+        depths[start] AS depth, start AS start, inside AS inside,
+        CASE WHEN size(inside) = 0 THEN start WHEN {tags}[element_at(inside, -1)].step = -1 THEN element_at(inside, -1)
+            ELSE {last} END AS end)"""
+    element = let("inside", f"if({tags}[start].step = 1, stretches[opened[cuts[s] + k + 1]], array())", element)
+    found = f"""flatten(transform(stretches, (stretch, s) ->
+        transform(stretch, (start, k) -> if({tags}[start].is_start, {element}, NULL))))"""
+    steps = {
+        "depths": _running_sums(f"{tags}.step"),
+        "numbers": _running_sums(f"transform({tags}, tag -> if(tag.is_start, 1, 0))"),
+        "ordered": f"transform({by_depth}, packed -> CAST(packed % {2**32} AS INT))",
+        "opened": _running_sums(f"transform(ordered, i -> if({tags}[i].step = 1, 1, 0))"),
+        "cuts": f"concat({cuts}, array(size({tags})))",
+        "stretches": f"transform(sequence(1, size(cuts) - 1), s -> {_between('ordered', 'cuts[s - 1]', 'cuts[s]')})",
+    }
+    elements = f"sort_array(filter({found}, found -> found IS NOT NULL))"
+    for name, value in reversed(steps.items()):
+        elements = let(name, value, elements)
+    return elements
+
+
+def _between(array: str, first: str, stop: str) -> str:
+    """The items from place ``first`` to before ``stop``. Inside a lambda, ``slice`` would copy the whole array."""
+    return f"if({first} < {stop}, transform(sequence({first}, {stop} - 1), place -> {array}[place]), array())"
+
+
+def _running_sums(steps: str) -> str:
+    """The sum before each of some ``steps``, and after the last. A step that would take it below 0 is ignored.
+
+    Appending to an array copies it, so the sums are made in blocks, which grow with the cube root of the length.
+    """
+    block = f"""aggregate({_between("steps", "first", "least(first + width, size(steps))")},
+        array(element_at(element_at(blocks, -1), -1)),
+        (sums, step) -> concat(sums, array(greatest(element_at(sums, -1) + step, 0))),
+        sums -> slice(sums, 2, size(sums)))"""
+    blocks = f"""aggregate(sequence(0, size(steps) - 1, width), array(array(0)),
+        (blocks, first) -> concat(blocks, array({block})))"""
+    return let("steps", steps, let("width", "CAST(cbrt(size(steps)) AS INT) * 2", f"flatten({blocks})"))

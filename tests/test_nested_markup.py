@@ -108,3 +108,14 @@ def test_links_and_titles_are_decoded_too(spark, landed):
     )
     assert_same_rows(index_page_links(spark, data_dir).select("href", "row_label"), [("/a'b&c", "São")])
     assert process_details(Landing(spark, data_dir).table("process_pages")).first().title == "AÇO"
+
+
+def steps_after_parsing(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().rpartition("Generate")[0]
+
+
+def test_nested_rows_are_read_without_sorting_the_tags_of_many_pages(spark):
+    rows = table_rows(pages_of(spark, ["<tr><td>a<table><tr><td>b</td></tr></table></td></tr>" * 2000]), ["page"])
+    assert not any(step in steps_after_parsing(rows) for step in ("Sort ", "Window", "Exchange"))
+    pairs = (((0, n, None, 0, 1, ["ab", "b"]), (0, n + 1, n, 1, 1, ["b"])) for n in range(0, 4000, 2))
+    assert_same_rows(rows, [row for pair in pairs for row in pair])
