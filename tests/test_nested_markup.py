@@ -119,3 +119,10 @@ def test_nested_rows_are_read_without_sorting_the_tags_of_many_pages(spark):
     assert not any(step in steps_after_parsing(rows) for step in ("Sort ", "Window", "Exchange"))
     pairs = (((0, n, None, 0, 1, ["ab", "b"]), (0, n + 1, n, 1, 1, ["b"])) for n in range(0, 4000, 2))
     assert_same_rows(rows, [row for pair in pairs for row in pair])
+
+
+def test_response_rows_are_not_sorted_once_parsed(spark, landed):
+    payloads = [response(1, 1, 0, "resultado", html_rows(["a", "b"]))] * 2
+    rows = markup.response_table_rows(spark, landed(listing_runs=[(1, "tjmg", "1", NOON)], payloads=payloads))
+    assert "Sort " not in steps_after_parsing(rows)
+    assert_same_rows(rows, [(1, 1, 0, None, 0, 2, ["a", "b"])])
