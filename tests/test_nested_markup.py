@@ -126,3 +126,10 @@ def test_response_rows_are_not_sorted_once_parsed(spark, landed):
     rows = markup.response_table_rows(spark, landed(listing_runs=[(1, "tjmg", "1", NOON)], payloads=payloads))
     assert "Sort " not in steps_after_parsing(rows)
     assert_same_rows(rows, [(1, 1, 0, None, 0, 2, ["a", "b"])])
+
+
+def test_elements_are_found_without_sorting_the_tags_of_many_pages(spark):
+    elements = element_tree(pages_of(spark, [f"<p>{'a<br>' * 5000}</p>"]), ["page"])
+    assert not any(step in steps_after_parsing(elements) for step in ("Sort ", "Window", "Exchange"))
+    expected = [(0, None, "a" * 5000), *((n, 0, "") for n in range(1, 5001))]
+    assert_same_rows(elements.select("element_no", "parent_no", "own_text"), expected)
