@@ -8,8 +8,10 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from docketry.functions.money import TOTAL_TYPE
 from docketry.functions.sql import exprs
 from docketry.operators.ordering import BLOCK, row_block, running_totals
+from docketry.operators.tasks import tasks_for
 
 ENTITY = ("court", "entity_code")
 SNAPSHOT = (*ENTITY, "snapshot_date")
@@ -37,15 +39,18 @@ def rows_outside(saved: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def rows_with_neighbour_dates(saved: DataFrame) -> DataFrame:
-    """Give every row its entity's ``previous_date`` and ``next_date``."""
-    return _join_per_block(saved, add_neighbour_dates, "left")
+    """Give every row its entity's ``previous_date`` and ``next_date``, in tasks of bounded size."""
+    return _dated_blocks(saved, tasks_for(saved)).drop(BLOCK)
 
 
 def running_down_the_list(
-    saved: DataFrame, sums: Mapping[str, str], per_block: Callable[[DataFrame], DataFrame] | None = None
+    saved: DataFrame,
+    sums: Mapping[str, str],
+    per_block: Callable[[DataFrame], DataFrame] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Running sums in list order within each snapshot; see :func:`docketry.operators.ordering.running_totals`."""
-    return running_totals(saved, SNAPSHOT, ["line_no"], sums, LINE_BLOCK, per_block)
+    return running_totals(saved, SNAPSHOT, ["line_no"], sums, LINE_BLOCK, per_block, tasks)
 
 
 def add_neighbour_dates(summary: DataFrame) -> DataFrame:
@@ -64,28 +69,43 @@ def claim_moves(saved: DataFrame) -> DataFrame:
     ``old`` and ``new`` are structs of the claim's first line in the earlier and the later snapshot; ``old_total`` and
     ``new_total`` sum all its lines there. All four are null where the claim is absent. The lines without a claim
     number form one row with a null ``claim_no``.
+
+    A claim's lines are merged within each block first, so a number on very many lines overloads no task. Both
+    groupings get more tasks as the table grows, not larger ones.
     """
+    tasks = tasks_for(saved)
     line = "struct(line_no, amount, claim_status, preferred)"
     return (
-        rows_with_neighbour_dates(saved)
+        _dated_blocks(saved, tasks)
+        .groupBy("claim_no", *SNAPSHOT, BLOCK, "previous_date", "next_date")
+        .agg(*exprs(f"min({line}) AS line", "sum(coalesce(amount, 0)) AS total"))
         .selectExpr(
             "*",
             "stack(2, true, snapshot_date, next_date, false, previous_date, snapshot_date)"
             " AS (is_old, earlier_date, later_date)",
         )
         .where("earlier_date IS NOT NULL AND later_date IS NOT NULL")
-        .groupBy(*SNAPSHOT_PAIR, "claim_no")
+        .repartition(tasks, "claim_no", *SNAPSHOT_PAIR)
+        .groupBy("claim_no", *SNAPSHOT_PAIR)
         .agg(
             *exprs(
-                f"min({line}) FILTER (WHERE is_old) AS old",
-                f"min({line}) FILTER (WHERE NOT is_old) AS new",
-                "sum(coalesce(amount, 0)) FILTER (WHERE is_old) AS old_total",
-                "sum(coalesce(amount, 0)) FILTER (WHERE NOT is_old) AS new_total",
+                "min(line) FILTER (WHERE is_old) AS old",
+                "min(line) FILTER (WHERE NOT is_old) AS new",
+                f"CAST(sum(total) FILTER (WHERE is_old) AS {TOTAL_TYPE}) AS old_total",
+                f"CAST(sum(total) FILTER (WHERE NOT is_old) AS {TOTAL_TYPE}) AS new_total",
             )
         )
+        .select(*SNAPSHOT_PAIR, "claim_no", "old", "new", "old_total", "new_total")
     )
 
 
+def _dated_blocks(saved: DataFrame, tasks: int) -> DataFrame:
+    """The rows with their block and their neighbour dates, dealt out by block. The join shares that shuffle."""
+    blocked, key = saved.selectExpr("*", f"{LINE_BLOCK} AS {BLOCK}"), [*SNAPSHOT, BLOCK]
+    dates = add_neighbour_dates(blocked.select(*key).distinct()).repartition(tasks, *key)
+    return blocked.repartition(tasks, *key).join(dates.hint("shuffle_hash"), key, "left")
+
+
 def _join_per_block(saved: DataFrame, per_block: Callable[[DataFrame], DataFrame], how: str) -> DataFrame:
     blocked = saved.selectExpr("*", f"{LINE_BLOCK} AS {BLOCK}")
     blocks = blocked.selectExpr(*SNAPSHOT, BLOCK).distinct()
