@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions.money import TOTAL_TYPE
 from docketry.operators.ordering import running_totals
 from docketry.operators.snapshots import BY_ENTITY, ENTITY, SNAPSHOT, claim_moves, only_latest, running_down_the_list
+from docketry.operators.tasks import tasks_for
 
 LARGEST_PER_COURT = 20
 SAMPLING_INTERVAL = Decimal("2000000.00")
@@ -75,7 +76,7 @@ def queue_wait_estimate(saved: DataFrame) -> DataFrame:
         paced = only_latest(aged).join(outflows, list(ENTITY), "left")
         return paced.selectExpr("* EXCEPT (outflow, days)", "try_divide(outflow * 365, days) AS yearly_outflow")
 
-    return running_down_the_list(saved, {"owed": _OWED}, with_pace).selectExpr(
+    return running_down_the_list(saved, {"owed": _OWED}, with_pace, tasks_for(saved)).selectExpr(
         *ENTITY,
         "line_no",
         "claim_no",

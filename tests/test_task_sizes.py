@@ -21,6 +21,7 @@ SAVED = [
     ("name", "tasks"),
     [
         ("debt_flow", 12),
+        ("queue_wait_estimate", 12),
     ],
 )
 def test_the_number_of_rows_decides_how_many_tasks_share_the_claims(spark, landed, monkeypatch, name, tasks):
