@@ -18,6 +18,7 @@ from docketry.operators.snapshots import (
     rows_with_neighbour_dates,
     running_down_the_list,
 )
+from docketry.operators.tasks import tasks_for
 from docketry.workspace import materialize
 
 SUSPENDED = "SUSPENSO"
@@ -93,9 +94,10 @@ def out_of_turn_exits(saved: DataFrame) -> DataFrame:
         .where("old IS NOT NULL")
         .selectExpr(*CLAIM, "earlier_date AS snapshot_date", "later_date AS next_date", "old.*", "new IS NULL AS gone")
     )
+    claims = materialize(claims, "claim-exits")
     keeps_waiting = f"NOT gone AND NOT {text.upper_trimmed('claim_status')} <=> '{SUSPENDED}'"
     return (
-        running_down_the_list(materialize(claims, "claim-exits"), {"passed_claims": f"CAST({keeps_waiting} AS INT)"})
+        running_down_the_list(claims, {"passed_claims": f"CAST({keeps_waiting} AS INT)"}, tasks=tasks_for(claims))
         .where("gone AND preferred IS NOT TRUE AND passed_claims > 0")
         .selectExpr(*SNAPSHOT, "claim_no", "next_date", "line_no", "amount", "passed_claims")
     )
