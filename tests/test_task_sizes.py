@@ -24,6 +24,7 @@ SAVED = [
         ("queue_wait_estimate", 12),
         ("out_of_turn_exits", 6),
         ("snapshot_changes", 12),
+        ("status_transitions", 12),
     ],
 )
 def test_the_number_of_rows_decides_how_many_tasks_share_the_claims(spark, landed, monkeypatch, name, tasks):
