@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.courts import tjam, tjmg, tjms
-from docketry.operators.joins import SALTS, lookup, narrow_to
-from docketry.operators.responses import distinct_pages
+from docketry.operators.joins import SALTS, id_filter, lookup, narrow_to
+from docketry.operators.responses import RESPONSE_KEY, distinct_pages
 from docketry.operators.snapshots import SNAPSHOT
+from docketry.operators.tasks import deal_out
 from docketry.plans.extraction.dispatch import SNAPSHOT_DATE, ready_runs, refused_runs
 from docketry.plans.extraction.unified import LISTING_COLUMNS, numbered_lines, positioned_rows
 from docketry.reasons import Reason
@@ -33,6 +34,8 @@ class DailySnapshots(ExpiringJob):
     page is parsed then, and only then. The snapshots of the runs that a batch touched are numbered and published again.
     """
 
+    skips_backlog = True
+
     def __init__(
         self, landing: Landing, folder: str | None = None, inbox: str | None = None, horizon_hours: int = HORIZON_HOURS
     ):
@@ -64,30 +67,37 @@ class DailySnapshots(ExpiringJob):
         horizon = f"INTERVAL {self.horizon_hours} HOURS"
         belongs = f"""doc_id = run_id AND salt = run_salt
             AND {EVENT_TIME} >= run_time - {horizon} AND {EVENT_TIME} <= run_time + {horizon}"""
-        return salted.join(repeated, F.expr(belongs)).drop("salt", "run_id", "run_time", "run_salt")
+        met = salted.join(repeated, F.expr(belongs))
+        return met.selectExpr("* EXCEPT (salt, run_id, run_time, run_salt)", "seq IS NULL AS is_cell")
 
     def without_state(self, runs: DataFrame) -> DataFrame:
-        """The raw rows of these runs that are not taken in yet, if their run has arrived."""
-        listed, cells, payloads = (narrow_to(self.arrived(source), runs, "doc_id") for source in self.inboxes())
-        if self._cells.exists():
-            cells = cells.join(narrow_to(self._cells.read(), runs, "doc_id"), list(_CELL_KEY), "left_anti")
+        """The pages of these runs that are not parsed yet, if their run has arrived. Cells are read from the inbox.
+
+        The pages are chosen by their keys alone, so that their bodies go through a single join.
+        """
+        in_reach = id_filter(runs, "doc_id") or "true"
+        listed = self.arrived("listing_runs").join(runs, "doc_id", "left_semi").select("doc_id", "court").distinct()
+        pages = self.arrived("payloads").where(in_reach).where("seq > 0")
+        due = lookup(pages.select(*RESPONSE_KEY).distinct(), listed, ["doc_id"])
         if self._page_rows.exists():
-            parsed = narrow_to(self._page_rows.read(), runs, "doc_id").selectExpr("doc_id", "page_no AS seq")
-            payloads = payloads.join(parsed.distinct(), ["doc_id", "seq"], "left_anti")
-        return lookup(_raw_rows(cells, payloads), listed.select("doc_id", "court").distinct(), ["doc_id"])
+            parsed = self._page_rows.read().where(in_reach).selectExpr("doc_id", "page_no AS seq")
+            due = due.join(parsed.distinct(), list(RESPONSE_KEY), "left_anti")
+        return pages.join(due.hint("shuffle_hash"), list(RESPONSE_KEY))
 
     def absorb(self, rows: DataFrame, runs: DataFrame) -> None:
-        """Keep the cells and the pages' rows, in which repeats do no harm, and publish what they change."""
+        """Keep young runs' cells and all pages' rows, in which repeats do no harm, and publish what they change."""
         listed = self.arrived("listing_runs").distinct().selectExpr("*", SNAPSHOT_DATE)
         touched = listed.join(runs, "doc_id", "left_semi")
         rivals = listed.where(F.col("court").isin(*COURTS)).join(touched, list(SNAPSHOT), "left_semi")
-        waiting = runs.join(listed, "doc_id", "left_anti").withColumn("reason", F.lit(Reason.RUN_NOT_LISTED.value))
+        waiting = runs.join(listed, "doc_id", "left_anti").selectExpr("doc_id", f"'{Reason.RUN_NOT_LISTED}' AS reason")
         held_back = refused_runs(touched, self.landing).unionByName(waiting, allowMissingColumns=True)
+        latest = ready_runs(rivals, self.landing).join(runs, "doc_id").select(*listed.columns, "is_old")
+        pages = deal_out(rows.drop(*_CELL_KEY[1:], "cell_text", "is_cell"), *RESPONSE_KEY)
         ready, *_ = run_together(
             self.spark,
-            lambda: self._ready.replace(ready_runs(rivals, self.landing).join(runs, "doc_id").select(*listed.columns)),
-            lambda: self._cells.write(rows.where("court = 'tjam' AND seq IS NULL").select(*_CELL_KEY, "cell_text")),
-            lambda: self._page_rows.write(_parsed_pages(distinct_pages(rows.drop(*_CELL_KEY[1:], "cell_text")))),
+            lambda: self._ready.replace(latest),
+            lambda: self._cells.write(rows.where("court = 'tjam' AND is_cell").select(*_CELL_KEY, "cell_text")),
+            lambda: self._page_rows.write(_parsed_pages(distinct_pages(pages))),
             lambda: self._held_back.write(held_back, keys=runs),
         )
         if not ready.isEmpty():
@@ -97,7 +107,10 @@ class DailySnapshots(ExpiringJob):
             table.compact()
 
     def _clean_rows(self, runs: DataFrame) -> DataFrame:
-        cells, page_rows = (narrow_to(table.read(), runs, "doc_id") for table in (self._cells, self._page_rows))
+        young = narrow_to(self._cells.read(), runs.where("court = 'tjam' AND NOT is_old"), "doc_id")
+        old = narrow_to(self.arrived("grid_cells"), runs.where("court = 'tjam' AND is_old"), "doc_id")
+        cells = young.union(old.select(*young.columns))
+        page_rows = narrow_to(self._page_rows.read(), runs.where("court <> 'tjam'"), "doc_id")
         ends = page_rows.where("row_no IS NULL").groupBy("doc_id").agg(F.expr("min(page_no) AS end_page"))
         paged = lookup(page_rows, ends, ["doc_id"], "left").where("(page_no < end_page) IS NOT FALSE").drop("end_page")
         dashboard = positioned_rows(tjam.LAYOUT, tjam.LAYOUT.clean(tjam.parse(cells)), LISTING_COLUMNS)

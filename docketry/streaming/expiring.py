@@ -9,7 +9,8 @@ State is therefore bounded by what lands within the horizon, which trades memory
 """
 
 from abc import abstractmethod
-from functools import reduce
+from functools import partial, reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,13 +28,21 @@ EVENT_TIME = "event_time"
 
 
 class ExpiringJob(StreamJob):
-    """A stream over rows that belong to runs. Its inboxes are its archive: their files must stay."""
+    """A stream over rows that belong to runs. Its inboxes are its archive: their files must stay.
+
+    Attributes:
+        skips_backlog: whether rows that are beyond the horizon when the query starts stay out of the state, which makes
+            their runs old. A new stream has no watermark yet, and would store all its history only to evict it.
+    """
+
+    skips_backlog: ClassVar[bool] = False
 
     def __init__(
         self, landing: Landing, folder: str | None = None, inbox: str | None = None, horizon_hours: int = HORIZON_HOURS
     ):
         super().__init__(landing, folder, inbox)
         self.horizon_hours = horizon_hours
+        self._horizon_micros = horizon_hours * 3600 * 10**6
         self._ages = UpsertTable(self.spark, f"{self.folder}/run_ages", ["doc_id"])
         self._batch = LoopTable("stream-batch")
 
@@ -47,7 +56,7 @@ class ExpiringJob(StreamJob):
 
     @abstractmethod
     def absorb(self, rows: DataFrame, runs: DataFrame) -> None:
-        """Write the rows of both paths. ``runs`` are all the runs of which the batch brought anything."""
+        """Write the rows of both paths. ``runs`` are all those of which the batch brought anything, with ``is_old``."""
 
     def arrived(self, source: str) -> DataFrame:
         """Everything in a table's inbox, as a batch."""
@@ -61,33 +70,48 @@ class ExpiringJob(StreamJob):
             for source, rows in zip(self.inboxes(), arriving)
         ]
         signs = (rows.selectExpr("doc_id", f"unix_micros({EVENT_TIME}) AS seen_at") for rows in timed)
-        passed = self.through_state(*(rows.withWatermark(EVENT_TIME, f"{self.horizon_hours} hours") for rows in timed))
+        admitted = [rows.withWatermark(EVENT_TIME, f"{self.horizon_hours} hours") for rows in timed]
+        backlog_until = self._backlog_until() if self.skips_backlog else 0
+        if backlog_until:
+            admitted = [rows.where(f"unix_micros({EVENT_TIME}) > {backlog_until}") for rows in admitted]
+        passed = self.through_state(*admitted)
         both = passed.drop(EVENT_TIME).unionByName(reduce(DataFrame.union, signs), allowMissingColumns=True)
-        return both.writeStream.foreachBatch(self._take)
+        return both.writeStream.foreachBatch(partial(self._take, backlog_until=backlog_until))
+
+    def _backlog_until(self) -> int:
+        """Where the horizon begins, in microseconds: as the last batch left it, or else by the inboxes' latest row."""
+        if self._ages.exists():
+            bounds = [self._ages.read().selectExpr("released_until AS bound")]
+        else:
+            times = (self.arrived(source).select(ARRIVAL_ORDER[source]).toDF("time") for source in self.inboxes())
+            bounds = [rows.selectExpr(f"{epoch_micros('time')} - {self._horizon_micros} AS bound") for rows in times]
+        return reduce(DataFrame.union, bounds).selectExpr("greatest(max(bound), 0)").first()[0]
 
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
+    def _take(self, batch: DataFrame, batch_id: int, backlog_until: int) -> None:
         batch = self._batch.replace(batch, self.spark)
         if batch.isEmpty() and batch_id > 0:
             return
-        runs = self._ages.write(self._aged(batch.where("seen_at IS NOT NULL"), batch_id))
+        runs = self._ages.write(self._aged(batch.where("seen_at IS NOT NULL"), batch_id, backlog_until))
         young, old = (runs.where(age).select("doc_id") for age in ("NOT is_old", "is_old"))
         rows = lookup(batch.where("seen_at IS NULL").drop("seen_at"), young, ["doc_id"], "left_semi")
-        self.absorb(rows if old.isEmpty() else rows.unionByName(self.without_state(old)), runs.select("doc_id"))
+        if not old.isEmpty():
+            rows = rows.unionByName(self.without_state(old), allowMissingColumns=True)
+        self.absorb(rows, runs.select("doc_id", "is_old"))
         self._ages.compact()
 
-    def _aged(self, signs: DataFrame, batch_id: int) -> DataFrame:
+    def _aged(self, signs: DataFrame, batch_id: int, backlog_until: int) -> DataFrame:
         """The batch's runs, with the span of their times in microseconds and whether they are old.
 
         A batch that is run again after a failure makes all its runs old, since some of their rows may be written.
         A watermark never goes back, so neither does ``released_until``, even if a restart lengthens the horizon.
         """
         spans = signs.groupBy("doc_id").agg(*exprs("min(seen_at) first_at", "max(seen_at) last_at", "false is_old"))
-        horizon = self.horizon_hours * 3600 * 10**6
-        is_repeat, released_until = False, 0
+        horizon = self._horizon_micros
+        is_repeat, released_until = False, backlog_until
         if self._ages.exists():
             known = self._ages.read()
             is_repeat, released_until = known.selectExpr(
-                f"(max(batch_id) >= {batch_id}) IS TRUE", "greatest(max(released_until), 0)"
+                f"(max(batch_id) >= {batch_id}) IS TRUE", f"greatest(max(released_until), {backlog_until})"
             ).first()
             spans = spans.union(known.join(spans, "doc_id", "left_semi").select(*spans.columns))
         is_beyond = f"min(first_at) <= {released_until} OR max(last_at) - min(first_at) > {horizon}"

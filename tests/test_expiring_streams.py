@@ -155,3 +155,20 @@ def test_late_data_and_runs_revise_their_own_snapshots_after_the_state_is_gone(s
     assert_same_rows(lines(deliver(job())), expected)
     assert saved_files(tmp_path / "table/court_key=tjmg/entity_key=1") == untouched != {}
     assert job().table.as_of(date(2025, 1, 9), "tjam", "1").count() == 2
+
+
+def test_a_new_stream_publishes_its_backlog_without_storing_it_in_the_state(spark, landed, tmp_path):
+    job = DailySnapshots(Landing(spark, landed(entities=ENTITIES)), str(tmp_path))
+    recent = [(*cell[:-1], NEXT_MONTH) for cell in claim(3, 0, 1, "recent")]
+    deliver(
+        job,
+        listing_runs=[(1, "tjam", "1", NOON), (2, "tjmg", "1", NOON), (3, "tjam", "1", NEXT_MONTH)],
+        grid_cells=claim(1, 0, 1, "past") + recent + claim(4, 0, 1, "unlisted"),
+        payloads=[tjmg_page(2, 1, "e")] * 2,
+    )
+    assert_same_rows(state_of(job, joinSide="left", batchId="0").select("value.doc_id"), [(3,)] * len(recent))
+    expected = [("tjam", 1, 1, "past"), ("tjmg", 1, 2, "n"), ("tjam", 1, 3, "recent")]
+    assert_same_rows(lines(job), expected)
+
+    deliver(job, listing_runs=[(4, "tjam", "2", NOON)], grid_cells=claim(3, 0, 2, "late"))
+    assert_same_rows(lines(job), [*expected, ("tjam", 1, 4, "unlisted"), ("tjam", 2, 3, "late")])
