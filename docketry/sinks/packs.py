@@ -45,10 +45,13 @@ class Packs:
         return self._loads.read("index").groupBy(*SNAPSHOT).agg(current).select(*SNAPSHOT, "current.*")
 
     def entries(self, chosen: DataFrame) -> DataFrame:
-        """The entries of some rows of the :meth:`index`. A load that holds none of them is not opened."""
+        """The entries of some rows of the :meth:`index`. A load that holds none of them is not opened.
+
+        A task holds only its share of the snapshots' names, and the entries stream past those unsorted.
+        """
         folders = self._loads.folders()
         stored = self._read([f"{folders[number]}/rows" for (number,) in chosen.select(LOAD_NO).distinct().collect()])
-        return lookup(stored, chosen.select(*SNAPSHOT, LOAD_NO), [*SNAPSHOT, LOAD_NO], "left_semi")
+        return lookup(stored, chosen.select(*SNAPSHOT, LOAD_NO).hint("shuffle_hash"), [*SNAPSHOT, LOAD_NO], "left_semi")
 
     def files_of(self, court: str, entity_code: str) -> dict[date, list[str]]:
         """The days of one entity's snapshots, each with the paths of the files that hold it."""

@@ -88,3 +88,12 @@ def test_a_stream_of_many_runs_keeps_its_table_in_few_files(spark, landed, tmp_p
     deliver(job, listing_runs=[(200, "tjmg", "1", NOON)], payloads=[tjmg_page(2, 2, "e")])
     assert len(before) <= 8 and before.items() <= data_files(tmp_path / "table").items()
     assert_same_rows(job.result().select("doc_id", "line_no"), [(2, 2), *((doc_id, 1) for doc_id in range(2, 141))])
+
+
+def test_packed_snapshots_are_picked_without_sorting_their_rows(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    table.publish(spark.createDataFrame(lines(CODES, [MARCH, JUNE, AUGUST]), SCHEMA))
+    answer = table.as_of(JULY)
+    assert "Sort " not in answer._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(answer, lines(CODES, [JUNE]))
