@@ -35,11 +35,12 @@ def snapshot_changes(saved: DataFrame) -> DataFrame:
 def net_changes(both_ends: DataFrame, since: date) -> DataFrame:
     """The claims ADDED, REMOVED or CHANGED between two snapshots per entity: one up to ``since`` and one after it.
 
-    The rows are read and shuffled once, by claim, so a very long list is spread over all tasks.
+    The rows are read and shuffled once, by claim, so a very long list is spread over all tasks. The claim number leads
+    the key, because a sort is quick only as far as its first column tells the rows apart.
     """
     line, is_old = F.struct("line_no", "amount", "claim_status"), F.col("snapshot_date") <= since
     sides = F.min(F.when(is_old, line)).alias("old"), F.min(F.when(~is_old, line)).alias("new")
-    return _changes(both_ends.where("claim_no IS NOT NULL").groupBy(*CLAIM).agg(*sides), *CLAIM)
+    return _changes(both_ends.where("claim_no IS NOT NULL").groupBy("claim_no", *ENTITY).agg(*sides), *CLAIM)
 
 
 def debt_flow(saved: DataFrame) -> DataFrame:

@@ -97,3 +97,12 @@ def test_packed_snapshots_are_picked_without_sorting_their_rows(spark, settings,
     answer = table.as_of(JULY)
     assert "Sort " not in answer._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(answer, lines(CODES, [JUNE]))
+
+
+def test_the_ends_of_a_period_are_sorted_only_by_claim_first(spark, settings, landed):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = lines(CODES, [MARCH]) + lines(CODES, [AUGUST])[1:]
+    found = published.period_changes(spark, landed(saved_rows=[(*row, *[None] * 5) for row in rows]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Sort [claim_no")
+    assert_same_rows(found, [("tjsp", "1", "a1", "REMOVED", *[None] * 4)])
