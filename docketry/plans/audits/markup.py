@@ -12,9 +12,15 @@ from docketry.sources.landing import Landing
 from docketry.workspace import materialize, new_folder
 
 
+def paged_payloads(landing: Landing) -> DataFrame:
+    """The responses of the paged courts with their ``court``, dealt out by page. Repeats stay."""
+    runs = landing.runs(*PAGED_TABLE_IDS).select("doc_id", "court")
+    return landing.join_runs("payloads", landing.by_page("payloads").where(landing.scan_filter or "true"), runs)
+
+
 def response_pages(landing: Landing) -> DataFrame:
     """``doc_id``, ``seq`` and the ``html`` of every page of the paged courts, once."""
-    return fragments(landing.landed_by("payloads", *PAGED_TABLE_IDS, with_court=True))
+    return fragments(paged_payloads(landing))
 
 
 def decode_cells(pages: DataFrame, save_folder: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.courts import PAGED_TABLE_IDS, across_courts, tjmg, tjsp
 from docketry.operators.responses import describe_responses
 from docketry.plans.audits import captures, cell_values, coverage, documents, endings, page_tables, paging, rejects
+from docketry.plans.audits.markup import paged_payloads
 from docketry.plans.extraction.dispatch import ready_runs
 from docketry.sinks.tables import GroupTable
 from docketry.sources.landing import Landing
@@ -20,7 +21,7 @@ def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table cell in the paged responses with no layout applied, for studying a site that has changed."""
-    return paging.markup_cells(Landing(spark, data_dir).landed_by("payloads", *PAGED_TABLE_IDS, with_court=True))
+    return paging.markup_cells(paged_payloads(Landing(spark, data_dir)))
 
 
 def page_plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Element trees, nested rows and character references, against the standard library's HTML parser."""
 
+import math
 import random
+import re
 from html.entities import html5
 
 import pyarrow as pa
@@ -8,6 +10,7 @@ import pytest
 
 from docketry.functions import html, references
 from docketry.operators.markup import element_tree, table_rows
+from docketry.paths import ClusterPath
 from docketry.plans.audits import markup
 from docketry.plans.creditors.harvest import process_details
 from docketry.plans.extraction.all_courts import all_courts_extraction
@@ -21,6 +24,7 @@ from tests.support.tables import landed_rows
 
 TEXTS = ["", "", " a ", "b&amp;lt;", "&nbsp;c\n", "&ccedil;&#227;o", "1 < 2 > 0", "&lt;td&gt;", "<!-- <tr> -->", "😀"]
 ATTRIBUTES = ["", " id='a>b'", ' data-id="x" class=" c  d "', " title=' href=\"no\"' href='?a&amp;b=&#39;'", " id=''"]
+BYTES_PER_TASK = 100
 
 
 def pages_of(spark, texts):
@@ -133,3 +137,24 @@ def test_elements_are_found_without_sorting_the_tags_of_many_pages(spark):
     assert not any(step in steps_after_parsing(elements) for step in ("Sort ", "Window", "Exchange"))
     expected = [(0, None, "a" * 5000), *((n, 0, "") for n in range(1, 5001))]
     assert_same_rows(elements.select("element_no", "parent_no", "own_text"), expected)
+
+
+def assert_dealt_by_size_before_any_sort(rows, table, last_key):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    tasks, below = re.search(rf"(?s)hashpartitioning\([^)]*{last_key}#\w+, (\d+)\)(.*?)FileScan", plan).groups()
+    assert "Sort " not in below
+    assert int(tasks) == math.ceil(ClusterPath(rows.sparkSession, table).size() / BYTES_PER_TASK)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    monkeypatch.setattr("docketry.sources.landing._SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr("docketry.sources.landing.MARKUP_BYTES_PER_TASK", BYTES_PER_TASK)
+
+
+def test_repeated_responses_are_dropped_in_tasks_of_bounded_size(spark, landed, as_if_large):
+    payloads = [response(doc_id, 1, 0, "resultado", html_rows(["a"])) for doc_id in (1, 1, 2)]
+    data_dir = landed(listing_runs=[(1, "tjmg", "1", NOON)], payloads=payloads)
+    rows = markup.response_table_rows(spark, data_dir)
+    assert_dealt_by_size_before_any_sort(rows, f"{data_dir}/payloads.parquet", "seq")
+    assert_same_rows(rows, [(1, 1, 0, None, 0, 1, ["a"])])
