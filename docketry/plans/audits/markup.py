@@ -40,7 +40,7 @@ def unknown_references(spark: SparkSession, save_folder: str) -> DataFrame:
 def markup_element_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the landed process pages and responses, with its parent and depth, for queries on nesting."""
     landing = Landing(spark, data_dir)
-    fetches = landing.for_parsing("process_pages").dropDuplicates(["fetch_id"])
+    fetches = landing.by_page("process_pages").dropDuplicates(["fetch_id"])
     of_processes = element_tree(fetches, ["fetch_id"]).selectExpr(
         "'PROCESS' AS page_kind", "fetch_id AS page_id", "0 AS seq", "* EXCEPT (fetch_id)"
     )

@@ -158,3 +158,10 @@ def test_repeated_responses_are_dropped_in_tasks_of_bounded_size(spark, landed,
     rows = markup.response_table_rows(spark, data_dir)
     assert_dealt_by_size_before_any_sort(rows, f"{data_dir}/payloads.parquet", "seq")
     assert_same_rows(rows, [(1, 1, 0, None, 0, 1, ["a"])])
+
+
+def test_repeated_fetches_are_dropped_in_tasks_of_bounded_size(spark, landed, as_if_large):
+    data_dir = landed(process_pages=[(7, "a", "<p>b</p>")] * 2)
+    elements = markup.markup_element_tree(spark, data_dir)
+    assert_dealt_by_size_before_any_sort(elements, f"{data_dir}/process_pages.parquet", "fetch_id")
+    assert_same_rows(elements, [("PROCESS", 7, 0, 0, None, 0, "p", None, None, None, "b")])
